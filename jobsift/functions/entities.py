@@ -7,6 +7,7 @@ from jobsift.functions.text import or_empty
 
 ORGANIZATION = "ORGANIZATION"
 LOCATION = "LOCATION"
+ENTITY_TYPES = (ORGANIZATION, LOCATION, "PERSON", "EVENT", "OTHER")
 
 
 def last_entity(entities: Column | str, entity_type: str) -> Column:

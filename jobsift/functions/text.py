@@ -12,6 +12,7 @@ from jobsift.vocabulary import FULL, STOP_WORDS, Vocabulary
 _TEXT_URL = r"(?i)http\S+"
 _WORD = r"[A-Za-z']+"
 _TOKEN = r"[\p{L}\p{Nd}]+"
+_PIECE = r"(?U)\G\s*(http\S+|[@#]?\w+|\S)"
 
 
 def any_of(patterns: Sequence[str]) -> str:
@@ -84,6 +85,15 @@ def tokens(text: Column | str) -> Column:
     return _lower_runs(text, _TOKEN)
 
 
+def pieces(text: Column | str, with_gaps: bool = False) -> Column:
+    """The text cut into links, mentions, hashtags, words and single other characters.
+
+    ``with_gaps`` leaves the white space before each piece on it, so that consecutive pieces join
+    up to a stretch of the text.
+    """
+    return F.regexp_extract_all(or_empty(text), F.lit(_PIECE), 0 if with_gaps else 1)
+
+
 def _lower_runs(text: Column | str, pattern: str) -> Column:
     # Runs are cut out first: lower-casing turns a few foreign letters into ASCII ones or marks.
     runs = F.regexp_extract_all(or_empty(text), F.lit(pattern), 0)

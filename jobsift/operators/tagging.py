@@ -1,7 +1,7 @@
 """Finding named entities without a hosted service: by gazetteer, or by the caller's own model."""
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -111,14 +111,17 @@ def mention_model(max_length: int = 280) -> EntityModel:
     return find_mentions
 
 
-def tagger_agreement(tagged: DataFrame, replied: DataFrame) -> DataFrame:
-    """Precision and recall of one set of replies against another, for organisations and places.
+def tagger_agreement(
+    tagged: DataFrame, replied: DataFrame, types: Sequence[str] = _TYPES
+) -> DataFrame:
+    """Precision and recall of one set of replies against another, for each entity type.
 
     A finding is a distinct post, type and lower-cased name.
     """
     findings = (
         _findings(tagged, F.lit(True))
         .unionByName(_findings(replied, F.lit(False)))
+        .where(F.col("type").isin(*types))
         .groupBy("tid", "type", "name")
         .agg(F.bool_or("tagged").alias("tagged"), F.bool_or(~F.col("tagged")).alias("replied"))
     )
@@ -132,14 +135,14 @@ def tagger_agreement(tagged: DataFrame, replied: DataFrame) -> DataFrame:
             F.count_if(of_type & F.col("tagged") & F.col("replied")).alias("agreed"),
         )
 
-    totals = findings.agg(F.array(*map(counts, _TYPES)).alias("rows")).select(F.inline("rows"))
+    totals = findings.agg(F.array(*map(counts, types)).alias("rows")).select(F.inline("rows"))
     return totals.withColumns(
         {"precision": F.try_divide("agreed", "tagged"), "recall": F.try_divide("agreed", "replied")}
     )
 
 
 def _findings(replies: DataFrame, tagged: Column) -> DataFrame:
-    named = entity_rows(replies).where(F.col("type").isin(*_TYPES) & (F.col("name") != ""))
+    named = entity_rows(replies).where(F.col("name") != "")
     return named.select("tid", "type", F.lower("name").alias("name"), tagged.alias("tagged"))
 
 

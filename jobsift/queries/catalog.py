@@ -12,6 +12,7 @@ from jobsift.queries import (
     extraction,
     hashtags,
     ingest,
+    learning,
     market,
     search,
     streams,
@@ -20,7 +21,19 @@ from jobsift.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingest, extraction, enrichment, search, trends, hashtags, market, audits, streams, estimates)
+_MODULES = (
+    ingest,
+    extraction,
+    enrichment,
+    search,
+    trends,
+    hashtags,
+    market,
+    audits,
+    streams,
+    estimates,
+    learning,
+)
 
 QUERIES: dict[str, Query] = {
     name: member

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsift.operators import trends
+from jobsift.operators import trends, word_graph
 from jobsift.operators.word_pairs import WordPairs
 from jobsift.plans import trends as trend_jobs
 from jobsift.plans import word_counts
@@ -83,6 +83,29 @@ _PAIR_RANK_SQL = sql.rank("round(log_weight, 6) DESC, w1, w2")
 TOP_PAIRS_SQL = f"SELECT {_PAIR_RANK_SQL} AS rank, * FROM ({PAIR_SCORES_SQL}) QUALIFY rank <= 50"
 
 
+def word_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word's PageRank in the graph of words that share posts."""
+    return word_graph.word_centrality(load_spread(spark, data_dir, "posts"))
+
+
+WORD_CENTRALITY_SQL = f"""
+WITH RECURSIVE edges AS MATERIALIZED (
+    SELECT *, count / sum(count) OVER (PARTITION BY word) AS share
+    FROM (SELECT unnest([w1, w2]) AS word, unnest([w2, w1]) AS target, count
+          FROM ({PAIR_SCORES_SQL}))
+), steps AS (
+    SELECT 0 AS step, word, 1 / count(*) OVER () AS even, even AS score FROM edges GROUP BY word
+    UNION ALL
+    SELECT step + 1, target, even, 0.15 * even + 0.85 * sum(score * share)
+    FROM steps JOIN edges USING (word) WHERE step < 20 GROUP BY step, target, even)
+SELECT word, score FROM steps WHERE step = 20"""
+
+
+def word_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word with the community of words, or job theme, that it belongs to."""
+    return word_graph.word_communities(load_spread(spark, data_dir, "posts"))
+
+
 def top_words_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 words, such as skills, that best mark each job's adverts."""
     return trends.top_words_per_job(load_spread(spark, data_dir, "posts"))

@@ -80,6 +80,9 @@ SEARCH_CITIES = (
     "Sacramento",
 )
 
+# The same cities as geotags spell them.
+GEOTAG_CITIES = tuple(city.replace("Berkley", "Berkeley") for city in SEARCH_CITIES)
+
 # Words left out of all word statistics: function words, markup debris and single letters.
 STOP_WORDS = (
     *"""amp an and are as at be been but by co do for has have he her his https if in is it me my
