@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift.functions.entities import ENTITY_TYPES, ORGANIZATION, last_entity
+from jobsift.functions.lists import lower_all
 from jobsift.functions.text import or_empty, pieces
 from jobsift.learning.classifier import TRAIN, UNLABELLED, Classifier, split_of
 from jobsift.sources.scratch import checkpointed
 
 _OUTSIDE = "NONE"
 _SMOOTHING = 0.1
+_CHARACTERS = ascii_uppercase + ascii_lowercase + digits
+_CHARACTER_CLASSES = "A" * 26 + "a" * 26 + "0" * 10
 
 # Each feature combines the words or shapes at these offsets from the piece.
 _TEMPLATES = (
@@ -102,23 +105,21 @@ def predict_companies(posts: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def _analyse(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("pieces", pieces("text", with_gaps=True)).withColumns(
-        {"words": _words("text"), "shapes": F.transform("pieces", _shape)}
+    """Add each text's ``pieces``, and their lower-cased ``words`` and their ``shapes``."""
+    cut = rows.withColumns({"pieces": pieces("text", with_gaps=True), "bare": pieces("text")})
+    return cut.withColumns(
+        {"words": lower_all("bare"), "shapes": F.zip_with("pieces", "bare", _shape)}
     )
 
 
-def _words(text: Column | str) -> Column:
-    return F.transform(pieces(text), lambda piece: F.lower(piece))
+def _shape(piece: Column, bare: Column) -> Column:
+    """Whether a gap precedes the piece, and the classes of its first two characters: ' Aa'."""
+    classes = F.translate(F.substring(bare, 1, 2), _CHARACTERS, _CHARACTER_CLASSES)
+    return F.concat(F.when(piece == bare, "").otherwise(" "), classes)
 
 
-def _without_gap(piece: Column) -> Column:
-    return F.regexp_replace(piece, r"(?U)^\s+", "")
-
-
-def _shape(piece: Column) -> Column:
-    """The classes of a piece's first characters, such as ' Aa' for a capitalised word."""
-    classes = "A" * len(ascii_uppercase) + "a" * len(ascii_lowercase) + "0" * len(digits)
-    return F.translate(F.substring(piece, 1, 3), ascii_uppercase + ascii_lowercase + digits, classes)
+def _without_gap(spelled: Column) -> Column:
+    return F.regexp_replace(spelled, r"(?U)^\s+", "")
 
 
 def _features() -> Column:
@@ -140,7 +141,7 @@ def _tags(types: Sequence[str]) -> Column:
         return F.concat(F.lit(" "), F.array_join(words, "  "), F.lit(" "))
 
     def as_name(entity: Column) -> Column:
-        length, words = F.length(entity["name"]), _words(entity["name"])
+        length, words = F.length(entity["name"]), lower_all(pieces(entity["name"]))
         return F.struct(length, words.alias("words"), entity["type"].alias("type"))
 
     def overwrite(text: Column, name: Column) -> Column:

@@ -6,22 +6,25 @@ neighbouring community that raises modularity most, as in affinity clustering (B
 method (Blondel et al., 2008). All choices are deterministic.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.operators.graphs import connected_components
-from jobsift.sources.scratch import staged
+from jobsift.sources.scratch import checkpointed, staged
 
 # In each move one node in this many stays put, so that neighbours do not swap places for ever.
 _RESTING_ONE_IN = 4
 
 
 def modularity_communities(
-    edges: DataFrame, resolution: float = 1.0, levels: int = 2, moves_per_level: int = 2
+    edges: DataFrame, resolution: float = 1.0, moves: int = 2
 ) -> DataFrame:
     """Return ``node, community, degree`` for undirected edges of two ids and a bigint weight.
 
-    A greater ``resolution`` gives more and smaller communities.
+    A greater ``resolution`` gives more and smaller communities. A move follows each of the first
+    ``moves`` merges, and merging goes on until no two communities would gain by it.
     """
     edges = edges.toDF("node", "other", "weight")
     arcs = staged(edges.union(edges.select("other", "node", "weight")))
@@ -33,11 +36,13 @@ def modularity_communities(
 
     # By chance alone, two sets of nodes share a weight of their volumes multiplied by this.
     chance = resolution / total
-    for level in range(levels):
-        members = staged(_merge(arcs, members, chance))
-        for move in range(moves_per_level):
-            members = staged(_move(arcs, members, chance, level * moves_per_level + move))
-    return members
+    for step in count():
+        partners = checkpointed(_best_partners(arcs, members, chance))
+        if partners.isEmpty():
+            return members
+        members = staged(_merge(members, partners))
+        if step < moves:
+            members = staged(_move(arcs, members, chance, step))
 
 
 def _volumes(members: DataFrame) -> DataFrame:
@@ -49,9 +54,9 @@ def _to_communities(arcs: DataFrame, members: DataFrame) -> DataFrame:
     return arcs.join(targets, "other").select("node", "target", "weight")
 
 
-def _merge(arcs: DataFrame, members: DataFrame, chance: float) -> DataFrame:
+def _best_partners(arcs: DataFrame, members: DataFrame, chance: float) -> DataFrame:
     volumes = _volumes(members)
-    partners = (
+    return (
         _to_communities(arcs, members)
         .join(members, "node")
         .where(F.col("community") != F.col("target"))
@@ -64,6 +69,9 @@ def _merge(arcs: DataFrame, members: DataFrame, chance: float) -> DataFrame:
         .groupBy("community")
         .agg(F.max_by("target", F.struct("gain", "target")))
     )
+
+
+def _merge(members: DataFrame, partners: DataFrame) -> DataFrame:
     merged = connected_components(partners).toDF("community", "merged")
     return members.join(merged, "community", "left").select(
         "node", "degree", F.coalesce("merged", "community").alias("community")

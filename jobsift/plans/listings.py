@@ -127,11 +127,9 @@ def enrich(
     Listings whose reply is missing or failed are stored all the same. The returned counters tell
     how many there were and what enrichment changed.
     """
-    counters = Observation()
     attached = enrichment.attach_replies(listings, replies)
-    enriched = enrichment.apply_replies(attached.observe(counters, *enrichment.enrichment_metrics()))
-    final.upsert(scope.stamp(extraction.restore_lists(enriched)))
-    return counters.get
+    final.upsert(scope.stamp(extraction.restore_lists(enrichment.apply_replies(attached))))
+    return attached.agg(*enrichment.enrichment_metrics()).first().asDict()
 
 
 def enrich_recent(

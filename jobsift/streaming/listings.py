@@ -65,10 +65,9 @@ def start_reply_join(
         (F.col("tid") == F.col("reply_tid"))
         & (F.col("salt") == F.col("reply_salt"))
         & F.col("annotated_at").between(F.col("run_ts"), deadline),
-    ).select(*waiting.columns, *enrichment.REPLY_COLUMNS)
-    updates = answered.unionByName(waiting, allowMissingColumns=True).withColumn(
-        "answered", F.col("reply_failed").isNotNull()
-    )
+    ).select(*waiting.columns, *enrichment.REPLY_COLUMNS, F.lit(True).alias("answered"))
+    unanswered = waiting.withColumn("answered", F.lit(False))
+    updates = answered.unionByName(unanswered, allowMissingColumns=True)
 
     def answer_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return last_per_key(stored.unionByName(incoming), ["listing_id"], "answered")

@@ -5,23 +5,19 @@ import os
 import pytest
 
 from jobsift.session import build_session
+from tests import made_up
 from tests.helpers import session_settings
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[8]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    )
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"}
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
-@pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture
 def cluster_like(spark):
     """Plan tiny inputs as large ones are planned: many partitions and no automatic broadcast."""
@@ -31,3 +27,23 @@ def cluster_like(spark):
     }
     with session_settings(spark, settings):
         yield spark
+
+
+@pytest.fixture(scope="session")
+def small_data():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_data():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory):
+    return made_up.write_dataset(spark, tmp_path_factory.mktemp("odd"), made_up.odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory):
+    return made_up.write_dataset(spark, tmp_path_factory.mktemp("empty"), {})

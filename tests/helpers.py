@@ -1,12 +1,18 @@
-"""Building small tables and comparing results."""
+"""Comparing results, looking at plans and stopping jobs half-way."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from jobsift.sources.dataset import TABLES
+from jobsift.sources.files import Folder
 
 
 @contextmanager
@@ -48,6 +54,39 @@ def assert_same_rows(actual, expected):
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), (got, wanted)
 
 
+def column(rows, name, order="tid"):
+    """One column's values, in the order of another."""
+    return [row[name] for row in records(rows.orderBy(order))]
+
+
+def final_plan(rows):
+    """The physical plan as it was run, after adaptive execution has had its say."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def stop_before_commit(path, after=0):
+    """Let ``after`` changes to the table at ``path`` pass, and stop the next once it is written."""
+    publish, commits = Folder.publish_text, count()
+
+    def publish_or_stop(folder, name, content):
+        if folder.path.endswith(str(path)) and next(commits) >= after:
+            raise Stopped
+        publish(folder, name, content)
+
+    with patch.object(Folder, "publish_text", publish_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException)) as raised:
+            yield
+    assert raised.type is Stopped or "Stopped" in str(raised.value)
+
+
 def _same_value(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -1,0 +1,69 @@
+"""The operators that split hot groups, against plain windows and brute force."""
+
+import random
+from collections import Counter
+from itertools import combinations
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from jobsift.operators.itemsets import count_pairs, keep_listed
+from jobsift.operators.ordering import SplitWindow, with_position
+from jobsift.operators.ranking import top_per_group
+from tests.helpers import assert_same_rows, column, session_settings, tuples
+from tests.made_up import frame
+
+
+@pytest.fixture
+def skewed(cluster_like):
+    rng = random.Random(1)
+    keys = ["hot"] * 6 + [None, None, "a", "z"]
+    rows = [(rng.choice(keys), n, rng.choice([None, n % 50, -n])) for n in range(400)]
+    rng.shuffle(rows)
+    return frame(cluster_like, "key string, n int, value int", rows)
+
+
+def test_positions_have_no_gaps_across_blocks(skewed):
+    order = [F.desc_nulls_last("key"), "value", "n"]
+    expected = skewed.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    assert_same_rows(with_position(skewed, order), expected)
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_a_split_window_equals_a_plain_one(skewed, keys):
+    window, plain = SplitWindow(keys, ["n"]), Window.partitionBy(*keys).orderBy("n")
+    blocks = window.split(skewed)
+    assert blocks.where("key = 'hot'").select("_block").distinct().count() > 1
+
+    totals = window.running(blocks, sums={"total": "value"}, maxima={"peak": "value"})
+    result = window.neighbours(totals, previous={"before": "value"}, following={"after": "value"})
+    functions = {"total": F.sum, "peak": F.max, "before": F.lag, "after": F.lead}
+    expected = skewed.withColumns({name: f("value").over(plain) for name, f in functions.items()})
+    assert_same_rows(result.select(*expected.columns), expected.fillna({"total": 0}))
+
+
+def test_salted_top_rows_equal_the_unsalted(spark, skewed):
+    order = [F.desc("value"), "n"]
+    expected = tuples(top_per_group(skewed, ["key"], order, 5))
+    with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "2"}):
+        assert tuples(top_per_group(skewed, ["key"], order, 5)) == expected
+    assert len(expected) == 20
+
+
+@pytest.mark.parametrize("tile_width", [1, 3, 64])
+def test_tiles_cover_every_pair_once(spark, tile_width):
+    rng = random.Random(2)
+    sets = [rng.sample("abcdefghijklm'", size) for size in range(14)]
+    pairs = count_pairs(frame(spark, "words array<string>", zip(sets)), "words", tile_width)
+    expected = Counter(pair for words in sets for pair in combinations(sorted(words), 2))
+    assert tuples(pairs) == sorted((*pair, count) for pair, count in expected.items())
+
+
+@pytest.mark.parametrize("max_inlined", [0, 10])
+def test_short_and_long_lists_narrow_sets_alike(spark, max_inlined):
+    awkward = ["${x}", "\\", "it's", "é"]
+    rows = frame(spark, "tid bigint, tags array<string>", [(1, [*awkward, "e"]), (2, ["e"]), (3, [])])
+    allowed = frame(spark, "tag string", zip(awkward))
+    narrowed = keep_listed(rows, "tags", allowed, max_inlined=max_inlined)
+    assert [sorted(tags) for tags in column(narrowed, "tags")] == [awkward, [], []]
