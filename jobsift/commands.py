@@ -141,7 +141,7 @@ def refresh(spark: SparkSession, *, statuses: str, posts: str, listings: str, sc
     deliveries = flatten_statuses(spark.read.parquet(statuses))
     store = stores.post_store(spark, posts)
     ingest.upsert_posts(deliveries, store, scope)
-    changed = store.read().join(deliveries, "tid", "left_semi")
+    changed = store.read().join(deliveries.select("tid").distinct(), "tid", "left_semi")
     changes = listing_jobs.refresh(changed, stores.listing_store(spark, listings), scope=scope)
     changes.groupBy("change").count().show()
 
@@ -251,7 +251,7 @@ def count_words(
         word_counts.import_lines(files, records, scope)
     export = stores.text_export(spark, output)
     word_counts.export_word_counts(_read(records, table, scope), export, scope, shards)
-    print(*export.live_folders())
+    print(*export.live_paths())
 
 
 @_command

@@ -1,9 +1,10 @@
-"""A classifier over lists of string features, and the split that keeps test labels unseen."""
+"""A classifier over lists of hashed features, and the split that keeps test labels unseen."""
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 _HELD_OUT_ONE_IN = 5
 _MIN_FEATURE_ROWS = 3
 _MODEL_FEATURES = 1 << 18
+# A feature added to every row, whose counts are the sizes of the classes.
+_BIAS = 0
 
 
 def split_of(is_labelled: Column) -> Column:
@@ -24,45 +27,79 @@ def split_of(is_labelled: Column) -> Column:
 
 @dataclass(frozen=True)
 class Classifier:
-    """Naive Bayes over a ``features`` column.
+    """Naive Bayes over a ``features`` column of distinct 64-bit hashes.
 
-    Learning only counts, so it needs no iterations and gives the same model however the rows are
-    partitioned. The model has a fixed greatest size, and predicting needs no shuffle.
+    Learning is one aggregation of whole numbers, so the model is the same however the rows are
+    partitioned. It keeps the commonest features up to a fixed number, which bounds what is
+    collected and broadcast, and predicting needs no shuffle. MLlib's version would take a further
+    pass for the vocabulary and a vector object per row, which dominates when rows are tokens.
     """
 
     labels: tuple[str, ...]
-    vectorizer: CountVectorizerModel | None = None
-    model: NaiveBayesModel | None = None
+    features: np.ndarray
+    weights: np.ndarray
 
     @classmethod
-    def fit(cls, examples: DataFrame, variant: str, smoothing: float = 1.0) -> "Classifier":
-        """Learn ``label``, one of a few strings; ``variant`` is MLlib's ``modelType``."""
-        sizes = dict(examples.groupBy("label").count().collect())
-        labels = tuple(sorted(sizes))
-        if len(labels) < 2:
-            return cls(labels)
-        vectorizer = CountVectorizer(
-            inputCol="features",
-            outputCol="vector",
-            binary=True,
-            minDF=_MIN_FEATURE_ROWS,
-            vocabSize=_MODEL_FEATURES,
-        ).fit(examples)
-        vectors = vectorizer.transform(examples)
-        if vectors.schema["vector"].metadata["ml_attr"]["num_attrs"] == 0:
-            return cls((max(labels, key=sizes.get),))
-        numbered = vectors.withColumn(
-            "label", F.array_position(literal_array(labels), F.col("label")) - 1
-        )
-        learner = NaiveBayes(featuresCol="vector", modelType=variant, smoothing=smoothing)
-        model = learner.fit(numbered).setRawPredictionCol("").setProbabilityCol("")
-        return cls(labels, vectorizer, model)
+    def fit(
+        cls, examples: DataFrame, smoothing: float = 1.0, complement: bool = False
+    ) -> "Classifier":
+        """Learn ``label``, which is one of a few strings.
+
+        ``complement`` judges a class by how unlike all other classes a row is (Rennie et al.,
+        2003), which keeps one dominant class from taking the doubtful rows.
+        """
+        table = _feature_counts(examples)
+        features, counts = table.index.to_numpy("int64"), table.to_numpy("float64")
+        is_bias = features == _BIAS
+        weights = np.zeros_like(counts)
+        evidence = counts[~is_bias]
+        if complement:
+            elsewhere = evidence.sum(axis=1, keepdims=True) - evidence + smoothing
+            weights[~is_bias] = -np.log(elsewhere / elsewhere.sum(axis=0))
+            # Class sizes only break ties, as for a row without any known feature.
+            weights[is_bias] = 1e-9 * np.log(counts[is_bias])
+        else:
+            weights[~is_bias] = np.log((evidence + smoothing) / (evidence + smoothing).sum(axis=0))
+            weights[is_bias] = np.log(counts[is_bias])
+        return cls(tuple(table.columns), features, weights)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by the ``predicted`` label, which is null if nothing was learned."""
-        if self.model is None:
-            scored = rows.withColumn("prediction", F.lit(0))
-        else:
-            scored = self.model.transform(self.vectorizer.transform(rows))
-        predicted = F.get(literal_array(self.labels), F.col("prediction").cast("int"))
-        return scored.select(*rows.drop("features").columns, predicted.alias("predicted"))
+        if not self.labels:
+            return rows.withColumn("predicted", F.lit(None).cast("string")).drop("features")
+        # An unknown feature is looked up as -1, which finds this last row of zeros.
+        padded = np.pad(self.weights, ((0, 1), (0, 0)))
+        model = rows.sparkSession.sparkContext.broadcast((pd.Index(self.features), padded))
+
+        @F.arrow_udf("bigint")
+        def best_label(features: pa.Array) -> pa.Array:
+            index, weights = model.value
+            found = weights[index.get_indexer(features.flatten().to_numpy())]
+            offsets = features.offsets.to_numpy()
+            return pa.array(np.add.reduceat(found, offsets[:-1] - offsets[0]).argmax(axis=1))
+
+        # Unless it is marked so, a later filter on the prediction would run the model again.
+        predicted = literal_array(self.labels)[best_label.asNondeterministic()(_with_bias())]
+        return rows.withColumn("predicted", predicted).drop("features")
+
+
+def _with_bias() -> Column:
+    return F.array_append("features", F.lit(_BIAS).cast("bigint"))
+
+
+def _feature_counts(examples: DataFrame) -> pd.DataFrame:
+    """The rows with each of the commonest features, as a table with one column per label."""
+    is_bias = F.col("feature") == _BIAS
+    by_label = F.collect_list(F.struct("label", "count"))
+    commonest = (
+        examples.select("label", F.explode(_with_bias()).alias("feature"))
+        .groupBy("feature", "label")
+        .count()
+        .groupBy("feature")
+        .agg(F.sum("count").alias("rows"), by_label.alias("by_label"))
+        .where(is_bias | (F.col("rows") >= _MIN_FEATURE_ROWS))
+        .orderBy(is_bias.desc(), F.desc("rows"), "feature")
+        .limit(_MODEL_FEATURES)
+    )
+    counts = commonest.select("feature", F.inline("by_label")).toArrow().to_pandas()
+    return counts.pivot(index="feature", columns="label", values="count").fillna(0)

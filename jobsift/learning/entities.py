@@ -16,7 +16,6 @@ from jobsift.functions.entities import ENTITY_TYPES, ORGANIZATION, last_entity
 from jobsift.functions.lists import lower_all
 from jobsift.functions.text import or_empty, pieces
 from jobsift.learning.classifier import TRAIN, UNLABELLED, Classifier, split_of
-from jobsift.sources.scratch import checkpointed
 
 _OUTSIDE = "NONE"
 _SMOOTHING = 0.1
@@ -47,10 +46,9 @@ class LearnedTagger:
     @classmethod
     def fit(cls, examples: DataFrame, types: Sequence[str] = ENTITY_TYPES) -> "LearnedTagger":
         """Learn from rows with a ``text`` and the ``entities`` that the service found in it."""
-        tagged = checkpointed(_analyse(examples).select("words", "shapes", _tags(types)))
-        per_piece = tagged.select("*", F.posexplode("tags").alias("index", "label"))
-        rows = per_piece.select("label", _features())
-        return cls(Classifier.fit(rows, "multinomial", _SMOOTHING))
+        tagged = _analyse(examples).withColumn("tags", _tags(types))
+        per_piece = tagged.select("*", F.posexplode_outer("tags").alias("index", "label"))
+        return cls(Classifier.fit(per_piece.select("label", _features()), _SMOOTHING))
 
     def annotate(self, posts: DataFrame) -> DataFrame:
         """A reply, ``tid, entities, error``, for each post in which something is found.
@@ -65,11 +63,12 @@ class LearnedTagger:
 
         # Along consecutive pieces of one type, index and row number rise together.
         in_post = Window.partitionBy("tid").orderBy("predicted", "index")
-        spelled = F.array_join(F.sort_array(F.collect_list(F.struct("index", "piece")))["piece"], "")
+        in_order = F.sort_array(F.collect_list(F.struct("index", "piece")))
+        name = F.regexp_replace(F.array_join(in_order["piece"], ""), r"(?U)^\s+", "")
         entities = (
             named.withColumn("stretch", F.col("index") - F.row_number().over(in_post))
             .groupBy("tid", F.col("predicted").alias("type"), "stretch")
-            .agg(F.min("index").alias("start"), _without_gap(spelled).alias("name"))
+            .agg(F.min("index").alias("start"), name.alias("name"))
         )
         placed = F.struct("start", F.struct("name", "type").alias("entity"))
         return entities.groupBy("tid").agg(
@@ -118,14 +117,10 @@ def _shape(piece: Column, bare: Column) -> Column:
     return F.concat(F.when(piece == bare, "").otherwise(" "), classes)
 
 
-def _without_gap(spelled: Column) -> Column:
-    return F.regexp_replace(spelled, r"(?U)^\s+", "")
-
-
 def _features() -> Column:
     def feature(number: int, template: dict[int, str]) -> Column:
         parts = (or_empty(F.get(name, F.col("index") + at)) for at, name in template.items())
-        return F.concat_ws("|", F.lit(str(number)), *parts)
+        return F.xxhash64(F.lit(number), *parts)
 
     return F.array(*(feature(*numbered) for numbered in enumerate(_TEMPLATES))).alias("features")
 
@@ -151,5 +146,4 @@ def _tags(types: Sequence[str]) -> Column:
     wanted = F.filter(F.coalesce("entities", F.array()), lambda entity: entity["type"].isin(*types))
     names = F.sort_array(F.transform(wanted, as_name), asc=False)
     marked = F.split(F.trim(F.aggregate(names, padded(F.col("words")), overwrite)), "  ")
-    tags = F.transform(marked, lambda mark: F.when(mark.isin(*types), mark).otherwise(_OUTSIDE))
-    return tags.alias("tags")
+    return F.transform(marked, lambda mark: F.when(mark.isin(*types), mark).otherwise(_OUTSIDE))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.lists import lower_set
 from jobsift.functions.text import any_of, fold, job_terms, tokens
 from jobsift.learning.classifier import TRAIN, Classifier, split_of
-from jobsift.sources.scratch import checkpointed
+from jobsift.sources.scratch import staged
 from jobsift.vocabulary import FULL, GEOTAG_CITIES, Vocabulary
 
 
@@ -43,8 +43,6 @@ def predict_job_categories(posts: DataFrame, vocabulary: Vocabulary = FULL) -> D
 def _learn_and_predict(posts: DataFrame, label: Column, features: Column) -> DataFrame:
     labelled = posts.where(F.col("text") != "").withColumn("label", label)
     split = split_of(F.col("label").isNotNull())
-    rows = checkpointed(
-        labelled.select("tid", split.alias("split"), "label", features.alias("features"))
-    )
-    # The complement variant (Rennie et al., 2003) is not swayed by one dominant class.
-    return Classifier.fit(rows.where(F.col("split") == TRAIN), "complement").predict(rows)
+    hashed = F.array_distinct(F.transform(features, lambda feature: F.xxhash64(feature)))
+    rows = staged(labelled.select("tid", split.alias("split"), "label", hashed.alias("features")))
+    return Classifier.fit(rows.where(F.col("split") == TRAIN), complement=True).predict(rows)

@@ -8,8 +8,9 @@ fills it names one, then whatever else fills it is probably a job title too (Ril
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.functions.lists import literal_array
+from jobsift.functions.lists import lower_all
 from jobsift.functions.text import fold, job_terms, pieces
+from jobsift.operators.joins import lookup
 from jobsift.operators.ordering import with_position
 from jobsift.operators.trends import by_score
 from jobsift.sources.scratch import staged
@@ -18,6 +19,7 @@ from jobsift.vocabulary import FULL, STOP_WORDS, Vocabulary
 _MIN_JOBS_PER_SLOT = 3
 _MIN_SLOT_PRECISION = 0.4
 _MIN_SLOTS_PER_TITLE = 2
+_MIN_SHARE_IN_SLOTS = 0.3
 
 
 def suggest_job_terms(
@@ -25,32 +27,28 @@ def suggest_job_terms(
 ) -> DataFrame:
     """Phrases that are used like the known job terms but contain none, best first.
 
-    Returns ``rank, term, score, slots, mentions``. ``slots`` counts the job slots that the phrase
-    fills, and ``mentions`` all its occurrences. The score is the sum of those slots' precisions,
-    times the share of the mentions that stand in them.
+    Returns ``rank, term, score, share, slots, mentions``. ``mentions`` counts all occurrences of
+    the phrase, ``slots`` the job slots that it fills, and ``share`` is the part of its mentions in
+    those. The score is that share times the sum of the slots' precisions. A phrase that merely
+    extends a better one, as "next night nurse" does, is left out.
     """
-    fills = staged(_fills(posts, max_words).groupBy("slot", "term").count())
-    job = fold(F.get(job_terms("term", vocabulary), 0))
-    job_slots = (
-        fills.groupBy("slot", job.alias("job"))
-        .agg(F.sum("count").alias("count"))
-        .groupBy("slot")
-        .agg(F.count("job").alias("jobs"), _share_where(F.col("job").isNotNull()).alias("precision"))
-        .where((F.col("jobs") >= _MIN_JOBS_PER_SLOT) & (F.col("precision") >= _MIN_SLOT_PRECISION))
-    )
+    counted = _fills(posts, max_words).groupBy("slot", "term").count()
+    fills = staged(counted.withColumn("job", fold(F.get(job_terms("term", vocabulary), 0))))
+    unknown = fills.where(F.col("job").isNull())
+    placed = lookup(unknown, staged(_job_slots(fills)), ["slot"], spread_by="term", how="left")
     in_job_slots = _share_where(F.col("precision").isNotNull())
-    scored = (
-        fills.where(job.isNull())
-        .join(staged(job_slots), "slot", "left")
-        .groupBy("term")
+    scored = staged(
+        placed.groupBy("term")
         .agg(
             (F.sum("precision") * in_job_slots).alias("score"),
+            in_job_slots.alias("share"),
             F.count("precision").alias("slots"),
             F.sum("count").alias("mentions"),
         )
-        .where(F.col("slots") >= _MIN_SLOTS_PER_TITLE)
+        .where((F.col("slots") >= _MIN_SLOTS_PER_TITLE) & (F.col("share") >= _MIN_SHARE_IN_SLOTS))
     )
-    return with_position(scored, [by_score("score"), "term"]).withColumnRenamed("position", "rank")
+    titles = scored.join(_extensions(scored), "term", "left_anti")
+    return with_position(titles, [by_score("score"), "term"]).withColumnRenamed("position", "rank")
 
 
 def _fills(posts: DataFrame, max_words: int) -> DataFrame:
@@ -59,22 +57,46 @@ def _fills(posts: DataFrame, max_words: int) -> DataFrame:
     def at(offset: Column | int) -> Column:
         return F.get("words", F.col("start") + offset)
 
-    def is_content(word: Column) -> Column:
-        return word.rlike(r"^\p{L}+$") & ~F.array_contains(literal_array(STOP_WORDS), word)
-
-    words = F.transform(pieces("text"), lambda piece: F.lower(piece))
     length = F.col("length")
     runs = (
-        posts.select(words.alias("words"))
-        .select("words", F.posexplode_outer("words").alias("start", "first"))
-        .where(is_content(F.col("first")))
+        posts.select(lower_all(pieces("text")).alias("words"))
+        .withColumn("is_word", F.transform("words", lambda word: word.rlike(r"^\p{L}+$")))
+        .select("*", F.posexplode_outer("is_word").alias("start", "starts_word"))
+        .where(F.col("starts_word") & ~at(0).isin(*STOP_WORDS))
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(max_words))))
-        .where(is_content(at(length - 1)))
+        .where(F.array_min(F.slice("is_word", F.col("start") + 1, length)))
+        .where(~at(length - 1).isin(*STOP_WORDS))
     )
     return runs.select(
         F.concat_ws(" ", at(-2), at(-1), F.lit("..."), at(length)).alias("slot"),
-        F.array_join(F.slice("words", F.col("start") + 1, length), " ").alias("term"),
-    ).where(F.col("term").rlike(r"^[\p{L} ]+$"))
+        F.concat_ws(" ", F.slice("words", F.col("start") + 1, length)).alias("term"),
+    )
+
+
+def _job_slots(fills: DataFrame) -> DataFrame:
+    """The slots that several jobs fill, with the ``precision``: the share of fills naming one."""
+    precision = _share_where(F.col("job").isNotNull())
+    return (
+        fills.groupBy("slot", "job")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("slot")
+        .agg(F.count("job").alias("jobs"), precision.alias("precision"))
+        .where((F.col("jobs") >= _MIN_JOBS_PER_SLOT) & (F.col("precision") >= _MIN_SLOT_PRECISION))
+    )
+
+
+def _extensions(scored: DataFrame) -> DataFrame:
+    """The terms that contain a term with a higher score."""
+    words, size = F.col("words"), F.size("words")
+    parts = (
+        scored.withColumn("words", F.split("term", " "))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), size)))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), size - F.col("start") + 1)))
+        .withColumn("part", F.concat_ws(" ", F.slice(words, "start", "length")))
+    )
+    rivals = scored.select(F.col("term").alias("part"), F.col("score").alias("part_score"))
+    beaten = lookup(parts, rivals, ["part"], "term").where(F.col("part_score") > F.col("score"))
+    return beaten.select("term")
 
 
 def _share_where(condition: Column) -> Column:

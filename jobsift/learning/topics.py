@@ -1,58 +1,69 @@
-"""Topics of the posts, learned by online latent Dirichlet allocation."""
+"""Topics of the posts, as a mixture of unigrams learned by expectation-maximisation.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+A post is too short to be about several things, so each gets one topic (Nigam et al., 2000); latent
+Dirichlet allocation blurs topics at this length. An iteration is one pass in which every task adds
+up the expected counts of its posts. Only those counts, at most words times topics, are shuffled.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsift.functions.lists import literal_array
 from jobsift.functions.text import word_set
 from jobsift.functions.times import utc_day
-from jobsift.sources.scratch import checkpointed
+from jobsift.sources.scratch import staged
 
 _LINKS_AND_MENTIONS = r"(?i)http\S+|@\w+"
 _WORDS_PER_TOPIC = 8
+_SMOOTHING = 0.1
+# Probabilities are counted in whole thousandths, so sums do not depend on the partitioning.
+_UNITS = 1000
 # A word tells topics apart if it is in a few posts at least, but is not stock phrasing.
 _MIN_POSTS = 3
-_STOCK_SHARE = 0.04
+_STOCK_SHARE = 0.07
 _STOCK_POSTS = 25
 
+# From the word lists of some posts to their known words, each word's post, and each post's
+# probability for every topic.
+Posterior = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 
 def assign_topics(
     posts: DataFrame,
     topics: int = 20,
-    model_words: int = 4096,
-    iterations: int = 10,
+    model_words: int = 8192,
+    iterations: int = 12,
     seed: int = 1,
 ) -> DataFrame:
-    """Each post's main ``topic``, numbered from 1, and the ``top_words`` of that topic.
+    """Each post's ``topic``, numbered from 1, and the ``top_words`` of that topic.
 
     The model covers the ``model_words`` most frequent telling words. A post with none of them has
-    a null topic. Each iteration learns from its own random part of the posts.
+    a null topic.
     """
     words = word_set(F.regexp_replace("text", _LINKS_AND_MENTIONS, " "))
-    documents = checkpointed(posts.select("tid", "created_at", words.alias("words")))
+    documents = staged(posts.select("tid", "created_at", words.alias("words")))
     vocabulary = _telling_words(documents, model_words)
-    if not vocabulary:
-        unknown = {"topic": F.lit(None).cast("int"), "top_words": F.lit(None).cast("array<string>")}
-        return documents.drop("words").withColumns(unknown)
+    counts = np.random.default_rng(seed).gamma(100, size=(len(vocabulary), topics))
+    for _ in range(iterations):
+        posterior = _posterior(posts.sparkSession, vocabulary, counts)
+        counts = _expected_counts(documents, posterior, counts.shape)
+    posterior = _posterior(posts.sparkSession, vocabulary, counts)
 
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(
-        documents
-    )
-    rate = min(1.0, 2 / iterations)
-    learner = LDA(k=topics, maxIter=iterations, subsamplingRate=rate, learningOffset=1.0, seed=seed)
-    model = learner.fit(vectors)
-    described = model.describeTopics(_WORDS_PER_TOPIC).collect()
-    top_words = [[vocabulary[index] for index in row.termIndices] for row in sorted(described)]
-
-    mixed = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
-    strongest = F.array_max("mix")
-    topic = F.when(strongest > 0, F.array_position("mix", strongest)).cast("int")
-    return mixed.select("tid", "created_at", topic.alias("topic")).withColumn(
-        "top_words", F.element_at(literal_array(top_words, "array<string>"), F.col("topic"))
-    )
+    @F.arrow_udf("int")
+    def likeliest(word_lists: pa.Array) -> pa.Array:
+        _, owners, probabilities = posterior(word_lists)
+        no_words = np.bincount(owners, minlength=len(word_lists)) == 0
+        return pa.array(probabilities.argmax(axis=1) + 1, pa.int32(), mask=no_words)
+
+    best = np.argsort(-counts, axis=0, kind="stable")[:_WORDS_PER_TOPIC].T
+    top_words = literal_array(([vocabulary[word] for word in row] for row in best), "array<string>")
+    assigned = documents.select("tid", "created_at", likeliest("words").alias("topic"))
+    return assigned.withColumn("top_words", F.element_at(top_words, F.col("topic")))
 
 
 def daily_topic_shares(assigned: DataFrame) -> DataFrame:
@@ -71,3 +82,40 @@ def _telling_words(documents: DataFrame, limit: int) -> list[str]:
     counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
     telling = counts.where(F.col("count").between(_MIN_POSTS, most))
     return [row.word for row in telling.orderBy(F.desc("count"), "word").limit(limit).collect()]
+
+
+def _posterior(spark: SparkSession, vocabulary: list[str], counts: np.ndarray) -> Posterior:
+    smoothed = counts + _SMOOTHING
+    model = spark.sparkContext.broadcast(
+        (pa.array(vocabulary, pa.string()), np.log(smoothed / smoothed.sum(axis=0)).T.copy())
+    )
+
+    def posterior(word_lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        known, by_topic = model.value
+        found = pc.index_in(word_lists.flatten(), known).fill_null(-1).to_numpy()
+        owners = np.repeat(np.arange(len(word_lists)), word_lists.value_lengths().to_numpy())
+        found, owners = found[found >= 0], owners[found >= 0]
+        scores = np.stack([np.bincount(owners, logs[found], len(word_lists)) for logs in by_topic])
+        odds = np.exp(scores - scores.max(axis=0))
+        return found, owners, (odds / odds.sum(axis=0)).T
+
+    return posterior
+
+
+def _expected_counts(
+    documents: DataFrame, posterior: Posterior, shape: tuple[int, int]
+) -> np.ndarray:
+    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape)
+        for batch in batches:
+            words, owners, probabilities = posterior(batch["words"])
+            for topic, units in enumerate(np.rint(probabilities.T * _UNITS)):
+                totals[:, topic] += np.bincount(words, units[owners], shape[0])
+        cells = np.flatnonzero(totals)
+        yield pa.record_batch({"cell": cells, "units": totals.flat[cells].astype("int64")})
+
+    partial = documents.select("words").mapInArrow(count_in_task, "cell bigint, units bigint")
+    summed = partial.groupBy("cell").agg(F.sum("units").alias("units")).toArrow()
+    counts = np.zeros(shape)
+    counts.flat[summed["cell"].to_numpy()] = summed["units"].to_numpy() / _UNITS
+    return counts

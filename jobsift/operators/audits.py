@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.times import SECONDS_PER_HOUR, add_hours
+from jobsift.operators.joins import lookup
 from jobsift.operators.ordering import SplitWindow
 from jobsift.sources.scratch import staged
 from jobsift.vocabulary import PERIOD_HOURS
@@ -35,18 +36,17 @@ def schedule_gaps(
 
 def late_posts(deliveries: DataFrame) -> DataFrame:
     """The posts that first arrive below the greatest id of earlier polls, and so get skipped."""
-    polls = deliveries.groupBy("fetched_at").agg(F.max("tid").alias("top_id"))
+    polls = deliveries.groupBy("fetched_at").agg(
+        F.max("tid").alias("top_id"), F.count("*").alias("rows")
+    )
     window = SplitWindow([], ["fetched_at"])
     shifted = window.neighbours(window.split(polls), previous={"top_before": "top_id"})
-    marks = window.running(shifted, maxima={"mark": "top_before"}).select(
-        F.col("fetched_at").alias("first_fetched_at"), "mark"
-    )
+    marks = staged(window.running(shifted, maxima={"mark": "top_before"}))
+    firsts = deliveries.groupBy("tid").agg(F.min("fetched_at").alias("fetched_at"))
     return (
-        deliveries.groupBy("tid")
-        .agg(F.min("fetched_at").alias("first_fetched_at"))
-        .join(staged(marks), "first_fetched_at")
+        lookup(firsts, marks, ["fetched_at"], spread_by="tid", uses="rows")
         .where(F.col("tid") < F.col("mark"))
-        .select("tid", "first_fetched_at", "mark")
+        .select("tid", F.col("fetched_at").alias("first_fetched_at"), "mark")
     )
 
 

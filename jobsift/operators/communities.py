@@ -8,10 +8,11 @@ method (Blondel et al., 2008). All choices are deterministic.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.operators.graphs import connected_components
+from jobsift.operators.components import connected_components
+from jobsift.operators.joins import lookup
 from jobsift.sources.scratch import checkpointed, staged
 
 # In each move one node in this many stays put, so that neighbours do not swap places for ever.
@@ -28,70 +29,79 @@ def modularity_communities(
     """
     edges = edges.toDF("node", "other", "weight")
     arcs = staged(edges.union(edges.select("other", "node", "weight")))
-    degrees = arcs.groupBy("node").agg(F.sum("weight").alias("degree"))
-    members = staged(degrees.withColumn("community", F.col("node")))
+    nodes = arcs.groupBy("node").agg(F.sum("weight").alias("degree"), F.count("*").alias("arcs"))
+    members = staged(nodes.withColumn("community", F.col("node")))
     (total,) = members.agg(F.sum("degree")).first()
-    if not total:
-        return members
 
     # By chance alone, two sets of nodes share a weight of their volumes multiplied by this.
-    chance = resolution / total
+    chance = resolution / (total or 1)
     for step in count():
         partners = checkpointed(_best_partners(arcs, members, chance))
         if partners.isEmpty():
-            return members
+            return members.select("node", "community", "degree")
         members = staged(_merge(members, partners))
         if step < moves:
             members = staged(_move(arcs, members, chance, step))
 
 
 def _volumes(members: DataFrame) -> DataFrame:
-    return staged(members.groupBy("community").agg(F.sum("degree").alias("volume")))
+    return members.groupBy("community").agg(
+        F.sum("degree").alias("volume"), F.sum("arcs").alias("arcs")
+    )
+
+
+def _with_target_volume(links: DataFrame, members: DataFrame, source: str) -> DataFrame:
+    targets = _volumes(members).toDF("target", "target_volume", "target_arcs")
+    return lookup(links, targets, ["target"], spread_by=source, uses="target_arcs")
 
 
 def _to_communities(arcs: DataFrame, members: DataFrame) -> DataFrame:
-    targets = members.select(F.col("node").alias("other"), F.col("community").alias("target"))
-    return arcs.join(targets, "other").select("node", "target", "weight")
+    """Each arc as ``node, target, weight``, where the target is the community at its far end."""
+    targets = members.withColumnsRenamed({"node": "other", "community": "target"})
+    joined = lookup(arcs, targets, ["other"], spread_by="node", uses="arcs")
+    return joined.select("node", "target", "weight")
 
 
 def _best_partners(arcs: DataFrame, members: DataFrame, chance: float) -> DataFrame:
-    volumes = _volumes(members)
-    return (
-        _to_communities(arcs, members)
-        .join(members, "node")
+    by_node = _to_communities(arcs, members).groupBy("node", "target").agg(_total_weight())
+    links = (
+        lookup(by_node, members, ["node"], spread_by="target", uses="arcs")
         .where(F.col("community") != F.col("target"))
         .groupBy("community", "target")
-        .agg(F.sum("weight").alias("weight"))
-        .join(volumes, "community")
-        .join(volumes.toDF("target", "target_volume"), "target")
-        .withColumn("gain", F.col("weight") - chance * F.col("volume") * F.col("target_volume"))
-        .where(F.col("gain") > 0)
+        .agg(_total_weight())
+    )
+    sized = lookup(links, _volumes(members), ["community"], spread_by="target", uses="arcs")
+    gain = F.col("weight") - chance * F.col("volume") * F.col("target_volume")
+    return (
+        _with_target_volume(sized, members, "community")
+        .where(gain > 0)
         .groupBy("community")
-        .agg(F.max_by("target", F.struct("gain", "target")))
+        .agg(F.max_by("target", F.struct(gain, "target")))
     )
 
 
 def _merge(members: DataFrame, partners: DataFrame) -> DataFrame:
     merged = connected_components(partners).toDF("community", "merged")
-    return members.join(merged, "community", "left").select(
-        "node", "degree", F.coalesce("merged", "community").alias("community")
-    )
+    joined = lookup(members, merged, ["community"], spread_by="node", how="left")
+    return joined.withColumn("community", F.coalesce("merged", "community")).drop("merged")
 
 
 def _move(arcs: DataFrame, members: DataFrame, chance: float, step: int) -> DataFrame:
     staying = members.select("node", "community", F.lit(0))
+    choices = _to_communities(arcs, members).union(staying)
+    links = choices.groupBy("node", "target").agg(_total_weight())
+    sized = lookup(links, members, ["node"], spread_by="target", uses="arcs")
+
     is_home = F.col("target") == F.col("community")
     is_resting = F.pmod(F.hash("node", F.lit(step)), F.lit(_RESTING_ONE_IN)) == 0
-    others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
+    others = F.col("target_volume") - F.when(is_home, F.col("degree")).otherwise(0)
     gain = F.col("weight") - chance * F.col("degree") * others
     return (
-        _to_communities(arcs, members)
-        .union(staying)
-        .groupBy("node", "target")
-        .agg(F.sum("weight").alias("weight"))
-        .join(members, "node")
-        .where(is_home | ~is_resting)
-        .join(_volumes(members).toDF("target", "volume"), "target")
-        .groupBy("node", "degree")
+        _with_target_volume(sized.where(is_home | ~is_resting), members, "node")
+        .groupBy("node", "degree", "arcs")
         .agg(F.max_by("target", F.struct(gain, is_home, "target")).alias("community"))
     )
+
+
+def _total_weight() -> Column:
+    return F.sum("weight").alias("weight")

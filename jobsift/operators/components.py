@@ -1,79 +1,21 @@
-"""Iterative graph algorithms as loops of joins and aggregations.
+"""Connected components as a loop of joins and aggregations.
 
-Graphs of items that share a post are given as one set per row and never expanded into edges, which
-keeps the work linear in the size of the sets. Each iteration is written to the shared folder, so
-a lost executor costs one iteration at most.
+Each iteration is written to the shared folder, so a lost executor costs one iteration at most.
 """
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.operators.joins import lookup
 from jobsift.sources.scratch import staged
 
 _EDGES_PER_CONTRACTION = 2_000_000
 
 
-def hops_from(seeds: DataFrame, sets: DataFrame) -> DataFrame:
-    """Breadth-first search: ``node, hops`` for all that can be reached from the distinct seeds.
-
-    ``sets`` has one list column; nodes in the same list are neighbours.
-    """
-    members = staged(
-        sets.toDF("nodes")
-        .where(F.size("nodes") > 1)
-        .select(F.unhex(F.sha2(F.to_json("nodes"), 256)).alias("set"), "nodes")
-        .select("set", F.explode("nodes").alias("node"))
-    )
-    frontier = staged(seeds.toDF("node").withColumn("hops", F.lit(0)))
-    levels = [frontier]
-    for hops in count(1):
-        reached = reduce(DataFrame.unionByName, levels)
-        if frontier.isEmpty():
-            return reached
-        touched = members.join(frontier, "node", "left_semi")
-        neighbours = members.join(touched, "set", "left_semi").select("node").distinct()
-        unvisited = neighbours.join(reached, "node", "left_anti")
-        frontier = staged(unvisited.withColumn("hops", F.lit(hops)))
-        levels.append(frontier)
-
-
-def co_occurrence_rank(sets: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank, as ``node, score``, where an edge's weight is the number of sets with both ends.
-
-    ``sets`` has a unique key and a list column. What a node receives through one set is the sum of
-    what all its members send per unit of weight, less its own part.
-    """
-    members = staged(
-        sets.toDF("set", "nodes")
-        .select("set", (F.size("nodes") - 1).alias("others"), F.explode_outer("nodes").alias("node"))
-    ).where(F.col("others") > 0)
-    totals = staged(members.groupBy("node").agg(F.sum("others").alias("total")))
-    even_share = 1 / max(totals.count(), 1)
-    scores = totals.withColumn("score", F.lit(even_share))
-
-    by_set = members.select("set", "node").repartition("set").sortWithinPartitions("set").persist()
-    try:
-        for _ in range(iterations):
-            sent = F.col("score") / F.col("total")
-            received = F.sum(sent).over(Window.partitionBy("set")) - sent
-            score = (1 - damping) * even_share + damping * F.sum("received")
-            scores = staged(
-                by_set.join(scores, "node")
-                .withColumn("received", received)
-                .groupBy("node", "total")
-                .agg(score.alias("score"))
-            )
-    finally:
-        by_set.unpersist()
-    return scores.select("node", "score")
-
-
 def connected_components(
     edges: DataFrame, edges_per_contraction: int = _EDGES_PER_CONTRACTION
 ) -> DataFrame:
@@ -99,20 +41,21 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return staged(edges.groupBy("high").agg(F.min("low").alias("least")))
+    return staged(edges.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("n")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every node's larger neighbours to the least node around it."""
-    joined = edges.join(_least_neighbours(edges).toDF("low", "least"), "low", "left")
+    least = _least_neighbours(edges).withColumnRenamed("high", "low")
+    joined = lookup(edges, least, ["low"], spread_by="high", how="left")
     return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect every node and its smaller neighbours to the least of them."""
     least = _least_neighbours(edges)
-    siblings = edges.join(least, "high").select("low", "least")
-    return _downward(siblings.union(least)).distinct()
+    siblings = lookup(edges, least, ["high"], spread_by="low", uses="n").select("low", "least")
+    return _downward(siblings.union(least.select("high", "least"))).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -140,7 +83,7 @@ def _contract_in_tasks(edges: DataFrame, edges_per_contraction: int) -> DataFram
         is_leaf = root != np.arange(len(nodes))
         return pa.record_batch({"high": nodes[is_leaf], "low": nodes[root[is_leaf]]})
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             held.append(batch)
@@ -151,4 +94,4 @@ def _contract_in_tasks(edges: DataFrame, edges_per_contraction: int) -> DataFram
         if held:
             yield to_stars(held)
 
-    return edges.mapInArrow(contract, "high bigint, low bigint")
+    return edges.mapInArrow(shrink, "high bigint, low bigint")

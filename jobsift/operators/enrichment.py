@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.entities import LOCATION, ORGANIZATION, replied_name
 from jobsift.functions.times import as_utc
+from jobsift.operators.joins import lookup
 from jobsift.vocabulary import ENRICH_HOURS
 
 REPLY_COLUMNS = ("reply_company", "reply_location", "reply_failed")
@@ -18,14 +19,11 @@ def reply_summary() -> list[Column]:
     return [value.alias(name) for value, name in zip(values, REPLY_COLUMNS)]
 
 
-def attach_replies(rows: DataFrame, replies: DataFrame) -> DataFrame:
-    """Add the ``REPLY_COLUMNS`` of each row's post; they are null without a reply.
-
-    Both sides reach the join unaggregated, so adaptive execution can split a post with very many
-    listings over several tasks.
-    """
-    joined = rows.join(replies.select("tid", *reply_summary()), "tid", "left")
-    return joined.select(*rows.columns, *REPLY_COLUMNS)
+def attach_replies(listings: DataFrame, replies: DataFrame) -> DataFrame:
+    """Add the ``REPLY_COLUMNS`` of each listing's post; they are null without a reply."""
+    summaries = replies.select("tid", *reply_summary())
+    joined = lookup(listings, summaries, ["tid"], spread_by="listing_id", how="left")
+    return joined.select(*listings.columns, *REPLY_COLUMNS)
 
 
 def apply_replies(attached: DataFrame) -> DataFrame:

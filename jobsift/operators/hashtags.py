@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.lists import lower_set
-from jobsift.operators.graphs import hops_from
 from jobsift.operators.itemsets import keep_listed
+from jobsift.operators.set_graph import hops_from
 from jobsift.sources.scratch import staged
 
 
@@ -40,7 +40,8 @@ def lexicon_candidates(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 def lexicon_reach(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Every tag linked to the lexicon through shared posts, with its distance and its posts."""
     tag_sets = staged(posts.groupBy(F.sort_array(lower_set("hashtags")).alias("tags")).count())
-    reached = hops_from(lexicon_tags(lexicon), tag_sets.select("tags")).toDF("tag", "hops")
+    keyed = tag_sets.select(F.xxhash64("tags"), "tags")
+    reached = hops_from(lexicon_tags(lexicon), keyed).toDF("tag", "hops")
     uses = (
         tag_sets.select(F.explode("tags").alias("tag"), "count")
         .groupBy("tag")

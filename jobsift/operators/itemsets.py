@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.lists import only_members
+from jobsift.operators.joins import lookup
+from jobsift.session import estimated_bytes, task_count
 from jobsift.sources.scratch import staged
 
 MAX_INLINED_ITEMS = 5_000
 TILE_WIDTH = 64
+# Stored sets grow about a hundredfold when they are expanded into pairs.
+_SET_BYTES_PER_TASK = 4 << 20
 
 
 def keep_listed(
@@ -27,7 +31,7 @@ def keep_listed(
         return rows.withColumn(column, only_members(column, (value for (value,) in head)))
 
     items = rows.select(key, F.explode_outer(column).alias("item"))
-    listed = items.join(staged(allowed.toDF("item")), "item", "left_semi")
+    listed = lookup(items, staged(allowed.toDF("item")), ["item"], spread_by=key, how="left_semi")
     narrowed = listed.groupBy(key).agg(F.collect_list("item").alias(column))
     joined = rows.drop(column).join(narrowed, key, "left")
     return joined.withColumn(column, F.coalesce(column, F.array())).select(*rows.columns)
@@ -41,8 +45,8 @@ def count_pairs(rows: DataFrame, column: str, tile_width: int = TILE_WIDTH) -> D
     which are dealt out evenly and only then expanded and counted, task by task.
     """
     spark = rows.sparkSession
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    wanted_tasks = max(
+        estimated_bytes(rows) // _SET_BYTES_PER_TASK, spark.sparkContext.defaultParallelism
     )
     width, size = F.lit(tile_width), F.size("items")
     tiles = (
@@ -53,7 +57,7 @@ def count_pairs(rows: DataFrame, column: str, tile_width: int = TILE_WIDTH) -> D
             F.slice("items", "top", width).alias("firsts"),
             F.when(F.col("left") > F.col("top"), F.slice("items", "left", width)).alias("seconds"),
         )
-        .repartition(tasks)
+        .repartition(min(wanted_tasks, task_count(spark)))
     )
     # A tile on the diagonal has no second range and pairs each item with those after it.
     partners = F.coalesce("seconds", F.slice("firsts", F.col("offset") + 2, width))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsift.functions.entities import ORGANIZATION, replied_name
 from jobsift.functions.lists import lower_set
 from jobsift.functions.text import fold
 from jobsift.functions.times import add_hours, period_end, utc_day
-from jobsift.operators.enrichment import attach_replies
+from jobsift.operators.components import connected_components
 from jobsift.operators.extraction import job_adverts
-from jobsift.operators.graphs import connected_components
+from jobsift.operators.joins import lookup
 from jobsift.operators.ranking import top_per_group
 from jobsift.sources.scratch import staged
 from jobsift.vocabulary import FULL, PERIOD_HOURS, Vocabulary
@@ -54,8 +55,8 @@ def author_companies(posts: DataFrame, replies: DataFrame) -> DataFrame:
     A company's own account has a share near 1, while a job board names many organisations.
     """
     authored = posts.where(F.col("user_name") != "").select("tid", "user_name")
-    company = F.nullif("reply_company", F.lit("")).alias("company")
-    counts = attach_replies(authored, replies).groupBy("user_name", company).count()
+    named = replies.select("tid", F.nullif(replied_name(ORGANIZATION), F.lit("")).alias("company"))
+    counts = authored.join(named, "tid", "left").groupBy("user_name", "company").count()
 
     named_posts = F.when(F.col("company").isNotNull(), F.col("count"))
     most_first = F.when(F.col("company").isNotNull(), F.struct(-F.col("count"), "company"))
@@ -74,18 +75,21 @@ def link_campaigns(posts: DataFrame, gap_hours: int = PERIOD_HOURS) -> DataFrame
     Posts within one period of that length can never be split, so a link is first reduced to one
     row per period, and only those rows are put in order.
     """
-    shares = _post_links(posts.where(F.col("created_at").isNotNull())).select(
-        "url", "created_at", "user_name", period_end("created_at", gap_hours).alias("period")
+    shares = _post_links(posts.where(F.col("created_at").isNotNull())).withColumn(
+        "period", period_end("created_at", gap_hours)
     )
     periods = shares.groupBy("url", "period").agg(
-        F.min("created_at").alias("first"), F.max("created_at").alias("last")
+        F.min("created_at").alias("first"),
+        F.max("created_at").alias("last"),
+        F.count("*").alias("rows"),
     )
     in_order = Window.partitionBy("url").orderBy("period")
     continues = F.col("first") <= add_hours(F.lag("last").over(in_order), gap_hours)
     starts = periods.withColumn("start", F.when(~continues.eqNullSafe(True), F.col("first")))
-    campaigns = starts.select("url", "period", F.max("start").over(in_order).alias("started_at"))
+    started_at = F.max("start").over(in_order).alias("started_at")
+    campaigns = staged(starts.select("url", "period", "rows", started_at))
     return (
-        shares.join(staged(campaigns), ["url", "period"])
+        lookup(shares, campaigns, ["url", "period"], spread_by="tid", uses="rows")
         .groupBy("url", "started_at")
         .agg(
             F.max("created_at").alias("ended_at"),
@@ -102,19 +106,22 @@ def advert_groups(posts: DataFrame) -> DataFrame:
     pairs of posts. Only posts with several links connect anchors, which leaves a small graph.
     """
     links = _post_links(posts).select("tid", "url")
-    anchors = staged(links.groupBy("url").agg(F.min("tid").alias("anchor")))
+    anchors = links.groupBy("url").agg(F.min("tid").alias("anchor"), F.count("*").alias("rows"))
     anchored = staged(
-        links.join(anchors, "url").groupBy("tid").agg(F.collect_set("anchor").alias("anchors"))
-    ).withColumn("node", F.array_min("anchors"))
+        lookup(links, staged(anchors), ["url"], spread_by="tid", uses="rows")
+        .groupBy("tid")
+        .agg(F.min("anchor").alias("node"), F.collect_set("anchor").alias("anchors"))
+    )
     components = connected_components(anchored.select("node", F.explode("anchors")))
 
-    grouped = anchored.join(components, "node", "left").select(
+    grouped = lookup(anchored, components, ["node"], spread_by="tid", how="left").select(
         "tid", F.coalesce("component", "node").alias("group_id")
     )
     sizes = staged(grouped.groupBy("group_id").agg(F.count("*").alias("group_size")))
+    sized = lookup(grouped, sizes, ["group_id"], spread_by="tid", uses="group_size")
     return (
         posts.select("tid")
-        .join(grouped.join(sizes, "group_id"), "tid", "left")
+        .join(sized, "tid", "left")
         .withColumn("group_id", F.coalesce("group_id", "tid"))
         .fillna({"group_size": 1})
     )

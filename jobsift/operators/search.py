@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.lists import split_list
 from jobsift.functions.text import fold, or_empty
 from jobsift.functions.times import add_hours
+from jobsift.operators.joins import lookup
 from jobsift.operators.ordering import SplitWindow, with_position
 from jobsift.operators.ranking import top_per_group
 from jobsift.sources.scratch import staged
@@ -49,14 +50,10 @@ def answer_requests(requests: DataFrame, listings: DataFrame, page_size: int = 2
         .agg(F.sort_array(F.collect_list(F.struct("rank", "listing_id"))).alias("page"))
     )
     answers = staged(filed.groupBy(*_FACET).count().join(pages, _FACET))
-    return (
-        _questions(requests)
-        .join(answers, _FACET, "left")
-        .select(
-            "request_id",
-            F.zeroifnull("count").alias("matches"),
-            F.coalesce("page.listing_id", F.array()).alias("first_page"),
-        )
+    return lookup(_questions(requests), answers, _FACET, spread_by="request_id", how="left").select(
+        "request_id",
+        F.zeroifnull("count").alias("matches"),
+        F.coalesce("page.listing_id", F.array()).alias("first_page"),
     )
 
 

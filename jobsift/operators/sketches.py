@@ -9,7 +9,7 @@ from jobsift.operators.trends import post_words
 # 2^14 HyperLogLog registers take at most 16 KB and give a standard error of 0.8%.
 _HLL_LOG_SIZE = 14
 # Estimated quantiles are off by at most one part in this many of the rows.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 

@@ -63,13 +63,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # elements, so reaching the second, which no line can foresee, shows that nothing followed it.
     seal = F.xxhash64("raw_line")
     wrapped = F.format_string('{"values":[%s,{"id":%s}]}', "raw_line", seal)
-    parsed = lines.withColumn("parsed", F.from_json(wrapped, _LINE_SCHEMA, _STRICT_JSON))
+    # A filter cannot be pushed below a generator, where it would parse each line many more times.
+    parsed = lines.select("*", F.inline(F.array(F.from_json(wrapped, _LINE_SCHEMA, _STRICT_JSON))))
 
-    values = F.col("parsed.values")
-    status = F.get(values, 0)
+    status = F.get("values", 0)
     well_formed = (
-        F.col("parsed.unreadable").isNull()
-        & (F.get(values, 1)["id"] == seal)
+        F.col("unreadable").isNull()
+        & (F.get("values", 1)["id"] == seal)
         & status.isNotNull()
         & _holds_strings(status)
     )

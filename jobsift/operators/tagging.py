@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jobsift import schemas
 from jobsift.functions.entities import LOCATION, ORGANIZATION
 from jobsift.functions.text import tokens
+from jobsift.operators.joins import lookup
 from jobsift.sources.scratch import staged
 
 EntityModel = Callable[[str | None], Iterable[tuple[str, str]]]
@@ -20,8 +21,8 @@ _TYPES = (ORGANIZATION, LOCATION)
 class GazetteerTagger:
     """Matches known names against whole tokens, ignoring case and what stands between tokens.
 
-    Names are found by equi-joins, so the gazetteer may have any size: Spark broadcasts it while it
-    is small and shuffles it otherwise. It is prepared once and can then tag many batches.
+    Names are found by equi-joins, so the gazetteer may have any size: it is broadcast while it is
+    small and shuffled otherwise. It is prepared once and can then tag many batches.
     """
 
     def __init__(self, gazetteer: DataFrame) -> None:
@@ -51,11 +52,10 @@ class GazetteerTagger:
             .withColumn("tokens", F.slice("tokens", F.col("start") + 1, longest))
         )
         # Phrases are only built where a name can start, and only in the lengths it can have.
-        candidates = positions.join(self._entries.select("head", "length").distinct(), "head")
-        phrase = F.array_join(F.slice("tokens", F.lit(1), F.col("length")), " ")
-        matches = candidates.select("tid", "start", "length", phrase.alias("phrase")).join(
-            self._entries.drop("head"), ["phrase", "length"]
-        )
+        heads = self._entries.select("head", "length").distinct()
+        phrase = F.concat_ws(" ", F.slice("tokens", F.lit(1), F.col("length"))).alias("phrase")
+        candidates = lookup(positions, heads, ["head"], "tid").select("tid", "start", phrase)
+        matches = lookup(candidates, self._entries, ["phrase"], "tid")
         match = F.struct("start", (-F.col("length")).alias("shortness"), "name", "type")
         per_post = matches.groupBy("tid").agg(F.sort_array(F.collect_list(match)).alias("matches"))
         return per_post.select(
@@ -79,11 +79,12 @@ def annotate_with(posts: DataFrame, load_model: Callable[[], EntityModel]) -> Da
     """
     entities_type = pa.list_(pa.struct([("name", pa.string()), ("type", pa.string())]))
 
-    def reply(model: EntityModel, text: str | None) -> tuple[pa.Scalar | None, str | None]:
+    def reply(model: EntityModel, text: str | None) -> tuple[list | None, str | None]:
         try:
-            return pa.scalar(list(model(text)), entities_type), None
+            # Encoding here makes a value that is no valid string fail its row, not the batch.
+            return [(str.encode(name), str.encode(kind)) for name, kind in model(text)], None
         except Exception as failure:
-            return None, repr(failure)
+            return None, ascii(failure)
 
     def annotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.lists import lower_all
 from jobsift.functions.text import distinct_jobs, word_set
 from jobsift.functions.times import add_hours, period_end, utc_day
+from jobsift.operators.joins import lookup
 from jobsift.operators.ranking import top_k, top_per_group
 from jobsift.sources.scratch import staged
 from jobsift.vocabulary import FULL, PERIOD_HOURS, Vocabulary
@@ -105,8 +106,8 @@ def rising_words(posts: DataFrame, k: int = 20, hours: int = PERIOD_HOURS) -> Da
     )
     comparable = staged(dated.select(add_hours("period_end", hours).alias("period_end")).distinct())
     rising = (
-        compared.where(F.col("count") > F.col("previous"))
-        .join(comparable, "period_end", "left_semi")
+        lookup(compared, comparable, ["period_end"], spread_by="word", how="left_semi")
+        .where(F.col("count") > F.col("previous"))
         .withColumn("growth", (F.col("count") + 1) / (F.col("previous") + 1))
     )
     ranked = top_per_group(rising, ["period_end"], [F.desc("growth"), F.desc("count"), "word"], k)

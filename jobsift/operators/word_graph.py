@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.text import word_set
 from jobsift.operators.communities import modularity_communities
-from jobsift.operators.graphs import co_occurrence_rank
+from jobsift.operators.joins import lookup
 from jobsift.operators.ordering import with_position
+from jobsift.operators.set_graph import co_occurrence_rank
 from jobsift.operators.word_pairs import WordPairs
 from jobsift.sources.scratch import staged
 
@@ -33,19 +34,17 @@ def word_communities(posts: DataFrame, min_posts: int = 3, resolution: float = 3
     community_size``.
     """
     pairs = WordPairs(posts)
-    frequent = pairs.word_counts.where(F.col("count") >= min_posts).select("word")
-    ids = staged(with_position(frequent, ["word"])).toDF("node", "word")
-    edges = (
-        _significant_pairs(pairs, frequent, min_posts)
-        .join(ids.toDF("id1", "w1"), "w1")
-        .join(ids.toDF("id2", "w2"), "w2")
-        .select("id1", "id2", "weight")
-    )
-    members = modularity_communities(edges, resolution).join(ids, "node")
+    frequent = pairs.word_counts.where(F.col("count") >= min_posts)
+    ids = staged(with_position(frequent, ["word"])).toDF("node", "word", "posts")
+    edges = _significant_pairs(pairs, frequent, min_posts)
+    edges = lookup(edges, ids.toDF("id1", "w1", "n1"), ["w1"], spread_by="w2", uses="n1")
+    edges = lookup(edges, ids.toDF("id2", "w2", "n2"), ["w2"], spread_by="w1", uses="n2")
+    members = modularity_communities(edges.select("id1", "id2", "weight"), resolution)
+    members = members.join(ids, "node")
     names = members.groupBy("community").agg(
         F.max_by("word", F.struct("degree", "word")).alias("name")
     )
-    core = staged(members.join(staged(names), "community").select("word", "name"))
+    core = staged(lookup(members, staged(names), ["community"], "word").select("word", "name"))
 
     words = staged(
         pairs.word_counts.join(core, "word", "left")
@@ -58,7 +57,8 @@ def word_communities(posts: DataFrame, min_posts: int = 3, resolution: float = 3
         )
     )
     sizes = staged(words.groupBy("community").agg(F.count("*").alias("community_size")))
-    return words.join(sizes, "community").select(*words.columns, "community_size")
+    sized = lookup(words, sizes, ["community"], spread_by="word", uses="community_size")
+    return sized.select(*words.columns, "community_size")
 
 
 def _significant_pairs(pairs: WordPairs, frequent: DataFrame, min_posts: int) -> DataFrame:
@@ -75,9 +75,9 @@ def _significant_pairs(pairs: WordPairs, frequent: DataFrame, min_posts: int) ->
 
 def _by_posts(word_sets: DataFrame, core: DataFrame) -> DataFrame:
     """For each word outside the core, the ``theme`` of most of its posts."""
+    words = word_sets.select("tid", F.explode("words").alias("word"))
     themed_posts = (
-        word_sets.select("tid", F.explode("words").alias("word"))
-        .join(core, "word", "left")
+        lookup(words, core, ["word"], spread_by="tid", how="left")
         .groupBy("tid")
         .agg(
             F.mode("name", deterministic=True).alias("theme"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.text import word_set
 from jobsift.operators.itemsets import count_pairs, keep_listed
+from jobsift.operators.joins import lookup
 from jobsift.operators.ranking import top_k
 from jobsift.operators.trends import SCORE_DECIMALS, by_score
 from jobsift.sources.scratch import checkpointed, staged
@@ -20,7 +21,7 @@ class WordPairs:
     """Pair statistics of a set of posts, which are split into words and counted once."""
 
     def __init__(self, posts: DataFrame) -> None:
-        self.word_sets = checkpointed(posts.select("tid", word_set("text").alias("words")))
+        self.word_sets = staged(posts.select("tid", word_set("text").alias("words")))
         self.total_posts = self.word_sets.count()
         words = self.word_sets.select(F.explode("words").alias("word"))
         self.word_counts = staged(words.groupBy("word").count())
@@ -71,7 +72,8 @@ class WordPairs:
     def with_word_counts(self, pairs: DataFrame) -> DataFrame:
         """Add ``n1`` and ``n2``, the numbers of posts with ``w1`` and with ``w2``."""
         first, second = self.word_counts.toDF("w1", "n1"), self.word_counts.toDF("w2", "n2")
-        return pairs.join(first, "w1").join(second, "w2")
+        with_first = lookup(pairs, first, ["w1"], spread_by="w2", uses="n1")
+        return lookup(with_first, second, ["w2"], spread_by="w1", uses="n2")
 
     def log_weight(self, together: Column, commoner: Column) -> Column:
         """The score of a pair from its count and the count of its commoner word."""

@@ -86,6 +86,6 @@ def poll(
 def backfill(statuses: DataFrame, store: Table, plan: Backfill, scope: Scope = ROOT) -> DataFrame:
     """Store the newest hiring posts of each city and day, and return the report per slice."""
     sliced = assign_slices(flatten_statuses(statuses), plan)
-    kept = newest_per_slice(sliced, plan.limit)
+    kept = checkpointed(newest_per_slice(sliced, plan.limit))
     upsert_posts(kept.drop("search_city", "day", "rank"), store, scope)
     return slice_report(sliced, kept, plan)

@@ -12,9 +12,9 @@ from jobsift.operators.tagging import GazetteerTagger
 from jobsift.plans.ingest import upsert_posts
 from jobsift.plans.listings import replace_by_post
 from jobsift.scope import ROOT, Scope
-from jobsift.sources.scratch import checkpointed
+from jobsift.sources.scratch import checkpointed, staged
 from jobsift.sources.stores import in_scope
-from jobsift.sources.table import Table
+from jobsift.sources.table import Table, in_range_of
 from jobsift.vocabulary import FULL, HIRING_TAGS, POLL_CITY, Vocabulary
 
 
@@ -37,9 +37,11 @@ def publish_job_board(
     accepted = checkpointed(hiring_posts(flatten_statuses(statuses), city, tags))
     upsert_posts(accepted, posts, scope)
 
-    current = posts.read().join(accepted, "tid", "left_semi")
-    replace_by_post(listings, accepted, extract_by_period(current, vocabulary, scope), scope)
+    ids = staged(accepted.select("tid").distinct())
+    nearby = in_range_of(ids, "tid")
+    current = posts.read(nearby).join(ids, "tid", "left_semi")
+    replace_by_post(listings, ids, extract_by_period(current, vocabulary, scope), scope)
 
-    extracted = listings.read(in_scope(scope)).join(accepted, "tid", "left_semi")
+    extracted = listings.read(in_scope(scope) & nearby).join(ids, "tid", "left_semi")
     replies = GazetteerTagger(gazetteer).annotate(extracted)
-    replace_by_post(final, accepted, enrich_listings(extracted, replies), scope)
+    replace_by_post(final, ids, enrich_listings(extracted, replies), scope)

@@ -104,7 +104,7 @@ def refresh(
 
 
 def replace_by_post(listings: Table, posts: DataFrame, rows: DataFrame, scope: Scope) -> None:
-    """Drop the scope's listings of these posts, whatever their run, and store ``rows`` instead."""
+    """Store ``rows`` in place of the scope's listings of these distinct posts, in any run."""
 
     def swap(stored: DataFrame, ids: DataFrame) -> DataFrame:
         is_listed = (F.col("tid") == F.col("listed_tid")) & scope.contains_row()

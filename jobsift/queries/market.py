@@ -19,7 +19,8 @@ def job_demand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 JOB_DEMAND_DAILY_SQL = f"""
 SELECT job, location, day, count(*) AS posts, count(DISTINCT user_name) AS authors,
     (sum(count(*)) OVER (
-        PARTITION BY job, location ORDER BY day RANGE INTERVAL 6 DAYS PRECEDING))::BIGINT AS posts_7d
+        PARTITION BY job, location ORDER BY day RANGE INTERVAL 6 DAYS PRECEDING
+    ))::BIGINT AS posts_7d
 FROM (SELECT *, {sql.day("created_at")} AS day FROM {sql.ADVERTS}) GROUP BY job, location, day"""
 
 

@@ -36,11 +36,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame) -> DataFrame:
     """Write the rows as Parquet and read them back, which tells the planner their true size.
 
-    This is how the smaller side of a join on a hot key is prepared. If the files are within
-    ``spark.sql.autoBroadcastJoinThreshold``, Spark broadcasts them. If not, both sides of the join
-    are plain shuffles, the only shape in which adaptive execution splits a skewed partition; it
-    cannot when one side is an aggregate on the join key. Loops use it too, since a checkpoint
-    carries its size estimate along and the estimates would multiply with every iteration.
+    Use it for the smaller side of a join, which can then be broadcast if it really is small, and
+    in loops, where a checkpoint would carry along size estimates that multiply with every
+    iteration. It also takes far less space than a checkpoint.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")

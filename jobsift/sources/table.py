@@ -2,17 +2,18 @@
 
 Overwriting Parquet in place loses rows if the job stops half-way, and cannot read the files that it
 replaces. Here every change is an ordinary Spark write to a new ``write=<id>`` folder, followed by
-one small file in ``_versions`` that lists the folders now making up the table. A change rewrites
-only the partition folders that hold affected rows. No file is modified or deleted, so a DataFrame
-keeps showing the version that it was read from.
+one small file in ``_versions`` that lists the paths now making up the table. A change rewrites
+only the files that hold affected rows. No file is modified or deleted, so a DataFrame keeps
+showing the version that it was read from.
 
 A table takes one writer at a time; a second one fails when it finds its version number taken.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from jobsift.sources.files import Folder
 from jobsift.sources.scratch import checkpointed
 
 _WRITE = "write"
+_FILE = "_file"
+_VISIBLE = "[^_.]*"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -37,7 +40,7 @@ class Batch:
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
-    folders: list[str] = field(default_factory=list)
+    paths: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
 
     def has_passed(self, batch: Batch | None) -> bool:
@@ -76,7 +79,7 @@ class Table:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. A table that does not exist yet is empty."""
-        rows = self._scan(self._current().folders)
+        rows = self._scan(self._current().paths)
         return (rows if where is None else rows.where(where)).select(*self.schema.names)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -89,7 +92,7 @@ class Table:
         """Make these the only rows of the table."""
         version = self._current()
         if not version.has_passed(batch):
-            self._commit(version, rows, version.folders, batch)
+            self._commit(version, rows, version.paths, batch)
 
     def replace(
         self, rows: DataFrame, where: Column, batch: Batch | None = None, regroup: bool = True
@@ -101,7 +104,7 @@ class Table:
         version = self._current()
         if version.has_passed(batch):
             return
-        touched = self._folders_of(self._scan(version.folders).where(where))
+        touched = _distinct_values(self._scan(version.paths).where(where), _FILE)
         others = self._scan(touched).where(~where.eqNullSafe(True))
         merged = self._conform(others).unionByName(self._conform(rows))
         self._commit(version, merged, touched, batch, regroup)
@@ -114,9 +117,9 @@ class Table:
         batch: Batch | None = None,
         moving: bool = False,
     ) -> None:
-        """Replace the folders that share a value of ``on`` with ``incoming``.
+        """Replace the files that share a value of ``on``, by default the key, with ``incoming``.
 
-        ``combine(stored, incoming)`` gets all rows of those folders and returns the rows to put in
+        ``combine(stored, incoming)`` gets all rows of those files and returns the rows to put in
         their place. Only the partitions that incoming rows belong to are searched, unless
         ``moving`` says that a key can change partition. Then all are, and Parquet statistics skip
         the files outside the range of incoming ids, which must be the first column of ``on``.
@@ -126,11 +129,11 @@ class Table:
             return
         on = list(on or self.key)
         touched = []
-        if version.folders:
+        if version.paths:
             incoming = checkpointed(incoming)
             nearby = in_range_of(incoming, on[0]) if moving else self._in_partitions_of(incoming)
-            stored = self._scan(version.folders).where(nearby)
-            touched = self._folders_of(stored.join(incoming.select(*on), on, "left_semi"))
+            stored = self._scan(version.paths).where(nearby)
+            touched = _distinct_values(stored.join(incoming.select(*on), on, "left_semi"), _FILE)
         merged = combine(self._conform(self._scan(touched)), incoming)
         self._commit(version, merged, touched, batch)
 
@@ -159,15 +162,16 @@ class Table:
             F.lit(True) if where is None else where,
         )
 
-    def live_folders(self) -> list[str]:
-        """The folders that make up the table, for readers outside this library."""
-        return [self._root / folder for folder in self._current().folders]
+    def live_paths(self) -> list[str]:
+        """The folders and files that make up the table, for readers outside this library."""
+        return [self._root / path for path in self._current().paths]
 
-    def unused_folders(self) -> list[str]:
-        """Replaced and abandoned folders, which a retention job may expire while no job runs."""
-        live = set(self._current().folders)
-        leaves = self._leaves(f"{_WRITE}=*")
-        return [self._root / leaf for leaf in leaves if not {leaf, _write_of(leaf)} & live]
+    def unused_files(self) -> list[str]:
+        """Replaced and abandoned files, which a retention job may expire while no job runs."""
+        live = set(self._current().paths)
+        folders = (f"{name}=*" for name in (_WRITE, *self._partitions))
+        files = self._root.glob("/".join([*folders, _VISIBLE]))
+        return [self._root / file for file in files if live.isdisjoint([file, *_parents(file)])]
 
     def _current(self) -> _Version:
         latest = self._root.last("_versions/*.json")
@@ -184,8 +188,8 @@ class Table:
         written = f"{_WRITE}={uuid.uuid4().hex}"
         self._write(rows, written, regroup)
         progress = base.progress | ({batch.writer: batch.number} if batch else {})
-        folders = [*self._without(base.folders, set(retired)), written]
-        version = _Version(base.number + 1, folders, progress)
+        paths = sorted([*self._without(base.paths, set(retired)), written])
+        version = _Version(base.number + 1, paths, progress)
         self._root.publish_text(f"_versions/{version.number:012}.json", json.dumps(asdict(version)))
 
     def _write(self, rows: DataFrame, folder: str, regroup: bool) -> None:
@@ -197,25 +201,26 @@ class Table:
             rows = rows.sortWithinPartitions(*self._partitions, *self.key)
         rows.write.partitionBy(*self._partitions).format(self._format).save(self._root / folder)
 
-    def _without(self, folders: Sequence[str], retired: set[str]) -> list[str]:
-        """Drop retired folders. A write is listed whole until it loses one of its partitions."""
-        opened = {_write_of(folder) for folder in retired} - retired
-        listed = (self._leaves(folder) if folder in opened else [folder] for folder in folders)
-        return [folder for group in listed for folder in group if folder not in retired]
-
-    def _leaves(self, write: str) -> list[str]:
-        return self._root.glob("/".join([write, *(f"{name}=*" for name in self._partitions)]))
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        labels = [StructField(name, StringType()) for name in (_WRITE, *self._partitions)]
-        schema = StructType([*self.schema.fields, *labels])
-        if not folders:
-            return empty_frame(self.spark, schema)
+    def _without(self, paths: Sequence[str], retired: set[str]) -> Iterator[str]:
+        """Leave out retired paths. A folder is listed whole until it loses one of its files."""
+        opened = {parent for path in retired for parent in _parents(path)}
+        pending = [path for path in paths if path not in retired]
+        while pending:
+            path = pending.pop()
+            if path in opened:
+                pending += set(self._root.glob(f"{path}/{_VISIBLE}")) - retired
+            else:
+                yield path
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        """The rows under these paths, with their partition labels and the name of their file."""
+        labels = (_WRITE, *self._partitions)
+        schema = StructType([*self.schema, *(StructField(name, StringType()) for name in labels)])
+        if not paths:
+            return empty_frame(self.spark, schema).withColumn(_FILE, F.lit(""))
         reader = self.spark.read.format(self._format).schema(schema)
-        return reader.load([self._root / folder for folder in folders], basePath=self._root.path)
-
-    def _folders_of(self, scanned: DataFrame) -> list[str]:
-        return _distinct_values(scanned, _folder_name((_WRITE, *self._partitions)))
+        rows = reader.load([self._root / path for path in paths], basePath=self._root.path)
+        return rows.withColumn(_FILE, F.concat_ws("/", _folder_name(labels), "_metadata.file_name"))
 
     def _in_partitions_of(self, rows: DataFrame) -> Column:
         if not self._partitions:
@@ -246,14 +251,14 @@ def in_range_of(rows: DataFrame, id_column: str) -> Column:
     return F.col(id_column).between(low, high)
 
 
-def _write_of(folder: str) -> str:
-    return folder.partition("/")[0]
+def _parents(path: str) -> list[str]:
+    return [str(parent) for parent in PurePosixPath(path).parents[:-1]]
 
 
 def _folder_name(labels: Collection[str]) -> Column:
     return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in labels))
 
 
-def _distinct_values(rows: DataFrame, label: Column) -> list[str]:
-    """Collect folder names; there is at most one for each folder of the table."""
+def _distinct_values(rows: DataFrame, label: Column | str) -> list[str]:
+    """Collect names of files or folders, of which there are no more than Spark itself lists."""
     return [name for (name,) in rows.select(label).distinct().collect()]

@@ -6,12 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from jobsift.session import session_settings
 from jobsift.sources.table import Batch, empty_frame
 
 BatchWriter = Callable[[DataFrame, Batch], None]
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -39,9 +38,9 @@ class StreamRun:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(write_batch).outputMode(mode).trigger(**trigger)
-        partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or partitions)
-        try:
+        # No output here waits for a watermark, so a batch without data would only commit nothing.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with session_settings(spark, settings):
             return writer.start(checkpointLocation=self.checkpoint)
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, partitions)

@@ -4,23 +4,27 @@ import os
 
 import pytest
 
-from jobsift.session import build_session
+from jobsift.session import build_session, session_settings
 from tests import made_up
-from tests.helpers import session_settings
 
 
 @pytest.fixture(scope="session")
 def spark():
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture
-def cluster_like(spark):
-    """Plan tiny inputs as large ones are planned: many partitions and no automatic broadcast."""
+def cluster_like(spark, monkeypatch):
+    """Treat tiny inputs as large ones: many partitions and blocks, hot keys, no broadcasts."""
+    monkeypatch.setattr("jobsift.operators.joins.HOT_KEY_ROWS", 3)
+    monkeypatch.setattr("jobsift.operators.set_graph.BLOCK_SIZES", (10, 100))
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

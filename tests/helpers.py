@@ -11,22 +11,11 @@ import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from jobsift.session import session_settings
 from jobsift.sources.dataset import TABLES
 from jobsift.sources.files import Folder
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def run_sql(statement, data_dir):
     """Run a DuckDB statement over a dataset and return an Arrow table."""
     with duckdb.connect() as connection:
@@ -61,8 +50,9 @@ def column(rows, name, order="tid"):
 
 def final_plan(rows):
     """The physical plan as it was run, after adaptive execution has had its say."""
-    rows.collect()
-    with redirect_stdout(StringIO()) as printed:
+    unabridged = session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"})
+    with unabridged, redirect_stdout(StringIO()) as printed:
+        rows.collect()
         rows.explain()
     return printed.getvalue().split("\n+- == Initial Plan ==")[0]
 

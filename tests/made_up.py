@@ -107,7 +107,8 @@ def odd_tables(size=240):
     nudges = [0, 0, 1e-6, -1e-6, 0.9, 1, 1800, 1800.000001, 3600, 3600.000001, 30000, -9000]
 
     def moment(periods=8):
-        return at("2018-04-29") + timedelta(hours=-20 * rng.randrange(periods), seconds=pick(nudges))
+        period_end = at("2018-04-29") - timedelta(hours=20 * rng.randrange(periods))
+        return period_end + timedelta(seconds=pick(nudges))
 
     def some(values, most=3):
         return None if rng.random() < 0.1 else rng.choices(values, k=rng.randint(0, most))
@@ -183,6 +184,6 @@ def odd_tables(size=240):
         "annotations": [odd_reply(index) for index in range(size + 20) if index % 4 != 1],
         "search_requests": requests + requests[::4],
         "gazetteer": [(name, pick(_TYPES)) for name in (_NAMES + more_names) * 3],
-        "hashtag_lexicon": [(e,) for e in ("#Jobs", " #JOBS ", "ÉTÉ", "#", "", "#t0", "##tea", "x")],
+        "hashtag_lexicon": [*zip(["#Jobs", " #JOBS ", "ÉTÉ", "#", "", "#t0", "##tea", "x"])],
         "documents": [(index, text()) for index in range(40)] + [(40, "one\rtwo\r\none\n\n")],
     }

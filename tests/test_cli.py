@@ -39,7 +39,7 @@ def test_from_posts_to_search(jobsift, check):
     jobsift("rebuild --posts OUT/posts --listings OUT/all --name initial")
     jobsift("refresh --statuses IN/statuses.parquet --posts OUT/posts --listings OUT/all")
     jobsift("tag --posts OUT/posts --gazetteer IN/gazetteer.parquet --replies OUT/replies")
-    assert "no_reply" in jobsift("enrich --listings OUT/all --replies OUT/replies --final OUT/final")
+    assert "failed" in jobsift("enrich --listings OUT/all --replies OUT/replies --final OUT/final")
     expected = sql.tagged_and_enriched(sql.upserted(sql.DELIVERIES))
     check(stores.listing_store, "final", f"FROM {expected}")
     assert "Oakland" in jobsift("search --listings OUT/final --job chef --location oakland")

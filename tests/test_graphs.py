@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsift.operators.communities import modularity_communities
-from jobsift.operators.graphs import connected_components, hops_from
+from jobsift.operators.components import connected_components
+from jobsift.operators.set_graph import hops_from
 from jobsift.operators.word_graph import word_centrality, word_communities
 from jobsift.operators.word_pairs import WordPairs
 from tests.helpers import tuples
@@ -55,12 +56,21 @@ def test_components_of_long_chains_and_hubs(cluster_like, edges_per_contraction)
 
 
 def test_hops_take_the_shortest_way(spark):
-    sets = frame(spark, "nodes array<string>", zip(map(list, ["ab", "bc", "cde", "ea", "xy", "c"])))
+    members = map(list, ["ab", "bc", "cde", "ea", "xy", "c"])
+    sets = frame(spark, "key int, nodes array<string>", enumerate(members))
     seeds = frame(spark, "node string", zip("aq"))
     expected = {"a": 0, "q": 0, "b": 1, "e": 1, "c": 2, "d": 2}
     assert tuples(hops_from(seeds, sets)) == sorted(expected.items())
 
 
+def test_hops_cross_blocks(spark, monkeypatch):
+    monkeypatch.setattr("jobsift.operators.set_graph.BLOCK_SIZES", (2, 4))
+    ring = [[f"n{step}", f"n{(step + 1) % 13}"] for step in range(13)]
+    sets = frame(spark, "key int, nodes array<string>", enumerate(ring))
+    expected = sorted((f"n{step}", min(step, 13 - step)) for step in range(13))
+    assert tuples(hops_from(frame(spark, "node string", [("n0",)]), sets)) == expected
+
+
 def test_loosely_linked_cliques_are_the_communities(cluster_like):
     cliques = [range(start, start + 6) for start in range(0, 24, 6)]
     edges = [(a, b, 10) for clique in cliques for a, b in combinations(clique, 2)]

@@ -9,9 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from jobsift.operators.itemsets import count_pairs, keep_listed
+from jobsift.operators.joins import lookup
 from jobsift.operators.ordering import SplitWindow, with_position
 from jobsift.operators.ranking import top_per_group
-from tests.helpers import assert_same_rows, column, session_settings, tuples
+from jobsift.session import session_settings
+from tests.helpers import assert_same_rows, column, tuples
 from tests.made_up import frame
 
 
@@ -63,7 +65,19 @@ def test_tiles_cover_every_pair_once(spark, tile_width):
 @pytest.mark.parametrize("max_inlined", [0, 10])
 def test_short_and_long_lists_narrow_sets_alike(spark, max_inlined):
     awkward = ["${x}", "\\", "it's", "é"]
-    rows = frame(spark, "tid bigint, tags array<string>", [(1, [*awkward, "e"]), (2, ["e"]), (3, [])])
+    rows = frame(spark, "tid bigint, tags array<string>", enumerate([[*awkward, "e"], ["e"], []]))
     allowed = frame(spark, "tag string", zip(awkward))
     narrowed = keep_listed(rows, "tags", allowed, max_inlined=max_inlined)
     assert [sorted(tags) for tags in column(narrowed, "tags")] == [awkward, [], []]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("uses", ["uses", None])
+def test_a_hot_key_is_spread_over_all_tasks_and_joined_as_usual(cluster_like, how, uses):
+    key = "CASE WHEN id % 3 > 0 THEN 7 WHEN id % 30 > 0 THEN id END AS key"
+    rows = cluster_like.range(30_000).selectExpr(key, "id")
+    table = cluster_like.range(20_000).selectExpr("int(id) AS key", "if(id = 7, 2e4, 1) AS uses")
+    joined = lookup(rows, table, ["key"], spread_by="id", how=how, uses=uses)
+    assert_same_rows(joined, rows.join(table, "key", how))
+    per_task = tuples(joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 7)))
+    assert max(hot_rows for _, hot_rows in per_task) < 8_000

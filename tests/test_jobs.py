@@ -141,7 +141,7 @@ def test_an_export_has_as_many_files_as_asked_for(spark, tmp_path):
     for shards in (5, 1, 0):
         word_counts.export_word_counts(rows, export, shards=shards)
         assert tuples(word_counts.read_export(export)) == [("'", 1), ("null", 2)]
-        (folder,) = export.live_folders()
+        (folder,) = export.live_paths()
         assert len(list(Path(folder.removeprefix("file:")).glob("*.txt"))) == max(shards, 1)
 
 

@@ -1,4 +1,4 @@
-"""The learned models, judged on held-out posts and on made-up posts with a known answer."""
+"""The learned models, measured on held-out posts and on made-up posts with a known answer."""
 
 import random
 from collections import Counter
@@ -75,7 +75,8 @@ def test_the_tagger_finds_names_that_it_never_saw(spark):
         found = [(place, "LOCATION"), (company, "ORGANIZATION"), (None, "OTHER"), ("", "OTHER")]
         return f"come work at {company} in {place} today", found
 
-    examples = frame(spark, f"text string, entities {schemas.ENTITIES}", [example() for _ in range(80)])
+    schema = f"text string, entities {schemas.ENTITIES}"
+    examples = frame(spark, schema, [example() for _ in range(80)])
     tagger = entities.LearnedTagger.fit(examples)
     unseen = posts(spark, post(1, "come work at Zu Yo  Xi Wa Vu in Quux today"), post(2, None))
     assert tuples(entity_rows(tagger.annotate(unseen))) == [
@@ -85,7 +86,8 @@ def test_the_tagger_finds_names_that_it_never_saw(spark):
 
 
 def test_the_tagger_agrees_with_the_service_on_held_out_posts(spark, medium_data):
-    report = {row["type"]: row for row in records(learning.learned_tagger_agreement(spark, medium_data))}
+    rows = records(learning.learned_tagger_agreement(spark, medium_data))
+    report = {row["type"]: row for row in rows}
     for entity_type in ("ORGANIZATION", "LOCATION"):
         assert report[entity_type]["precision"] > 0.8 and report[entity_type]["recall"] > 0.85
 
@@ -101,7 +103,8 @@ def test_recognized_entities_follow_each_other_in_the_text(spark, odd_data):
 
 def test_topics_follow_a_change_of_subject(spark):
     rng = random.Random(7)
-    subjects = [[f"{s}{a}{b}" for a in "abcdefghijklmnop" for b in "abcdefghijklmnop"] for s in "xy"]
+    letters = "abcdefghijklmnop"
+    subjects = [[f"{subject}{a}{b}" for a in letters for b in letters] for subject in "xy"]
     rows = [
         post(n, " ".join(rng.sample(subjects[n % 2], 12)), f"2018-04-2{n % 2}") for n in range(1000)
     ]

@@ -3,7 +3,8 @@
 import pytest
 
 from jobsift.queries.catalog import QUERIES, checking_sql
-from tests.helpers import assert_same_rows, run_sql, session_settings
+from jobsift.session import session_settings
+from tests.helpers import assert_same_rows, run_sql
 
 WITH_SQL = [name for name in QUERIES if checking_sql(name)]
 WITHOUT_SQL = [name for name in QUERIES if not checking_sql(name)]

@@ -117,7 +117,8 @@ def test_either_stream_may_run_days_ahead(spark, run, tmp_path, replies_first):
     ]
     runs = [{"listing_id": str(n), "tid": n, "run_ts": at(t)} for n, (t, _) in enumerate(times)]
     replies = [(n, [("Reno", "LOCATION")], None, at(t)) for n, (_, t) in enumerate(times)]
-    for inbox, rows in [(asked, runs), (told, replies)][:: -1 if replies_first else 1]:
+    (ahead, early), behind = [(asked, runs), (told, replies)][:: -1 if replies_first else 1]
+    for inbox, rows in [(ahead, early), (ahead, early[-1:]), (ahead, early[-1:]), behind]:
         inbox.land(*rows)
         listings.start_reply_join(asked.stream, told.stream, final, run).awaitTermination()
     assert column(final.read(), "answered") == [True, True, False, False]

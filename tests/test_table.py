@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from jobsift.session import session_settings
 from jobsift.sources.scratch import shared_folder
 from jobsift.sources.table import Batch, Table
 from tests.helpers import stop_before_commit, tuples
@@ -34,7 +35,7 @@ def test_a_missing_table_is_empty(spark, path):
     assert table.read().columns == ["shelf", "word", "count"]
 
 
-def test_an_upsert_rewrites_only_the_folders_with_its_keys(spark, table):
+def test_an_upsert_rewrites_only_the_partitions_with_its_keys(spark, table):
     before = table.read()
     table.upsert(frame(spark, SCHEMA, [("a", "x", 10), ("b", "new", 4)]))
     assert tuples(table.read()) == [("a", "x", 10), ("a", "y", 2), ("b", "new", 4), ("b", "z", 3)]
@@ -43,11 +44,23 @@ def test_an_upsert_rewrites_only_the_folders_with_its_keys(spark, table):
     assert tuples(before) == START
 
 
+def test_other_files_of_a_touched_partition_stay(spark, table):
+    rows = [("a", word, 1) for word in "uvw"]
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        table.overwrite(frame(spark, SCHEMA, rows))
+    before = set(table.read().inputFiles())
+    table.upsert(frame(spark, SCHEMA, [("a", "w", 2)]))
+    assert tuples(table.read()) == [*rows[:2], ("a", "w", 2)]
+    assert len(before & set(table.read().inputFiles())) == 2
+    table.overwrite(frame(spark, SCHEMA, START))
+    assert tuples(table.read()) == START
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, path):
     with stop_before_commit(path):
         table.overwrite(frame(spark, SCHEMA, [("c", "lost", 1)]))
     assert tuples(table.read()) == START
-    assert [folder.rsplit("/")[-1] for folder in table.unused_folders()] == ["part=c"]
+    assert [file.split("/")[-2] for file in table.unused_files()] == ["part=c"]
 
 
 def test_no_change_removes_a_file(spark, table, path):
