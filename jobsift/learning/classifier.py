@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.lists import literal_array
+from jobsift.operators.ordering import with_position
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
@@ -91,15 +92,16 @@ def _feature_counts(examples: DataFrame) -> pd.DataFrame:
     """The rows with each of the commonest features, as a table with one column per label."""
     is_bias = F.col("feature") == _BIAS
     by_label = F.collect_list(F.struct("label", "count"))
-    commonest = (
+    frequent = (
         examples.select("label", F.explode(_with_bias()).alias("feature"))
         .groupBy("feature", "label")
         .count()
         .groupBy("feature")
         .agg(F.sum("count").alias("rows"), by_label.alias("by_label"))
         .where(is_bias | (F.col("rows") >= _MIN_FEATURE_ROWS))
-        .orderBy(is_bias.desc(), F.desc("rows"), "feature")
-        .limit(_MODEL_FEATURES)
     )
+    # A limit this large would have every partition send that many rows to a single task.
+    ranked = with_position(frequent, [is_bias.desc(), F.desc("rows"), "feature"])
+    commonest = ranked.where(F.col("position") <= _MODEL_FEATURES)
     counts = commonest.select("feature", F.inline("by_label")).toArrow().to_pandas()
     return counts.pivot(index="feature", columns="label", values="count").fillna(0)
