@@ -27,8 +27,8 @@ def modularity_communities(
     A greater ``resolution`` gives more and smaller communities. A move follows each of the first
     ``moves`` merges, and merging goes on until no two communities would gain by it.
     """
-    edges = edges.toDF("node", "other", "weight")
-    arcs = staged(edges.union(edges.select("other", "node", "weight")))
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other")
+    arcs = staged(edges.toDF("a", "b", "weight").select(both_ways, "weight"))
     nodes = arcs.groupBy("node").agg(F.sum("weight").alias("degree"), F.count("*").alias("arcs"))
     members = staged(nodes.withColumn("community", F.col("node")))
     (total,) = members.agg(F.sum("degree")).first()

@@ -29,7 +29,7 @@ BlockStep = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 def co_occurrence_rank(sets: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank, as ``node, score``, where an edge's weight is the number of sets with both ends.
 
-    ``sets`` has a unique key and a list of distinct strings. Nodes without an edge get no row.
+    ``sets`` has an id and a list of distinct strings. Nodes without an edge get no row.
     """
 
     def from_neighbours(values: np.ndarray, nodes: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -54,8 +54,8 @@ def co_occurrence_rank(sets: DataFrame, iterations: int = 20, damping: float = 0
 def hops_from(seeds: DataFrame, sets: DataFrame) -> DataFrame:
     """``node, hops`` for the distinct seeds and all nodes that can be reached from them.
 
-    ``sets`` has a unique key and a list of strings. Each block finds the shortest ways within
-    itself, and blocks exchange distances until none learns of a shorter one.
+    ``sets`` has an id and a list of strings. Each block finds the shortest ways within itself,
+    and blocks exchange distances until none learns of a shorter one.
     """
 
     def shorten(hops: np.ndarray, nodes: np.ndarray, owners: np.ndarray) -> np.ndarray:

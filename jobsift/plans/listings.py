@@ -12,7 +12,7 @@ from jobsift.operators.selection import filter_recent
 from jobsift.scope import ROOT, Scope
 from jobsift.sources.scratch import checkpointed
 from jobsift.sources.stores import in_scope, of_runs
-from jobsift.sources.table import Batch, Table
+from jobsift.sources.table import Batch, Table, in_range_of
 from jobsift.vocabulary import BASIC, ENRICH_HOURS, FULL, PERIOD_HOURS, Vocabulary
 
 
@@ -95,7 +95,8 @@ def refresh(
 
     Only those posts are extracted, and only runs with a change are rewritten.
     """
-    old = listings.read(in_scope(scope)).join(changed_posts, "tid", "left_semi")
+    nearby = listings.read(in_scope(scope) & in_range_of(changed_posts, "tid"))
+    old = nearby.join(changed_posts, "tid", "left_semi")
     new = extraction.extract_by_period(changed_posts, vocabulary, scope)
     changes = checkpointed(extraction.listing_changes(old, new))
     if not changes.isEmpty():
@@ -141,4 +142,5 @@ def enrich_recent(
     scope: Scope = ROOT,
 ) -> dict[str, int]:
     """``enrich`` for only the runs that started ``hours`` before ``now`` or later."""
-    return enrich(enrichment.recent_listings(listings, now, hours), replies, final, scope)
+    recent = enrichment.recent_listings(listings, now, hours)
+    return enrich(recent, replies.where(in_range_of(recent, "tid")), final, scope)

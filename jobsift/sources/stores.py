@@ -23,12 +23,13 @@ class TrendTables(NamedTuple):
 def post_store(spark: SparkSession, path: str) -> Table:
     """One row per post, arranged by scope and UTC day of posting."""
     layout = _by_scope() | {"day": _day_label("created_at")}
-    return Table(spark, path, schemas.STORED_POSTS, ["tid"], layout)
+    return Table(spark, path, schemas.STORED_POSTS, ["tid"], layout, sort_by="tid")
 
 
 def listing_store(spark: SparkSession, path: str) -> Table:
     """Extracted or enriched listings, arranged by scope and run."""
-    return Table(spark, path, schemas.LISTINGS, ["listing_id"], _by_scope() | _by_run("run_ts"))
+    layout = _by_scope() | _by_run("run_ts")
+    return Table(spark, path, schemas.LISTINGS, ["listing_id"], layout, sort_by="tid")
 
 
 def repaired_listing_store(spark: SparkSession, path: str) -> Table:
@@ -94,7 +95,7 @@ def hourly_quality_store(spark: SparkSession, path: str) -> Table:
 
 def seen_id_store(spark: SparkSession, path: str) -> Table:
     """Every post id that a stream has met."""
-    return Table(spark, path, schemas.SEEN_IDS, ["tid"])
+    return Table(spark, path, schemas.SEEN_IDS, ["tid"], sort_by="tid")
 
 
 def poll_count_store(spark: SparkSession, path: str) -> Table:

@@ -52,9 +52,10 @@ class _Version:
 class Table:
     """A table with a declared schema.
 
-    ``key`` names the columns that identify a row; files are sorted by them. ``partitions`` maps
-    folder names to expressions that give short, non-null labels of letters, digits and dashes.
-    The labels can be used in filters, where they prune folders, but are not returned as columns.
+    ``key`` names the columns that identify a row. ``partitions`` maps folder names to expressions
+    that give short, non-null labels of letters, digits and dashes. The labels can be used in
+    filters, where they prune folders, but are not returned as columns. Files are sorted by
+    ``sort_by``, so that filters on that column skip row groups.
     """
 
     def __init__(
@@ -64,12 +65,14 @@ class Table:
         schema: str,
         key: Sequence[str] = (),
         partitions: Mapping[str, Column] | None = None,
+        sort_by: str | None = None,
         file_format: str = "parquet",
     ) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self._partitions = dict(partitions or {})
+        self._sort_by = sort_by
         self._format = file_format
         self._root = Folder(spark, path)
 
@@ -197,8 +200,8 @@ class Table:
         if self._partitions and regroup:
             # Unlike repartition, rebalance splits a partition that is too large for one task.
             rows = rows.hint("rebalance", *self._partitions)
-        if self.key:
-            rows = rows.sortWithinPartitions(*self._partitions, *self.key)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partitions, self._sort_by)
         rows.write.partitionBy(*self._partitions).format(self._format).save(self._root / folder)
 
     def _without(self, paths: Sequence[str], retired: set[str]) -> Iterator[str]:

@@ -85,7 +85,9 @@ def start_poll_counts(
 
 
 def _not_in(table: Table, posts: DataFrame) -> DataFrame:
-    return posts.join(table.read(in_range_of(posts, "tid")), "tid", "left_anti")
+    # The table far outgrows a batch. Narrowing it first lets a small batch be the broadcast side.
+    known = table.read(in_range_of(posts, "tid")).select("tid").join(posts, "tid", "left_semi")
+    return posts.join(known, "tid", "left_anti")
 
 
 def _per_poll(counts: DataFrame) -> DataFrame:

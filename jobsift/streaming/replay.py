@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jobsift.functions.lists import literal_array
+from jobsift.session import estimated_bytes
 from jobsift.sources.files import Folder
 from jobsift.sources.landing import stream_parquet, stream_statuses
 from jobsift.sources.scratch import scratch_path
 from jobsift.streaming.runner import StreamRun
 
-_CUT_ERROR = 0.01
+_BYTES_PER_PART = 256 << 30
+_MIN_PARTS, _MAX_PARTS = 2, 1_000
 _JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -27,8 +30,8 @@ class Feed:
         """Write the rows, unchanged and without a shuffle, as consecutive ``part=<n>`` folders."""
         position = F.col(self.order_by).cast("double")
         fractions = [part / parts for part in range(1, parts + 1)]
-        ends = self.rows.select(position.alias("at")).approxQuantile("at", fractions, _CUT_ERROR)
-        part = sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
+        ends = self.rows.select(position.alias("at")).approxQuantile("at", fractions, 0.1 / parts)
+        part = F.size(F.filter(literal_array(ends[:-1], "double"), lambda end: end < position))
         self.write(self.rows.withColumn("part", part), path)
 
     def write(self, rows: DataFrame, path: str) -> None:
@@ -50,13 +53,16 @@ class StatusFeed(Feed):
         return stream_statuses(self.rows.sparkSession, path)
 
 
-def replay(start: Callable[..., StreamingQuery], *feeds: Feed, parts: int = 2) -> None:
+def replay(start: Callable[..., StreamingQuery], *feeds: Feed, parts: int | None = None) -> None:
     """Land the feeds part by part, and after each part run the job over what is new.
 
     ``start`` takes one stream per feed and the keyword ``run``. The job stops after every part and
-    resumes from its checkpoint, just as it does when a scheduler launches it.
+    resumes from its checkpoint, just as it does when a scheduler launches it. Unless it is given,
+    the number of parts follows from the size of the feeds.
     """
     spark = feeds[0].rows.sparkSession
+    size = sum(estimated_bytes(feed.rows) for feed in feeds)
+    parts = parts or min(max(size // _BYTES_PER_PART, _MIN_PARTS), _MAX_PARTS)
     folder = Folder(spark, scratch_path(spark, "replay"))
     run = StreamRun(folder / "checkpoint", state_partitions=spark.sparkContext.defaultParallelism)
     streams = []

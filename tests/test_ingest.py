@@ -140,6 +140,12 @@ def test_scopes_survive_storing_and_stay_apart(spark, store):
         assert column(stores.scan_posts(store, Scope(*name)), "tid") == [tid]
 
 
+def test_files_are_sorted_by_id(spark, store):
+    ingest.import_posts(posts(spark, *map(post, (5, 1, 9, 3))), store)
+    (file,) = store.read().inputFiles()
+    assert [row.tid for row in spark.read.parquet(file).collect()] == [1, 3, 5, 9]
+
+
 def test_totals_keep_repeats_across_batches(spark):
     batch = flatten_statuses(statuses(spark, status(1, 7), status(2, 7)))
     totals = ingest_totals(union_batches(batch, batch))
