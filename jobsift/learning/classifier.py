@@ -79,9 +79,12 @@ class Classifier:
             offsets = features.offsets.to_numpy()
             return pa.array(np.add.reduceat(found, offsets[:-1] - offsets[0]).argmax(axis=1))
 
+        # The generator has the features computed first. Inlined into the call, every row would wait
+        # for Python with all that they are made from, such as a token with its whole text.
+        ready = rows.withColumn("features", F.explode(F.array(_with_bias())))
         # Unless it is marked so, a later filter on the prediction would run the model again.
-        predicted = literal_array(self.labels)[best_label.asNondeterministic()(_with_bias())]
-        return rows.withColumn("predicted", predicted).drop("features")
+        predicted = literal_array(self.labels)[best_label.asNondeterministic()("features")]
+        return ready.withColumn("predicted", predicted).drop("features")
 
 
 def _with_bias() -> Column:

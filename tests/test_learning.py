@@ -64,7 +64,8 @@ def test_too_little_to_learn_from(spark, texts, predicted):
     assert set(column(predict_job_categories(rows), "predicted")) == {predicted}
 
 
-def test_the_tagger_finds_names_that_it_never_saw(spark):
+@pytest.fixture(scope="module")
+def tagger(spark):
     rng = random.Random(6)
 
     def name(words):
@@ -76,8 +77,16 @@ def test_the_tagger_finds_names_that_it_never_saw(spark):
         return f"come work at {company} in {place} today", found
 
     schema = f"text string, entities {schemas.ENTITIES}"
-    examples = frame(spark, schema, [example() for _ in range(80)])
-    tagger = entities.LearnedTagger.fit(examples)
+    return entities.LearnedTagger.fit(frame(spark, schema, [example() for _ in range(80)]))
+
+
+def test_a_very_long_text_is_tagged_to_its_end(spark, tagger):
+    long_post = posts(spark, post(1, "come work at Zu Yo in Quux today " * 10_000))
+    found = entity_rows(tagger.annotate(long_post)).groupBy("name", "type").count()
+    assert tuples(found) == [("Quux", "LOCATION", 10_000), ("Zu Yo", "ORGANIZATION", 10_000)]
+
+
+def test_the_tagger_finds_names_that_it_never_saw(spark, tagger):
     unseen = posts(spark, post(1, "come work at Zu Yo  Xi Wa Vu in Quux today"), post(2, None))
     assert tuples(entity_rows(tagger.annotate(unseen))) == [
         (1, 1, "Zu Yo  Xi Wa Vu", "ORGANIZATION"),
