@@ -8,27 +8,29 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from jobsift.commands import COMMANDS
+from jobsift.commands import COMMANDS, open_tagger
 from jobsift.functions.times import as_utc
+from jobsift.operators.tagging import Tagger
 from jobsift.scope import ROOT, Scope
 from jobsift.session import build_session
 from jobsift.streaming.runner import StreamRun
 from jobsift.vocabulary import POLL_INTERVAL
 
-_PARSERS = {datetime: as_utc, date: date.fromisoformat}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Options are checked before Spark starts."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
+    spark = build_session()
+    if "gazetteer" in options:
+        options["tagger"] = open_tagger(spark, options.pop("gazetteer"), options.pop("model"))
     if "namespace" in options:
         options["scope"] = Scope(options.pop("namespace"), options.pop("ancestor"))
     if "checkpoint" in options:
         options["run"] = StreamRun(options.pop("checkpoint"), options.pop("every"))
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("jobsift").setLevel(logging.INFO)
-    command(build_session(), **options)
+    command(spark, **options)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -36,10 +38,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="jobsift", description="Mine job adverts from posts.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        summary = inspect.getdoc(command)
-        subparser = subparsers.add_parser(
-            command.__name__.replace("_", "-"), help=summary, description=summary
-        )
+        name, text = command.__name__.replace("_", "-"), inspect.getdoc(command)
+        subparser = subparsers.add_parser(name, help=text.splitlines()[0], description=text)
         subparser.set_defaults(command=command)
         _add_options(subparser, command)
     return parser
@@ -50,6 +50,10 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., None])
         if parameter.annotation is Scope:
             parser.add_argument("--namespace", default=ROOT.namespace)
             parser.add_argument("--ancestor", default=ROOT.ancestor, help="default: %(default)s")
+        elif parameter.annotation is Tagger:
+            source = parser.add_mutually_exclusive_group(required=True)
+            source.add_argument("--gazetteer", help="a Parquet table of known names")
+            source.add_argument("--model", help="a model that learn-tagger saved")
         elif parameter.annotation is StreamRun:
             parser.add_argument("--checkpoint", required=True, help="a folder on shared storage")
             parser.add_argument("--every", default=POLL_INTERVAL, help="default: %(default)s")
@@ -65,7 +69,15 @@ def _option(parameter: inspect.Parameter) -> dict:
     wrapper = typing.get_origin(parameter.annotation)
     is_wrapped = wrapper in (types.UnionType, Sequence)
     kind = typing.get_args(parameter.annotation)[0] if is_wrapped else parameter.annotation
-    settings = {"type": _PARSERS.get(kind, kind), "nargs": "+" if wrapper is Sequence else None}
+    parse = {datetime: _time, date: date.fromisoformat}.get(kind, kind)
+    settings = {"type": parse, "nargs": "+" if wrapper is Sequence else None}
     if parameter.default is parameter.empty:
         return settings | {"required": True}
     return settings | {"default": parameter.default, "help": "default: %(default)s"}
+
+
+def _time(text: str) -> datetime:
+    try:
+        return as_utc(text)
+    except ValueError as unreadable:
+        raise argparse.ArgumentTypeError(unreadable) from None

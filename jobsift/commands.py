@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobsift import schemas
 from jobsift.functions.times import look_back_start
+from jobsift.learning import entities
+from jobsift.learning.classifier import Classifier
 from jobsift.operators import search as searching
 from jobsift.operators.backfill import Backfill
 from jobsift.operators.statuses import flatten_statuses
-from jobsift.operators.tagging import GazetteerTagger
+from jobsift.operators.tagging import GazetteerTagger, Tagger
 from jobsift.plans import ingest, word_counts
 from jobsift.plans import listings as listing_jobs
 from jobsift.plans.job_board import publish_job_board
@@ -65,7 +67,11 @@ def import_posts(spark: SparkSession, *, source: str, posts: str) -> None:
 def load_files(
     spark: SparkSession, *, files: str, posts: str, quarantine: str, scope: Scope, after: int = 0
 ) -> None:
-    """Load JSON-lines files into a post store, with delivery numbers above --after."""
+    """Load a folder of JSON-lines files into a post store.
+
+    Lines are numbered from --after on. If the store was filled from another source, pass its
+    greatest ingest_seq, so that these lines count as newer.
+    """
     lines = landing.read_lines(spark, files, after)
     rejected = stores.quarantine_store(spark, quarantine)
     ingest.load_lines(lines, stores.post_store(spark, posts), rejected, scope)
@@ -154,9 +160,17 @@ def repair(spark: SparkSession, *, source: str, listings: str, scope: Scope) ->
 
 
 @_command
-def tag(spark: SparkSession, *, posts: str, gazetteer: str, replies: str) -> None:
-    """Store the gazetteer's entities for all posts, as replies for enrich."""
-    tagger = GazetteerTagger(spark.read.parquet(gazetteer))
+def learn_tagger(spark: SparkSession, *, posts: str, replies: str, model: str) -> None:
+    """Learn an entity tagger from a service's replies, save it and show its held-out accuracy."""
+    texts, answers = _posts(spark, posts), _read(stores.reply_store(spark, replies), replies)
+    tagger = entities.learn_tagger(texts, answers)
+    tagger.classifier.save(stores.model_store(spark, model))
+    entities.held_out_agreement(tagger, texts, answers).show()
+
+
+@_command
+def tag(spark: SparkSession, *, posts: str, tagger: Tagger, replies: str) -> None:
+    """Store the entities of all posts, as replies for enrich."""
     stores.reply_store(spark, replies).overwrite(tagger.annotate(_posts(spark, posts)))
 
 
@@ -186,7 +200,7 @@ def job_board(
     spark: SparkSession,
     *,
     statuses: str,
-    gazetteer: str,
+    tagger: Tagger,
     posts: str,
     listings: str,
     final: str,
@@ -196,7 +210,7 @@ def job_board(
     """Run the whole chain: ingest, extract, tag and enrich."""
     publish_job_board(
         spark.read.parquet(statuses),
-        spark.read.parquet(gazetteer),
+        tagger,
         stores.post_store(spark, posts),
         stores.listing_store(spark, listings),
         stores.listing_store(spark, final),
@@ -275,11 +289,10 @@ def stream_ingest(
 
 @_command
 def stream_listings(
-    spark: SparkSession, *, files: str, gazetteer: str, final: str, run: StreamRun, scope: Scope
+    spark: SparkSession, *, files: str, tagger: Tagger, final: str, run: StreamRun, scope: Scope
 ) -> None:
     """Follow a folder of Parquet posts, and extract and enrich them as they arrive."""
     posts = landing.stream_parquet(spark, files, schemas.POSTS)
-    tagger = GazetteerTagger(spark.read.parquet(gazetteer))
     table = stores.listing_store(spark, final)
     listing_streams.start_listings(posts, tagger, table, run, scope=scope).awaitTermination()
 
@@ -292,6 +305,13 @@ def stream_trends(spark: SparkSession, *, files: str, output: str, run: StreamRu
     counter_streams.start_period_trends(posts, counts, run).awaitTermination()
 
 
+def open_tagger(spark: SparkSession, gazetteer: str | None, model: str | None) -> Tagger:
+    """The tagger for a Parquet gazetteer, or else for a saved model."""
+    if gazetteer:
+        return GazetteerTagger(spark.read.parquet(gazetteer))
+    return entities.LearnedTagger(Classifier.load(stores.model_store(spark, model)))
+
+
 def _read(table: Table, path: str, scope: Scope | None = None) -> DataFrame:
     if not table.exists():
         return table.spark.read.parquet(path)

@@ -10,9 +10,11 @@ from jobsift.functions.lists import literal_array
 from jobsift.vocabulary import FULL, STOP_WORDS, Vocabulary
 
 _TEXT_URL = r"(?i)http\S+"
-_WORD = r"[A-Za-z']+"
+_WORD = r"[a-z']+"
 _TOKEN = r"[\p{L}\p{Nd}]+"
 _PIECE = r"(?U)\G\s*(http\S+|[@#]?\w+|\S)"
+# The only other letters that lower-casing turns into ASCII ones: dotted I and the kelvin sign.
+_LOWERED_TO_ASCII = "\u0130\u212a"
 
 
 def any_of(patterns: Sequence[str]) -> str:
@@ -72,7 +74,10 @@ def first_text_url(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """Runs of ASCII letters and apostrophes, lower-cased, in text order."""
-    return _lower_runs(text, _WORD)
+    text = or_empty(text)
+    for letter in _LOWERED_TO_ASCII:
+        text = F.replace(text, F.lit(letter), F.lit(" "))
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def word_set(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
@@ -82,7 +87,9 @@ def word_set(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Colu
 
 def tokens(text: Column | str) -> Column:
     """Runs of letters and digits of any script, lower-cased, in text order."""
-    return _lower_runs(text, _TOKEN)
+    # Runs are cut out first, since lower-casing can add a combining mark, which would split them.
+    runs = F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 0)
+    return F.transform(runs, lambda run: F.lower(run))
 
 
 def pieces(text: Column | str, with_gaps: bool = False) -> Column:
@@ -92,9 +99,3 @@ def pieces(text: Column | str, with_gaps: bool = False) -> Column:
     up to a stretch of the text.
     """
     return F.regexp_extract_all(or_empty(text), F.lit(_PIECE), 0 if with_gaps else 1)
-
-
-def _lower_runs(text: Column | str, pattern: str) -> Column:
-    # Runs are cut out first: lower-casing turns a few foreign letters into ASCII ones or marks.
-    runs = F.regexp_extract_all(or_empty(text), F.lit(pattern), 0)
-    return F.transform(runs, lambda run: F.lower(run))

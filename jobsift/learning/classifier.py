@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.lists import literal_array
 from jobsift.operators.ordering import with_position
+from jobsift.sources.table import Table
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
@@ -64,12 +65,31 @@ class Classifier:
             weights[is_bias] = np.log(counts[is_bias])
         return cls(tuple(table.columns), features, weights)
 
+    @classmethod
+    def load(cls, table: Table) -> "Classifier":
+        """The model that was saved to a model store."""
+        if not table.exists():
+            raise FileNotFoundError("no model has been saved to this table")
+        weights = _by_feature_and_label(table.read(), "weight")
+        return cls(tuple(weights.columns), weights.index.to_numpy("int64"), weights.to_numpy())
+
+    def save(self, table: Table) -> None:
+        """Replace the content of a model store by this model."""
+        weights = pa.table(
+            {
+                "feature": np.repeat(self.features, len(self.labels)),
+                "label": pa.array(self.labels * len(self.features), pa.string()),
+                "weight": self.weights.ravel(),
+            }
+        )
+        table.overwrite(table.spark.createDataFrame(weights))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by the ``predicted`` label, which is null if nothing was learned."""
         if not self.labels:
             return rows.withColumn("predicted", F.lit(None).cast("string")).drop("features")
         # An unknown feature is looked up as -1, which finds this last row of zeros.
-        padded = np.pad(self.weights, ((0, 1), (0, 0)))
+        padded = np.ascontiguousarray(np.pad(self.weights, ((0, 1), (0, 0))))
         model = rows.sparkSession.sparkContext.broadcast((pd.Index(self.features), padded))
 
         @F.arrow_udf("bigint")
@@ -106,5 +126,9 @@ def _feature_counts(examples: DataFrame) -> pd.DataFrame:
     # A limit this large would have every partition send that many rows to a single task.
     ranked = with_position(frequent, [is_bias.desc(), F.desc("rows"), "feature"])
     commonest = ranked.where(F.col("position") <= _MODEL_FEATURES)
-    counts = commonest.select("feature", F.inline("by_label")).toArrow().to_pandas()
-    return counts.pivot(index="feature", columns="label", values="count").fillna(0)
+    return _by_feature_and_label(commonest.select("feature", F.inline("by_label")), "count")
+
+
+def _by_feature_and_label(rows: DataFrame, values: str) -> pd.DataFrame:
+    collected = rows.toArrow().to_pandas()
+    return collected.pivot(index="feature", columns="label", values=values).fillna(0)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from jobsift.functions.entities import ENTITY_TYPES, ORGANIZATION, last_entity
 from jobsift.functions.lists import lower_all
 from jobsift.functions.text import or_empty, pieces
-from jobsift.learning.classifier import TRAIN, UNLABELLED, Classifier, split_of
+from jobsift.learning.classifier import TEST, TRAIN, UNLABELLED, Classifier, split_of
+from jobsift.operators.tagging import Tagger, tagger_agreement
 
 _OUTSIDE = "NONE"
 _SMOOTHING = 0.1
@@ -39,7 +40,7 @@ _TEMPLATES = (
 
 @dataclass(frozen=True)
 class LearnedTagger:
-    """Finds entities in texts; it can stand wherever a ``GazetteerTagger`` does."""
+    """A ``Tagger`` that classifies the pieces of each text."""
 
     classifier: Classifier
 
@@ -90,6 +91,12 @@ def learn_tagger(posts: DataFrame, replies: DataFrame) -> LearnedTagger:
     return LearnedTagger.fit(split_by_reply(posts, replies).where(F.col("split") == TRAIN))
 
 
+def held_out_agreement(tagger: Tagger, posts: DataFrame, replies: DataFrame) -> DataFrame:
+    """A tagger's precision and recall for every entity type, on the test split."""
+    held_out = split_by_reply(posts, replies).where(F.col("split") == TEST)
+    return tagger_agreement(tagger.annotate(held_out), held_out, ENTITY_TYPES)
+
+
 def predict_companies(posts: DataFrame, replies: DataFrame) -> DataFrame:
     """``tid, split, label, predicted``: each post's last organisation, as replied and as tagged."""
     company = last_entity("entities", ORGANIZATION)

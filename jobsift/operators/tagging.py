@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,13 @@ EntityModel = Callable[[str | None], Iterable[tuple[str, str]]]
 _TYPES = (ORGANIZATION, LOCATION)
 
 
+class Tagger(Protocol):
+    """Anything that finds entities in posts."""
+
+    def annotate(self, posts: DataFrame) -> DataFrame:
+        """At most one reply, ``tid, entities, error``, for each post."""
+
+
 class GazetteerTagger:
     """Matches known names against whole tokens, ignoring case and what stands between tokens.
 

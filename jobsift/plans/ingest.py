@@ -57,9 +57,11 @@ def upsert_posts(deliveries: DataFrame, store: Table, scope: Scope = ROOT) -> No
 
 def load_lines(lines: DataFrame, store: Table, quarantine: Table, scope: Scope = ROOT) -> None:
     """Load landed JSON lines. Lines that are not posts are quarantined and never stop the job."""
-    parsed = checkpointed(parse_lines(lines))
-    quarantine.upsert(parsed.where(F.col("reason").isNotNull()))
-    upsert_posts(flatten_statuses(parsed.where(F.col("reason").isNull())), store, scope)
+    is_bad = F.col("reason").isNotNull()
+    kept_if_bad = F.when(is_bad, F.col("raw_line"))
+    parsed = checkpointed(parse_lines(lines).withColumn("raw_line", kept_if_bad))
+    quarantine.upsert(parsed.where(is_bad))
+    upsert_posts(flatten_statuses(parsed.where(~is_bad)), store, scope)
 
 
 def poll(

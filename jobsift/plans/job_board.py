@@ -8,7 +8,7 @@ from jobsift.operators.enrichment import enrich_listings
 from jobsift.operators.extraction import extract_by_period
 from jobsift.operators.selection import hiring_posts
 from jobsift.operators.statuses import flatten_statuses
-from jobsift.operators.tagging import GazetteerTagger
+from jobsift.operators.tagging import Tagger
 from jobsift.plans.ingest import upsert_posts
 from jobsift.plans.listings import replace_by_post
 from jobsift.scope import ROOT, Scope
@@ -20,7 +20,7 @@ from jobsift.vocabulary import FULL, HIRING_TAGS, POLL_CITY, Vocabulary
 
 def publish_job_board(
     statuses: DataFrame,
-    gazetteer: DataFrame,
+    tagger: Tagger,
     posts: Table,
     listings: Table,
     final: Table,
@@ -43,5 +43,4 @@ def publish_job_board(
     replace_by_post(listings, ids, extract_by_period(current, vocabulary, scope), scope)
 
     extracted = listings.read(in_scope(scope) & nearby).join(ids, "tid", "left_semi")
-    replies = GazetteerTagger(gazetteer).annotate(extracted)
-    replace_by_post(final, ids, enrich_listings(extracted, replies), scope)
+    replace_by_post(final, ids, enrich_listings(extracted, tagger.annotate(extracted)), scope)

@@ -105,7 +105,7 @@ def statuses_to_job_board(spark: SparkSession, data_dir: str) -> DataFrame:
     final = stores.listing_store(spark, f"{folder}/final")
     publish_job_board(
         load(spark, data_dir, "statuses"),
-        load(spark, data_dir, "gazetteer"),
+        tagging.GazetteerTagger(load(spark, data_dir, "gazetteer")),
         posts=stores.post_store(spark, f"{folder}/posts"),
         listings=stores.listing_store(spark, f"{folder}/listings"),
         final=final,

@@ -1,11 +1,8 @@
 """Models that fill the gaps of the fixed vocabularies and stand in for the entity service."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from jobsift.functions.entities import ENTITY_TYPES
 from jobsift.learning import entities, terms, topics
-from jobsift.learning.classifier import TEST
 from jobsift.learning.posts import predict_job_categories, predict_locations
 from jobsift.operators import tagging
 from jobsift.sources.dataset import load, load_spread
@@ -35,9 +32,7 @@ def recognize_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_tagger_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the learned tagger against the service, on held-out posts."""
     posts, replies = _posts_and_replies(spark, data_dir)
-    held_out = entities.split_by_reply(posts, replies).where(F.col("split") == TEST)
-    tagged = entities.learn_tagger(posts, replies).annotate(held_out)
-    return tagging.tagger_agreement(tagged, held_out, ENTITY_TYPES)
+    return entities.held_out_agreement(entities.learn_tagger(posts, replies), posts, replies)
 
 
 def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,5 +63,6 @@ HOURLY_QUALITY = """
 SEEN_IDS = "tid bigint"
 POLL_COUNTS = "fetched_at timestamp, fetched bigint, new_ids bigint, top_id bigint"
 JOB_BOARD = "job string, location string, rank int, tid bigint, created_at timestamp"
+MODEL_WEIGHTS = "feature bigint, label string, weight double"
 DAILY_SKETCHES = "day date, fetched bigint, ids binary, authors binary"
 FREQUENT_ITEMS = "total bigint, slack bigint, counters array<struct<item: string, count: bigint>>"

@@ -4,11 +4,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTERS = "*?[]{}"
+
 
 class Folder:
     """A folder on shared storage. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        if set(path) & set(_GLOB_CHARACTERS):
+            raise ValueError(f"{path!r} must not contain any of {_GLOB_CHARACTERS}")
         jvm = spark.sparkContext._jvm
         self._hadoop_path = jvm.org.apache.hadoop.fs.Path
         root = self._hadoop_path(path)

@@ -118,6 +118,11 @@ def frequent_item_store(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.FREQUENT_ITEMS)
 
 
+def model_store(spark: SparkSession, path: str) -> Table:
+    """The weights of a learned classifier."""
+    return Table(spark, path, schemas.MODEL_WEIGHTS, ["feature", "label"])
+
+
 def in_scope(scope: Scope) -> Column:
     """A filter for tables arranged by scope that opens no other scope's folders."""
     return (F.col("scope") == _scope_label(*scope.literals())) & scope.contains_row()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobsift.operators import enrichment
 from jobsift.operators.extraction import extract_by_period, job_adverts
 from jobsift.operators.ranking import last_per_key, top_per_group
-from jobsift.operators.tagging import GazetteerTagger
+from jobsift.operators.tagging import Tagger
 from jobsift.scope import ROOT, Scope
 from jobsift.sources.scratch import checkpointed
 from jobsift.sources.table import Batch, Table
@@ -19,13 +19,16 @@ _BOARD = ["job", "location"]
 
 def start_listings(
     posts: DataFrame,
-    tagger: GazetteerTagger,
+    tagger: Tagger,
     final: Table,
     run: StreamRun,
     vocabulary: Vocabulary = FULL,
     scope: Scope = ROOT,
 ) -> StreamingQuery:
-    """Extract, tag and enrich each post on arrival. However late, it joins its period's run."""
+    """Extract, tag and enrich a stream of distinct posts.
+
+    However late a post arrives, its listing joins the run of the period in which it was made.
+    """
 
     def write(listings: DataFrame, _: Batch) -> None:
         listings = checkpointed(listings)

@@ -1,12 +1,14 @@
 """Starting a stream whose batches are written to tables."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsift.session import session_settings
+from jobsift.sources.files import Folder
 from jobsift.sources.table import Batch, empty_frame
 
 BatchWriter = Callable[[DataFrame, Batch], None]
@@ -16,9 +18,8 @@ BatchWriter = Callable[[DataFrame, Batch], None]
 class StreamRun:
     """How a stream runs.
 
-    ``checkpoint`` is a folder on shared storage, from which a restarted stream goes on. It also
-    identifies the stream to its tables, so use a new folder to start over. ``every`` is an
-    interval such as ``"17 minutes"``; without it the stream handles what has landed and stops.
+    ``checkpoint`` is a folder on shared storage, from which a restarted stream goes on. ``every``
+    is an interval such as ``"17 minutes"``; without it the stream stops after what has landed.
     ``state_partitions`` overrides the session's shuffle partitions for a new stateful stream.
     """
 
@@ -34,7 +35,7 @@ class StreamRun:
             # A stateful stream's own session has adaptive execution turned off. The union moves
             # the batch to the caller's session, where skewed joins and partitions get split.
             adopted = empty_frame(spark, batch_rows.schema).unionByName(batch_rows)
-            write(adopted, Batch(self.checkpoint, number))
+            write(adopted, Batch(self._stream_id(spark), number))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(write_batch).outputMode(mode).trigger(**trigger)
@@ -44,3 +45,7 @@ class StreamRun:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         with session_settings(spark, settings):
             return writer.start(checkpointLocation=self.checkpoint)
+
+    def _stream_id(self, spark: SparkSession) -> str:
+        """The id that lasts exactly as long as the batch numbers keep rising."""
+        return json.loads(Folder(spark, self.checkpoint).read_text("metadata"))["id"]

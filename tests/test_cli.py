@@ -5,8 +5,11 @@ import shlex
 import pytest
 
 from jobsift.cli import main
+from jobsift.operators.enrichment import enrich_listings
+from jobsift.operators.extraction import extract_by_period
+from jobsift.operators.tagging import entity_rows
 from jobsift.queries import sql
-from jobsift.queries.catalog import checking_sql
+from jobsift.queries.catalog import QUERIES, checking_sql
 from jobsift.sources import stores
 from jobsift.sources.dataset import load
 from tests.helpers import assert_same_rows, run_sql
@@ -66,6 +69,20 @@ def test_stream_commands(spark, jobsift, check, odd_data, tmp_path):
     check(stores.period_trend_store, "trends", checking_sql("stream_window_trends"))
 
 
+def test_a_saved_tagger_finds_the_same_entities_in_a_batch_and_a_stream(
+    spark, jobsift, odd_data, tmp_path
+):
+    posts, model = "IN/posts.parquet", "--model OUT/model"
+    jobsift(f"learn-tagger --posts {posts} --replies IN/annotations.parquet {model}")
+    jobsift(f"tag --posts {posts} {model} --replies OUT/replies")
+    replies = stores.reply_store(spark, f"{tmp_path}/replies").read()
+    assert_same_rows(entity_rows(replies), QUERIES["recognize_entities"](spark, odd_data))
+
+    jobsift(f"stream-listings --files {posts} {model} --final OUT/final --checkpoint OUT/a --once")
+    expected = enrich_listings(extract_by_period(load(spark, odd_data, "posts")), replies)
+    assert_same_rows(stores.listing_store(spark, f"{tmp_path}/final").read(), expected)
+
+
 def test_a_named_query_is_written_to_a_new_folder(spark, jobsift, odd_data, tmp_path):
     jobsift("query --name top_urls --data IN/ --output OUT/top")
     expected = run_sql(checking_sql("top_urls"), odd_data)

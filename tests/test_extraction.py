@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsift import schemas
+from jobsift.functions.text import words
 from jobsift.functions.times import as_utc
 from jobsift.operators import audits, enrichment, extraction, selection
 from jobsift.scope import Scope
@@ -60,6 +61,13 @@ def test_terms_that_touch_letters_or_each_other_are_flagged(spark):
     ]
 
 
+def test_every_character_beyond_ascii_splits_words(spark):
+    splitters = [chr(code) for code in range(0x80, 0x20000) if not 0xD800 <= code < 0xE000]
+    rows = posts(spark, post(1, "It's".join(["", *splitters, ""])))
+    counts = rows.select(F.explode(words("text"))).groupBy("col").count()
+    assert tuples(counts) == [("it's", len(splitters) + 1)]
+
+
 def test_basic_listings_use_the_text_alone(spark):
     rows = posts(spark, post(1, "Chef, SALES sanJOSÉ http HTTPs://a b", city="Reno"), post(2, None))
     listings = extraction.extract_basic_listings(rows)

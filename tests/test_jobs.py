@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobsift import schemas
 from jobsift.operators.extraction import extract_by_period
 from jobsift.operators.statuses import flatten_statuses
+from jobsift.operators.tagging import GazetteerTagger
 from jobsift.operators.trends import word_counts as count_words
 from jobsift.plans import listings as jobs
 from jobsift.plans import word_counts
@@ -115,13 +116,13 @@ def test_recent_enrichment_leaves_older_rows_alone(spark, table):
 def test_the_chain_resumes_after_a_stop_at_any_stage(spark, table, tmp_path, stage):
     final = stores.listing_store(spark, f"{tmp_path}/final")
     tables = stores.post_store(spark, f"{tmp_path}/posts"), table, final
-    gazetteer = frame(spark, schemas.GAZETTEER, [("Acme", "ORGANIZATION")])
-    publish_job_board(statuses(spark, *(status(n, n) for n in (1, 2, 3))), gazetteer, *tables)
+    tagger = GazetteerTagger(frame(spark, schemas.GAZETTEER, [("Acme", "ORGANIZATION")]))
+    publish_job_board(statuses(spark, *(status(n, n) for n in (1, 2, 3))), tagger, *tables)
 
     again = statuses(spark, status(4, 2, "ACME San Francisco", 27), status(5, 3, created_at=None))
     with stop_before_commit(tmp_path / stage):
-        publish_job_board(again, gazetteer, *tables)
-    publish_job_board(again, gazetteer, *tables)
+        publish_job_board(again, tagger, *tables)
+    publish_job_board(again, tagger, *tables)
     assert tuples(final.read().select("tid", "company_name")) == [(1, "poster"), (2, "Acme")]
 
 

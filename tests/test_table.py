@@ -35,6 +35,11 @@ def test_a_missing_table_is_empty(spark, path):
     assert table.read().columns == ["shelf", "word", "count"]
 
 
+def test_a_path_that_spark_would_read_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="must not contain"):
+        Table(spark, f"{tmp_path}/posts[1]", SCHEMA)
+
+
 def test_an_upsert_rewrites_only_the_partitions_with_its_keys(spark, table):
     before = table.read()
     table.upsert(frame(spark, SCHEMA, [("a", "x", 10), ("b", "new", 4)]))
