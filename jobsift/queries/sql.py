@@ -24,6 +24,7 @@ def pattern(phrases: str) -> str:
     return "".join(f"[{c}{c.upper()}]" if c.isalpha() else gaps.get(c, c) for c in phrases)
 
 
+# Job titles and cities of the full and the basic vocabulary.
 JOBS = pattern(
     "sales|developer|full stack engineer|associate|teacher|chef|dev ops|marketing|recruiter|media"
     "|product manager|director|software engineer|vice president/"

@@ -165,10 +165,9 @@ def _by_run(column: str) -> dict[str, Column]:
 
 
 def _scope_label(namespace: Column, ancestor: Column) -> Column:
-    """A readable folder name. The checksum separates names that differ in case or punctuation."""
+    """The scope's first word, to be readable, and a checksum, to tell similar scopes apart."""
     name = F.concat_ws("/", namespace, ancestor)
-    readable = F.substring(F.regexp_replace(name, "[^A-Za-z0-9]+", "-"), 1, 40)
-    return F.concat_ws("-", F.btrim(readable, F.lit("-")), F.hex(F.crc32(name)))
+    return F.concat_ws("-", F.regexp_extract(name, "[A-Za-z0-9]{1,40}", 0), F.hex(F.crc32(name)))
 
 
 def _day_label(moment: Column | str) -> Column:

@@ -81,7 +81,18 @@ SEARCH_CITIES = (
 )
 
 # The same cities as geotags spell them.
-GEOTAG_CITIES = tuple(city.replace("Berkley", "Berkeley") for city in SEARCH_CITIES)
+GEOTAG_CITIES = (
+    "San Francisco",
+    "San Jose",
+    "Oakland",
+    "Berkeley",
+    "Palo Alto",
+    "Mountain View",
+    "Cupertino",
+    "Fremont",
+    "Sunnyvale",
+    "Sacramento",
+)
 
 # Words left out of all word statistics: function words, markup debris and single letters.
 STOP_WORDS = (
