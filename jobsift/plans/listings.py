@@ -1,12 +1,12 @@
 """Jobs that extract, repair and enrich the stored listings."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 from itertools import batched
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from jobsift.functions.times import as_utc, look_back_start, period_end
+from jobsift.functions.times import add_hours, as_utc, period_end
 from jobsift.operators import enrichment, extraction
 from jobsift.operators.selection import filter_recent
 from jobsift.scope import ROOT, Scope
@@ -55,17 +55,9 @@ def rebuild_runs(
     last: str | datetime,
     vocabulary: Vocabulary = FULL,
     scope: Scope = ROOT,
-    batch: Batch | None = None,
 ) -> None:
     """Replace the runs from ``first`` through ``last`` by the listings of their own periods."""
-    first, last = as_utc(first), as_utc(last)
-    nearby = filter_recent(posts, first).where(F.col("created_at") < look_back_start(last, 0))
-    rebuilt = extraction.extract_by_period(nearby, vocabulary, scope)
-    listings.replace(
-        rebuilt.where(F.col("run_ts").between(first, last)),
-        in_scope(scope) & of_runs(first, last),
-        batch,
-    )
+    _replace_runs(posts, listings, F.lit(as_utc(first)), F.lit(as_utc(last)), vocabulary, scope)
 
 
 def rebuild(
@@ -83,9 +75,9 @@ def rebuild(
     """
     ends = posts.select(F.unix_seconds(period_end("created_at"))).dropna().distinct()
     for step in batched(sorted(end for (end,) in ends.collect()), runs_per_step):
-        first, last = (datetime.fromtimestamp(end, UTC) for end in (step[0], step[-1]))
+        first, last = (F.timestamp_seconds(F.lit(end)) for end in (step[0], step[-1]))
         progress = Batch(f"rebuild {name} {scope}", step[-1])
-        rebuild_runs(posts, listings, first, last, vocabulary, scope, progress)
+        _replace_runs(posts, listings, first, last, vocabulary, scope, progress)
 
 
 def refresh(
@@ -144,3 +136,19 @@ def enrich_recent(
     """``enrich`` for only the runs that started ``hours`` before ``now`` or later."""
     recent = enrichment.recent_listings(listings, now, hours)
     return enrich(recent, replies.where(in_range_of(recent, "tid")), final, scope)
+
+
+def _replace_runs(
+    posts: DataFrame,
+    listings: Table,
+    first: Column,
+    last: Column,
+    vocabulary: Vocabulary,
+    scope: Scope,
+    batch: Batch | None = None,
+) -> None:
+    # The scan can use this rough bound on the post's time, but not the exact one on its run.
+    nearby = F.col("created_at").between(add_hours(first, -PERIOD_HOURS), add_hours(last, 1))
+    rebuilt = extraction.extract_by_period(posts.where(nearby), vocabulary, scope)
+    wanted = rebuilt.where(F.col("run_ts").between(first, last))
+    listings.replace(wanted, in_scope(scope) & of_runs(first, last), batch)

@@ -11,6 +11,9 @@ from jobsift.functions.times import SECONDS_PER_HOUR, as_utc, period_end, utc_da
 from jobsift.scope import Scope
 from jobsift.sources.table import Table
 
+# Later runs share this day's label, as a five-digit year would not sort after the others.
+_LAST_LABELLED_DAY = as_utc(date.max)
+
 
 class TrendTables(NamedTuple):
     """The top words, links and word pairs of every published run."""
@@ -128,7 +131,7 @@ def in_scope(scope: Scope) -> Column:
     return (F.col("scope") == _scope_label(*scope.literals())) & scope.contains_row()
 
 
-def of_runs(first: datetime, last: datetime) -> Column:
+def of_runs(first: datetime | Column, last: datetime | Column) -> Column:
     """A filter for listing stores that opens only the runs from ``first`` through ``last``."""
     low, high = F.lit(first), F.lit(last)
     in_folders = F.col("run").between(_run_label(low), _run_label(high))
@@ -176,6 +179,6 @@ def _day_label(moment: Column | str) -> Column:
 
 def _run_label(moment: Column) -> Column:
     """Day and hour of the scheduled run; a run off the schedule is filed under the next one."""
-    end = period_end(moment)
+    end = F.least(period_end(moment), F.lit(_LAST_LABELLED_DAY))
     hour = F.pmod(F.floor(F.unix_seconds(end) / SECONDS_PER_HOUR), F.lit(24))
     return F.concat_ws("-", _day_label(end), F.lpad(hour.cast("string"), 2, "0"))

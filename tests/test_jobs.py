@@ -75,6 +75,14 @@ def test_a_stopped_rebuild_keeps_its_finished_runs(spark, table, tmp_path):
     assert column(table.read(), "text") == ["anew"] * 4
 
 
+def test_placeholder_dates_do_not_stop_a_rebuild(spark, table):
+    times = ["0001-01-01", "2018-04-20", "9999-12-31 23:59:59"]
+    rows = posts(spark, *(post(n, created_at=time) for n, time in enumerate(times)))
+    for name in ("first", "second"):
+        jobs.rebuild(rows, table, name)
+        assert tuples(table.read().select("tid")) == [(0,), (1,), (2,)]
+
+
 def test_a_refresh_equals_a_full_rebuild(spark, table):
     untouched = post(0)
     jobs.rebuild(posts(spark, untouched, *map(post, range(1, 5))), table, "initial")
