@@ -44,11 +44,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, content: str) -> None:
+        """Create a small UTF-8 file that readers see either whole or not at all."""
+        self.publish_bytes(name, content.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._fs.create(self._resolve(draft), False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
