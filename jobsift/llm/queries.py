@@ -1,10 +1,26 @@
 """Each corpus operator, applied to a whole table of a dataset."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import inputs, packing, secret_scan, sentence_pieces, token_counts
+from jobsift.llm import (
+    inputs,
+    jaccard_join,
+    neighbours,
+    packing,
+    quality_rules,
+    secret_scan,
+    sentence_pieces,
+    token_counts,
+    warc,
+)
 from jobsift.llm.best_fit import BestFit
+from jobsift.llm.language_id import LanguageModel
+from jobsift.llm.quality_classifier import MIN_SCORE, QualityClassifier
+from jobsift.operators.joins import lookup
+from jobsift.sources.scratch import scratch_path, staged
 
 TOKEN_LIMIT = 512
 
@@ -42,6 +58,68 @@ def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where a similarity of 0.85 in four-word runs links two."""
+    docs = inputs.read_table(spark, data_dir, "documents")
+    return jaccard_join.duplicate_groups(docs, width=4, threshold=0.85)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of each document. A third of them is held out from learning."""
+    docs, held_out = inputs.read_table(spark, data_dir, "documents"), _fold(3) == 1
+    guess = LanguageModel.fit(docs.where(~held_out)).identify("text")
+    guesses = inputs.spread(docs).select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+    return guesses.select("doc_id", "held_out", "guess.*").withColumnRenamed("lang", "lang_pred")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back, and describe each page's record and payload."""
+    folder = scratch_path(spark, "archives")
+    pages = inputs.spread(inputs.read_table(spark, data_dir, "pages"))
+    warc.write_archives(pages, folder, captured_at=datetime.now(UTC))
+
+    fields = F.col("fields")
+    records = staged(
+        warc.read_archives(spark, folder).select(
+            fields["page-id"].cast("bigint").alias("page_id"),
+            "record_type",
+            F.coalesce(fields["warc-refers-to"], fields["warc-record-id"]).alias("response"),
+            F.length("payload").cast("bigint").alias("payload_bytes"),
+            F.sha2("payload", 256).alias("payload_digest"),
+        )
+    )
+    is_revisit = F.col("record_type") == "revisit"
+    responses = records.where(~is_revisit)
+    originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
+    revisits = records.where(is_revisit).select("page_id", "record_type", "response")
+    resolved = lookup(revisits, originals, ["response"], spread_by="page_id", how="left")
+    return responses.unionByName(resolved, allowMissingColumns=True).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings for every fiftieth one, by cosine."""
+    vectors = inputs.read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network's verdict on each document. A fifth of them is held out from learning."""
+    docs, held_out = inputs.read_table(spark, data_dir, "documents"), _fold(5) == 0
+    labels = inputs.read_table(spark, data_dir, "labels").where(~held_out)
+    score = QualityClassifier.fit(docs, labels).score("text")
+    scores = inputs.spread(docs).select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, and whether the weighed votes of the rules keep it."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality_rules.assess(_documents(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and a digest of each document's plain secrets, and the spans of all, decoded or not."""
     secrets = secret_scan.find_secrets("text").alias("secrets")
@@ -66,3 +144,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.spread(inputs.read_table(spark, data_dir, "documents"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds

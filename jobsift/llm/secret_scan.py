@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from jobsift.llm.decoders import Decoded, decodings, size_in_bytes
 from jobsift.llm.tasks import map_texts
@@ -55,13 +56,22 @@ def find_secrets(text: Column | str) -> Column:
     return map_texts(text, find, _SECRETS)
 
 
-def redact_secrets(text: Column | str, mask: str = "[REDACTED]") -> Column:
-    """The text with each run of overlapping finds replaced by ``mask``. A null text gives ''."""
+def redact_documents(docs: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
+    """All rows, with each run of overlapping finds in ``text`` replaced by ``mask``.
 
-    def redact_all(texts: list[str]) -> pa.Array:
-        return pa.array([redact(text, mask) for text in texts], pa.string())
+    A null text stays null. Where a text changes, so does ``n_chars`` if there is such a column.
+    """
+
+    def changed(texts: list[str]) -> pa.Array:
+        redacted = (redact(text, mask) for text in texts)
+        return pa.array([new if new != old else None for old, new in zip(texts, redacted)], "string")
 
-    return map_texts(text, redact_all, "string")
+    rows = docs.select(F.struct("*").alias("row"), map_texts("text", changed, "string").alias("new"))
+    row = F.col("row").withField("text", F.coalesce("new", "row.text"))
+    if "n_chars" in docs.columns:
+        length = F.length("new").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def scan(text: str, decoded_bytes: int = DECODED_BYTES) -> list[Secret]:
