@@ -6,6 +6,7 @@ one shuffle, and wastes at most about one sequence per group over packing all pi
 """
 
 import math
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from struct import pack
@@ -19,11 +20,14 @@ from tokenizers import Tokenizer
 
 from jobsift.llm.best_fit import BestFit
 from jobsift.llm.tasks import Memo, as_strings, bounded_slices, ship_library
+from jobsift.llm.token_counts import byte_alphabet
 
 PIECES_PER_GROUP = 50_000
 TEXT_BYTES_PER_GROUP = 24 << 20
 
 _ID_BYTES = 4
+_LATIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PUNCTUATION = b'.,;:!?")#*$%&'
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -96,19 +100,25 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-class _Encoder:
-    """A tokenizer that is asked only once about a frequent word, if it ignores white space."""
+class WordEncoder:
+    """A tokenizer that is asked only once about a frequent word.
+
+    That works for vocabularies that ignore case and white space, and cut letters from punctuation.
+    A probe tells whether this one does; any other gets whole texts.
+    """
 
     def __init__(self, tokenizer_path: str) -> None:
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
+        self._spelling = {byte: letter for letter, byte in byte_alphabet().items()}
         self._word_ids = Memo(self._encode_word)
-        probe = " a Few\twords,  on\x0b\x0ctwo\r\nlines "
+        probe = " a Few\twords,  on\x0b\x0ctwo\r\nlines: Ärgerliché!! "
         self._by_word = self._encode_words(probe) == self._encode_whole(probe)
 
     def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian 32-bit numbers."""
         return self._encode_words(text) if self._by_word else self._encode_whole(text)
 
     def _encode_whole(self, text: str) -> bytes:
@@ -118,15 +128,24 @@ class _Encoder:
         return b"".join(self._word_ids.each(text.encode().split()))
 
     def _encode_word(self, word: bytes) -> bytes:
-        # Small ASCII letters need neither normalising nor further cutting.
-        if word.isalpha() and word.islower():
-            return _as_bytes([token.id for token in self._model.tokenize(word.decode())])
+        """Plain words go straight to the merges, as normalising and cutting cost more than they."""
+        letters = word.rstrip(_PUNCTUATION)
+        if letters and letters != word:
+            if _LATIN_LETTERS.fullmatch(letters.decode()):
+                return self._word_ids[letters] + self._word_ids[word[len(letters) :]]
+        elif word.isalpha():
+            return self._merge(word.lower().decode())
+        elif _LATIN_LETTERS.fullmatch(text := word.decode()):
+            return self._merge(text.lower().encode().decode("latin-1").translate(self._spelling))
         return self._encode_whole(word.decode())
 
+    def _merge(self, spelled: str) -> bytes:
+        return _as_bytes([token.id for token in self._model.tokenize(spelled)])
+
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_path: str) -> _Encoder:
-    return _Encoder(tokenizer_path)
+def _encoder(tokenizer_path: str) -> WordEncoder:
+    return WordEncoder(tokenizer_path)
 
 
 def _as_bytes(ids: list[int]) -> bytes:

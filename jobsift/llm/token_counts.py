@@ -41,7 +41,7 @@ class MergeCounter:
         _require_plain_byte_level(settings)
         symbols, merges = settings["model"]["vocab"], settings["model"]["merges"]
 
-        self._byte_of = _byte_alphabet()
+        self._byte_of = byte_alphabet()
         by_byte = sorted(self._byte_of, key=self._byte_of.get)
         self._byte_symbols = [symbols[letter] for letter in by_byte]
         self._nothing = max(symbols.values()) + 1
@@ -115,7 +115,7 @@ def _counter(tokenizer_path: str) -> MergeCounter:
     return MergeCounter(tokenizer_path)
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """The byte behind each letter of the vocabulary: visible bytes stand for themselves."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
     hidden = [byte for byte in range(256) if byte not in visible]

@@ -7,6 +7,8 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from jobsift.llm import inputs, packing, queries
@@ -30,6 +32,20 @@ def assert_gapless(placed, tokens):
         assert list(offsets) == [0, *accumulate(lengths)][:-1] and sum(lengths) <= tokens
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    path = inputs.vocabulary_path(inputs.WORD_VOCABULARY)
+    return packing.WordEncoder(path), Tokenizer.from_file(path)
+
+
+@settings(max_examples=1_000, deadline=None, database=None)
+@given(st.text() | st.text(st.characters(max_codepoint=255)) | st.text("aSÉßÿ' .,!#\u0301"))
+def test_remembered_words_have_the_ids_of_the_library(encoders, text):
+    by_word, library = encoders
+    expected = library.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(by_word.encode(text), "<u4").tolist() == expected
+
+
 def test_pieces_hold_the_ids_of_the_library(spark, tmp_path):
     texts = [*ODD_TEXTS, prose(1, 9_000, "de"), "a " * 4095, "a " * 4096, "a " * 4096]
     data = dataset(tmp_path, documents=documents(spark, texts, "length", "offset", "group"))
