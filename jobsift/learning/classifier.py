@@ -9,16 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.lists import literal_array
-from jobsift.operators.ordering import with_position
 from jobsift.sources.table import Table
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
+FEATURE_BUCKETS = 1 << 21
+
 _HELD_OUT_ONE_IN = 5
-_MIN_FEATURE_ROWS = 3
-_MODEL_FEATURES = 1 << 18
-# A feature added to every row, whose counts are the sizes of the classes.
-_BIAS = 0
 
 
 def split_of(is_labelled: Column) -> Column:
@@ -32,9 +29,12 @@ class Classifier:
     """Naive Bayes over a ``features`` column of distinct 64-bit hashes.
 
     Learning is one aggregation of whole numbers, so the model is the same however the rows are
-    partitioned. It keeps the commonest features up to a fixed number, which bounds what is
-    collected and broadcast, and predicting needs no shuffle. MLlib's version would take a further
-    pass for the vocabulary and a vector object per row, which dominates when rows are tokens.
+    partitioned. No feature is left out: each is hashed to one of a fixed number of buckets, which
+    bounds what is collected and broadcast, and predicting needs no shuffle. MLlib's version would
+    take a vector object per row, which dominates when rows are tokens.
+
+    Every row also gets a bias feature, whose counts are the sizes of the classes. It is the negated
+    number of buckets, so a saved model tells how to hash.
     """
 
     labels: tuple[str, ...]
@@ -43,16 +43,21 @@ class Classifier:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, smoothing: float = 1.0, complement: bool = False
+        cls,
+        examples: DataFrame,
+        smoothing: float = 1.0,
+        complement: bool = False,
+        buckets: int = FEATURE_BUCKETS,
     ) -> "Classifier":
         """Learn ``label``, which is one of a few strings.
 
         ``complement`` judges a class by how unlike all other classes a row is (Rennie et al.,
         2003), which keeps one dominant class from taking the doubtful rows.
         """
-        table = _feature_counts(examples)
+        uses = examples.select("label", F.explode(_hashed(buckets)).alias("feature"))
+        table = _by_feature_and_label(uses.groupBy("feature", "label").count(), "count")
         features, counts = table.index.to_numpy("int64"), table.to_numpy("float64")
-        is_bias = features == _BIAS
+        is_bias = features < 0
         weights = np.zeros_like(counts)
         evidence = counts[~is_bias]
         if complement:
@@ -101,32 +106,15 @@ class Classifier:
 
         # The generator has the features computed first. Inlined into the call, every row would wait
         # for Python with all that they are made from, such as a token with its whole text.
-        ready = rows.withColumn("features", F.explode(F.array(_with_bias())))
+        ready = rows.withColumn("features", F.explode(F.array(_hashed(-int(self.features.min())))))
         # Unless it is marked so, a later filter on the prediction would run the model again.
         predicted = literal_array(self.labels)[best_label.asNondeterministic()("features")]
         return ready.withColumn("predicted", predicted).drop("features")
 
 
-def _with_bias() -> Column:
-    return F.array_append("features", F.lit(_BIAS).cast("bigint"))
-
-
-def _feature_counts(examples: DataFrame) -> pd.DataFrame:
-    """The rows with each of the commonest features, as a table with one column per label."""
-    is_bias = F.col("feature") == _BIAS
-    by_label = F.collect_list(F.struct("label", "count"))
-    frequent = (
-        examples.select("label", F.explode(_with_bias()).alias("feature"))
-        .groupBy("feature", "label")
-        .count()
-        .groupBy("feature")
-        .agg(F.sum("count").alias("rows"), by_label.alias("by_label"))
-        .where(is_bias | (F.col("rows") >= _MIN_FEATURE_ROWS))
-    )
-    # A limit this large would have every partition send that many rows to a single task.
-    ranked = with_position(frequent, [is_bias.desc(), F.desc("rows"), "feature"])
-    commonest = ranked.where(F.col("position") <= _MODEL_FEATURES)
-    return _by_feature_and_label(commonest.select("feature", F.inline("by_label")), "count")
+def _hashed(buckets: int) -> Column:
+    in_buckets = F.transform("features", lambda feature: F.pmod(feature, F.lit(buckets)))
+    return F.array_append(in_buckets, F.lit(-buckets).cast("bigint"))
 
 
 def _by_feature_and_label(rows: DataFrame, values: str) -> pd.DataFrame:

@@ -1,8 +1,8 @@
 """An entity tagger learned from the replies of a hosted service, which it can then replace.
 
-Every piece of a text is classified as part of an entity of some type, or of none, by its spelling,
-its shape and its neighbours. Consecutive pieces of one type form an entity, so names of any length
-are found, including names that the service never returned.
+Every piece of a text is classified as the beginning or a further part of an entity of some type,
+or as outside all, by its spelling, its shape and its neighbours. So names of any length are found,
+including names that the service never returned, and adjacent names stay apart.
 """
 
 from collections.abc import Sequence
@@ -19,6 +19,7 @@ from jobsift.learning.classifier import TEST, TRAIN, UNLABELLED, Classifier, spl
 from jobsift.operators.tagging import Tagger, tagger_agreement
 
 _OUTSIDE = "NONE"
+_BEGINS = "BEGINS-"
 _SMOOTHING = 0.1
 _CHARACTERS = ascii_uppercase + ascii_lowercase + digits
 _CHARACTER_CLASSES = "A" * 26 + "a" * 26 + "0" * 10
@@ -61,14 +62,18 @@ class LearnedTagger:
         )
         named = self.classifier.predict(per_piece.select("tid", "index", "piece", _features()))
         named = named.where((F.col("predicted") != _OUTSIDE) & F.col("piece").isNotNull())
+        named = named.withColumn("type", F.substring_index("predicted", _BEGINS, -1))
 
-        # Along consecutive pieces of one type, index and row number rise together.
-        in_post = Window.partitionBy("tid").orderBy("predicted", "index")
+        in_post = Window.partitionBy("tid").orderBy("index")
+        before = F.lag(F.struct("index", "type")).over(in_post)
+        is_adjacent = (before["index"] == F.col("index") - 1) & (before["type"] == F.col("type"))
+        begins = F.col("predicted").startswith(_BEGINS) | ~is_adjacent.eqNullSafe(True)
         in_order = F.sort_array(F.collect_list(F.struct("index", "piece")))
         name = F.regexp_replace(F.array_join(in_order["piece"], ""), r"(?U)^\s+", "")
         entities = (
-            named.withColumn("stretch", F.col("index") - F.row_number().over(in_post))
-            .groupBy("tid", F.col("predicted").alias("type"), "stretch")
+            named.withColumn("begins", begins)
+            .withColumn("stretch", F.count_if("begins").over(in_post))
+            .groupBy("tid", "type", "stretch")
             .agg(F.min("index").alias("start"), name.alias("name"))
         )
         placed = F.struct("start", F.struct("name", "type").alias("entity"))
@@ -147,10 +152,12 @@ def _tags(types: Sequence[str]) -> Column:
         return F.struct(length, words.alias("words"), entity["type"].alias("type"))
 
     def overwrite(text: Column, name: Column) -> Column:
-        marks = F.array_repeat(name["type"], F.size(name["words"]))
+        first, further = F.concat(F.lit(_BEGINS), name["type"]), name["type"]
+        marks = F.transform(name["words"], lambda _, at: F.when(at > 0, further).otherwise(first))
         return F.replace(text, padded(name["words"]), padded(marks))
 
     wanted = F.filter(F.coalesce("entities", F.array()), lambda entity: entity["type"].isin(*types))
     names = F.sort_array(F.transform(wanted, as_name), asc=False)
     marked = F.split(F.trim(F.aggregate(names, padded(F.col("words")), overwrite)), "  ")
-    return F.transform(marked, lambda mark: F.when(mark.isin(*types), mark).otherwise(_OUTSIDE))
+    tags = [*types, *(_BEGINS + name for name in types)]
+    return F.transform(marked, lambda mark: F.when(mark.isin(tags), mark).otherwise(_OUTSIDE))

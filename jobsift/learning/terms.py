@@ -5,99 +5,108 @@ fills it names one, then whatever else fills it is probably a job title too (Ril
 1999).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.functions.lists import lower_all
-from jobsift.functions.text import fold, job_terms, pieces
+from jobsift.functions.lists import literal_array, lower_all
+from jobsift.functions.text import any_of, fold, job_terms, or_empty, pieces
 from jobsift.operators.joins import lookup
 from jobsift.operators.ordering import with_position
+from jobsift.operators.phrases import PhraseFinder
 from jobsift.operators.trends import by_score
 from jobsift.sources.scratch import staged
 from jobsift.vocabulary import FULL, STOP_WORDS, Vocabulary
 
 _MIN_JOBS_PER_SLOT = 3
 _MIN_SLOT_PRECISION = 0.4
-_MIN_SLOTS_PER_TITLE = 2
+# The precisions of the slots that a title fills must add up to more than one sure slot.
+_MIN_SUPPORT = 1
 _MIN_SHARE_IN_SLOTS = 0.3
 
 
-def suggest_job_terms(
-    posts: DataFrame, vocabulary: Vocabulary = FULL, max_words: int = 3
-) -> DataFrame:
-    """Phrases that are used like the known job terms but contain none, best first.
+def suggest_job_terms(posts: DataFrame, vocabulary: Vocabulary = FULL) -> DataFrame:
+    """Phrases of any length that are used like the known job terms but contain none, best first.
 
     Returns ``rank, term, score, share, slots, mentions``. ``mentions`` counts all occurrences of
     the phrase, ``slots`` the job slots that it fills, and ``share`` is the part of its mentions in
     those. The score is that share times the sum of the slots' precisions. A phrase that merely
     extends a better one, as "next night nurse" does, is left out.
     """
-    counted = _fills(posts, max_words).groupBy("slot", "term").count()
+    texts = staged(posts.select("tid", lower_all(pieces("text")).alias("tokens")))
+    slots = staged(_slots_of_known_jobs(posts, vocabulary))
+    counted = _fills(texts, slots).groupBy("slot", "term").count()
     fills = staged(counted.withColumn("job", fold(F.get(job_terms("term", vocabulary), 0))))
-    unknown = fills.where(F.col("job").isNull())
-    placed = lookup(unknown, staged(_job_slots(fills)), ["slot"], spread_by="term", how="left")
-    in_job_slots = _share_where(F.col("precision").isNotNull())
-    scored = staged(
+    placed = lookup(fills.where(F.col("job").isNull()), staged(_job_slots(fills)), ["slot"], "term")
+    candidates = staged(
         placed.groupBy("term")
         .agg(
-            (F.sum("precision") * in_job_slots).alias("score"),
-            in_job_slots.alias("share"),
-            F.count("precision").alias("slots"),
-            F.sum("count").alias("mentions"),
+            F.sum("precision").alias("support"),
+            F.count("*").alias("slots"),
+            F.sum("count").alias("in_slots"),
         )
-        .where((F.col("slots") >= _MIN_SLOTS_PER_TITLE) & (F.col("share") >= _MIN_SHARE_IN_SLOTS))
+        .where(F.col("support") > _MIN_SUPPORT)
+    )
+    mentions = _finder(candidates).occurrences(texts).groupBy(F.col("phrase").alias("term"))
+    share = F.col("in_slots") / F.col("mentions")
+    scored = staged(
+        candidates.join(mentions.agg(F.count("*").alias("mentions")), "term")
+        .where(share >= _MIN_SHARE_IN_SLOTS)
+        .withColumns({"score": F.col("support") * share, "share": share})
+        .select("term", "score", "share", "slots", "mentions")
     )
     titles = scored.join(_extensions(scored), "term", "left_anti")
     return with_position(titles, [by_score("score"), "term"]).withColumnRenamed("position", "rank")
 
 
-def _fills(posts: DataFrame, max_words: int) -> DataFrame:
-    """Every run of words that starts and ends with no stop word, and the pieces around it."""
+def _slots_of_known_jobs(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The two pieces ``before`` and the one ``after`` that stand around several known terms."""
+    whole_term = rf"\b{any_of(vocabulary.jobs)}\b"
+    gaps, terms = F.split("text", whole_term), F.regexp_extract_all("text", F.lit(whole_term), 0)
+    cut = posts.select(F.transform(gaps, lambda gap: lower_all(pieces(gap))).alias("gaps"), "text")
+    uses = cut.select("gaps", F.posexplode(terms).alias("index", "job"))
+    earlier, later = F.get("gaps", F.col("index")), F.get("gaps", F.col("index") + 1)
+    before = F.concat_ws(" ", *(F.try_element_at(earlier, F.lit(at)) for at in (-2, -1)))
+    return (
+        uses.groupBy(before.alias("before"), or_empty(F.get(later, 0)).alias("after"))
+        .agg(F.count_distinct(fold("job")).alias("jobs"))
+        .where(F.col("jobs") >= _MIN_JOBS_PER_SLOT)
+    )
 
-    def at(offset: Column | int) -> Column:
-        return F.get("words", F.col("start") + offset)
 
-    length = F.col("length")
-    runs = (
-        posts.select(lower_all(pieces("text")).alias("words"))
-        .withColumn("is_word", F.transform("words", lambda word: word.rlike(r"^\p{L}+$")))
-        .select("*", F.posexplode_outer("is_word").alias("start", "starts_word"))
-        .where(F.col("starts_word") & ~at(0).isin(*STOP_WORDS))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(max_words))))
-        .where(F.array_min(F.slice("is_word", F.col("start") + 1, length)))
-        .where(~at(length - 1).isin(*STOP_WORDS))
-    )
-    return runs.select(
-        F.concat_ws(" ", at(-2), at(-1), F.lit("..."), at(length)).alias("slot"),
-        F.concat_ws(" ", F.slice("words", F.col("start") + 1, length)).alias("term"),
+def _fills(texts: DataFrame, slots: DataFrame) -> DataFrame:
+    """Wherever a slot opens, the words up to where it first closes, if only words are there."""
+    start = F.col("start")
+    before = F.concat_ws(" ", F.get("tokens", start - 2), F.get("tokens", start - 1))
+    positions = texts.select("*", F.posexplode("tokens").alias("start", "first"))
+    contexts = positions.select("tid", start, before.alias("before"))
+    opened = lookup(contexts, slots, ["before"], spread_by="tid")
+    openings = F.collect_list(F.struct("start", "before", "after")).alias("openings")
+    rest = F.array_append(F.slice("tokens", start + 2, F.size("tokens")), "")
+    words = F.slice("tokens", start + 1, F.array_position(rest, F.col("after")).cast("int"))
+    ends = F.array(F.get("words", 0), F.try_element_at("words", F.lit(-1)))
+    return (
+        texts.join(opened.groupBy("tid").agg(openings), "tid")
+        .select("tokens", F.inline("openings"))
+        .select(F.concat_ws(" ... ", "before", "after").alias("slot"), words.alias("words"))
+        .where(F.array_join("words", "").rlike(r"^\p{L}+$"))
+        .where(~F.arrays_overlap(ends, literal_array(STOP_WORDS)))
+        .select("slot", F.array_join("words", " ").alias("term"))
     )
 
 
 def _job_slots(fills: DataFrame) -> DataFrame:
-    """The slots that several jobs fill, with the ``precision``: the share of fills naming one."""
-    precision = _share_where(F.col("job").isNotNull())
-    return (
-        fills.groupBy("slot", "job")
-        .agg(F.sum("count").alias("count"))
-        .groupBy("slot")
-        .agg(F.count("job").alias("jobs"), precision.alias("precision"))
-        .where((F.col("jobs") >= _MIN_JOBS_PER_SLOT) & (F.col("precision") >= _MIN_SLOT_PRECISION))
-    )
+    """The slots that mostly hold jobs, with the ``precision``: the share of fills naming one."""
+    precision = F.sum(F.when(F.col("job").isNotNull(), F.col("count"))) / F.sum("count")
+    slots = fills.groupBy("slot").agg(precision.alias("precision"))
+    return slots.where(F.col("precision") >= _MIN_SLOT_PRECISION)
 
 
 def _extensions(scored: DataFrame) -> DataFrame:
     """The terms that contain a term with a higher score."""
-    words, size = F.col("words"), F.size("words")
-    parts = (
-        scored.withColumn("words", F.split("term", " "))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), size)))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), size - F.col("start") + 1)))
-        .withColumn("part", F.concat_ws(" ", F.slice(words, "start", "length")))
-    )
-    rivals = scored.select(F.col("term").alias("part"), F.col("score").alias("part_score"))
-    beaten = lookup(parts, rivals, ["part"], "term").where(F.col("part_score") > F.col("score"))
-    return beaten.select("term")
+    as_texts = scored.selectExpr("struct(term, score) AS tid", "split(term, ' ') AS tokens")
+    parts = _finder(scored, "score").occurrences(as_texts)
+    return parts.where(F.col("score") > F.col("tid.score")).select("tid.term")
 
 
-def _share_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("count"))) / F.sum("count")
+def _finder(terms: DataFrame, *keep: str) -> PhraseFinder:
+    return PhraseFinder(terms.select(F.split("term", " ").alias("tokens"), *keep))

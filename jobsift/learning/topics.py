@@ -1,69 +1,76 @@
 """Topics of the posts, as a mixture of unigrams learned by expectation-maximisation.
 
-A post is too short to be about several things, so each gets one topic (Nigam et al., 2000); latent
-Dirichlet allocation blurs topics at this length. An iteration is one pass in which every task adds
-up the expected counts of its posts. Only those counts, at most words times topics, are shuffled.
+A post is too short to be about several things, so each gets one topic (Nigam et al., 2000). Left
+alone, the topics would be the stock phrases of adverts. So each of the commonest jobs starts a
+topic, the remaining topics start at random, and a word weighs by how much it says about the job.
+
+Every word is hashed to one of a fixed number of cells, which bounds the model. An iteration is one
+pass in which every task adds up the expected counts of its posts, and only those are shuffled.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsift.functions.lists import literal_array
-from jobsift.functions.text import word_set
+from jobsift.functions.text import distinct_jobs, word_set
 from jobsift.functions.times import utc_day
+from jobsift.operators.ranking import top_per_group
 from jobsift.sources.scratch import staged
+from jobsift.vocabulary import FULL, Vocabulary
 
 _LINKS_AND_MENTIONS = r"(?i)http\S+|@\w+"
 _WORDS_PER_TOPIC = 8
-_SMOOTHING = 0.1
 # Probabilities are counted in whole thousandths, so sums do not depend on the partitioning.
 _UNITS = 1000
-# A word tells topics apart if it is in a few posts at least, but is not stock phrasing.
-_MIN_POSTS = 3
-_STOCK_SHARE = 0.07
-_STOCK_POSTS = 25
+# Imagined posts that spread a word evenly over the topics, so that a rare word says little.
+_EVEN_POSTS = 10
+_LEAST_WEIGHT = 0.05
 
-# From the word lists of some posts to their known words, each word's post, and each post's
-# probability for every topic.
-Posterior = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# From some posts to each one's probability for every topic.
+Posterior = Callable[[pa.RecordBatch], np.ndarray]
 
 
 def assign_topics(
     posts: DataFrame,
     topics: int = 20,
-    model_words: int = 8192,
-    iterations: int = 12,
-    seed: int = 1,
+    word_cells: int = 1 << 18,
+    iterations: int = 10,
+    vocabulary: Vocabulary = FULL,
 ) -> DataFrame:
-    """Each post's ``topic``, numbered from 1, and the ``top_words`` of that topic.
+    """Each post's ``topic``, numbered from 1, and the ``top_words`` that set that topic apart.
 
-    The model covers the ``model_words`` most frequent telling words. A post with none of them has
-    a null topic.
+    All words take part; those that hash to the same of the ``word_cells`` share their counts. Only
+    a post without any word has a null topic.
     """
-    words = word_set(F.regexp_replace("text", _LINKS_AND_MENTIONS, " "))
-    documents = staged(posts.select("tid", "created_at", words.alias("words")))
-    vocabulary = _telling_words(documents, model_words)
-    counts = np.random.default_rng(seed).gamma(100, size=(len(vocabulary), topics))
+    words = word_set(F.regexp_replace("text", _LINKS_AND_MENTIONS, " ")).alias("words")
+    job = F.get(distinct_jobs("text", vocabulary), 0).alias("job")
+    cells = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(word_cells)))
+    documents = staged(posts.select("tid", "created_at", words, job).withColumn("cells", cells))
+
+    def by_seed(batch: pa.RecordBatch) -> np.ndarray:
+        return np.eye(topics)[batch["seed"].to_numpy()]
+
+    spark = posts.sparkSession
+    counts = _expected_counts(_with_seeds(documents, topics), by_seed, (word_cells, topics))
+    weights = _word_weights(counts)
     for _ in range(iterations):
-        posterior = _posterior(posts.sparkSession, vocabulary, counts)
-        counts = _expected_counts(documents, posterior, counts.shape)
-    posterior = _posterior(posts.sparkSession, vocabulary, counts)
+        posterior = _posterior(spark, counts, weights)
+        counts = _expected_counts(documents.select("cells"), posterior, counts.shape)
+    posterior = _posterior(spark, counts, weights)
 
     @F.arrow_udf("int")
-    def likeliest(word_lists: pa.Array) -> pa.Array:
-        _, owners, probabilities = posterior(word_lists)
-        no_words = np.bincount(owners, minlength=len(word_lists)) == 0
-        return pa.array(probabilities.argmax(axis=1) + 1, pa.int32(), mask=no_words)
+    def likeliest(cell_lists: pa.Array) -> pa.Array:
+        best = posterior(pa.record_batch({"cells": cell_lists})).argmax(axis=1)
+        return pa.array(best + 1, pa.int32(), mask=cell_lists.value_lengths().to_numpy() == 0)
 
-    best = np.argsort(-counts, axis=0, kind="stable")[:_WORDS_PER_TOPIC].T
-    top_words = literal_array(([vocabulary[word] for word in row] for row in best), "array<string>")
-    assigned = documents.select("tid", "created_at", likeliest("words").alias("topic"))
-    return assigned.withColumn("top_words", F.element_at(top_words, F.col("topic")))
+    assigned = staged(documents.withColumn("topic", likeliest("cells")).drop("cells", "job"))
+    # There is one row for each topic.
+    described = assigned.join(F.broadcast(_top_words(assigned)), "topic", "left")
+    return described.select("tid", "created_at", "topic", "top_words")
 
 
 def daily_topic_shares(assigned: DataFrame) -> DataFrame:
@@ -77,27 +84,42 @@ def daily_topic_shares(assigned: DataFrame) -> DataFrame:
     return daily.withColumn("share", F.col("posts") / all_posts)
 
 
-def _telling_words(documents: DataFrame, limit: int) -> list[str]:
-    most = max(_STOCK_POSTS, _STOCK_SHARE * documents.count())
-    counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = counts.where(F.col("count").between(_MIN_POSTS, most))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").limit(limit).collect()]
+def _with_seeds(documents: DataFrame, topics: int) -> DataFrame:
+    """Up to two thirds of the topics start from a job."""
+    by_job = documents.where(F.col("job").isNotNull()).groupBy("job").count()
+    jobs = [row.job for row in by_job.orderBy(F.desc("count"), "job").take(2 * topics // 3)]
+    own = F.nullifzero(F.array_position(literal_array(jobs), F.col("job"))) - 1
+    free = len(jobs) + F.pmod(F.hash("tid"), F.lit(topics - len(jobs)))
+    return documents.select("cells", F.coalesce(own, free).alias("seed"))
 
 
-def _posterior(spark: SparkSession, vocabulary: list[str], counts: np.ndarray) -> Posterior:
-    smoothed = counts + _SMOOTHING
-    model = spark.sparkContext.broadcast(
-        (pa.array(vocabulary, pa.string()), np.log(smoothed / smoothed.sum(axis=0)).T.copy())
-    )
+def _topic_shares(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each topic's share of all words, and of the uses of each word."""
+    overall = (counts.sum(axis=0) + 1) / (counts.sum() + counts.shape[1])
+    uses = counts.sum(axis=1, keepdims=True)
+    return overall, (counts + _EVEN_POSTS * overall) / (uses + _EVEN_POSTS)
+
 
-    def posterior(word_lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        known, by_topic = model.value
-        found = pc.index_in(word_lists.flatten(), known).fill_null(-1).to_numpy()
-        owners = np.repeat(np.arange(len(word_lists)), word_lists.value_lengths().to_numpy())
-        found, owners = found[found >= 0], owners[found >= 0]
-        scores = np.stack([np.bincount(owners, logs[found], len(word_lists)) for logs in by_topic])
-        odds = np.exp(scores - scores.max(axis=0))
-        return found, owners, (odds / odds.sum(axis=0)).T
+def _word_weights(counts: np.ndarray) -> np.ndarray:
+    """Near 1 for a word that belongs to one job, and near 0 for one that all use alike."""
+    overall, by_word = _topic_shares(counts)
+    return np.maximum(np.abs(by_word - overall).sum(axis=1) / 2, _LEAST_WEIGHT)
+
+
+def _posterior(spark: SparkSession, counts: np.ndarray, weights: np.ndarray) -> Posterior:
+    used = np.flatnonzero(counts.any(axis=1))
+    overall, by_word = _topic_shares(counts[used])
+    evidence = weights[used] / weights.max() * np.log(by_word / overall).T
+    model = spark.sparkContext.broadcast((used, evidence.astype(np.float32), np.log(overall)))
+
+    def posterior(batch: pa.RecordBatch) -> np.ndarray:
+        cells, by_topic, prior = model.value
+        found = np.searchsorted(cells, batch["cells"].flatten().to_numpy())
+        owners = np.arange(len(batch)).repeat(batch["cells"].value_lengths().to_numpy())
+        sums = [np.bincount(owners, logs[found], len(batch)) for logs in by_topic]
+        scores = np.stack(sums, axis=1) + prior
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
 
     return posterior
 
@@ -106,16 +128,28 @@ def _expected_counts(
     documents: DataFrame, posterior: Posterior, shape: tuple[int, int]
 ) -> np.ndarray:
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shape)
+        totals = np.zeros(shape[::-1], np.int64)
         for batch in batches:
-            words, owners, probabilities = posterior(batch["words"])
-            for topic, units in enumerate(np.rint(probabilities.T * _UNITS)):
-                totals[:, topic] += np.bincount(words, units[owners], shape[0])
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "units": totals.flat[cells].astype("int64")})
-
-    partial = documents.select("words").mapInArrow(count_in_task, "cell bigint, units bigint")
-    summed = partial.groupBy("cell").agg(F.sum("units").alias("units")).toArrow()
+            cells = batch["cells"].flatten().to_numpy()
+            sizes = batch["cells"].value_lengths().to_numpy()
+            for total, units in zip(totals, np.rint(posterior(batch).T * _UNITS).astype(np.int64)):
+                np.add.at(total, cells, units.repeat(sizes))
+        used = np.flatnonzero(totals.any(axis=0))
+        yield pa.record_batch([used, *totals[:, used]], ["cell", *names])
+
+    names = [f"topic_{topic}" for topic in range(shape[1])]
+    partial = documents.mapInArrow(count_in_task, " bigint, ".join(["cell", *names]) + " bigint")
+    cells, *summed = partial.groupBy("cell").sum(*names).toArrow().columns
     counts = np.zeros(shape)
-    counts.flat[summed["cell"].to_numpy()] = summed["units"].to_numpy() / _UNITS
+    counts[cells.to_numpy()] = np.stack([units.to_numpy() for units in summed], axis=1) / _UNITS
     return counts
+
+
+def _top_words(assigned: DataFrame) -> DataFrame:
+    """The words that are frequent in a topic and have most of their uses there."""
+    counts = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word")
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    scored = counts.count().withColumn("score", F.col("count") * share * share)
+    best = top_per_group(scored, ["topic"], [F.desc("score"), "word"], _WORDS_PER_TOPIC)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    return best.groupBy("topic").agg(in_order["word"].alias("top_words"))

@@ -7,12 +7,15 @@ method (Blondel et al., 2008). All choices are deterministic.
 """
 
 from itertools import count
+from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.operators.components import connected_components
 from jobsift.operators.joins import lookup
+from jobsift.session import task_count
 from jobsift.sources.scratch import checkpointed, staged
 
 # In each move one node in this many stays put, so that neighbours do not swap places for ever.
@@ -20,28 +23,52 @@ _RESTING_ONE_IN = 4
 
 
 def modularity_communities(
-    edges: DataFrame, resolution: float = 1.0, moves: int = 2
+    edges: DataFrame, resolution: float = 1.0, tolerance: float = 0.01
 ) -> DataFrame:
-    """Return ``node, community, degree`` for undirected edges of two ids and a bigint weight.
+    """Return ``node, community, bond`` for undirected edges of two ids and a bigint weight.
 
-    A greater ``resolution`` gives more and smaller communities. A move follows each of the first
-    ``moves`` merges, and merging goes on until no two communities would gain by it.
+    ``bond`` is the weight by which a node is tied to its community beyond chance; the bonds add up
+    to a multiple of the modularity. A greater ``resolution`` gives more and smaller communities.
+    Nodes move, and communities merge, as long as modularity rises by more than ``tolerance``.
     """
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other")
-    arcs = staged(edges.toDF("a", "b", "weight").select(both_ways, "weight"))
+    arcs = staged(edges.toDF("a", "b", "weight")).select(both_ways, "weight")
+    # With a node's arcs side by side, every pass adds most of them up before its shuffle.
+    arcs = staged(arcs.repartitionByRange(task_count(edges.sparkSession), "node", "other"))
     nodes = arcs.groupBy("node").agg(F.sum("weight").alias("degree"), F.count("*").alias("arcs"))
     members = staged(nodes.withColumn("community", F.col("node")))
     (total,) = members.agg(F.sum("degree")).first()
 
     # By chance alone, two sets of nodes share a weight of their volumes multiplied by this.
     chance = resolution / (total or 1)
+    best = _settle(arcs, members, chance, tolerance)
+    while not (partners := checkpointed(_best_partners(arcs, best.members, chance))).isEmpty():
+        merged = staged(_merge(best.members, partners))
+        before, after = best, _settle(arcs, merged, chance, tolerance)
+        best = max(before, after, key=attrgetter("quality"))
+        if not after.beats(before, tolerance):
+            break
+    return best.members.select("node", "community", "bond")
+
+
+class _Partition(NamedTuple):
+    members: DataFrame
+    quality: float
+
+    def beats(self, other: "_Partition", tolerance: float) -> bool:
+        return self.quality > other.quality + tolerance * abs(other.quality)
+
+
+def _settle(arcs: DataFrame, members: DataFrame, chance: float, tolerance: float) -> _Partition:
+    """Move nodes while that pays. One pass both rates a partition and proposes the next."""
+    best = None
     for step in count():
-        partners = checkpointed(_best_partners(arcs, members, chance))
-        if partners.isEmpty():
-            return members.select("node", "community", "degree")
-        members = staged(_merge(members, partners))
-        if step < moves:
-            members = staged(_move(arcs, members, chance, step))
+        rated = staged(_move(arcs, members, chance, step))
+        found = _Partition(rated.drop("proposal"), rated.agg(F.sum("bond")).first()[0] or 0)
+        if best and not found.beats(best, tolerance):
+            return max(best, found, key=attrgetter("quality"))
+        best = found
+        members = rated.select("node", "degree", "arcs", F.col("proposal").alias("community"))
 
 
 def _volumes(members: DataFrame) -> DataFrame:
@@ -98,8 +125,11 @@ def _move(arcs: DataFrame, members: DataFrame, chance: float, step: int) -> Data
     gain = F.col("weight") - chance * F.col("degree") * others
     return (
         _with_target_volume(sized.where(is_home | ~is_resting), members, "node")
-        .groupBy("node", "degree", "arcs")
-        .agg(F.max_by("target", F.struct(gain, is_home, "target")).alias("community"))
+        .groupBy("node", "degree", "arcs", "community")
+        .agg(
+            F.max_by("target", F.struct(gain, is_home, "target")).alias("proposal"),
+            F.max(F.when(is_home, F.floor(gain))).alias("bond"),
+        )
     )
 
 

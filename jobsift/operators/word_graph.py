@@ -11,10 +11,6 @@ from jobsift.operators.set_graph import co_occurrence_rank
 from jobsift.operators.word_pairs import WordPairs
 from jobsift.sources.scratch import staged
 
-# A pair binds its words if it is at least twice as frequent as chance has it, and its likelihood
-# ratio statistic (Dunning, 1993) is significant at 0.1%.
-_MIN_LIFT = 2
-_MIN_LIKELIHOOD_RATIO = 10.83
 # Scores become whole thousandths, whose sums do not depend on the order of adding.
 _WEIGHT_UNITS = 1000
 
@@ -25,67 +21,22 @@ def word_centrality(posts: DataFrame, iterations: int = 20) -> DataFrame:
     return co_occurrence_rank(word_sets, iterations).toDF("word", "score")
 
 
-def word_communities(posts: DataFrame, min_posts: int = 3, resolution: float = 3.0) -> DataFrame:
-    """Put every word in a community, which is named after its most strongly bound word.
+def word_communities(posts: DataFrame, resolution: float = 3.0) -> DataFrame:
+    """Put every word in a community, which is named after the word most strongly bound within it.
 
-    Communities are found among the ``core`` words, which are in a significant pair with at least
-    ``min_posts`` posts. Every other word joins the community that most of its posts are about, or
-    stands alone if none of them has a core word. Returns ``word, posts, core, community,
-    community_size``.
+    Every pair of words that share a post is an edge, weighted by its score. A word in no pair with
+    a score above 0 stands alone. Returns ``word, posts, community, community_size``.
     """
     pairs = WordPairs(posts)
-    frequent = pairs.word_counts.where(F.col("count") >= min_posts)
-    ids = staged(with_position(frequent, ["word"])).toDF("node", "word", "posts")
-    edges = _significant_pairs(pairs, frequent, min_posts)
-    edges = lookup(edges, ids.toDF("id1", "w1", "n1"), ["w1"], spread_by="w2", uses="n1")
+    ids = staged(with_position(pairs.word_counts, ["word"])).toDF("node", "word", "posts")
+    edges = lookup(pairs.counts(), ids.toDF("id1", "w1", "n1"), ["w1"], spread_by="w2", uses="n1")
     edges = lookup(edges, ids.toDF("id2", "w2", "n2"), ["w2"], spread_by="w1", uses="n2")
-    members = modularity_communities(edges.select("id1", "id2", "weight"), resolution)
-    members = members.join(ids, "node")
-    names = members.groupBy("community").agg(
-        F.max_by("word", F.struct("degree", "word")).alias("name")
-    )
-    core = staged(lookup(members, staged(names), ["community"], "word").select("word", "name"))
-
-    words = staged(
-        pairs.word_counts.join(core, "word", "left")
-        .join(_by_posts(pairs.word_sets, core), "word", "left")
-        .select(
-            "word",
-            F.col("count").alias("posts"),
-            F.col("name").isNotNull().alias("core"),
-            F.coalesce("name", "theme", "word").alias("community"),
-        )
-    )
-    sizes = staged(words.groupBy("community").agg(F.count("*").alias("community_size")))
-    sized = lookup(words, sizes, ["community"], spread_by="word", uses="community_size")
-    return sized.select(*words.columns, "community_size")
-
+    weight = F.ceil(_WEIGHT_UNITS * pairs.log_weight(F.col("count"), F.greatest("n1", "n2")))
+    members = modularity_communities(edges.select("id1", "id2", weight), resolution)
 
-def _significant_pairs(pairs: WordPairs, frequent: DataFrame, min_posts: int) -> DataFrame:
-    together = F.col("count")
-    expected = F.col("n1") / pairs.total_posts * F.col("n2")
-    likelihood_ratio = 2 * (together * F.ln(together / expected) - (together - expected))
-    weight = _WEIGHT_UNITS * pairs.log_weight(together, F.greatest("n1", "n2"))
-    return (
-        pairs.with_word_counts(pairs.counts(frequent).where(together >= min_posts))
-        .where((together >= _MIN_LIFT * expected) & (likelihood_ratio >= _MIN_LIKELIHOOD_RATIO))
-        .select("w1", "w2", weight.cast("bigint").alias("weight"))
-    )
-
-
-def _by_posts(word_sets: DataFrame, core: DataFrame) -> DataFrame:
-    """For each word outside the core, the ``theme`` of most of its posts."""
-    words = word_sets.select("tid", F.explode("words").alias("word"))
-    themed_posts = (
-        lookup(words, core, ["word"], spread_by="tid", how="left")
-        .groupBy("tid")
-        .agg(
-            F.mode("name", deterministic=True).alias("theme"),
-            F.collect_list(F.when(F.col("name").isNull(), F.col("word"))).alias("outside"),
-        )
-    )
-    return (
-        themed_posts.select(F.explode("outside").alias("word"), "theme")
-        .groupBy("word")
-        .agg(F.mode("theme", deterministic=True).alias("theme"))
+    words = ids.join(members, "node", "left").withColumn("group", F.coalesce("community", "node"))
+    groups = words.groupBy("group").agg(
+        F.max_by("word", F.struct("bond", "word")).alias("name"), F.count("*").alias("size")
     )
+    named = lookup(words, staged(groups), ["group"], spread_by="word", uses="size")
+    return named.selectExpr("word", "posts", "name AS community", "size AS community_size")

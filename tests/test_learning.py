@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from jobsift import schemas
 from jobsift.learning import entities, terms, topics
+from jobsift.learning.classifier import Classifier
 from jobsift.learning.posts import predict_job_categories, predict_locations
-from jobsift.operators.tagging import entity_rows
+from jobsift.operators.tagging import GazetteerTagger, entity_rows
 from jobsift.queries import learning
 from jobsift.sources.dataset import load
 from jobsift.vocabulary import FULL
@@ -64,6 +65,24 @@ def test_too_little_to_learn_from(spark, texts, predicted):
     assert set(column(predict_job_categories(rows), "predicted")) == {predicted}
 
 
+def test_no_feature_is_too_rare_or_one_too_many(spark):
+    features = "transform(sequence(0, 9), n -> xxhash64(id, n)) AS features"
+    rows = spark.range(30_000).selectExpr("string(id % 2) AS label", features)
+    assert Classifier.fit(rows).predict(rows).where("label <> predicted").count() == 0
+    assert len(Classifier.fit(rows, buckets=64).features) == 65
+
+
+def test_adjacent_names_of_one_type_stay_apart(spark):
+    def example(number):
+        names = [f"Aa{number} Labs", f"Bb{number} Foods"]
+        return f"thanks to {' '.join(names)} today", [(name, "ORGANIZATION") for name in names]
+
+    examples = frame(spark, f"text string, entities {schemas.ENTITIES}", map(example, range(40)))
+    unseen = posts(spark, post(1, "thanks to Zu Labs Yo Foods today"))
+    found = entity_rows(entities.LearnedTagger.fit(examples).annotate(unseen))
+    assert column(found, "name", "entity_no") == ["Zu Labs", "Yo Foods"]
+
+
 @pytest.fixture(scope="module")
 def tagger(spark):
     rng = random.Random(6)
@@ -127,6 +146,21 @@ def test_topics_follow_a_change_of_subject(spark):
     ]
 
 
+def test_every_post_with_a_word_has_a_topic_however_small_the_model(spark):
+    texts = ["once", *["sales"] * 60, *(f"x{a}{b}" for a in "abcdef" for b in "abcdef"), "the"]
+    rows = posts(spark, *(post(n, text) for n, text in enumerate(texts)))
+    assigned = column(topics.assign_topics(rows, word_cells=8, iterations=1), "topic")
+    assert all(assigned[:-1]) and assigned[-1] is None
+
+
+def test_topics_follow_jobs_and_not_stock_phrases(spark, medium_data):
+    found = learning.post_topics(spark, medium_data).select("top_words").dropna().distinct()
+    leading = [set(words) for (words,) in tuples(found)]
+    for theme in ({"chef", "menu"}, {"teacher", "lessons"}, {"sales", "quota"}):
+        assert any(theme <= words for words in leading)
+    assert not any(words & {"crew", "short", "hiring"} for words in leading)
+
+
 def test_topic_shares_cover_every_dated_post(spark, odd_data):
     shares = learning.post_topics(spark, odd_data)
     days = tuples(shares.groupBy("day").agg(F.sum("posts"), F.sum("share")))
@@ -140,11 +174,15 @@ def test_titles_taken_out_of_the_vocabulary_are_suggested(spark, medium_data):
     suggested = terms.suggest_job_terms(load(spark, medium_data, "posts"), reduced)
     best = column(suggested.where("rank <= 30"), "term", "rank")
     assert any("teacher" in term for term in best) and any("chef" in term for term in best)
+    gazetteer = load(spark, medium_data, "gazetteer").where("type = 'ORGANIZATION'")
+    as_posts = suggested.selectExpr("rank AS tid", "term AS text")
+    assert GazetteerTagger(gazetteer).annotate(as_posts).collect() == []
 
 
-def test_only_phrases_in_the_slots_of_known_jobs_are_suggested(spark):
-    titles = ["Chef", "Teacher", "Director", "Night Nurse"]
+@pytest.mark.parametrize("unknown", ["Night Nurse", "Senior Night Ward Nurse of the East Wing"])
+def test_only_phrases_in_the_slots_of_known_jobs_are_suggested(spark, unknown):
+    titles = ["Chef", "Teacher", "Director", unknown]
     texts = [f"{frame} {title}!" for title in titles for frame in ("we need a", "be our next")]
     texts += ["we like a picnic!", "see our big picnic!", None, ""]
     rows = posts(spark, *(post(n, text) for n, text in enumerate(texts)))
-    assert column(terms.suggest_job_terms(rows), "term", "rank") == ["night nurse"]
+    assert column(terms.suggest_job_terms(rows), "term", "rank") == [unknown.lower()]
