@@ -8,15 +8,17 @@ and block that has it: a word in a third of all posts costs one row per block, l
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from jobsift.session import task_count
-from jobsift.sources.scratch import checkpointed, staged
+from jobsift.sources.scratch import checkpointed, scratch_path, staged
+from jobsift.sources.shipping import ship_library
 
 # Set members per block: enough to be worth a task, few enough for its memory.
 BLOCK_SIZES = (100_000, 4_000_000)
@@ -54,8 +56,8 @@ def co_occurrence_rank(sets: DataFrame, iterations: int = 20, damping: float = 0
 def hops_from(seeds: DataFrame, sets: DataFrame) -> DataFrame:
     """``node, hops`` for the distinct seeds and all nodes that can be reached from them.
 
-    ``sets`` has an id and a list of strings. Each block finds the shortest ways within itself,
-    and blocks exchange distances until none learns of a shorter one.
+    ``sets`` has an id and a list of strings. Only nodes that have just come closer are sent to
+    their blocks, and only those blocks work: each finds the shortest ways on from there.
     """
 
     def shorten(hops: np.ndarray, nodes: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -67,19 +69,21 @@ def hops_from(seeds: DataFrame, sets: DataFrame) -> DataFrame:
                 return hops
             np.minimum.at(hops, nodes, offered)
 
-    starts = seeds.toDF("node").withColumn("value", F.lit(0.0))
-    shortest = F.min("value").over(Window.partitionBy("node"))
+    spark, folder = sets.sparkSession, scratch_path(sets.sparkSession, "hops")
+    read = spark.read.schema("node string, value double").parquet
+    seeds.toDF("node").withColumn("value", F.lit(0.0)).write.parquet(f"{folder}/step=0")
     with _blocks_of(sets) as blocks:
-        state = blocks.places.join(starts, "node", "left").fillna({"value": math.inf})
-        while True:
-            local = blocks.apply(shorten, state)
-            state = checkpointed(
-                local.withColumns({"value": shortest, "is_news": shortest < F.col("value")})
-            )
-            if state.where("is_news").isEmpty():
-                break
-    reached = state.where(F.col("value") < math.inf).select("node", "value").union(starts)
-    return reached.select("node", F.col("value").cast("int").alias("hops")).distinct()
+        for step in count():
+            sent = blocks.places.join(read(f"{folder}/step={step}"), "node")
+            woken = [block for (block,) in sent.select("block").distinct().collect()]
+            known = read(folder).select("node", F.col("value").alias("known"))
+            if not woken:
+                return known.groupBy("node").agg(F.min("known").cast("int").alias("hops"))
+            offers = blocks.only(woken).spread(shorten, sent)
+            best = offers.unionByName(known, allowMissingColumns=True).groupBy("node")
+            best = best.agg(F.min("value").alias("value"), F.min("known").alias("known"))
+            news = best.where("known IS NULL OR value < known").drop("known")
+            news.write.parquet(f"{folder}/step={step + 1}")
 
 
 @dataclass(frozen=True)
@@ -95,16 +99,38 @@ class _Blocks:
 
         def run(places: pa.Table, block: pa.Table) -> pa.Table:
             places = places.sort_by("slot")
-            nodes = np.frombuffer(block["slots"][0].as_buffer(), "<i4")
-            sizes = np.frombuffer(block["sizes"][0].as_buffer(), "<i4")
-            owners = np.repeat(np.arange(len(sizes)), sizes)
-            values = step(places["value"].to_numpy().copy(), nodes, owners)
+            values = step(places["value"].to_numpy().copy(), *_members(block))
             return places.drop_columns("value").append_column("value", [values])
 
-        by_block = state.repartitionById(self.tasks, "block").groupBy("block")
-        both = by_block.cogroup(self.packed.groupBy("packed_block"))
+        both = self._beside(state, self.packed.drop("nodes"))
         return both.applyInArrow(run, state.schema.toNullable()).repartition(self.tasks, "node")
 
+    def spread(self, step: BlockStep, sent: DataFrame) -> DataFrame:
+        """Run a step from a few places, all others being infinite; returns the finite values."""
+
+        def run(places: pa.Table, block: pa.Table) -> pa.Table:
+            names = block["nodes"][0].values
+            values = np.full(len(names), np.inf)
+            values[places["slot"].to_numpy()] = places["value"].to_numpy()
+            values = step(values, *_members(block))
+            return pa.table({"node": names, "value": values}).filter(values < np.inf)
+
+        return self._beside(sent, self.packed).applyInArrow(run, "node string, value double")
+
+    def only(self, blocks: list[int]) -> "_Blocks":
+        """Just these blocks."""
+        is_wanted = f"packed_block IN ({', '.join(map(str, blocks))})"
+        return replace(self, packed=self.packed.where(is_wanted))
+
+    def _beside(self, places: DataFrame, packed: DataFrame) -> PandasCogroupedOps:
+        by_block = places.repartitionById(self.tasks, "block").groupBy("block")
+        return by_block.cogroup(packed.groupBy("packed_block"))
+
+
+def _members(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.frombuffer(block["sizes"][0].as_buffer(), "<i4")
+    return np.frombuffer(block["slots"][0].as_buffer(), "<i4"), np.arange(len(sizes)).repeat(sizes)
+
 
 @contextmanager
 def _blocks_of(sets: DataFrame) -> Iterator[_Blocks]:
@@ -120,20 +146,21 @@ def _blocks_of(sets: DataFrame) -> Iterator[_Blocks]:
             }
         )
 
+    ship_library(sets.sparkSession)
     linking = staged(sets.toDF("key", "nodes")).where(F.size("nodes") > 1)
     (members,) = linking.agg(F.zeroifnull(F.sum(F.size("nodes")))).first()
     tasks = task_count(sets.sparkSession)
     smallest, largest = BLOCK_SIZES
-    count = max(min(tasks, members // smallest), math.ceil(members / largest), 1)
-    tasks = min(tasks, count)
+    blocks = max(min(tasks, members // smallest), math.ceil(members / largest), 1)
+    tasks = min(tasks, blocks)
     packed = staged(
-        linking.select(F.pmod(F.hash("key"), F.lit(count)).alias("block"), "nodes")
+        linking.select(F.pmod(F.hash("key"), F.lit(blocks)).alias("block"), "nodes")
         .repartitionById(tasks, "block")
         .groupBy("block")
         .applyInArrow(pack, "block int, nodes array<string>, slots binary, sizes binary")
     )
     resident = (
-        packed.select(F.col("block").alias("packed_block"), "slots", "sizes")
+        packed.select(F.col("block").alias("packed_block"), "nodes", "slots", "sizes")
         .repartitionById(tasks, "packed_block")
         .sortWithinPartitions("packed_block")
         .persist()

@@ -3,15 +3,17 @@
 import math
 import random
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from jobsift.operators.communities import modularity_communities
 from jobsift.operators.components import connected_components
-from jobsift.operators.set_graph import hops_from
+from jobsift.operators.set_graph import _Blocks, hops_from
 from jobsift.operators.word_graph import word_centrality, word_communities
 from jobsift.operators.word_pairs import WordPairs
+from jobsift.sources.dataset import load
 from tests.helpers import tuples
 from tests.made_up import frame, post, posts
 
@@ -71,6 +73,16 @@ def test_hops_cross_blocks(spark, monkeypatch):
     assert tuples(hops_from(frame(spark, "node string", [("n0",)]), sets)) == expected
 
 
+def test_blocks_that_get_no_news_do_no_work(spark, monkeypatch):
+    monkeypatch.setattr("jobsift.operators.set_graph.BLOCK_SIZES", (2, 2))
+    apart = [[f"a{n}", f"b{n}"] for n in range(40)]
+    sets = frame(spark, "key int, nodes array<string>", enumerate(apart))
+    with patch.object(_Blocks, "only", autospec=True, side_effect=_Blocks.only) as only:
+        reached = hops_from(frame(spark, "node string", [("a7",)]), sets)
+    assert tuples(reached) == [("a7", 0), ("b7", 1)]
+    assert {len(call.args[1]) for call in only.call_args_list} == {1}
+
+
 def test_loosely_linked_cliques_are_the_communities(cluster_like):
     cliques = [range(start, start + 6) for start in range(0, 24, 6)]
     edges = [(a, b, 10) for clique in cliques for a, b in combinations(clique, 2)]
@@ -84,8 +96,18 @@ def test_every_word_joins_the_theme_of_its_posts(spark):
     rng = random.Random(4)
     themes = [[f"{theme}{word}" for word in "abcde"] for theme in "klnopqrs"]
     lines = [" ".join(rng.sample(theme, 3)) for theme in themes for _ in range(40)]
-    result = word_communities(texts(spark, [*lines, "ka kb la rarity", "alone", None]))
+    lines += ["ka kb la rarity", "alone", "seen once", None]
+    result = word_communities(texts(spark, lines))
     found = result.groupBy("community", "community_size").agg(F.sort_array(F.collect_list("word")))
-    expected = [["alone"], [*themes[0], "rarity"], *themes[1:]]
-    assert sorted(words for *_, words in tuples(found)) == expected
+    expected = [["alone"], [*themes[0], "rarity"], *themes[1:], ["once", "seen"]]
+    assert sorted(words for *_, words in tuples(found)) == sorted(expected)
     assert all(name in words and size == len(words) for name, size, words in tuples(found))
+
+
+def test_communities_follow_jobs_and_none_takes_all_filler(spark, medium_data):
+    found = word_communities(load(spark, medium_data, "posts"))
+    community = dict(tuples(found.select("word", "community")))
+    themes = [("chef", "menu"), ("teacher", "lessons"), ("sales", "quota"), ("nurse", "patients")]
+    assert all(community[job] == community[skill] for job, skill in themes)
+    assert len({community[job] for job, _ in themes}) == len(themes)
+    assert found.agg(F.max("community_size")).first()[0] < len(community) / 10
