@@ -14,15 +14,16 @@ from jobsift.learning import entities
 from jobsift.learning.classifier import Classifier
 from jobsift.operators import search as searching
 from jobsift.operators.backfill import Backfill
-from jobsift.operators.statuses import flatten_statuses
+from jobsift.operators.statuses import flatten_statuses, union_batches
 from jobsift.operators.tagging import GazetteerTagger, Tagger
-from jobsift.plans import ingest, word_counts
+from jobsift.plans import ingest, search_table, word_counts
 from jobsift.plans import listings as listing_jobs
 from jobsift.plans.job_board import publish_job_board
 from jobsift.plans.trends import publish_trends
 from jobsift.queries.catalog import QUERIES
 from jobsift.scope import Scope
 from jobsift.sources import landing, stores
+from jobsift.sources.export import TextExport
 from jobsift.sources.table import Table
 from jobsift.streaming import counters as counter_streams
 from jobsift.streaming import ingest as ingest_streams
@@ -50,11 +51,7 @@ def query(spark: SparkSession, *, name: str, data: str, output: str | None = Non
     """Run a named query over a dataset; show the result or write it to a new Parquet folder."""
     if name not in QUERIES:
         raise SystemExit(f"unknown query {name!r}; choose from: {', '.join(sorted(QUERIES))}")
-    result = QUERIES[name](spark, data)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=40)
+    _show_or_write(QUERIES[name](spark, data), output)
 
 
 @_command
@@ -65,23 +62,37 @@ def import_posts(spark: SparkSession, *, source: str, posts: str) -> None:
 
 @_command
 def load_files(
-    spark: SparkSession, *, files: str, posts: str, quarantine: str, scope: Scope, after: int = 0
+    spark: SparkSession, *, files: Sequence[str], posts: str, quarantine: str, scope: Scope
 ) -> None:
-    """Load a folder of JSON-lines files into a post store.
-
-    Lines are numbered from --after on. If the store was filled from another source, pass its
-    greatest ingest_seq, so that these lines count as newer.
-    """
-    lines = landing.read_lines(spark, files, after)
+    """Load folders of JSON-lines files into a post store; the line written last wins."""
+    lines = landing.read_lines(spark, *files)
     rejected = stores.quarantine_store(spark, quarantine)
     ingest.load_lines(lines, stores.post_store(spark, posts), rejected, scope)
 
 
+@_command
+def ingest_batches(
+    spark: SparkSession,
+    *,
+    posts: str,
+    quarantine: str,
+    scope: Scope,
+    statuses: Sequence[str] = (),
+    files: Sequence[str] = (),
+    report: str | None = None,
+) -> None:
+    """Upsert delivery tables and landed folders together; show or write the counts per batch."""
+    tables = [spark.read.parquet(path) for path in statuses]
+    lines = [landing.read_lines(spark, *files)] if files else []
+    store, rejected = stores.post_store(spark, posts), stores.quarantine_store(spark, quarantine)
+    _show_or_write(ingest.ingest_batches(tables, lines, store, rejected, scope), report)
+
+
 @_command
 def poll(
     spark: SparkSession,
     *,
-    statuses: str,
+    statuses: Sequence[str],
     posts: str,
     scope: Scope,
     city: str = POLL_CITY,
@@ -89,14 +100,14 @@ def poll(
 ) -> None:
     """Add a city's hiring posts above the greatest stored id to a post store."""
     store = stores.post_store(spark, posts)
-    print(ingest.poll(spark.read.parquet(statuses), store, city, tags, scope))
+    print(ingest.poll(_statuses(spark, statuses), store, city, tags, scope))
 
 
 @_command
 def backfill(
     spark: SparkSession,
     *,
-    statuses: str,
+    statuses: Sequence[str],
     posts: str,
     cities: Sequence[str],
     since: date,
@@ -107,7 +118,7 @@ def backfill(
     """Store the newest hiring posts of each city and day, up to but not including --until."""
     plan = Backfill(tuple(cities), since, until, limit)
     store = stores.post_store(spark, posts)
-    ingest.backfill(spark.read.parquet(statuses), store, plan, scope).show(len(cities) * plan.days)
+    ingest.backfill(_statuses(spark, statuses), store, plan, scope).show(len(cities) * plan.days)
 
 
 @_command
@@ -137,17 +148,20 @@ def extract_basic(spark: SparkSession, *, posts: str, listings: str, scope: Scop
 @_command
 def rebuild(spark: SparkSession, *, posts: str, listings: str, name: str, scope: Scope) -> None:
     """Extract all posts into their runs; repeat it with the same --name to resume."""
-    table = stores.listing_store(spark, listings)
-    listing_jobs.rebuild(_posts(spark, posts), table, name, scope=scope)
+    store, table = stores.post_store(spark, posts), stores.listing_store(spark, listings)
+    source = store if store.exists() else spark.read.parquet(posts)
+    listing_jobs.rebuild(source, table, name, scope=scope)
 
 
 @_command
-def refresh(spark: SparkSession, *, statuses: str, posts: str, listings: str, scope: Scope) -> None:
+def refresh(
+    spark: SparkSession, *, statuses: Sequence[str], posts: str, listings: str, scope: Scope
+) -> None:
     """Merge deliveries into a post store, and bring its rebuilt listings up to date."""
-    deliveries = flatten_statuses(spark.read.parquet(statuses))
+    deliveries = flatten_statuses(_statuses(spark, statuses))
     store = stores.post_store(spark, posts)
     ingest.upsert_posts(deliveries, store, scope)
-    changed = store.read().join(deliveries.select("tid").distinct(), "tid", "left_semi")
+    changed = stores.rows_of_posts(store, deliveries.select("tid").distinct())
     changes = listing_jobs.refresh(changed, stores.listing_store(spark, listings), scope=scope)
     changes.groupBy("change").count().show()
 
@@ -185,7 +199,7 @@ def enrich(
     now: datetime | None = None,
     hours: float = ENRICH_HOURS,
 ) -> None:
-    """Merge enriched listings into the final table; with --now, only those of the last hours."""
+    """Replace the final table by the enriched listings; with --now, merge only the recent ones."""
     stored = _read(stores.listing_store(spark, listings), listings, scope)
     answers = _read(stores.reply_store(spark, replies), replies)
     table = stores.listing_store(spark, final)
@@ -199,7 +213,7 @@ def enrich(
 def job_board(
     spark: SparkSession,
     *,
-    statuses: str,
+    statuses: Sequence[str],
     tagger: Tagger,
     posts: str,
     listings: str,
@@ -209,7 +223,7 @@ def job_board(
 ) -> None:
     """Run the whole chain: ingest, extract, tag and enrich."""
     publish_job_board(
-        spark.read.parquet(statuses),
+        _statuses(spark, statuses),
         tagger,
         stores.post_store(spark, posts),
         stores.listing_store(spark, listings),
@@ -219,19 +233,34 @@ def job_board(
     )
 
 
+@_command
+def publish_search(spark: SparkSession, *, listings: str, table: str, scope: Scope) -> None:
+    """Lay the enriched listings out as a table in which a search reads only what it finds."""
+    stored = _read(stores.listing_store(spark, listings), listings, scope)
+    search_table.publish(stored, stores.search_store(spark, table))
+
+
 @_command
 def search(
     spark: SparkSession,
     *,
-    listings: str,
     scope: Scope,
+    table: str | None = None,
+    listings: str | None = None,
     job: str = ANY_JOB,
     location: str = ANY_LOCATION,
+    limit: int = 20,
 ) -> None:
-    """Show the first page of listings for a job and a location."""
-    stored = _read(stores.listing_store(spark, listings), listings, scope)
-    shown = stored.select("listing_id", "company_name", "job_list", "location", "job_url")
-    searching.search(shown, job, location).show(truncate=40)
+    """Show the first listings for a job and a location, from a search --table or --listings."""
+    if bool(table) == bool(listings):
+        raise SystemExit("give either --table or --listings")
+    if table:
+        matches = search_table.matching(stores.search_store(spark, table), job, location)
+    else:
+        stored = _read(stores.listing_store(spark, listings), listings, scope)
+        matches = searching.matching(stored, job, location)
+    shown = matches.select("listing_id", "company_name", "job_list", "location", "job_url")
+    searching.in_result_order(shown, limit).show(limit, truncate=40)
 
 
 @_command
@@ -263,9 +292,9 @@ def count_words(
     records = stores.line_store(spark, table) if files else stores.post_store(spark, table)
     if files:
         word_counts.import_lines(files, records, scope)
-    export = stores.text_export(spark, output)
+    export = TextExport(spark, output)
     word_counts.export_word_counts(_read(records, table, scope), export, scope, shards)
-    print(*export.live_paths())
+    print(export.folder)
 
 
 @_command
@@ -281,17 +310,45 @@ def stream_ingest(
     tags: Sequence[str] = HIRING_TAGS,
 ) -> None:
     """Follow a folder of JSON-lines deliveries and upsert a city's hiring posts."""
-    statuses = landing.stream_statuses(spark, files)
+    lines = landing.stream_lines(spark, files)
     store, rejected = stores.post_store(spark, posts), stores.quarantine_store(spark, quarantine)
-    stream = ingest_streams.start_ingest(statuses, store, rejected, run, city, tags, scope)
-    stream.awaitTermination()
+    ingest_streams.start_ingest(lines, store, rejected, run, city, tags, scope).awaitTermination()
+
+
+@_command
+def stream_load(
+    spark: SparkSession, *, files: str, posts: str, quarantine: str, run: StreamRun, scope: Scope
+) -> None:
+    """Follow a folder of JSON-lines deliveries and upsert all their posts."""
+    lines = landing.stream_lines(spark, files)
+    store, rejected = stores.post_store(spark, posts), stores.quarantine_store(spark, quarantine)
+    ingest_streams.start_loading(lines, store, rejected, run, scope).awaitTermination()
+
+
+@_command
+def follow_listings(
+    spark: SparkSession, *, posts: str, tagger: Tagger, final: str, run: StreamRun, scope: Scope
+) -> None:
+    """Follow a post store, and keep the final table in step with it."""
+    store, table = stores.post_store(spark, posts), stores.listing_store(spark, final)
+    listing_streams.follow_listings(store, tagger, table, run, scope=scope).awaitTermination()
+
+
+@_command
+def follow_trends(spark: SparkSession, *, posts: str, output: str, run: StreamRun) -> None:
+    """Follow a post store, and keep word and link counts per period in step with it."""
+    store, counts = stores.post_store(spark, posts), stores.period_trend_store(spark, output)
+    counter_streams.follow_period_trends(store, counts, run).awaitTermination()
 
 
 @_command
 def stream_listings(
     spark: SparkSession, *, files: str, tagger: Tagger, final: str, run: StreamRun, scope: Scope
 ) -> None:
-    """Follow a folder of Parquet posts, and extract and enrich them as they arrive."""
+    """Follow a folder of Parquet posts, or a post store, and extract and enrich what arrives."""
+    if stores.post_store(spark, files).exists():
+        follow_listings(spark, posts=files, tagger=tagger, final=final, run=run, scope=scope)
+        return
     posts = landing.stream_parquet(spark, files, schemas.POSTS)
     table = stores.listing_store(spark, final)
     listing_streams.start_listings(posts, tagger, table, run, scope=scope).awaitTermination()
@@ -299,7 +356,10 @@ def stream_listings(
 
 @_command
 def stream_trends(spark: SparkSession, *, files: str, output: str, run: StreamRun) -> None:
-    """Follow a folder of Parquet posts and count words and links per period."""
+    """Follow a folder of Parquet posts, or a post store, and count words and links per period."""
+    if stores.post_store(spark, files).exists():
+        follow_trends(spark, posts=files, output=output, run=run)
+        return
     posts = landing.stream_parquet(spark, files, schemas.POSTS)
     counts = stores.period_trend_store(spark, output)
     counter_streams.start_period_trends(posts, counts, run).awaitTermination()
@@ -312,6 +372,17 @@ def open_tagger(spark: SparkSession, gazetteer: str | None, model: str | None) -
     return entities.LearnedTagger(Classifier.load(stores.model_store(spark, model)))
 
 
+def _show_or_write(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+
+
+def _statuses(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return union_batches(*(spark.read.parquet(path) for path in paths))
+
+
 def _read(table: Table, path: str, scope: Scope | None = None) -> DataFrame:
     if not table.exists():
         return table.spark.read.parquet(path)

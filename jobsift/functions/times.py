@@ -58,6 +58,12 @@ def utc_day(moment: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_text(moment: Column | str) -> Column:
+    """The UTC time, written like ``2018-04-21 00:17:00.000000``."""
+    layout = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    return F.to_csv(F.struct(moment), layout)
+
+
 def add_hours(moment: Column | str, hours: float) -> Column:
     """Shift by elapsed time, whatever the session zone's clocks do in between."""
     micros = timedelta(hours=hours) // timedelta(microseconds=1)

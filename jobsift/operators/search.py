@@ -13,8 +13,8 @@ from jobsift.functions.text import fold, or_empty
 from jobsift.functions.times import add_hours
 from jobsift.operators.joins import lookup
 from jobsift.operators.ordering import SplitWindow, with_position
-from jobsift.operators.ranking import top_per_group
-from jobsift.sources.scratch import staged
+from jobsift.operators.ranking import top_k, top_per_group
+from jobsift.sources.scratch import checkpointed, staged
 from jobsift.vocabulary import ANY_JOB, ANY_LOCATION, PERIOD_HOURS
 
 _FACET = ["job", "location"]
@@ -33,17 +33,55 @@ def browse(listings: DataFrame, *then_by: str) -> DataFrame:
 
 def search(listings: DataFrame, job: str = ANY_JOB, location: str = ANY_LOCATION) -> DataFrame:
     """All listings that match one request, numbered by company, descending."""
-    wanted_job, wanted_place = _asked(F.lit(job), ANY_JOB), _asked(F.lit(location), ANY_LOCATION)
-    matching = listings.where(
-        ((wanted_place == _WILDCARD) | (fold("location") == wanted_place))
-        & ((wanted_job == _WILDCARD) | F.array_contains(_jobs(), wanted_job))
-    )
-    return with_position(matching, _result_order())
+    return in_result_order(matching(listings, job, location))
+
+
+def matching(listings: DataFrame, job: str = ANY_JOB, location: str = ANY_LOCATION) -> DataFrame:
+    """The listings that match one request, in no order."""
+    has_job = F.array_contains(_jobs_with_wildcard(), asked_job(job))
+    return listings.where(is_asked_place(fold("location"), location) & has_job)
+
+
+def in_result_order(matches: DataFrame, limit: int | None = None) -> DataFrame:
+    """Number all matches by company, descending, or without sorting them all only the first."""
+    if limit is None:
+        return with_position(matches, _result_order())
+    return top_k(matches, _result_order(), limit).withColumnRenamed("rank", "position")
+
+
+def asked_job(job: str) -> Column:
+    """The job under which ``search_rows`` files what a request asks for."""
+    folded = _asked(F.lit(job), ANY_JOB)
+    return F.when(folded == _WILDCARD, ANY_JOB).otherwise(folded)
+
+
+def is_asked_place(place: Column, location: str) -> Column:
+    """Whether a request's location admits a folded place; a scan can use it on a stored one."""
+    folded = _asked(F.lit(location), ANY_LOCATION)
+    return (folded == _WILDCARD) | (place == folded)
+
+
+def search_rows(listings: DataFrame) -> DataFrame:
+    """Each listing under each ``job`` and the wildcard, with its folded ``place``.
+
+    ``position`` is its number in the result for that job and place. One range sort orders all
+    rows, so a place with a third of them spreads over many tasks.
+    """
+    place = fold(or_empty("location")).alias("place")
+    filed = listings.select(F.explode(_jobs_with_wildcard()).alias("job"), place, "*")
+    facet = ["job", "place"]
+    numbered = with_position(filed, [*facet, *_result_order()])
+    starts = numbered.groupBy(facet).agg(F.min("position").alias("first"), F.count("*").alias("n"))
+    placed = lookup(numbered, staged(starts), facet, spread_by="listing_id", uses="n")
+    position = (F.col("position") - F.col("first") + 1).alias("position")
+    return placed.select(*facet, position, *listings.columns)
 
 
 def answer_requests(requests: DataFrame, listings: DataFrame, page_size: int = 20) -> DataFrame:
     """For each logged request, the number of ``matches`` and the ids on its ``first_page``."""
-    filed = _by_facet(listings, "listing_id", "company_name")
+    asked = staged(_asked_facets(requests).distinct())
+    facets = _by_facet(listings, "listing_id", "company_name")
+    filed = checkpointed(lookup(facets, asked, _FACET, spread_by="listing_id", how="left_semi"))
     pages = (
         top_per_group(filed, _FACET, _result_order(), page_size)
         .groupBy(*_FACET)
@@ -115,6 +153,22 @@ def unmet_requests(requests: DataFrame, listings: DataFrame) -> DataFrame:
     return _spell_wildcards(asked.join(_by_facet(listings).distinct(), _FACET, "left_anti"))
 
 
+def supply_and_demand(requests: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per job and location, its share of all searches against its share of all listings.
+
+    A search counts once, and a listing wherever it would be found. A ``ratio`` above 1 marks what
+    is sought more than it is offered; it is null where nothing is offered.
+    """
+    sought = staged(_questions(requests).groupBy(*_FACET).agg(F.count("*").alias("searches")))
+    offered = staged(_by_facet(listings).groupBy(*_FACET).agg(F.count("*").alias("listings")))
+    # The two wildcards together find every listing, so no facet has more.
+    search_share = F.try_divide("searches", sought.agg(F.sum("searches")).scalar())
+    listing_share = F.try_divide("listings", offered.agg(F.max("listings")).scalar())
+    counts = _spell_wildcards(sought.join(offered, _FACET, "full").fillna(0))
+    shares = counts.withColumns({"search_share": search_share, "listing_share": listing_share})
+    return shares.withColumn("ratio", F.try_divide("search_share", "listing_share"))
+
+
 def _spell_wildcards(facets: DataFrame) -> DataFrame:
     return facets.replace(_WILDCARD, ANY_JOB, "job").replace(_WILDCARD, ANY_LOCATION, "location")
 
@@ -127,19 +181,26 @@ def _jobs() -> Column:
     return F.transform(split_list("job_list"), fold)
 
 
+def _jobs_with_wildcard() -> Column:
+    return F.array_union(F.array_remove(_jobs(), ""), F.array(F.lit(ANY_JOB)))
+
+
 def _asked(value: Column, default: str) -> Column:
     """A request field, folded; the wildcard if it is missing, blank or the form's default."""
     folded = fold(or_empty(value))
     return F.when(folded == fold(F.lit(default)), _WILDCARD).otherwise(folded)
 
 
-def _questions(requests: DataFrame) -> DataFrame:
+def _asked_facets(requests: DataFrame, *keep: str) -> DataFrame:
     return requests.select(
-        "request_id",
-        "requested_at",
+        *keep,
         _asked(F.col("jobtype"), ANY_JOB).alias("job"),
         _asked(F.col("joblocation"), ANY_LOCATION).alias("location"),
-    ).distinct()
+    )
+
+
+def _questions(requests: DataFrame) -> DataFrame:
+    return _asked_facets(requests, "request_id", "requested_at").distinct()
 
 
 def _by_facet(listings: DataFrame, *keep: str) -> DataFrame:

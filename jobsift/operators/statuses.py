@@ -16,7 +16,7 @@ MALFORMED = "malformed"
 # Strings are declared as variants, since the JSON reader would turn any value into a string.
 _LINE_SCHEMA = """
     values array<struct<
-        id: bigint, text: variant, created_at: variant,
+        id: bigint, ingest_seq: variant, fetched_at: variant, text: variant, created_at: variant,
         user: struct<screen_name: variant>,
         place: struct<country: variant, name: variant>,
         entities: struct<
@@ -30,8 +30,8 @@ _STRICT_JSON = {
 }
 
 
-def flatten_statuses(statuses: DataFrame) -> DataFrame:
-    """One post per delivery, with its ``ingest_seq`` and ``fetched_at``.
+def flatten_statuses(statuses: DataFrame, *keep: Column | str) -> DataFrame:
+    """One post per delivery, with its ``ingest_seq``, ``fetched_at`` and the ``keep`` columns.
 
     No place gives ``''`` for country and city, while a place that lacks a field gives null.
     """
@@ -50,14 +50,17 @@ def flatten_statuses(statuses: DataFrame) -> DataFrame:
         F.col("entities.hashtags.text").alias("hashtags"),
         place_field("country").alias("country"),
         place_field("name").alias("city"),
+        *keep,
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, own_numbers: bool = False) -> DataFrame:
     """Add the columns of a delivery to landed lines, and the ``reason`` if a line is not one.
 
     A good line is exactly one JSON object with a 64-bit ``id`` and fields of the right types. Its
-    ``line_id`` serves as the delivery number.
+    ``line_id`` serves as the delivery number, and its ``landed_at``, or else the present, as the
+    time of fetching. With ``own_numbers``, a line's ``ingest_seq`` and ``fetched_at`` fields take
+    their place where it has them.
     """
     # The JSON reader stops after the first value. The line is read as the first of two list
     # elements, so reaching the second, which no line can foresee, shows that nothing followed it.
@@ -78,12 +81,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~well_formed.eqNullSafe(True), MALFORMED)
         .when(status["id"].isNull(), NO_ID)
     )
+    number = F.col("line_id")
+    time = F.col("landed_at") if "landed_at" in lines.columns else F.current_timestamp()
+    if own_numbers:
+        number = F.coalesce(status["ingest_seq"].try_cast("bigint"), number)
+        time = F.coalesce(status["fetched_at"].try_cast("timestamp"), time)
+    fields = status.dropFields("ingest_seq", "fetched_at")
     typed = parsed.select(
         *lines.columns,
         reason.alias("reason"),
-        F.col("line_id").alias("ingest_seq"),
-        F.lit(None).cast("timestamp").alias("fetched_at"),
-        status.cast(f"struct<{schemas.STATUS}>").alias("status"),
+        number.alias("ingest_seq"),
+        time.alias("fetched_at"),
+        fields.cast(f"struct<{schemas.STATUS}>").alias("status"),
     )
     return typed.select("*", "status.*").drop("status")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from jobsift import schemas
 from jobsift.functions.entities import LOCATION, ORGANIZATION
 from jobsift.functions.text import tokens
-from jobsift.operators.joins import lookup
+from jobsift.operators.phrases import PhraseFinder
 from jobsift.sources.scratch import staged
 
 EntityModel = Callable[[str | None], Iterable[tuple[str, str]]]
@@ -29,8 +29,7 @@ class Tagger(Protocol):
 class GazetteerTagger:
     """Matches known names against whole tokens, ignoring case and what stands between tokens.
 
-    Names are found by equi-joins, so the gazetteer may have any size: it is broadcast while it is
-    small and shuffled otherwise. It is prepared once and can then tag many batches.
+    The gazetteer may have any size. It is prepared once and can then tag many batches.
     """
 
     def __init__(self, gazetteer: DataFrame) -> None:
@@ -39,31 +38,14 @@ class GazetteerTagger:
         )
         # Of names with the same tokens, a LOCATION sorts before an ORGANIZATION and wins.
         unique = names.groupBy("tokens").agg(F.min(F.struct("type", "name")).alias("entry"))
-        self._entries = staged(
-            unique.where(F.size("tokens") > 0).select(
-                F.get("tokens", 0).alias("head"),
-                F.size("tokens").alias("length"),
-                F.array_join("tokens", " ").alias("phrase"),
-                "entry.*",
-            )
-        )
+        self._names = PhraseFinder(unique.select("tokens", "entry.*"))
 
     def annotate(self, posts: DataFrame) -> DataFrame:
         """A reply, ``tid, entities, error``, for each post that names something.
 
         Entities come in text order and never overlap: the leftmost wins, and there the longest.
         """
-        longest = self._entries.agg(F.max("length")).scalar()
-        positions = (
-            posts.select("tid", tokens("text").alias("tokens"))
-            .select("*", F.posexplode_outer("tokens").alias("start", "head"))
-            .withColumn("tokens", F.slice("tokens", F.col("start") + 1, longest))
-        )
-        # Phrases are only built where a name can start, and only in the lengths it can have.
-        heads = self._entries.select("head", "length").distinct()
-        phrase = F.concat_ws(" ", F.slice("tokens", F.lit(1), F.col("length"))).alias("phrase")
-        candidates = lookup(positions, heads, ["head"], "tid").select("tid", "start", phrase)
-        matches = lookup(candidates, self._entries, ["phrase"], "tid")
+        matches = self._names.occurrences(_tokenised(posts))
         match = F.struct("start", (-F.col("length")).alias("shortness"), "name", "type")
         per_post = matches.groupBy("tid").agg(F.sort_array(F.collect_list(match)).alias("matches"))
         return per_post.select(
@@ -150,6 +132,38 @@ def tagger_agreement(
     )
 
 
+def gazetteer_candidates(posts: DataFrame, replies: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The organisations and places that the service names and the gazetteer lacks.
+
+    Over the successfully answered posts, ``replied`` counts those whose reply has the ``name`` with
+    that ``type``, ``mentioned`` those whose text has it, and ``agreed`` those with both.
+    ``precision`` is the share of mentions that an entry would tag as the service does.
+    """
+    successful = replies.where(F.col("error").isNull()).select("tid", "entities")
+    answered = staged(posts.select("tid", "text").join(successful, "tid"))
+    named = entity_rows(answered).where(F.col("type").isin(*_TYPES))
+    spelled = F.array_join(tokens("name"), " ").alias("name")
+    replied = staged(named.select("tid", spelled, "type").distinct()).where(F.col("name") != "")
+    known = gazetteer.where(F.col("type").isin(*_TYPES)).select(spelled)
+    unknown = staged(replied.select("name").distinct().join(known, "name", "left_anti"))
+
+    finder = PhraseFinder(unknown.withColumn("tokens", F.split("name", " ")))
+    mentions = staged(finder.occurrences(_tokenised(answered)).select("tid", "name").distinct())
+    counts = (
+        replied.join(mentions.withColumn("in_text", F.lit(True)), ["tid", "name"], "left")
+        .groupBy("name", "type")
+        .agg(F.count("*").alias("replied"), F.count("in_text").alias("agreed"))
+        .join(unknown, "name")
+        .join(mentions.groupBy("name").agg(F.count("*").alias("mentioned")), "name", "left")
+    )
+    precision = F.try_divide("agreed", "mentioned").alias("precision")
+    return counts.fillna(0).select("name", "type", "replied", "mentioned", "agreed", precision)
+
+
+def _tokenised(posts: DataFrame) -> DataFrame:
+    return posts.select("tid", tokens("text").alias("tokens"))
+
+
 def _findings(replies: DataFrame, tagged: Column) -> DataFrame:
     named = entity_rows(replies).where(F.col("name") != "")
     return named.select("tid", "type", F.lower("name").alias("name"), tagged.alias("tagged"))

@@ -118,15 +118,22 @@ def period_counts(
     posts: DataFrame, hours: int = PERIOD_HOURS, allowed_delay_hours: float = 1
 ) -> DataFrame:
     """Word and link counts per period, over the posts stored within the delay after its end."""
-    in_time = posts.withColumn("period_end", period_end("created_at", hours)).where(
-        F.col("stored_at") <= add_hours("period_end", allowed_delay_hours)
-    )
+    deadline = add_hours(period_end("created_at", hours), allowed_delay_hours)
+    in_time = posts.where(F.col("stored_at") <= deadline)
+    return period_count_changes(in_time.withColumn("sign", F.lit(1)), hours)
+
+
+def period_count_changes(changes: DataFrame, hours: int = PERIOD_HOURS) -> DataFrame:
+    """By how much the counts per period move when posts come (``sign`` 1) and go (-1)."""
+    dated = changes.where(F.col("created_at").isNotNull())
     by_kind = F.create_map(F.lit("word"), word_set("text"), F.lit("url"), lower_all("urls"))
     return (
-        in_time.select("period_end", F.explode(by_kind).alias("kind", "items"))
-        .select("period_end", "kind", F.explode("items").alias("item"))
+        dated.withColumn("period_end", period_end("created_at", hours))
+        .select("period_end", "sign", F.explode(by_kind).alias("kind", "items"))
+        .select("period_end", "sign", "kind", F.explode("items").alias("item"))
         .groupBy("period_end", "kind", "item")
-        .count()
+        .agg(F.sum("sign").alias("count"))
+        .where(F.col("count") != 0)
     )
 
 

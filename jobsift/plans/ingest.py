@@ -3,17 +3,23 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.functions.times import utc_text
 from jobsift.operators import selection
 from jobsift.operators.backfill import Backfill, assign_slices, newest_per_slice, slice_report
-from jobsift.operators.statuses import flatten_statuses, latest_per_id, parse_lines
+from jobsift.operators.ranking import last_per_key
+from jobsift.operators.statuses import flatten_statuses, latest_per_id, parse_lines, union_batches
 from jobsift.scope import ROOT, Scope
 from jobsift.sources.scratch import checkpointed
+from jobsift.sources.stores import rows_of_posts
 from jobsift.sources.table import Table
 from jobsift.vocabulary import HIRING_TAGS, POLL_CITY
 
+_BATCH = ["source", "batch"]
+_FROM_TABLE, _FROM_FILE = "statuses", "status_lines"
+
 
 class PollReport(NamedTuple):
     """The deliveries that a poll accepted, repeats included, and the posts among them."""
@@ -47,7 +53,7 @@ def upsert_posts(deliveries: DataFrame, store: Table, scope: Scope = ROOT) -> No
     def newer_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         old, new = stored.alias("old"), incoming.alias("new")
         same_post = F.col("old.tid") == F.col("new.tid")
-        outdated = (F.col("old.ingest_seq") > F.col("new.ingest_seq")).eqNullSafe(True)
+        outdated = (F.col("old.ingest_seq") >= F.col("new.ingest_seq")).eqNullSafe(True)
         kept = old.join(new, same_post & ~outdated, "left_anti")
         return kept.unionByName(new.join(old, same_post & outdated, "left_anti"))
 
@@ -55,13 +61,65 @@ def upsert_posts(deliveries: DataFrame, store: Table, scope: Scope = ROOT) -> No
     store.merge(latest, newer_wins, moving=True)
 
 
-def load_lines(lines: DataFrame, store: Table, quarantine: Table, scope: Scope = ROOT) -> None:
-    """Load landed JSON lines. Lines that are not posts are quarantined and never stop the job."""
+def sift_lines(lines: DataFrame, quarantine: Table, own_numbers: bool = False) -> DataFrame:
+    """Parse landed lines once, and quarantine those that get a ``reason``. Returns all of them."""
     is_bad = F.col("reason").isNotNull()
     kept_if_bad = F.when(is_bad, F.col("raw_line"))
-    parsed = checkpointed(parse_lines(lines).withColumn("raw_line", kept_if_bad))
-    quarantine.upsert(parsed.where(is_bad))
-    upsert_posts(flatten_statuses(parsed.where(~is_bad)), store, scope)
+    parsed = checkpointed(parse_lines(lines, own_numbers).withColumn("raw_line", kept_if_bad))
+    if not parsed.where(is_bad).isEmpty():
+        quarantine.upsert(parsed.where(is_bad))
+    return parsed
+
+
+def load_lines(lines: DataFrame, store: Table, quarantine: Table, scope: Scope = ROOT) -> None:
+    """Load landed JSON lines. Lines that are not posts are quarantined and never stop the job."""
+    good = sift_lines(lines, quarantine).where(F.col("reason").isNull())
+    upsert_posts(flatten_statuses(good), store, scope)
+
+
+def ingest_batches(
+    statuses: Sequence[DataFrame],
+    lines: Sequence[DataFrame],
+    store: Table,
+    quarantine: Table,
+    scope: Scope = ROOT,
+) -> DataFrame:
+    """Upsert any number of delivery tables and of landed lines at once, and account for each row.
+
+    A post's last good line beats all its rows in the tables. A batch is one poll of the tables or
+    one file. Returns for each how many rows were ``fetched``, and how many of those were
+    ``quarantined``, ``superseded`` by another delivery, ``inserted`` or have ``replaced`` a post.
+    """
+    if not statuses and not lines:
+        raise ValueError("there is nothing to ingest")
+    sources = []
+    if statuses:
+        origin = F.lit(_FROM_TABLE), utc_text("fetched_at"), F.lit(True)
+        sources.append(_labelled(union_batches(*statuses), *origin))
+    if lines:
+        origin = F.lit(_FROM_FILE), F.col("file_name"), F.col("reason").isNull()
+        sources.append(_labelled(sift_lines(union_batches(*lines), quarantine), *origin))
+    fetched = union_batches(*sources)
+
+    precedence = F.struct(F.col("source") == _FROM_FILE, "ingest_seq")
+    contest = fetched.where("is_good").withColumn("precedence", precedence)
+    winners = checkpointed(last_per_key(contest, ["tid"], "precedence"))
+    known = rows_of_posts(store, winners).select("tid", F.lit(True).alias("was_stored"))
+    upsert_posts(winners, store, scope)
+
+    rows = fetched.groupBy(_BATCH).agg(
+        F.count("*").alias("fetched"), F.count_if("is_good").alias("good")
+    )
+    wins = winners.join(known, "tid", "left").groupBy(_BATCH)
+    wins = wins.agg(F.count("*").alias("won"), F.count("was_stored").alias("replaced"))
+    return rows.join(wins, _BATCH, "left").fillna(0).selectExpr(
+        *_BATCH,
+        "fetched",
+        "fetched - good AS quarantined",
+        "good - won AS superseded",
+        "won - replaced AS inserted",
+        "replaced",
+    )
 
 
 def poll(
@@ -76,7 +134,7 @@ def poll(
     All of them become visible together. A run that stops half-way therefore cannot raise the mark
     past posts that it has not stored.
     """
-    fresh = selection.filter_since_id(flatten_statuses(statuses), store.read())
+    fresh = selection.filter_since_id(flatten_statuses(statuses), store.read(store.last_range()))
     accepted = checkpointed(selection.hiring_posts(fresh, city, tags))
     report = PollReport(*accepted.agg(F.count("*"), F.count_distinct("tid")).first())
     if report.accepted:
@@ -87,7 +145,12 @@ def poll(
 
 def backfill(statuses: DataFrame, store: Table, plan: Backfill, scope: Scope = ROOT) -> DataFrame:
     """Store the newest hiring posts of each city and day, and return the report per slice."""
-    sliced = assign_slices(flatten_statuses(statuses), plan)
+    sliced = checkpointed(assign_slices(flatten_statuses(statuses), plan))
     kept = checkpointed(newest_per_slice(sliced, plan.limit))
     upsert_posts(kept.drop("search_city", "day", "rank"), store, scope)
     return slice_report(sliced, kept, plan)
+
+
+def _labelled(statuses: DataFrame, source: Column, batch: Column, is_good: Column) -> DataFrame:
+    labels = source.alias("source"), batch.alias("batch"), is_good.alias("is_good")
+    return flatten_statuses(statuses, *labels)

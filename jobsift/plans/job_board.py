@@ -13,8 +13,8 @@ from jobsift.plans.ingest import upsert_posts
 from jobsift.plans.listings import replace_by_post
 from jobsift.scope import ROOT, Scope
 from jobsift.sources.scratch import checkpointed, staged
-from jobsift.sources.stores import in_scope
-from jobsift.sources.table import Table, in_range_of
+from jobsift.sources.stores import rows_of_posts
+from jobsift.sources.table import Table
 from jobsift.vocabulary import FULL, HIRING_TAGS, POLL_CITY, Vocabulary
 
 
@@ -31,16 +31,13 @@ def publish_job_board(
 ) -> None:
     """Ingest the city's hiring posts, extract their listings, then tag and enrich those.
 
-    Each stage reads the delivered posts back from the table before it and replaces their rows in
-    its own. After a stop, running the chain again with the same deliveries completes it.
+    The delivered posts are read back from the store, and each later stage replaces their rows in
+    its own table. After a stop, running the chain again with the same deliveries completes it.
     """
     accepted = checkpointed(hiring_posts(flatten_statuses(statuses), city, tags))
     upsert_posts(accepted, posts, scope)
 
     ids = staged(accepted.select("tid").distinct())
-    nearby = in_range_of(ids, "tid")
-    current = posts.read(nearby).join(ids, "tid", "left_semi")
-    replace_by_post(listings, ids, extract_by_period(current, vocabulary, scope), scope)
-
-    extracted = listings.read(in_scope(scope) & nearby).join(ids, "tid", "left_semi")
+    extracted = checkpointed(extract_by_period(rows_of_posts(posts, ids), vocabulary, scope))
+    replace_by_post(listings, ids, extracted, scope)
     replace_by_post(final, ids, enrich_listings(extracted, tagger.annotate(extracted)), scope)

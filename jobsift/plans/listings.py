@@ -1,5 +1,6 @@
 """Jobs that extract, repair and enrich the stored listings."""
 
+from collections.abc import Callable
 from datetime import datetime
 from itertools import batched
 
@@ -11,8 +12,8 @@ from jobsift.operators import enrichment, extraction
 from jobsift.operators.selection import filter_recent
 from jobsift.scope import ROOT, Scope
 from jobsift.sources.scratch import checkpointed
-from jobsift.sources.stores import in_scope, of_runs
-from jobsift.sources.table import Batch, Table, in_range_of
+from jobsift.sources.stores import in_scope, made_before, made_since, of_runs, rows_of_posts
+from jobsift.sources.table import Batch, Table
 from jobsift.vocabulary import BASIC, ENRICH_HOURS, FULL, PERIOD_HOURS, Vocabulary
 
 
@@ -49,19 +50,21 @@ def extract_basic(
 
 
 def rebuild_runs(
-    posts: DataFrame,
+    posts: Table | DataFrame,
     listings: Table,
     first: str | datetime,
     last: str | datetime,
     vocabulary: Vocabulary = FULL,
     scope: Scope = ROOT,
 ) -> None:
-    """Replace the runs from ``first`` through ``last`` by the listings of their own periods."""
-    _replace_runs(posts, listings, F.lit(as_utc(first)), F.lit(as_utc(last)), vocabulary, scope)
+    """Replace the scheduled runs from ``first`` through ``last`` by their periods' listings."""
+    bounds = F.lit(as_utc(first)), F.lit(as_utc(last))
+    is_scheduled = F.col("run_ts") == period_end("run_ts")
+    _replace_runs(posts, listings, *bounds, is_scheduled, vocabulary, scope)
 
 
 def rebuild(
-    posts: DataFrame,
+    posts: Table | DataFrame,
     listings: Table,
     name: str,
     vocabulary: Vocabulary = FULL,
@@ -70,14 +73,17 @@ def rebuild(
 ) -> None:
     """Extract all dated posts, each into exactly one run, committing a few runs at a time.
 
+    Only the runs that get a post are replaced. Of a post store, a step reads just its own days.
     Calling it again with the same ``name`` goes on after the last finished run. Choose a new name
     to start over, for instance after changing the vocabulary.
     """
-    ends = posts.select(F.unix_seconds(period_end("created_at"))).dropna().distinct()
+    every_post = posts.read() if isinstance(posts, Table) else posts
+    ends = every_post.select(F.unix_seconds(period_end("created_at"))).dropna().distinct()
     for step in batched(sorted(end for (end,) in ends.collect()), runs_per_step):
-        first, last = (F.timestamp_seconds(F.lit(end)) for end in (step[0], step[-1]))
+        bounds = (F.timestamp_seconds(F.lit(end)) for end in (step[0], step[-1]))
+        is_in_step = F.col("run_ts").isin([F.timestamp_seconds(F.lit(end)) for end in step])
         progress = Batch(f"rebuild {name} {scope}", step[-1])
-        _replace_runs(posts, listings, first, last, vocabulary, scope, progress)
+        _replace_runs(posts, listings, *bounds, is_in_step, vocabulary, scope, progress)
 
 
 def refresh(
@@ -87,8 +93,8 @@ def refresh(
 
     Only those posts are extracted, and only runs with a change are rewritten.
     """
-    nearby = listings.read(in_scope(scope) & in_range_of(changed_posts, "tid"))
-    old = nearby.join(changed_posts, "tid", "left_semi")
+    changed_posts = checkpointed(changed_posts)
+    old = rows_of_posts(listings, changed_posts, scope)
     new = extraction.extract_by_period(changed_posts, vocabulary, scope)
     changes = checkpointed(extraction.listing_changes(old, new))
     if not changes.isEmpty():
@@ -96,15 +102,17 @@ def refresh(
     return changes
 
 
-def replace_by_post(listings: Table, posts: DataFrame, rows: DataFrame, scope: Scope) -> None:
-    """Store ``rows`` in place of the scope's listings of these distinct posts, in any run."""
+def replace_by_post(
+    listings: Table, posts: DataFrame, rows: DataFrame, scope: Scope, batch: Batch | None = None
+) -> None:
+    """Store ``rows`` in place of the scope's listings of these posts, in any run."""
 
     def swap(stored: DataFrame, ids: DataFrame) -> DataFrame:
         is_listed = (F.col("tid") == F.col("listed_tid")) & scope.contains_row()
         others = stored.join(ids.toDF("listed_tid"), is_listed, "left_anti")
         return others.unionByName(rows.select(*stored.columns))
 
-    listings.merge(posts.select("tid"), swap, on=["tid"], moving=True)
+    listings.merge(posts.select("tid"), swap, on=["tid"], batch=batch, moving=True)
 
 
 def repair(listings: DataFrame, repaired: Table, scope: Scope = ROOT) -> None:
@@ -115,14 +123,12 @@ def repair(listings: DataFrame, repaired: Table, scope: Scope = ROOT) -> None:
 def enrich(
     listings: DataFrame, replies: DataFrame, final: Table, scope: Scope = ROOT
 ) -> dict[str, int]:
-    """Merge the enriched listings into the final table by key, leaving its other rows alone.
+    """Make the enriched listings the only rows that the final table has in this scope.
 
     Listings whose reply is missing or failed are stored all the same. The returned counters tell
     how many there were and what enrichment changed.
     """
-    attached = enrichment.attach_replies(listings, replies)
-    final.upsert(scope.stamp(extraction.restore_lists(enrichment.apply_replies(attached))))
-    return attached.agg(*enrichment.enrichment_metrics()).first().asDict()
+    return _enrich(listings, replies, scope, lambda rows: final.replace(rows, in_scope(scope)))
 
 
 def enrich_recent(
@@ -133,22 +139,36 @@ def enrich_recent(
     hours: float = ENRICH_HOURS,
     scope: Scope = ROOT,
 ) -> dict[str, int]:
-    """``enrich`` for only the runs that started ``hours`` before ``now`` or later."""
+    """Like ``enrich``, but merge by key only the runs from ``hours`` before ``now`` on."""
     recent = enrichment.recent_listings(listings, now, hours)
-    return enrich(recent, replies.where(in_range_of(recent, "tid")), final, scope)
+    low, high = recent.agg(F.min("tid"), F.max("tid")).first()
+    return _enrich(recent, replies.where(F.col("tid").between(low, high)), scope, final.upsert)
+
+
+def _enrich(
+    listings: DataFrame, replies: DataFrame, scope: Scope, write: Callable[[DataFrame], None]
+) -> dict[str, int]:
+    attached = enrichment.attach_replies(listings, replies)
+    counters, metrics = Observation(), enrichment.enrichment_metrics()
+    observed = attached.observe(counters, *metrics)
+    write(scope.stamp(extraction.restore_lists(enrichment.apply_replies(observed))))
+    # Adaptive execution drops an empty stage from the plan, and its observation with it.
+    return attached.agg(*metrics).first().asDict() if listings.isEmpty() else counters.get
 
 
 def _replace_runs(
-    posts: DataFrame,
+    posts: Table | DataFrame,
     listings: Table,
     first: Column,
     last: Column,
+    is_chosen: Column,
     vocabulary: Vocabulary,
     scope: Scope,
     batch: Batch | None = None,
 ) -> None:
     # The scan can use this rough bound on the post's time, but not the exact one on its run.
-    nearby = F.col("created_at").between(add_hours(first, -PERIOD_HOURS), add_hours(last, 1))
-    rebuilt = extraction.extract_by_period(posts.where(nearby), vocabulary, scope)
-    wanted = rebuilt.where(F.col("run_ts").between(first, last))
-    listings.replace(wanted, in_scope(scope) & of_runs(first, last), batch)
+    days = made_since(add_hours(first, -PERIOD_HOURS)) & made_before(add_hours(last, 1))
+    nearby = posts.read(days) if isinstance(posts, Table) else posts.where(days.rows)
+    runs = in_scope(scope) & of_runs(first, last) & is_chosen
+    rebuilt = extraction.extract_by_period(nearby, vocabulary, scope)
+    listings.replace(rebuilt.where(runs.rows), runs, batch)

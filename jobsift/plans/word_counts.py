@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobsift.operators.statuses import latest_per_id
 from jobsift.operators.trends import word_count_changes, word_counts
 from jobsift.scope import ROOT, Scope
+from jobsift.sources.export import TextExport
 from jobsift.sources.stores import in_scope
 from jobsift.sources.table import Batch, Table
 
@@ -28,7 +29,7 @@ def import_lines(path: str, records: Table, scope: Scope = ROOT) -> None:
 
 
 def export_word_counts(
-    records: DataFrame, export: Table, scope: Scope = ROOT, shards: int = 0
+    records: DataFrame, export: TextExport, scope: Scope = ROOT, shards: int = 0
 ) -> None:
     """Count the words of a scope's posts or records, and replace the export by the counts.
 
@@ -50,13 +51,13 @@ def export_word_counts(
             .repartitionById(shards, "shard")
             .sortWithinPartitions("word")
         )
-    export.overwrite(lines)
+    export.replace(lines)
 
 
-def read_export(export: Table) -> DataFrame:
+def read_export(export: TextExport) -> DataFrame:
     """The ``word, count`` rows that an export holds."""
     fields = F.split("value", "\t")
-    lines = export.read(~F.col("value").startswith(_COMMENT))
+    lines = export.read().where(~F.col("value").startswith(_COMMENT))
     return lines.select(fields[0].alias("word"), fields[1].cast("bigint").alias("count"))
 
 

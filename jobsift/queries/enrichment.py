@@ -99,6 +99,31 @@ SELECT *, agreed / nullif(tagged, 0) AS precision, agreed / nullif(replied, 0) A
 FROM counts"""
 
 
+def gazetteer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that the entity service knows and the gazetteer lacks, and how reliable each is."""
+    tables = (load(spark, data_dir, name) for name in ("annotations", "gazetteer"))
+    return tagging.gazetteer_candidates(load_spread(spark, data_dir, "posts"), *tables)
+
+
+GAZETTEER_CANDIDATES_SQL = f"""
+WITH answered AS MATERIALIZED (
+    SELECT tid, entities, ' ' || array_to_string({sql.tokens("text")}, ' ') || ' ' AS words
+    FROM posts JOIN annotations USING (tid) WHERE error IS NULL
+), known AS (
+    SELECT array_to_string({sql.tokens("name")}, ' ') AS name FROM gazetteer
+    WHERE type IN ('ORGANIZATION', 'LOCATION')
+), named AS (
+    SELECT DISTINCT tid, words, array_to_string({sql.tokens("e.name")}, ' ') AS name, e.type
+    FROM (SELECT *, unnest(entities) AS e FROM answered)
+    WHERE e.type IN ('ORGANIZATION', 'LOCATION')
+), counts AS (
+    SELECT name, type, count(*) AS replied,
+        (SELECT count(*) FROM answered a WHERE contains(a.words, ' ' || name || ' ')) AS mentioned,
+        count(*) FILTER (contains(words, ' ' || name || ' ')) AS agreed
+    FROM named ANTI JOIN known USING (name) WHERE name <> '' GROUP BY name, type)
+SELECT *, agreed / nullif(mentioned, 0) AS precision FROM counts"""
+
+
 def statuses_to_job_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain from empty tables: ingest, extract, tag and enrich."""
     folder = scratch_path(spark, "job-board")

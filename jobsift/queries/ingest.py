@@ -89,6 +89,30 @@ SELECT file_name, count(*) AS lines, count(g.tid) AS good,
 FROM {_PARSED_LINES_SQL} l LEFT JOIN {_GOOD_LINES_SQL} g USING (ingest_seq) GROUP BY file_name"""
 
 
+def ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all polls and all landed files in one run, and tell what became of each one's rows."""
+    quarantine = stores.quarantine_store(spark, scratch_path(spark, "quarantine"))
+    polls, lines = load(spark, data_dir, "statuses"), load(spark, data_dir, "status_lines")
+    return ingest.ingest_batches([polls], [lines], filled_post_store(spark, data_dir), quarantine)
+
+
+INGEST_BATCHES_SQL = f"""
+WITH fetched AS (
+    SELECT 'statuses' AS source,
+        strftime(make_timestamp(epoch_us(fetched_at)), '%Y-%m-%d %H:%M:%S.%f') AS batch,
+        id, ingest_seq FROM statuses
+    UNION ALL
+    SELECT 'status_lines', file_name, if(reason IS NULL, id, NULL), line_id FROM {_PARSED_LINES_SQL}
+), ranked AS (
+    SELECT *, id IN (SELECT tid FROM posts) AS known,
+        {sql.rank("source = 'statuses', ingest_seq DESC", "id")} = 1 AND id IS NOT NULL AS won
+    FROM fetched)
+SELECT source, batch, count(*) AS fetched, count(*) - count(id) AS quarantined,
+    count(id) FILTER (NOT won) AS superseded, count(*) FILTER (won AND NOT known) AS inserted,
+    count(*) FILTER (won AND known) AS replaced
+FROM ranked GROUP BY source, batch"""
+
+
 def poll_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post store after a poll has added the San Francisco hiring posts above its last id."""
     store = filled_post_store(spark, data_dir)

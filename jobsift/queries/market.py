@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsift.operators import market
+from jobsift.operators import aliases, market, reposts
 from jobsift.queries import sql
 from jobsift.queries.inputs import enriched_listings
 from jobsift.sources.dataset import load, load_spread
@@ -92,3 +92,64 @@ reached AS (
         LEFT JOIN (SELECT url, min(origin) AS origin FROM reached GROUP BY url) USING (url)
     GROUP BY tid)
 SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size FROM grouped"""
+
+
+def company_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings and accounts that stand for one employer, so that rankings count it once."""
+    listings, replies = load(spark, data_dir, "listings"), load(spark, data_dir, "annotations")
+    return aliases.company_aliases(listings, replies)
+
+
+COMPANY_ALIASES_SQL = f"""
+WITH RECURSIVE uses AS (
+    SELECT DISTINCT tid, nullif(company_name, '') AS account,
+        nullif({sql.last_entity("ORGANIZATION")}, '') AS spelling
+    FROM listings LEFT JOIN annotations USING (tid)
+), names AS MATERIALIZED (
+    SELECT name, {sql.tokens("name")} AS form, count(DISTINCT tid) AS posts
+    FROM (SELECT spelling AS name, tid FROM uses UNION ALL SELECT account, NULL FROM uses)
+    WHERE name IS NOT NULL GROUP BY name
+), links AS MATERIALIZED (
+    SELECT a.name AS x, b.name AS y FROM names a JOIN names b USING (form) WHERE len(form) > 0
+    UNION ALL
+    SELECT a.name, min(b.name) FROM names a JOIN names b ON list_contains(b.form, a.form[1])
+    WHERE a.posts > 0 AND b.posts > 0 AND len(a.form) = 1 AND len(b.form) > 1
+    GROUP BY a.name HAVING count(DISTINCT b.form) = 1
+    UNION ALL
+    SELECT account, min(spelling) FROM uses JOIN names ON name = spelling GROUP BY account, form
+    QUALIFY len(form) > 0 AND count(*) >= 3
+        AND 2 * count(*) > sum(count(*)) OVER (PARTITION BY account)
+), reached AS (
+    SELECT name, name AS other FROM names
+    UNION SELECT name, y FROM reached JOIN (FROM links UNION SELECT y, x FROM links) ON x = other
+), grouped AS (
+    SELECT r.name, first(other ORDER BY posts DESC, other) AS company
+    FROM reached r JOIN names n ON n.name = other GROUP BY r.name)
+SELECT name, company, (
+    SELECT count(DISTINCT tid) FROM uses JOIN grouped m ON m.name = coalesce(spelling, account)
+    WHERE m.company = g.company) AS company_posts
+FROM grouped g"""
+
+
+def trace_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repost's parent and origin, to credit an advert to its author and not its sharers."""
+    return reposts.trace_reposts(load(spark, data_dir, "posts"))
+
+
+TRACE_REPOSTS_SQL = """
+WITH RECURSIVE reposts AS (
+    SELECT tid, unnest(regexp_extract(text, '(?s)^RT @([A-Za-z0-9_]+): (.*)', ['author', 'said']))
+    FROM posts WHERE regexp_matches(text, '^RT @[A-Za-z0-9_]+: ')
+), parents AS MATERIALIZED (
+    SELECT r.tid, max(p.tid) AS parent_tid, author
+    FROM reposts r JOIN posts p ON p.user_name = author AND p.tid < r.tid
+    WHERE p.text = said OR (said LIKE '%…' AND starts_with(p.text, left(said, length(said) - 1)))
+    GROUP BY r.tid, author
+), walk AS (
+    SELECT tid, parent_tid, parent_tid AS reached, author, 1 AS hops FROM parents
+    UNION ALL
+    SELECT w.tid, w.parent_tid, p.parent_tid, p.author, hops + 1
+    FROM walk w JOIN parents p ON p.tid = reached)
+SELECT tid, max(parent_tid) AS parent_tid, min(reached) AS origin_tid,
+    arg_max(w.author, hops) AS origin_author, coalesce(max(hops), 0) AS hops
+FROM reposts LEFT JOIN walk w USING (tid) GROUP BY tid"""

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsift.operators import search
+from jobsift.plans import search_table
 from jobsift.queries import sql
 from jobsift.queries.inputs import enriched_listings
+from jobsift.sources import stores
 from jobsift.sources.dataset import load
+from jobsift.sources.scratch import scratch_path
 
 _BROWSED = ("listing_id", "location", "job_list", "company_name", "job_url")
 _FOUND = ("listing_id", "company_name", "job_list", "location", "job_url", "text")
@@ -15,12 +18,12 @@ SELECT *, {sql.fold("location")} AS place,
     {sql.lower_set(f"[{sql.fold('j')} FOR j IN string_split(job_list, ', ')]")} AS jobs
 FROM {sql.ENRICHED})"""
 _RESULT_ORDER_SQL = "company_name DESC NULLS LAST, listing_id"
-_REQUEST_MATCHES_SQL = f"""(
+_REQUESTS_SQL = f"""(
     SELECT DISTINCT request_id, requested_at,
         nullif(nullif({sql.fold("jobtype")}, ''), 'anything') AS job,
         nullif(nullif({sql.fold("joblocation")}, ''), 'bayarea') AS asked_place
-    FROM search_requests
-) LEFT JOIN {_SEARCHABLE_SQL}
+    FROM search_requests)"""
+_REQUEST_MATCHES_SQL = f"""{_REQUESTS_SQL} LEFT JOIN {_SEARCHABLE_SQL}
 ON (job IS NULL OR list_contains(jobs, job)) AND (asked_place IS NULL OR asked_place = place)"""
 
 
@@ -138,3 +141,38 @@ UNMET_SEARCHES_SQL = f"""
 SELECT coalesce(job, 'Anything') AS job, coalesce(asked_place, 'Bay Area') AS location,
     count(*) AS requests, max(requested_at) AS last_requested_at
 FROM {_REQUEST_MATCHES_SQL} WHERE listing_id IS NULL GROUP BY 1, 2"""
+
+
+def supply_and_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job and location, its share of the searches against its share of the listings."""
+    requests = load(spark, data_dir, "search_requests")
+    return search.supply_and_demand(requests, enriched_listings(spark, data_dir))
+
+
+SUPPLY_AND_DEMAND_SQL = f"""
+WITH sought AS (
+    SELECT coalesce(job, 'Anything') AS job, coalesce(asked_place, 'Bay Area') AS location,
+        count(*) AS n
+    FROM {_REQUESTS_SQL} GROUP BY 1, 2
+), counts AS (
+    SELECT job, location, coalesce(n, 0) AS searches, coalesce(f.listings, 0) AS listings
+    FROM sought FULL JOIN ({SEARCH_FACETS_SQL}) f USING (job, location))
+SELECT *, searches / (SELECT sum(n) FROM sought) AS search_share,
+    listings / nullif((SELECT count(*) FROM listings), 0) AS listing_share,
+    search_share / nullif(listing_share, 0) AS ratio
+FROM counts"""
+
+
+def publish_search_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched listings as a table in which a search reads only its own job and place."""
+    table = stores.search_store(spark, scratch_path(spark, "search"))
+    search_table.publish(enriched_listings(spark, data_dir), table)
+    return table.read()
+
+
+PUBLISH_SEARCH_TABLE_SQL = f"""
+SELECT job, place,
+    row_number() OVER (PARTITION BY job, place ORDER BY {_RESULT_ORDER_SQL}) AS position,
+    * EXCLUDE (job, jobs, place)
+FROM (SELECT *, unnest(list_append(coalesce(jobs, []), 'Anything')) AS job
+      FROM {_SEARCHABLE_SQL})"""

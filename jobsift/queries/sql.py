@@ -73,6 +73,11 @@ def lower_set(values: str) -> str:
     return f"list_distinct([lower(x) FOR x IN {values} IF x <> ''])"
 
 
+def tokens(value: str) -> str:
+    """The lower-cased runs of letters and digits."""
+    return rf"[lower(t) FOR t IN regexp_extract_all({value}, '[\p{{L}}\p{{Nd}}]+')]"
+
+
 def last_entity(entity_type: str) -> str:
     """The name of the last entity of a type in ``entities``, or '' if ``error`` is set."""
     return f"""coalesce(CASE WHEN error IS NULL
@@ -140,10 +145,6 @@ def enriched(listings: str, replies: str) -> str:
 
 def tagged(posts: str) -> str:
     """The gazetteer matches in the posts, found by hopping from each match to the next."""
-
-    def tokens(value: str) -> str:
-        return rf"[lower(t) FOR t IN regexp_extract_all({value}, '[\p{{L}}\p{{Nd}}]+')]"
-
     return f"""(
     WITH RECURSIVE names AS (
         SELECT {tokens("name")} AS phrase, trim(name, ' ') AS name, type

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobsift.operators.audits import poll_progress
 from jobsift.operators.tagging import GazetteerTagger
 from jobsift.queries import sql
+from jobsift.queries.ingest import LOAD_STATUS_FILES_SQL
 from jobsift.queries.inputs import filled_post_store
 from jobsift.schemas import POST_COLUMNS
 from jobsift.scope import SCOPE_COLUMNS
@@ -14,7 +15,7 @@ from jobsift.sources import stores
 from jobsift.sources.dataset import load, load_spread
 from jobsift.sources.scratch import scratch_path
 from jobsift.streaming import counters, ingest, listings
-from jobsift.streaming.replay import Feed, StatusFeed, replay
+from jobsift.streaming.replay import Feed, LineFeed, StatusFeed, replay
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,15 +74,33 @@ def stream_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_LISTINGS_SQL = f"FROM {sql.tagged_and_enriched('posts')}"
 
 
+def stream_statuses_to_job_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final table, kept by a stream that follows what the ingest stream stores."""
+    store = stores.post_store(spark, scratch_path(spark, "posts"))
+    quarantine = stores.quarantine_store(spark, scratch_path(spark, "quarantine"))
+    final = stores.listing_store(spark, scratch_path(spark, "final"))
+    tagger = GazetteerTagger(load(spark, data_dir, "gazetteer"))
+    replay(
+        partial(ingest.start_ingest, store=store, quarantine=quarantine),
+        StatusFeed(load_spread(spark, data_dir, "statuses"), "ingest_seq"),
+        then=partial(listings.follow_listings, store, tagger, final),
+    )
+    return final.read().drop(*SCOPE_COLUMNS)
+
+
+STREAM_STATUSES_TO_JOB_BOARD_SQL = f"FROM {sql.tagged_and_enriched(sql.latest(sql.POLLED))}"
+
+
 def stream_enrich_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stream of listings enriched by a stream of replies, waiting up to four hours for each."""
     final = stores.answered_listing_store(spark, scratch_path(spark, "answered"))
+    received = stores.received_reply_store(spark, scratch_path(spark, "received"))
     replay(
-        partial(listings.start_reply_join, final=final),
+        partial(listings.start_reply_join, final=final, received=received),
         Feed(load(spark, data_dir, "listings").drop("text", "job_list", "job_url"), "run_ts"),
         Feed(load(spark, data_dir, "annotations"), "annotated_at"),
     )
-    return final.read()
+    return final.read().drop("extracted_company", "extracted_location")
 
 
 STREAM_ENRICH_REPLIES_SQL = f"""
@@ -114,14 +133,34 @@ def stream_window_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.read()
 
 
-STREAM_WINDOW_TRENDS_SQL = f"""
-WITH in_time AS (
-    SELECT *, {sql.period_end("created_at")} AS period_end FROM posts
-    WHERE stored_at <= period_end + INTERVAL 1 HOUR)
+_PERIOD_COUNTS_SQL = f"""
 SELECT *, count(*) AS count FROM (
-    SELECT period_end, 'word' AS kind, unnest({sql.WORDS}) AS item FROM in_time
-    UNION ALL SELECT period_end, 'url', unnest({sql.URLS}) FROM in_time
+    SELECT period_end, 'word' AS kind, unnest({sql.WORDS}) AS item FROM counted
+    UNION ALL SELECT period_end, 'url', unnest({sql.URLS}) FROM counted
 ) GROUP BY ALL"""
+STREAM_WINDOW_TRENDS_SQL = f"""
+WITH counted AS (
+    SELECT *, {sql.period_end("created_at")} AS period_end FROM posts
+    WHERE stored_at <= period_end + INTERVAL 1 HOUR) {_PERIOD_COUNTS_SQL}"""
+
+
+def stream_landing_to_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and link counts per period, kept in step with a store that landed files stream into."""
+    store = stores.post_store(spark, scratch_path(spark, "posts"))
+    quarantine = stores.quarantine_store(spark, scratch_path(spark, "quarantine"))
+    counts = stores.period_trend_store(spark, scratch_path(spark, "period-trends"))
+    replay(
+        partial(ingest.start_loading, store=store, quarantine=quarantine),
+        LineFeed(load(spark, data_dir, "status_lines"), "line_id"),
+        then=partial(counters.follow_period_trends, store, counts),
+    )
+    return counts.read()
+
+
+STREAM_LANDING_TO_TRENDS_SQL = f"""
+WITH counted AS (
+    SELECT *, {sql.period_end("created_at")} AS period_end FROM ({LOAD_STATUS_FILES_SQL})
+    WHERE created_at IS NOT NULL) {_PERIOD_COUNTS_SQL}"""
 
 
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:

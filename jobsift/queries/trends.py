@@ -11,6 +11,7 @@ from jobsift.queries.inputs import RUN_TIME, deliveries
 from jobsift.scope import ROOT
 from jobsift.sources import stores
 from jobsift.sources.dataset import load, load_spread
+from jobsift.sources.export import TextExport
 from jobsift.sources.scratch import scratch_path
 from jobsift.sources.table import Batch
 
@@ -177,7 +178,7 @@ SELECT *, {sql.RUN_TS} AS ts FROM (
 
 def export_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of the root scope's posts, export them as text files and read those."""
-    export = stores.text_export(spark, scratch_path(spark, "word-export"))
+    export = TextExport(spark, scratch_path(spark, "word-export"))
     word_counts.export_word_counts(load_spread(spark, data_dir, "posts"), export)
     return word_counts.read_export(export)
 
@@ -194,7 +195,7 @@ def import_and_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     documents.select("text").dropna().write.text(f"{folder}/files")
 
     records = stores.line_store(spark, f"{folder}/records")
-    export = stores.text_export(spark, f"{folder}/counts")
+    export = TextExport(spark, f"{folder}/counts")
     word_counts.import_lines(f"{folder}/files", records)
     word_counts.export_word_counts(records.read(stores.in_scope(ROOT)), export)
     return word_counts.read_export(export)

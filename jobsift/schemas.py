@@ -39,11 +39,16 @@ BASIC_LISTINGS = f"""
 REPAIRED_LISTINGS = f"{LISTINGS}, old_id string, copies bigint"
 ANSWERED_LISTINGS = """
     listing_id string, tid bigint, run_ts timestamp, answered boolean,
-    company_name string, location string
+    company_name string, location string, extracted_company string, extracted_location string
 """
+SEARCH_ROWS = f"job string, place string, position bigint, {FLAT_LISTINGS}"
 
 REPLIES = f"tid bigint, entities {ENTITIES}, error string"
 ANNOTATIONS = f"{REPLIES}, annotated_at timestamp"
+RECEIVED_REPLIES = """
+    tid bigint, annotated_at timestamp,
+    reply_company string, reply_location string, reply_failed boolean
+"""
 GAZETTEER = "name string, type string"
 HASHTAG_LEXICON = "entry string"
 SEARCH_REQUESTS = "request_id bigint, requested_at timestamp, jobtype string, joblocation string"

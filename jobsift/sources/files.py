@@ -31,6 +31,14 @@ class Folder:
         matches = self._matches(pattern)
         return self._name(matches[len(matches) - 1]) if matches else None
 
+    def has(self, name: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._fs.exists(self._resolve(name))
+
+    def touch(self, name: str, epoch_millis: int) -> None:
+        """Set the time at which a file was last written."""
+        self._fs.setTimes(self._resolve(name), epoch_millis, -1)
+
     def make(self, name: str) -> None:
         """Create a subfolder unless it exists."""
         self._fs.mkdirs(self._resolve(name))
@@ -59,7 +67,7 @@ class Folder:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder; an existing target is an error and is left alone."""
-        if self._fs.exists(self._resolve(target)):
+        if self.has(target):
             raise FileExistsError(self / target)
         if not self._fs.rename(self._resolve(source), self._resolve(target)):
             raise OSError(f"cannot move {self / source} to {self / target}")

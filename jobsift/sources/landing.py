@@ -1,37 +1,44 @@
 """Readers for the files that a fetcher lands on shared storage."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from jobsift import schemas
-from jobsift.operators.ordering import with_position
+from jobsift.operators.joins import lookup
+from jobsift.sources.scratch import checkpointed, staged
 
+_SPLIT = ["landed_at", "file_name", "split_start"]
+_LINES_PER_MILLISECOND = 1_000_000
 
-def read_lines(spark: SparkSession, path: str, after: int = 0) -> DataFrame:
-    """Read text files as ``line_id, file_name, raw_line``, numbered in the order of writing.
 
-    Numbers start above ``after``. Files that land later do not renumber the earlier lines.
-    """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_modification_time").alias("written_at"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("raw_line"),
-    )
-    numbered = with_position(lines, ["written_at", "file_name", "split_start", "read_order"])
-    return numbered.select((F.col("position") + after).alias("line_id"), "file_name", "raw_line")
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The lines of the text files in these folders, as ``number_lines`` gives them."""
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    return number_lines(_with_origin(lines))
+
+
+def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Follow a folder of text files. Each batch is for ``number_lines``."""
+    return _with_origin(_file_stream(spark, "value string", max_files).text(path, lineSep="\n"))
 
 
-def stream_statuses(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Follow a folder of JSON-lines deliveries.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``line_id, file_name, raw_line, landed_at``, numbered by file time, file name and position.
 
-    ``raw_line`` holds the lines that do not fit the schema and is null for all others.
+    A file's numbers start at a million times its time in milliseconds, or where the file before it
+    ends. So files that land later get greater numbers, whichever run or folder they belong to, and
+    reading the same files again gives the same numbers. Only one row per split is put in order.
     """
-    reader = _file_stream(spark, f"{schemas.STATUSES}, raw_line string", max_files)
-    rows = reader.option("columnNameOfCorruptRecord", "raw_line").json(path)
-    return rows.withColumn("file_name", F.col("_metadata.file_path"))
+    lines = checkpointed(lines.withColumn("counter", F.monotonically_increasing_id()))
+    splits = lines.groupBy(_SPLIT).agg(F.min("counter").alias("first"), F.count("*").alias("size"))
+    in_order = Window.orderBy(_SPLIT)
+    splits = splits.withColumn("before", F.sum("size").over(in_order) - F.col("size"))
+    lead = F.unix_millis("landed_at") * _LINES_PER_MILLISECOND - F.col("before")
+    shift = F.max(lead).over(in_order) + F.col("before") - F.col("first")
+    shifts = staged(splits.select(*_SPLIT, "size", shift.alias("shift")))
+    return lookup(lines, shifts, _SPLIT, spread_by="counter", uses="size").select(
+        (F.col("counter") + F.col("shift")).alias("line_id"), "file_name", "raw_line", "landed_at"
+    )
 
 
 def stream_parquet(
@@ -44,3 +51,12 @@ def stream_parquet(
 def _file_stream(spark: SparkSession, schema: str, max_files: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
+def _with_origin(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("raw_line"),
+    )

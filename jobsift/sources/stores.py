@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from jobsift import schemas
 from jobsift.functions.times import SECONDS_PER_HOUR, as_utc, period_end, utc_day
 from jobsift.scope import Scope
-from jobsift.sources.table import Table
+from jobsift.sources.table import Part, Table
+from jobsift.vocabulary import ANY_JOB
 
 # Later runs share this day's label, as a five-digit year would not sort after the others.
 _LAST_LABELLED_DAY = as_utc(date.max)
+_JOB_FOLDERS = 64
+# Landed lines are numbered by time, and this many bits cover about 20 hours.
+_LINE_RANGE_BITS = 46
 
 
 class TrendTables(NamedTuple):
@@ -24,15 +28,15 @@ class TrendTables(NamedTuple):
 
 
 def post_store(spark: SparkSession, path: str) -> Table:
-    """One row per post, arranged by scope and UTC day of posting."""
+    """One row per post, arranged by scope, UTC day of posting and range of ids."""
     layout = _by_scope() | {"day": _day_label("created_at")}
-    return Table(spark, path, schemas.STORED_POSTS, ["tid"], layout, sort_by="tid")
+    return Table(spark, path, schemas.STORED_POSTS, ["tid"], layout, ranged_by="tid")
 
 
 def listing_store(spark: SparkSession, path: str) -> Table:
-    """Extracted or enriched listings, arranged by scope and run."""
+    """Extracted or enriched listings, arranged by scope, run and range of post ids."""
     layout = _by_scope() | _by_run("run_ts")
-    return Table(spark, path, schemas.LISTINGS, ["listing_id"], layout, sort_by="tid")
+    return Table(spark, path, schemas.LISTINGS, ["listing_id"], layout, ranged_by="tid")
 
 
 def repaired_listing_store(spark: SparkSession, path: str) -> Table:
@@ -47,18 +51,30 @@ def basic_listing_store(spark: SparkSession, path: str) -> Table:
 
 
 def answered_listing_store(spark: SparkSession, path: str) -> Table:
-    """Listings enriched from a stream of replies, arranged by run."""
-    return Table(spark, path, schemas.ANSWERED_LISTINGS, ["listing_id"], _by_run("run_ts"))
+    """Listings enriched from a stream of replies, arranged by range of post ids."""
+    return Table(spark, path, schemas.ANSWERED_LISTINGS, ["listing_id"], ranged_by="tid")
+
+
+def received_reply_store(spark: SparkSession, path: str) -> Table:
+    """What enrichment needs of every reply that a stream has met."""
+    return Table(spark, path, schemas.RECEIVED_REPLIES, ranged_by="tid")
+
+
+def search_store(spark: SparkSession, path: str) -> Table:
+    """Every listing under each of its jobs and the wildcard: folders by job, files by place."""
+    layout = {"jobs": _job_label(F.col("job"))}
+    return Table(spark, path, schemas.SEARCH_ROWS, ["job", "listing_id"], layout, sort_by="place")
 
 
 def quarantine_store(spark: SparkSession, path: str) -> Table:
-    """Landed lines that are not posts, each with its file and the reason."""
-    return Table(spark, path, schemas.QUARANTINE, ["file_name", "line_id"])
+    """Landed lines that are not posts, each with its file and the reason, arranged by number."""
+    layout = {"lines": F.shiftright("line_id", _LINE_RANGE_BITS).cast("string")}
+    return Table(spark, path, schemas.QUARANTINE, ["file_name", "line_id"], layout)
 
 
 def reply_store(spark: SparkSession, path: str) -> Table:
     """An entity model's reply for each post."""
-    return Table(spark, path, schemas.REPLIES, ["tid"])
+    return Table(spark, path, schemas.REPLIES, ["tid"], ranged_by="tid")
 
 
 def line_store(spark: SparkSession, path: str) -> Table:
@@ -71,11 +87,6 @@ def word_count_store(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.WORD_COUNTS, ["word"])
 
 
-def text_export(spark: SparkSession, path: str) -> Table:
-    """Plain text files, one row per line."""
-    return Table(spark, path, "value string", file_format="text")
-
-
 def trend_tables(spark: SparkSession, path: str) -> TrendTables:
     """The three trend tables, in subfolders of ``path``."""
     return TrendTables(
@@ -98,7 +109,7 @@ def hourly_quality_store(spark: SparkSession, path: str) -> Table:
 
 def seen_id_store(spark: SparkSession, path: str) -> Table:
     """Every post id that a stream has met."""
-    return Table(spark, path, schemas.SEEN_IDS, ["tid"], sort_by="tid")
+    return Table(spark, path, schemas.SEEN_IDS, ["tid"], ranged_by="tid")
 
 
 def poll_count_store(spark: SparkSession, path: str) -> Table:
@@ -126,16 +137,32 @@ def model_store(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.MODEL_WEIGHTS, ["feature", "label"])
 
 
-def in_scope(scope: Scope) -> Column:
-    """A filter for tables arranged by scope that opens no other scope's folders."""
-    return (F.col("scope") == _scope_label(*scope.literals())) & scope.contains_row()
+def in_scope(scope: Scope) -> Part:
+    """One scope of a table that is arranged by scope."""
+    return Part(F.col("scope") == _scope_label(*scope.literals()), scope.contains_row())
 
 
-def of_runs(first: datetime | Column, last: datetime | Column) -> Column:
-    """A filter for listing stores that opens only the runs from ``first`` through ``last``."""
+def of_runs(first: datetime | Column, last: datetime | Column) -> Part:
+    """The runs of a listing store from ``first`` through ``last``."""
     low, high = F.lit(first), F.lit(last)
     in_folders = F.col("run").between(_run_label(low), _run_label(high))
-    return in_folders & F.col("run_ts").between(low, high)
+    return Part(in_folders, F.col("run_ts").between(low, high))
+
+
+def made_since(start: Column) -> Part:
+    """The posts of a post store that were made at or after a time."""
+    return Part(F.col("day") >= _day_label(start), F.col("created_at") >= start)
+
+
+def made_before(end: Column) -> Part:
+    """The posts of a post store that were made before a time."""
+    last_moment = F.least(F.timestamp_micros(F.unix_micros(end) - 1), F.lit(_LAST_LABELLED_DAY))
+    return Part(F.col("day") <= _day_label(last_moment), F.col("created_at") < end)
+
+
+def of_job(job: Column) -> Part:
+    """The rows of a search store that are filed under one job."""
+    return Part(F.col("jobs") == _job_label(job), F.col("job") == job)
 
 
 def scan_posts(
@@ -146,19 +173,22 @@ def scan_posts(
 ) -> DataFrame:
     """Stored posts of one scope, or of all, made at or after ``since`` and before ``until``.
 
-    Only the folders of that scope and those days are read.
+    Only the folders of that scope and those days are listed and read.
     """
-    wanted = in_scope(scope) if scope else F.lit(True)
+    wanted = Part.of(in_scope(scope) if scope else None)
     if since is not None:
-        start = F.lit(as_utc(since))
-        wanted &= (F.col("day") >= _day_label(start)) & (F.col("created_at") >= start)
+        wanted &= made_since(F.lit(as_utc(since)))
     if until is not None:
-        end = F.lit(as_utc(until))
-        last_moment = F.timestamp_micros(F.unix_micros(end) - 1)
-        wanted &= (F.col("day") <= _day_label(last_moment)) & (F.col("created_at") < end)
+        wanted &= made_before(F.lit(as_utc(until)))
     return store.read(wanted)
 
 
+def rows_of_posts(table: Table, posts: DataFrame, scope: Scope | None = None) -> DataFrame:
+    """A table's rows for the ids of these posts, from only the folders that can hold them."""
+    nearby = table.near(posts) & in_scope(scope) if scope else table.near(posts)
+    return table.read(nearby).join(posts, "tid", "left_semi").select(*table.schema.names)
+
+
 def _by_scope() -> dict[str, Column]:
     return {"scope": _scope_label(F.col("namespace"), F.col("ancestor"))}
 
@@ -182,3 +212,7 @@ def _run_label(moment: Column) -> Column:
     end = F.least(period_end(moment), F.lit(_LAST_LABELLED_DAY))
     hour = F.pmod(F.floor(F.unix_seconds(end) / SECONDS_PER_HOUR), F.lit(24))
     return F.concat_ws("-", _day_label(end), F.lpad(hour.cast("string"), 2, "0"))
+
+
+def _job_label(job: Column) -> Column:
+    return F.when(job == ANY_JOB, "any").otherwise((F.crc32(job) % _JOB_FOLDERS).cast("string"))

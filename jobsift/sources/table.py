@@ -2,9 +2,9 @@
 
 Overwriting Parquet in place loses rows if the job stops half-way, and cannot read the files that it
 replaces. Here every change is an ordinary Spark write to a new ``write=<id>`` folder, followed by
-one small file in ``_versions`` that lists the paths now making up the table. A change rewrites
-only the files that hold affected rows. No file is modified or deleted, so a DataFrame keeps
-showing the version that it was read from.
+one small file in ``_versions`` that lists the partition folders now making up the table. A change
+lists only the folders that can hold affected rows, and rewrites only the files that do. No file is
+modified or deleted, so a DataFrame keeps showing the version that it was read from.
 
 A table takes one writer at a time; a second one fails when it finds its version number taken.
 """
@@ -13,8 +13,11 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from operator import or_
 from pathlib import PurePosixPath
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -25,6 +28,10 @@ from jobsift.sources.scratch import checkpointed
 _WRITE = "write"
 _FILE = "_file"
 _VISIBLE = "[^_.]*"
+_ID_RANGE = "ids"
+# Post ids rise with time, and a range of this many bits covers hours to days.
+_ID_RANGE_BITS = 46
+_MOST_PUSHED_RANGES = 32
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -37,6 +44,28 @@ class Batch:
     number: int
 
 
+@dataclass(frozen=True, eq=False)
+class Part:
+    """A table's rows that satisfy ``rows``, in the folders whose labels satisfy ``folders``.
+
+    The other folders are not even listed.
+    """
+
+    folders: Column
+    rows: Column
+
+    @classmethod
+    def of(cls, where: "Part | Column | None") -> "Part":
+        """A part as it is, a condition on the rows of all folders, or the whole table."""
+        if isinstance(where, Part):
+            return where
+        return cls(F.lit(True), F.lit(True) if where is None else where)
+
+    def __and__(self, other: "Part | Column") -> "Part":
+        other = Part.of(other)
+        return Part(self.folders & other.folders, self.rows & other.rows)
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -53,9 +82,10 @@ class Table:
     """A table with a declared schema.
 
     ``key`` names the columns that identify a row. ``partitions`` maps folder names to expressions
-    that give short, non-null labels of letters, digits and dashes. The labels can be used in
-    filters, where they prune folders, but are not returned as columns. Files are sorted by
-    ``sort_by``, so that filters on that column skip row groups.
+    that give short, non-null labels of letters, digits and dashes, which a ``Part`` can select.
+    Files are sorted by ``sort_by``, so that filters on that column skip row groups. ``ranged_by``
+    names a column of post ids by which folders are divided further and files are sorted, so that
+    a post's rows are found wherever they are filed.
     """
 
     def __init__(
@@ -66,24 +96,64 @@ class Table:
         key: Sequence[str] = (),
         partitions: Mapping[str, Column] | None = None,
         sort_by: str | None = None,
-        file_format: str = "parquet",
+        ranged_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self._partitions = dict(partitions or {})
-        self._sort_by = sort_by
-        self._format = file_format
+        if ranged_by:
+            self._partitions[_ID_RANGE] = F.shiftright(ranged_by, _ID_RANGE_BITS).cast("string")
+        self._sort_by = sort_by or ranged_by
+        self._ranged_by = ranged_by
         self._root = Folder(spark, path)
+        self._last_seen = _Version()
 
     def exists(self) -> bool:
         """Whether anything was ever committed, even an empty result."""
         return self._current().number > 0
 
-    def read(self, where: Column | None = None) -> DataFrame:
+    def read(self, where: Part | Column | None = None) -> DataFrame:
         """The current rows. A table that does not exist yet is empty."""
-        rows = self._scan(self._current().paths)
-        return (rows if where is None else rows.where(where)).select(*self.schema.names)
+        return self._scan_part(self._current(), where).select(*self.schema.names)
+
+    def near(self, rows: DataFrame) -> Part:
+        """The part that can hold the ids of these rows: in each range, their least to greatest."""
+        ids = F.col(self._ranged_by)
+        found = rows.groupBy(self._partitions[_ID_RANGE]).agg(F.min(ids), F.max(ids)).collect()
+        spans = [ids.between(low, high) for _, low, high in found]
+        is_near = reduce(or_, spans) if 0 < len(spans) <= _MOST_PUSHED_RANGES else F.lit(True)
+        return Part(F.col(_ID_RANGE).isin([label for label, _, _ in found]), is_near)
+
+    def last_range(self) -> Part:
+        """The part that holds the greatest id."""
+        ranges = (_labels(path)[_ID_RANGE] for path in self._current().paths)
+        return Part(F.col(_ID_RANGE) == max(ranges, key=int, default=""), F.lit(True))
+
+    def follow_versions(self) -> DataFrame:
+        """A stream with the ``number`` of every version that is committed, by whichever job."""
+        self._root.make("_versions")
+        reader = self.spark.readStream.schema("number bigint")
+        return reader.json(self._root / "_versions", pathGlobFilter="*.json")
+
+    def changes(self, after: int, through: int) -> DataFrame:
+        """The rows that came (``sign`` 1) and went (-1) between two versions; version 0 is empty.
+
+        Only files that one of the versions lacks are read.
+        """
+        old, new = self._version(after).paths, self._version(through).paths
+        old_writes = {_labels(path)[_WRITE] for path in old}
+        written = [path for path in new if _labels(path)[_WRITE] not in old_writes]
+        retired = list(self._without(old, set(new)))
+        came = self._scan(written).select(*self.schema.names, F.lit(1).alias("sign"))
+        if not retired:
+            return came
+        both = came.union(self._scan(retired).select(*self.schema.names, F.lit(-1)))
+        return both.groupBy(self.schema.names).agg(F.sum("sign").alias("sign")).where("sign <> 0")
+
+    def progress(self, writer: str) -> int | None:
+        """The number of the last ``Batch`` of this writer that the table has taken."""
+        return self._current().progress.get(writer)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows whose keys are known to be new."""
@@ -91,25 +161,31 @@ class Table:
         if not version.has_passed(batch):
             self._commit(version, rows, (), batch)
 
-    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Make these the only rows of the table."""
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None, regroup: bool = True) -> None:
+        """Make these the only rows of the table.
+
+        Pass ``regroup=False`` to save a shuffle when each task holds rows of few partitions.
+        """
         version = self._current()
         if not version.has_passed(batch):
-            self._commit(version, rows, version.paths, batch)
+            self._commit(version, rows, version.paths, batch, regroup)
 
     def replace(
-        self, rows: DataFrame, where: Column, batch: Batch | None = None, regroup: bool = True
+        self,
+        rows: DataFrame,
+        where: Part | Column,
+        batch: Batch | None = None,
+        regroup: bool = True,
     ) -> None:
-        """Put ``rows`` in place of the stored rows that satisfy ``where``.
-
-        Pass ``regroup=False`` to save a shuffle when all rows belong to one partition folder.
-        """
+        """Put ``rows`` in place of the stored rows that ``where`` selects."""
         version = self._current()
         if version.has_passed(batch):
             return
-        touched = _distinct_values(self._scan(version.paths).where(where), _FILE)
-        others = self._scan(touched).where(~where.eqNullSafe(True))
-        merged = self._conform(others).unionByName(self._conform(rows))
+        touched = _distinct_values(self._scan_part(version, where), _FILE) if version.paths else []
+        merged = self._conform(rows)
+        if touched:
+            others = self._scan(touched).where(~Part.of(where).rows.eqNullSafe(True))
+            merged = self._conform(others).unionByName(merged)
         self._commit(version, merged, touched, batch, regroup)
 
     def merge(
@@ -124,8 +200,7 @@ class Table:
 
         ``combine(stored, incoming)`` gets all rows of those files and returns the rows to put in
         their place. Only the partitions that incoming rows belong to are searched, unless
-        ``moving`` says that a key can change partition. Then all are, and Parquet statistics skip
-        the files outside the range of incoming ids, which must be the first column of ``on``.
+        ``moving`` says that a key can change partition. Then those ``near`` their ids are.
         """
         version = self._current()
         if version.has_passed(batch):
@@ -134,8 +209,8 @@ class Table:
         touched = []
         if version.paths:
             incoming = checkpointed(incoming)
-            nearby = in_range_of(incoming, on[0]) if moving else self._in_partitions_of(incoming)
-            stored = self._scan(version.paths).where(nearby)
+            nearby = self.near(incoming) if moving else self._partitions_of(incoming)
+            stored = self._scan_part(version, nearby)
             touched = _distinct_values(stored.join(incoming.select(*on), on, "left_semi"), _FILE)
         merged = combine(self._conform(self._scan(touched)), incoming)
         self._commit(version, merged, touched, batch)
@@ -157,13 +232,10 @@ class Table:
 
         self.merge(self._conform(changes), add, batch=batch)
 
-    def compact(self, where: Column | None = None) -> None:
-        """Rewrite the rows, or those that satisfy ``where``, to gather many small writes."""
+    def compact(self, where: Part | Column | None = None) -> None:
+        """Rewrite the rows, or those that ``where`` selects, to gather many small writes."""
         rows = self.read(where)
-        self.replace(
-            rows if self._partitions else rows.hint("rebalance"),
-            F.lit(True) if where is None else where,
-        )
+        self.replace(rows if self._partitions else rows.hint("rebalance"), Part.of(where))
 
     def live_paths(self) -> list[str]:
         """The folders and files that make up the table, for readers outside this library."""
@@ -177,8 +249,21 @@ class Table:
         return [self._root / file for file in files if live.isdisjoint([file, *_parents(file)])]
 
     def _current(self) -> _Version:
-        latest = self._root.last("_versions/*.json")
-        return _Version(**json.loads(self._root.read_text(latest))) if latest else _Version()
+        """Versions have no gaps, so a galloping search finds the last without a listing."""
+        number, stride = self._last_seen.number, 1
+        while stride:
+            if self._root.has(_version_file(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number > self._last_seen.number:
+            self._last_seen = self._version(number)
+        return self._last_seen
+
+    def _version(self, number: int) -> _Version:
+        if not number:
+            return _Version()
+        return _Version(**json.loads(self._root.read_text(_version_file(number))))
 
     def _commit(
         self,
@@ -191,9 +276,10 @@ class Table:
         written = f"{_WRITE}={uuid.uuid4().hex}"
         self._write(rows, written, regroup)
         progress = base.progress | ({batch.writer: batch.number} if batch else {})
-        paths = sorted([*self._without(base.paths, set(retired)), written])
+        folders = self._root.glob("/".join([written, *(f"{name}=*" for name in self._partitions)]))
+        paths = sorted([*self._without(base.paths, set(retired)), *folders])
         version = _Version(base.number + 1, paths, progress)
-        self._root.publish_text(f"_versions/{version.number:012}.json", json.dumps(asdict(version)))
+        self._root.publish_text(_version_file(version.number), json.dumps(asdict(version)))
 
     def _write(self, rows: DataFrame, folder: str, regroup: bool) -> None:
         rows = self._conform(rows).withColumns(self._partitions)
@@ -202,7 +288,7 @@ class Table:
             rows = rows.hint("rebalance", *self._partitions)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partitions, self._sort_by)
-        rows.write.partitionBy(*self._partitions).format(self._format).save(self._root / folder)
+        rows.write.partitionBy(*self._partitions).parquet(self._root / folder)
 
     def _without(self, paths: Sequence[str], retired: set[str]) -> Iterator[str]:
         """Leave out retired paths. A folder is listed whole until it loses one of its files."""
@@ -215,21 +301,31 @@ class Table:
             else:
                 yield path
 
+    def _scan_part(self, version: _Version, where: Part | Column | None) -> DataFrame:
+        paths = version.paths
+        if isinstance(where, Part) and paths:
+            labelled = pa.Table.from_pylist([{_FILE: path, **_labels(path)} for path in paths])
+            chosen = self.spark.createDataFrame(labelled).where(where.folders).select(_FILE)
+            paths = [path for (path,) in chosen.collect()]
+        part = Part.of(where)
+        return self._scan(paths).where(part.folders & part.rows)
+
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         """The rows under these paths, with their partition labels and the name of their file."""
         labels = (_WRITE, *self._partitions)
         schema = StructType([*self.schema, *(StructField(name, StringType()) for name in labels)])
         if not paths:
             return empty_frame(self.spark, schema).withColumn(_FILE, F.lit(""))
-        reader = self.spark.read.format(self._format).schema(schema)
+        reader = self.spark.read.format("parquet").schema(schema)
         rows = reader.load([self._root / path for path in paths], basePath=self._root.path)
         return rows.withColumn(_FILE, F.concat_ws("/", _folder_name(labels), "_metadata.file_name"))
 
-    def _in_partitions_of(self, rows: DataFrame) -> Column:
+    def _partitions_of(self, rows: DataFrame) -> Part | None:
         if not self._partitions:
-            return F.lit(True)
+            return None
         partition = _folder_name(self._partitions)
-        return partition.isin(_distinct_values(rows.withColumns(self._partitions), partition))
+        names = _distinct_values(rows.withColumns(self._partitions), partition)
+        return Part(partition.isin(names), F.lit(True))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         found = dict(rows.dtypes)
@@ -248,10 +344,12 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def in_range_of(rows: DataFrame, id_column: str) -> Column:
-    """A filter from the least to the greatest id of the rows, which Parquet scans can use."""
-    low, high = rows.agg(F.min(id_column), F.max(id_column)).first()
-    return F.col(id_column).between(low, high)
+def _version_file(number: int) -> str:
+    return f"_versions/{number:012}.json"
+
+
+def _labels(path: str) -> dict[str, str]:
+    return dict(folder.split("=", 1) for folder in path.split("/") if "=" in folder)
 
 
 def _parents(path: str) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobsift.operators.extraction import quality_metrics
 from jobsift.operators.sketches import update_frequent_items
-from jobsift.operators.trends import period_counts, url_counts
+from jobsift.operators.trends import period_count_changes, period_counts, url_counts
 from jobsift.sources.table import Batch, Table
 from jobsift.streaming.runner import StreamRun
 from jobsift.vocabulary import BASIC, PERIOD_HOURS, Vocabulary
@@ -32,6 +32,20 @@ def start_period_trends(
     return run.start(posts.select("text", "urls", "created_at", "stored_at"), write)
 
 
+def follow_period_trends(
+    store: Table, counts: Table, run: StreamRun, hours: int = PERIOD_HOURS
+) -> StreamingQuery:
+    """Keep word and link counts per period equal to a recount of a post store.
+
+    Posts count however late they come, and what a replaced version had added is taken back.
+    """
+
+    def write(changes: DataFrame, batch: Batch) -> None:
+        counts.add_counts(period_count_changes(changes, hours), batch)
+
+    return run.follow(store, counts, write)
+
+
 def start_frequent_urls(
     posts: DataFrame, summary: Table, run: StreamRun, capacity: int = 2_000
 ) -> StreamingQuery:

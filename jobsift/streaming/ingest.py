@@ -8,17 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobsift.operators.ranking import first_per_key
 from jobsift.operators.selection import hiring_posts
-from jobsift.operators.statuses import MALFORMED, flatten_statuses
-from jobsift.plans.ingest import as_stored_posts, upsert_posts
+from jobsift.operators.statuses import flatten_statuses
+from jobsift.plans.ingest import as_stored_posts, load_lines, sift_lines, upsert_posts
 from jobsift.scope import ROOT, Scope
+from jobsift.sources.landing import number_lines
 from jobsift.sources.scratch import checkpointed
-from jobsift.sources.table import Batch, Table, in_range_of
+from jobsift.sources.stores import rows_of_posts
+from jobsift.sources.table import Batch, Table
 from jobsift.streaming.runner import StreamRun
 from jobsift.vocabulary import HIRING_TAGS, POLL_CITY
 
 
 def start_ingest(
-    statuses: DataFrame,
+    lines: DataFrame,
     store: Table,
     quarantine: Table,
     run: StreamRun,
@@ -26,22 +28,29 @@ def start_ingest(
     tags: Sequence[str] = HIRING_TAGS,
     scope: Scope = ROOT,
 ) -> StreamingQuery:
-    """Upsert the city's hiring posts from ``stream_statuses``, and quarantine unreadable lines.
+    """Upsert the city's hiring posts from ``stream_lines``, and quarantine lines that are no posts.
 
-    The checkpoint tells which files are new, so there is no id mark and late posts are kept.
-    Notices without an id or a delivery number are passed over.
+    The checkpoint tells which files are new, so there is no id mark and late posts are kept. Lines
+    count in the order of their ``ingest_seq`` if they carry one, and else in that of landing.
     """
 
-    def write(lines: DataFrame, batch: Batch) -> None:
-        lines = checkpointed(lines)
-        unreadable = lines.where(F.col("raw_line").isNotNull())
-        if not unreadable.isEmpty():
-            details = {"line_id": F.col("ingest_seq"), "reason": F.lit(MALFORMED)}
-            quarantine.append(unreadable.withColumns(details), batch)
-        readable = lines.where(F.col("raw_line").isNull()).dropna(subset=["id", "ingest_seq"])
-        upsert_posts(hiring_posts(flatten_statuses(readable), city, tags), store, scope)
+    def write(landed: DataFrame, _: Batch) -> None:
+        parsed = sift_lines(number_lines(landed), quarantine, own_numbers=True)
+        deliveries = flatten_statuses(parsed.where(F.col("reason").isNull()))
+        upsert_posts(hiring_posts(deliveries, city, tags), store, scope)
 
-    return run.start(statuses, write)
+    return run.start(lines, write)
+
+
+def start_loading(
+    lines: DataFrame, store: Table, quarantine: Table, run: StreamRun, scope: Scope = ROOT
+) -> StreamingQuery:
+    """Load every post from ``stream_lines``, whatever its city and tags; the last line wins."""
+
+    def write(landed: DataFrame, _: Batch) -> None:
+        load_lines(number_lines(landed), store, quarantine, scope)
+
+    return run.start(lines, write)
 
 
 def start_dedup(
@@ -86,8 +95,7 @@ def start_poll_counts(
 
 def _not_in(table: Table, posts: DataFrame) -> DataFrame:
     # The table far outgrows a batch. Narrowing it first lets a small batch be the broadcast side.
-    known = table.read(in_range_of(posts, "tid")).select("tid").join(posts, "tid", "left_semi")
-    return posts.join(known, "tid", "left_anti")
+    return posts.join(rows_of_posts(table, posts), "tid", "left_anti") if table.exists() else posts
 
 
 def _per_poll(counts: DataFrame) -> DataFrame:

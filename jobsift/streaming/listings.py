@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jobsift.functions.times import add_hours
 from jobsift.operators import enrichment
 from jobsift.operators.extraction import extract_by_period, job_adverts
+from jobsift.operators.joins import lookup
 from jobsift.operators.ranking import last_per_key, top_per_group
 from jobsift.operators.tagging import Tagger
+from jobsift.plans.listings import replace_by_post
 from jobsift.scope import ROOT, Scope
-from jobsift.sources.scratch import checkpointed
+from jobsift.sources.scratch import checkpointed, staged
+from jobsift.sources.stores import rows_of_posts
 from jobsift.sources.table import Batch, Table
 from jobsift.streaming.runner import StreamRun
 from jobsift.vocabulary import ENRICH_HOURS, FULL, Vocabulary
@@ -25,59 +29,74 @@ def start_listings(
     vocabulary: Vocabulary = FULL,
     scope: Scope = ROOT,
 ) -> StreamingQuery:
-    """Extract, tag and enrich a stream of distinct posts.
+    """Extract, tag and enrich a stream of posts.
 
-    However late a post arrives, its listing joins the run of the period in which it was made.
+    However late a post arrives, its listing joins the run of the period in which it was made. A
+    post that comes again replaces its listing; within a batch the one stored last counts.
     """
 
-    def write(listings: DataFrame, _: Batch) -> None:
-        listings = checkpointed(listings)
-        final.upsert(enrichment.enrich_listings(listings, tagger.annotate(listings)))
+    def write(arrived: DataFrame, batch: Batch) -> None:
+        latest = checkpointed(last_per_key(arrived, ["tid"], "stored_at"))
+        _relist(latest, latest, tagger, final, vocabulary, scope, batch)
 
-    return run.start(extract_by_period(posts, vocabulary, scope), write)
+    return run.start(posts, write)
+
+
+def follow_listings(
+    store: Table,
+    tagger: Tagger,
+    final: Table,
+    run: StreamRun,
+    vocabulary: Vocabulary = FULL,
+    scope: Scope = ROOT,
+) -> StreamingQuery:
+    """Keep the final table at one enriched listing for each dated post of a post store.
+
+    A replaced post loses its old listing, even if it moves to another run or loses its time.
+    """
+
+    def write(changes: DataFrame, batch: Batch) -> None:
+        changes = checkpointed(changes)
+        _relist(changes, changes.where("sign > 0"), tagger, final, vocabulary, scope, batch)
+
+    return run.follow(store, final, write)
 
 
 def start_reply_join(
     listings: DataFrame,
     replies: DataFrame,
     final: Table,
+    received: Table,
     run: StreamRun,
-    wait_hours: int = ENRICH_HOURS,
-    disorder: str = "1 hour",
-    salts: int = 8,
+    wait_hours: float = ENRICH_HOURS,
 ) -> StreamingQuery:
     """Enrich each listing with the reply that comes within ``wait_hours`` after its run.
 
-    An outer join would hold unanswered listings back until the wait is over. Here each is stored
-    at once as unanswered, and replaced when an inner join finds its reply. The join keeps rows
-    only until the slower stream has passed them; ``disorder`` is how far a row may lag behind its
-    own stream. The listings of one post are spread over ``salts`` state partitions.
+    A listing is stored at once, answered or not, and replies are kept in ``received``. New listings
+    look there, and new replies look for stored listings. No watermark is involved, so either stream
+    may be any time late. Of several replies in time, the last counts.
     """
-    waiting = listings.select("listing_id", "tid", "run_ts", "company_name", "location")
-    salted = waiting.withWatermark("run_ts", disorder).withColumn(
-        "salt", F.pmod(F.hash("listing_id"), F.lit(salts))
-    )
-    offered = (
-        replies.select(F.col("tid").alias("reply_tid"), "annotated_at", *enrichment.reply_summary())
-        .withWatermark("annotated_at", disorder)
-        .withColumn("reply_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    deadline = F.col("run_ts") + F.expr(f"INTERVAL {wait_hours:d} HOURS")
-    answered = salted.join(
-        offered,
-        (F.col("tid") == F.col("reply_tid"))
-        & (F.col("salt") == F.col("reply_salt"))
-        & F.col("annotated_at").between(F.col("run_ts"), deadline),
-    ).select(*waiting.columns, *enrichment.REPLY_COLUMNS, F.lit(True).alias("answered"))
-    unanswered = waiting.withColumn("answered", F.lit(False))
-    updates = answered.unionByName(unanswered, allowMissingColumns=True)
-
-    def answer_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return last_per_key(stored.unionByName(incoming), ["listing_id"], "answered")
-
-    return run.start(
-        enrichment.apply_replies(updates), lambda rows, _: final.merge(rows, answer_wins)
+    asking = listings.selectExpr(
+        "listing_id",
+        "tid",
+        "run_ts",
+        "company_name AS extracted_company",
+        "location AS extracted_location",
     )
+    telling = replies.select("tid", "annotated_at", *enrichment.reply_summary())
+    is_reply = F.col("reply_failed").isNotNull()
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        rows = checkpointed(rows)
+        received.append(rows.where(is_reply), batch)
+        replied = staged(rows.where(is_reply).select("tid"))
+        stored = final.read(final.near(replied)).select(asking.columns)
+        reopened = lookup(stored, replied, ["tid"], spread_by="listing_id", how="left_semi")
+        waiting = checkpointed(reopened.unionByName(rows.where(~is_reply).select(asking.columns)))
+        known = staged(rows_of_posts(received, waiting.select("tid").distinct()))
+        final.upsert(_answer(waiting, known, wait_hours))
+
+    return run.start(asking.unionByName(telling, allowMissingColumns=True), write)
 
 
 def start_job_board(
@@ -95,3 +114,31 @@ def start_job_board(
         board.merge(newest(adverts), rerank, on=_BOARD, batch=batch)
 
     return run.start(job_adverts(posts, vocabulary).select(*_BOARD, "tid", "created_at"), write)
+
+
+def _relist(
+    changed: DataFrame,
+    current: DataFrame,
+    tagger: Tagger,
+    final: Table,
+    vocabulary: Vocabulary,
+    scope: Scope,
+    batch: Batch,
+) -> None:
+    listings = extract_by_period(current, vocabulary, scope)
+    enriched = enrichment.enrich_listings(listings, tagger.annotate(listings))
+    replace_by_post(final, changed, enriched, scope, batch)
+
+
+def _answer(listings: DataFrame, replies: DataFrame, wait_hours: float) -> DataFrame:
+    in_time = F.col("annotated_at").between(F.col("run_ts"), add_hours("run_ts", wait_hours))
+    offers = lookup(listings, replies, ["tid"], spread_by="listing_id", how="left").withColumns(
+        {
+            "answered": in_time.eqNullSafe(True),
+            "company_name": F.col("extracted_company"),
+            "location": F.col("extracted_location"),
+            **{name: F.when(in_time, F.col(name)) for name in enrichment.REPLY_COLUMNS},
+        }
+    )
+    ranked = offers.withColumn("merit", F.struct("answered", "annotated_at"))
+    return enrichment.apply_replies(last_per_key(ranked, ["listing_id"], "merit"))

@@ -1,7 +1,8 @@
 """Replaying stored tables through a streaming job, to reprocess history or to try a job out."""
 
+import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobsift.functions.lists import literal_array
 from jobsift.session import estimated_bytes
 from jobsift.sources.files import Folder
-from jobsift.sources.landing import stream_parquet, stream_statuses
+from jobsift.sources.landing import stream_lines, stream_parquet
 from jobsift.sources.scratch import scratch_path
 from jobsift.streaming.runner import StreamRun
 
@@ -50,15 +51,29 @@ class StatusFeed(Feed):
         rows.write.partitionBy("part").json(path, timestampFormat=_JSON_TIME)
 
     def follow(self, path: str) -> DataFrame:
-        return stream_statuses(self.rows.sparkSession, path)
+        return stream_lines(self.rows.sparkSession, path)
 
 
-def replay(start: Callable[..., StreamingQuery], *feeds: Feed, parts: int | None = None) -> None:
+class LineFeed(StatusFeed):
+    """Lines that land as they are, in files whose names keep their order."""
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        ordered = rows.orderBy("part", self.order_by)
+        ordered.select("part", "raw_line").write.partitionBy("part").text(path)
+
+
+def replay(
+    start: Callable[..., StreamingQuery],
+    *feeds: Feed,
+    then: Callable[..., StreamingQuery] | None = None,
+    parts: int | None = None,
+) -> None:
     """Land the feeds part by part, and after each part run the job over what is new.
 
-    ``start`` takes one stream per feed and the keyword ``run``. The job stops after every part and
-    resumes from its checkpoint, just as it does when a scheduler launches it. Unless it is given,
-    the number of parts follows from the size of the feeds.
+    ``start`` takes one stream per feed and the keyword ``run``; ``then`` starts a second job that
+    follows the first, and takes only ``run``. The jobs stop after every part and resume from their
+    own checkpoints, just as they do when a scheduler launches them. Unless it is given, the number
+    of parts follows from the size of the feeds.
     """
     spark = feeds[0].rows.sparkSession
     size = sum(estimated_bytes(feed.rows) for feed in feeds)
@@ -72,6 +87,11 @@ def replay(start: Callable[..., StreamingQuery], *feeds: Feed, parts: int | None
         streams.append(feed.follow(folder / f"landed/{index}"))
 
     for part in range(parts):
+        now = time.time_ns() // 1_000_000
+        for file in folder.glob(f"waiting/*/part={part}/part-*"):
+            folder.touch(file, now)
         for waiting in folder.glob(f"waiting/*/part={part}"):
             folder.move(waiting, waiting.replace("waiting", "landed", 1).replace("=", "-"))
         start(*streams, run=run).awaitTermination()
+        if then:
+            then(run=replace(run, checkpoint=folder / "second-checkpoint")).awaitTermination()

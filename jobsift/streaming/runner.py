@@ -5,11 +5,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsift.session import session_settings
 from jobsift.sources.files import Folder
-from jobsift.sources.table import Batch, empty_frame
+from jobsift.sources.table import Batch, Table, empty_frame
 
 BatchWriter = Callable[[DataFrame, Batch], None]
 
@@ -46,6 +47,21 @@ class StreamRun:
         with session_settings(spark, settings):
             return writer.start(checkpointLocation=self.checkpoint)
 
+    def follow(self, source: Table, target: Table, write: BatchWriter) -> StreamingQuery:
+        """Pass the ``changes`` of a table to ``write``, which commits them to ``target``.
+
+        The target records the version that it has reached, so each change is taken exactly once,
+        however far the stream lags and whichever jobs write the source.
+        """
+
+        def catch_up(versions: DataFrame, batch: Batch) -> None:
+            reached = target.progress(batch.writer) or 0
+            newest = versions.agg(F.max("number")).first()[0] or 0
+            if newest > reached:
+                write(source.changes(reached, newest), Batch(batch.writer, newest))
+
+        return self.start(source.follow_versions(), catch_up)
+
     def _stream_id(self, spark: SparkSession) -> str:
         """The id that lasts exactly as long as the batch numbers keep rising."""
         return json.loads(Folder(spark, self.checkpoint).read_text("metadata"))["id"]

@@ -4,8 +4,10 @@ import os
 
 import pytest
 
+from jobsift.queries.catalog import QUERIES
 from jobsift.session import build_session, session_settings
 from tests import made_up
+from tests.helpers import tuples
 
 
 @pytest.fixture(scope="session")
@@ -38,13 +40,20 @@ def cluster_like(spark, monkeypatch):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_data(data_folder):
+    return f"{data_folder}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_data(data_folder):
+    return f"{data_folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +64,14 @@ def odd_data(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory):
     return made_up.write_dataset(spark, tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def run_query(spark, tmp_path_factory):
+    """Run a query over the given rows, all other tables being empty; returns sorted tuples."""
+
+    def run(name, **tables):
+        data_dir = made_up.write_small_dataset(tmp_path_factory.mktemp(name), tables)
+        return tuples(QUERIES[name](spark, data_dir))
+
+    return run

@@ -10,6 +10,7 @@ from unittest.mock import patch
 import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from jobsift.session import session_settings
 from jobsift.sources.dataset import TABLES
@@ -57,6 +58,19 @@ def final_plan(rows):
     return printed.getvalue().split("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def listed_folders():
+    """Yield a function that tells a label's values in all table folders that Spark was given."""
+    load, labels = DataFrameReader.load, set()
+
+    def load_and_note(reader, paths=None, *arguments, **options):
+        labels.update(label for path in paths for label in path.split("/") if "=" in label)
+        return load(reader, paths, *arguments, **options)
+
+    with patch.object(DataFrameReader, "load", load_and_note):
+        yield lambda name: {label.split("=")[1] for label in labels if label.startswith(f"{name}=")}
+
+
 class Stopped(Exception):
     """Stands for a job that was killed."""
 

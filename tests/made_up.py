@@ -5,6 +5,7 @@ import random
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,8 +23,12 @@ def at(moment):
 def frame(spark, schema, rows):
     """A DataFrame from dicts, whose missing fields are null, or from whole tuples."""
     struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(_arrow_table(struct, rows), struct)
+
+
+def _arrow_table(struct, rows):
     dicts = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(dicts, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(dicts, to_arrow_schema(struct))
 
 
 def post(tid, text=ADVERT, created_at="2018-04-28 12:00:00", **fields):
@@ -44,6 +49,15 @@ def status(seq, tid, text=ADVERT, day=23, tags=("hiring",), **fields):
     } | fields
 
 
+def listing(key, tid, job_list="Chef", company="Acme", location="Reno", run_ts="2018-04-01"):
+    named = {"job_list": job_list, "company_name": company, "location": location}
+    return {"listing_id": key, "tid": tid, "run_ts": at(run_ts)} | named
+
+
+def reply(tid, *names, kind="ORGANIZATION", error=None):
+    return tid, [(name, kind) for name in names], error, at("2018-04-28")
+
+
 def posts(spark, *rows):
     return frame(spark, schemas.POSTS, rows)
 
@@ -58,6 +72,14 @@ def write_dataset(spark, folder, tables):
     return str(folder)
 
 
+def write_small_dataset(folder, tables):
+    """Like ``write_dataset``, with a single file for each table and no Spark job."""
+    for name, schema in TABLES.items():
+        rows = _arrow_table(StructType.fromDDL(schema), tables.get(name, []))
+        pq.write_table(rows, f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 _FRAGMENTS = [
     *"Sales|SALESdeveloper|immediately|Dev\tOps|Dev  Ops|dev ops|chef|ſales".split("|"),
     *"Software Engineer|softwareengineer|Vice President/Chef|Vice President".split("|"),
@@ -176,12 +198,16 @@ def odd_tables(size=240):
     requests = [(index, moment(4), pick(_JOB_LISTS), pick(_PLACES)) for index in range(size // 2)]
     long_text = " ".join(f"w{a}{b}" for a in "abcdefghijklm" for b in "abcdefghijklm")
     more_names = ["acme labs west", "Labs West End", "West", "End", "café 24", "...", "Palo Alto"]
+    shared = ["Nova Labs\nhires", "RT @ann: Nova La…", "RT @ann: RT @ann: Nova La…", "RT @Ann: …"]
+    chain = [post(BIG_ID - 9 + n, text, user_name="ann") for n, text in enumerate(shared)]
+    unlisted = [{"name": name, "type": "ORGANIZATION"} for name in ("NOVA-labs", "Nowhere")]
+    chain_replies = [(row["tid"], unlisted, None, row["stored_at"]) for row in chain]
     return {
-        "posts": [*map(odd_post, range(size - 1)), post(BIG_ID + size - 1, long_text)],
+        "posts": [*map(odd_post, range(size - 1)), post(BIG_ID + size - 1, long_text), *chain],
         "statuses": deliveries + deliveries[::5],
         "status_lines": [(3 * n, f"file-{n % 3}", line) for n, line in enumerate(lines)],
         "listings": [*map(odd_listing, range(size))],
-        "annotations": [odd_reply(index) for index in range(size + 20) if index % 4 != 1],
+        "annotations": [odd_reply(n) for n in range(size + 20) if n % 4 != 1] + chain_replies,
         "search_requests": requests + requests[::4],
         "gazetteer": [(name, pick(_TYPES)) for name in (_NAMES + more_names) * 3],
         "hashtag_lexicon": [*zip(["#Jobs", " #JOBS ", "ÉTÉ", "#", "", "#t0", "##tea", "x"])],

@@ -45,16 +45,19 @@ def test_from_posts_to_search(jobsift, check):
     assert "failed" in jobsift("enrich --listings OUT/all --replies OUT/replies --final OUT/final")
     expected = sql.tagged_and_enriched(sql.upserted(sql.DELIVERIES))
     check(stores.listing_store, "final", f"FROM {expected}")
-    assert "Oakland" in jobsift("search --listings OUT/final --job chef --location oakland")
+    found = jobsift("search --listings OUT/final --job chef --location oakland")
+    jobsift("publish-search --listings OUT/final --table OUT/search")
+    assert "Oakland" in found == jobsift("search --table OUT/search --job chef --location oakland")
 
 
 def test_ingest_commands(jobsift, check):
     statuses = "--statuses IN/statuses.parquet"
-    assert "accepted=" in jobsift(f"poll {statuses} --posts OUT/polled")
+    assert "accepted=" in jobsift(f"poll {statuses} IN/statuses.parquet --posts OUT/polled")
     check(stores.post_store, "polled", f"FROM {sql.latest(sql.POLLED)}")
     days = "--since 2018-04-24 --until 2018-04-26"
     report = jobsift(f"backfill {statuses} --posts OUT/old --cities Cupertino 'Palo Alto' {days}")
     assert report.count("2018-04-25") == 2
+    assert "superseded" in jobsift(f"ingest-batches {statuses} --posts OUT/all --quarantine OUT/q")
     tables = "--posts OUT/posts --listings OUT/listings --final OUT/final"
     jobsift(f"job-board {statuses} --gazetteer IN/gazetteer.parquet {tables}")
     check(stores.listing_store, "final", checking_sql("statuses_to_job_board"))
@@ -65,6 +68,9 @@ def test_stream_commands(spark, jobsift, check, odd_data, tmp_path):
     tables = "--posts OUT/posts --quarantine OUT/bad"
     jobsift(f"stream-ingest --files OUT/landed {tables} --checkpoint OUT/a --once")
     check(stores.post_store, "posts", f"FROM {sql.latest(sql.POLLED)}")
+    output = "--gazetteer IN/gazetteer.parquet --final OUT/final"
+    jobsift(f"stream-listings --files OUT/posts {output} --checkpoint OUT/c --once")
+    check(stores.listing_store, "final", checking_sql("statuses_to_job_board"))
     jobsift("stream-trends --files IN/posts.parquet --output OUT/trends --checkpoint OUT/b --once")
     check(stores.period_trend_store, "trends", checking_sql("stream_window_trends"))
 

@@ -12,7 +12,7 @@ from jobsift.operators.statuses import flatten_statuses, ingest_totals, parse_li
 from jobsift.plans import ingest
 from jobsift.scope import Scope
 from jobsift.sources import landing, stores
-from tests.helpers import assert_same_rows, column, stop_before_commit, tuples
+from tests.helpers import assert_same_rows, column, listed_folders, stop_before_commit, tuples
 from tests.made_up import BIG_ID, at, frame, post, posts, status, statuses
 
 
@@ -70,7 +70,53 @@ def test_later_files_win_and_loading_again_changes_nothing(spark, store, tmp_pat
     for _ in range(2):
         ingest.load_lines(landing.read_lines(spark, str(folder)), store, quarantine)
         assert column(store.read(), "text") == ["third", "a"]
-        assert tuples(quarantine.read()) == [(2, f"file:{folder}/z.jsonl", "oops", "malformed")]
+        bad_line = (1_000_000_001, f"file:{folder}/z.jsonl", "oops", "malformed")
+        assert tuples(quarantine.read()) == [bad_line]
+
+
+@pytest.mark.parametrize("order", [("old", "new"), ("new", "old")])
+def test_the_later_folder_wins_whichever_is_loaded_first(spark, store, tmp_path, order):
+    quarantine = stores.quarantine_store(spark, f"{tmp_path}/quarantine")
+    landed = {"old": (at("2018-05-01"), 50), "new": (at("2018-05-01 00:00:01"), 1)}
+    for name in order:
+        (time, lines), file = landed[name], tmp_path / name / "poll.jsonl"
+        file.parent.mkdir()
+        file.write_text(f'{{"id": 1, "text": "{name}"}}\r\n' * lines)
+        os.utime(file, (0, time.timestamp()))
+        ingest.load_lines(landing.read_lines(spark, str(file.parent)), store, quarantine)
+    assert tuples(store.read().select("text", "stored_at")) == [("new", landed["new"][0])]
+
+
+def test_every_row_of_every_batch_is_accounted_for(spark, store, tmp_path):
+    quarantine = stores.quarantine_store(spark, f"{tmp_path}/quarantine")
+    ingest.import_posts(posts(spark, post(1, "stored")), store)
+    tables = [statuses(spark, *[status(1, 1, "polled")] * 2), statuses(spark, status(17, 2))]
+    raw = ['{"id": 2, "text": "early"}', "", '{"id": 2, "text": "landed"}']
+    lines = frame(spark, schemas.STATUS_LINES, [(n, "f", line) for n, line in enumerate(raw)])
+    with stop_before_commit(tmp_path / "posts"):
+        ingest.ingest_batches(tables, [lines], store, quarantine)
+    assert tuples(ingest.ingest_batches(tables, [lines], store, quarantine)) == [
+        ("status_lines", "f", 3, 1, 1, 1, 0),
+        ("statuses", "2018-04-29 00:01:00.000000", 2, 0, 1, 0, 1),
+        ("statuses", "2018-04-29 00:17:00.000000", 1, 0, 1, 0, 0),
+    ]
+    assert column(store.read(), "text") == ["polled", "landed"]
+    assert tuples(quarantine.read()) == [(1, "f", "", "blank")]
+
+
+def test_a_small_batch_lists_only_the_folders_of_its_ids(spark, store):
+    daily_id = 1 << 46
+    history = (post(day * daily_id, created_at=f"2018-04-{day}") for day in range(10, 22))
+    ingest.import_posts(posts(spark, *history), store)
+    with listed_folders() as listed:
+        assert ingest.poll(statuses(spark, status(1, 23 * daily_id)), store).accepted == 1
+    assert listed("day") == {"2018-04-21"}
+
+    old_and_new = statuses(spark, status(2, 10 * daily_id, day=10), status(3, 23 * daily_id + 1))
+    with listed_folders() as listed:
+        ingest.upsert_posts(flatten_statuses(old_and_new), store)
+    assert listed("day") == {"2018-04-10", "2018-04-23"}
+    assert column(store.read(), "ingest_seq") == [2, *[None] * 11, 1, 3]
 
 
 def test_batches_merge_to_the_same_store_in_any_order(spark, tmp_path):

@@ -1,7 +1,5 @@
 """Reruns, stops and partial updates of the batch jobs, on made-up posts."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,12 +10,14 @@ from jobsift.operators.tagging import GazetteerTagger
 from jobsift.operators.trends import word_counts as count_words
 from jobsift.plans import listings as jobs
 from jobsift.plans import word_counts
+from jobsift.plans.ingest import import_posts
 from jobsift.plans.job_board import publish_job_board
 from jobsift.plans.trends import publish_trends
 from jobsift.scope import ROOT, Scope
 from jobsift.sources import stores
+from jobsift.sources.export import TextExport
 from jobsift.sources.table import Batch
-from tests.helpers import assert_same_rows, column, stop_before_commit, tuples
+from tests.helpers import assert_same_rows, column, listed_folders, stop_before_commit, tuples
 from tests.made_up import at, frame, post, posts, status, statuses
 
 RUN = "2018-04-29 00:00:00"
@@ -75,6 +75,24 @@ def test_a_stopped_rebuild_keeps_its_finished_runs(spark, table, tmp_path):
     assert column(table.read(), "text") == ["anew"] * 4
 
 
+@pytest.mark.parametrize("runs_per_step", [1, 32])
+def test_a_rebuild_leaves_other_runs_alone(spark, table, runs_per_step):
+    for run_time in ("2018-04-22 08:00:00", "2018-04-20 15:59:59"):
+        jobs.extract_run(posts(spark, post(9, "other")), table, run_time)
+    ends = posts(spark, post(1, "first", "2018-04-20 12:00"), post(2, "last", "2018-04-25"))
+    jobs.rebuild(ends, table, "gaps", runs_per_step=runs_per_step)
+    assert column(table.read(), "text") == ["first", "last", "other", "other"]
+
+
+def test_rebuilding_a_run_lists_only_its_days(spark, table, tmp_path):
+    store = stores.post_store(spark, f"{tmp_path}/posts")
+    import_posts(daily_posts(spark, "stored"), store)
+    with listed_folders() as listed:
+        jobs.rebuild_runs(store, table, "2018-04-21 12:00:00", "2018-04-21 12:00:00")
+    assert listed("day") == {"2018-04-20", "2018-04-21"}
+    assert column(table.read(), "tid") == [21]
+
+
 def test_placeholder_dates_do_not_stop_a_rebuild(spark, table):
     times = ["0001-01-01", "2018-04-20", "9999-12-31 23:59:59"]
     rows = posts(spark, *(post(n, created_at=time) for n, time in enumerate(times)))
@@ -106,6 +124,18 @@ def test_repairing_twice_gives_the_same_rows(spark, tmp_path):
         assert tuples(repaired) == [("B", 2, ["Sales", "", "Sales"], [])]
 
 
+def test_enriching_after_a_refresh_equals_a_fresh_build(spark, table, tmp_path):
+    final, replies = stores.listing_store(spark, f"{tmp_path}/f"), frame(spark, schemas.REPLIES, [])
+    jobs.rebuild(posts(spark, post(1), post(2)), table, "initial")
+    for scope in (ROOT, Scope("trial")):
+        jobs.enrich(table.read(), replies, final, scope)
+    changed = posts(spark, post(1, created_at="2018-04-01"), post(2, created_at=None))
+    jobs.refresh(changed, table)
+    assert jobs.enrich(table.read(), replies, final)["listings"] == 1
+    assert_same_rows(final.read(stores.in_scope(ROOT)), extract_by_period(changed))
+    assert final.read().count() == 3
+
+
 def test_recent_enrichment_leaves_older_rows_alone(spark, table):
     listings = extract_by_period(posts(spark, post(1, created_at="2018-04-20"), post(2), post(3)))
 
@@ -144,14 +174,15 @@ def test_republishing_trends_replaces_only_that_run(spark, tmp_path):
     assert tuples(tables.pairs.read()) == [("green", "tea", 1, 0.0, at(EARLIER_RUN))]
 
 
-def test_an_export_has_as_many_files_as_asked_for(spark, tmp_path):
-    export = stores.text_export(spark, str(tmp_path))
+def test_any_reader_sees_only_the_last_export_with_its_number_of_files(spark, tmp_path):
+    export = TextExport(spark, str(tmp_path))
     rows = posts(spark, post(1, "null ' NULL"), post(2, "null"), post(3, "tea", ancestor="other"))
     for shards in (5, 1, 0):
         word_counts.export_word_counts(rows, export, shards=shards)
         assert tuples(word_counts.read_export(export)) == [("'", 1), ("null", 2)]
-        (folder,) = export.live_paths()
-        assert len(list(Path(folder.removeprefix("file:")).glob("*.txt"))) == max(shards, 1)
+        plain = spark.read.text(str(tmp_path)).select("value")
+        assert tuples(plain.where("value NOT LIKE '#%'")) == [("'\t1",), ("null\t2",)]
+        assert len(plain.inputFiles()) == max(shards, 1)
 
 
 def test_equal_lines_stay_apart_and_a_second_import_adds_none(spark, tmp_path):

@@ -8,14 +8,19 @@ import pytest
 
 from jobsift import schemas
 from jobsift.operators.audits import poll_progress
+from jobsift.operators.selection import hiring_posts
+from jobsift.operators.statuses import flatten_statuses
+from jobsift.operators.tagging import GazetteerTagger
+from jobsift.plans.ingest import load_lines, upsert_posts
 from jobsift.queries import streams
 from jobsift.queries.catalog import QUERIES, checking_sql
 from jobsift.sources import landing, stores
+from jobsift.sources.dataset import load
 from jobsift.streaming import counters, ingest, listings
-from jobsift.streaming.replay import replay
+from jobsift.streaming.replay import LineFeed, replay
 from jobsift.streaming.runner import StreamRun
 from tests.helpers import assert_same_rows, column, run_sql, stop_before_commit, tuples
-from tests.made_up import at, frame, post, status
+from tests.made_up import at, frame, post, status, statuses
 
 
 class Inbox:
@@ -64,15 +69,66 @@ def test_ingest_on_a_timer_keeps_the_newest_and_sets_bad_lines_aside(spark, tmp_
     store = stores.post_store(spark, f"{tmp_path}/posts")
     quarantine = stores.quarantine_store(spark, f"{tmp_path}/quarantine")
 
-    statuses = landing.stream_statuses(spark, str(folder), max_files=1)
+    lines = landing.stream_lines(spark, str(folder), max_files=1)
     run = StreamRun(f"{tmp_path}/checkpoint", every="100 milliseconds")
-    stream = ingest.start_ingest(statuses, store, quarantine, run)
+    stream = ingest.start_ingest(lines, store, quarantine, run)
     try:
         stream.processAllAvailable()
     finally:
         stream.stop()
     assert column(store.read(), "ingest_seq") == [1, 9]
-    assert column(quarantine.read(), "raw_line", "file_name") == ['{"id": 5, "cut']
+    assert column(quarantine.read(), "reason", "line_id") == ["malformed", "no_id"]
+
+
+def test_lines_without_delivery_numbers_stream_in_as_they_load(spark, small_data, tmp_path):
+    lines = load(spark, small_data, "status_lines")
+    loaded, streamed = (stores.post_store(spark, f"{tmp_path}/{name}") for name in "ab")
+    set_aside, also_aside = (stores.quarantine_store(spark, f"{tmp_path}/{name}") for name in "cd")
+    load_lines(lines, loaded, set_aside)
+    start = partial(ingest.start_ingest, store=streamed, quarantine=also_aside)
+    replay(start, LineFeed(lines, "line_id"))
+    expected = hiring_posts(loaded.read()).select(*schemas.POST_COLUMNS)
+    assert_same_rows(streamed.read().dropna(subset="stored_at").select(expected.columns), expected)
+    assert_same_rows(*(bad.read().select("raw_line", "reason") for bad in (set_aside, also_aside)))
+    assert not expected.isEmpty()
+
+
+def test_followers_take_back_replaced_posts_however_far_they_lag(spark, run, tmp_path):
+    store = stores.post_store(spark, f"{tmp_path}/posts")
+    final = stores.listing_store(spark, f"{tmp_path}/final")
+    counts = stores.period_trend_store(spark, f"{tmp_path}/counts")
+    tagger = GazetteerTagger(frame(spark, schemas.GAZETTEER, [("Acme", "ORGANIZATION")]))
+
+    def deliver(*rows):
+        upsert_posts(flatten_statuses(statuses(spark, *rows)), store)
+
+    def catch_up():
+        listings.follow_listings(store, tagger, final, run).awaitTermination()
+        counters.follow_period_trends(store, counts, StreamRun(f"{tmp_path}/b")).awaitTermination()
+
+    catch_up()
+    deliver(status(1, 1, "tea"), status(2, 2, "tea"), status(3, 3, "tea"))
+    catch_up()
+    deliver(status(4, 1, "passing", day=25))
+    with stop_before_commit(tmp_path / "counts"):
+        catch_up()
+    deliver(status(5, 1, "acme", day=27))
+    deliver(status(6, 2, "undated", created_at=None), status(0, 3, "outdated"))
+    catch_up()
+    early, late = at("2018-04-24 00:00"), at("2018-04-28 04:00")
+    listed = final.read().select("tid", "company_name", "run_ts")
+    assert tuples(listed) == [(1, "Acme", late), (3, "poster", early)]
+    assert tuples(counts.read()) == [(early, "word", "tea", 1), (late, "word", "acme", 1)]
+
+
+def test_a_post_that_comes_again_keeps_one_listing(spark, run, tmp_path):
+    inbox = Inbox(spark, tmp_path / "landed", schemas.POSTS)
+    final = stores.listing_store(spark, f"{tmp_path}/final")
+    tagger = GazetteerTagger(frame(spark, schemas.GAZETTEER, []))
+    for day in (20, 25):
+        inbox.land(post(1, "old", f"2018-04-{day}"), post(1, f"new {day}", f"2018-04-{day} 01:00"))
+        listings.start_listings(inbox.stream, tagger, final, run).awaitTermination()
+        assert column(final.read(), "text") == [f"new {day}"]
 
 
 def test_poll_counts_survive_a_stop_between_their_two_tables(spark, run, tmp_path):
@@ -109,7 +165,10 @@ def test_either_stream_may_run_days_ahead(spark, run, tmp_path, replies_first):
     asked = Inbox(spark, tmp_path / "listings", schemas.FLAT_LISTINGS)
     told = Inbox(spark, tmp_path / "replies", schemas.ANNOTATIONS)
     final = stores.answered_listing_store(spark, f"{tmp_path}/final")
+    received = stores.received_reply_store(spark, f"{tmp_path}/received")
+    start = partial(listings.start_reply_join, asked.stream, told.stream, final, received, run)
     times = [
+        ("1969-12-31", "1969-12-31 01:00"),
         ("2018-04-01", "2018-04-01 00:00"),
         ("2018-04-01", "2018-04-01 04:00"),
         ("2018-04-01", "2018-04-01 04:00:00.000001"),
@@ -117,9 +176,10 @@ def test_either_stream_may_run_days_ahead(spark, run, tmp_path, replies_first):
     ]
     runs = [{"listing_id": str(n), "tid": n, "run_ts": at(t)} for n, (t, _) in enumerate(times)]
     replies = [(n, [("Reno", "LOCATION")], None, at(t)) for n, (_, t) in enumerate(times)]
-    (ahead, early), behind = [(asked, runs), (told, replies)][:: -1 if replies_first else 1]
-    for inbox, rows in [(ahead, early), (ahead, early[-1:]), (ahead, early[-1:]), behind]:
+    sides = [(asked, runs), (told, replies)]
+    (ahead, early), (behind, late) = sides[::-1] if replies_first else sides
+    for inbox, rows in [(ahead, early), (ahead, early[-1:]), (behind, late[-1:]), (behind, late)]:
         inbox.land(*rows)
-        listings.start_reply_join(asked.stream, told.stream, final, run).awaitTermination()
-    assert column(final.read(), "answered") == [True, True, False, False]
-    assert column(final.read(), "location") == ["Reno", "Reno", "", ""]
+        start().awaitTermination()
+    assert column(final.read(), "answered") == [True, True, True, False, False]
+    assert column(final.read(), "location") == ["Reno", "Reno", "Reno", "", ""]

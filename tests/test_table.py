@@ -91,6 +91,16 @@ def test_a_repeated_batch_counts_once_and_zeros_go(spark, table):
     assert tuples(table.read()) == [("a", "y", 2), ("b", "z", 7)]
 
 
+def test_changes_leave_out_rows_that_were_only_rewritten(spark, table):
+    table.upsert(frame(spark, SCHEMA, [("a", "x", 10), ("c", "new", 1)]))
+    table.upsert(frame(spark, SCHEMA, [("a", "x", 20)]))
+    table.compact()
+    assert tuples(table.changes(0, 1)) == [(*row, 1) for row in START]
+    assert tuples(table.changes(1, 3)) == [("a", "x", 1, -1), ("a", "x", 20, 1), ("c", "new", 1, 1)]
+    assert not any("part=b" in file for file in table.changes(1, 3).inputFiles())
+    assert tuples(table.changes(3, 4)) == []
+
+
 def test_the_slower_of_two_writers_fails(spark, table):
     def overtaken(stored, incoming):
         table.append(frame(spark, SCHEMA, [("c", "first", 1)]))
