@@ -47,7 +47,7 @@ class BestFit:
         return min(self.tokens, int(np.sqrt(self.capacity[2])))
 
     def place(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bin of each piece and its offset there. Equal pieces are placed in the given order."""
+        """The bin of each piece and its offset there. Equal pieces go in the given order."""
         if len(lengths) and not 0 <= lengths.min() <= lengths.max() <= self.longest_piece:
             raise ValueError(f"a piece must have 0 to {self.longest_piece} tokens")
         capacity = self.capacity[:, None]

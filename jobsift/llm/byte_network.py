@@ -75,7 +75,7 @@ class ByteNetwork:
 
     @classmethod
     def fit(cls, examples: Sequence[tuple[str, int]], steps: int, seed: int = 0) -> "ByteNetwork":
-        """Minimise cross-entropy with Adam. Each step draws texts, and chunks from all over them."""
+        """Minimise cross-entropy with Adam. A step draws texts, and chunks from all over them."""
         random = np.random.default_rng(seed)
         network = cls.untrained(random)
         if not examples:

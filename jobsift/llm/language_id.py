@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from jobsift.llm.ftrl import Ftrl, SparseRow, best_temperature, softmax
 from jobsift.llm.hashing import runs
-from jobsift.llm.tasks import as_strings, bounded_slices, map_texts, ship_library
+from jobsift.llm.tasks import as_strings, bounded_slices, map_texts
 from jobsift.llm.training_sample import SampleBound, labelled_sample
+from jobsift.sources.shipping import ship_library
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from jobsift.llm.hashing import runs, scramble
 from jobsift.llm.reranking import NEIGHBOURS, Block, Shortlists
 from jobsift.llm.stable_hash import StableHash
-from jobsift.llm.tasks import ship_library
 from jobsift.operators.ranking import top_per_group
 from jobsift.session import task_count
 from jobsift.sources.scratch import staged
+from jobsift.sources.shipping import ship_library
 
 NUMBERS_PER_CELL = 2 << 20
 
@@ -73,7 +73,8 @@ def nearest_neighbours(
     if starved.isEmpty():
         return found
     one_bucket = replace(family, tables=1, hashes=1, width=math.inf, probes=1)
-    return _ranked(found.union(_search(vectors, starved, _lay_out(vectors, rows, one_bucket), k)), k)
+    exact = _search(vectors, starved, _lay_out(vectors, rows, one_bucket), k)
+    return _ranked(found.union(exact), k)
 
 
 def _search(vectors: DataFrame, queries: DataFrame, layout: "_Layout", k: int) -> DataFrame:

@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from jobsift.llm.best_fit import BestFit
-from jobsift.llm.tasks import Memo, as_strings, bounded_slices, ship_library
+from jobsift.llm.tasks import Memo, as_strings, bounded_slices
 from jobsift.llm.token_counts import byte_alphabet
+from jobsift.sources.shipping import ship_library
 
 PIECES_PER_GROUP = 50_000
 TEXT_BYTES_PER_GROUP = 24 << 20

@@ -121,7 +121,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and a digest of each document's plain secrets, and the spans of all, decoded or not."""
+    """Counts and a digest of each document's plain secrets, and the spans of decoded ones too."""
     secrets = secret_scan.find_secrets("text").alias("secrets")
     found = _documents(spark, data_dir).select("doc_id", secrets)
     plain = F.filter("secrets", lambda secret: F.size(secret.layers) == 0)

@@ -63,10 +63,10 @@ def redact_documents(docs: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
     """
 
     def changed(texts: list[str]) -> pa.Array:
-        redacted = (redact(text, mask) for text in texts)
-        return pa.array([new if new != old else None for old, new in zip(texts, redacted)], "string")
+        versions = ((text, redact(text, mask)) for text in texts)
+        return pa.array([new if new != old else None for old, new in versions], pa.string())
 
-    rows = docs.select(F.struct("*").alias("row"), map_texts("text", changed, "string").alias("new"))
+    rows = docs.select(F.struct("*"), map_texts("text", changed, "string")).toDF("row", "new")
     row = F.col("row").withField("text", F.coalesce("new", "row.text"))
     if "n_chars" in docs.columns:
         length = F.length("new").cast(docs.schema["n_chars"].dataType)

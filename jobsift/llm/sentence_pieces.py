@@ -17,7 +17,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from jobsift.llm.tasks import Memo, list_array, map_texts, ship_library
+from jobsift.llm.tasks import Memo, list_array, map_texts
+from jobsift.sources.shipping import ship_library
 
 _SPACE = "\u2581"
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")

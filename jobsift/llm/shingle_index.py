@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from jobsift.llm.hashing import runs, scramble
-from jobsift.llm.tasks import bounded_slices, ship_library
+from jobsift.llm.tasks import bounded_slices
 from jobsift.session import task_count
+from jobsift.sources.shipping import ship_library
 
 TEXT_BYTES_PER_BUCKET = 8 << 20
 FAN_OUT = (256, 1024)

@@ -17,7 +17,7 @@ _SHORTLIST_FACTOR = 2
 
 @dataclass(frozen=True)
 class StableHash:
-    """``tables`` of ``hashes`` projections each; a query visits ``probes`` buckets a table on average."""
+    """``tables`` of ``hashes`` projections, in which a query visits about ``probes`` buckets."""
 
     dimensions: int
     tables: int
@@ -58,7 +58,7 @@ class StableHash:
         return (vectors @ directions).reshape(-1, *shifts.shape) / self.width + shifts
 
     def _names(self, slots: np.ndarray) -> np.ndarray:
-        """A name is linear in the slots, modulo 2^64, so a step across a boundary is an addition."""
+        """A name is linear in the slots, modulo 2^64, so crossing a boundary is an addition."""
         _, _, strides, origins = self._randomness
         return (slots.astype(np.int64) * strides).sum(axis=-1) + origins
 
@@ -82,4 +82,4 @@ def _perturbations(hashes: int, count: int) -> np.ndarray:
             extended = cost + expected[further]
             heappush(heap, (extended - expected[crossed[-1]], (*crossed[:-1], further)))
             heappush(heap, (extended, (*crossed, further)))
-    return np.array([[edge in crossed for edge in range(2 * hashes)] for crossed in chosen], np.int64)
+    return np.array([np.isin(range(2 * hashes), crossed) for crossed in chosen], np.int64)

@@ -20,7 +20,7 @@ class SampleBound:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> list[tuple]:
-    """(text, label) pairs from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``).
+    """Pairs of a ``text`` from ``docs`` and a ``label`` from ``labels``, matched by ``doc_id``.
 
     Texts are whole and distinct, and are chosen and ordered by a hash, so the sample depends on
     neither partitioning nor copies. A null text is empty, and null labels are left out, as is a

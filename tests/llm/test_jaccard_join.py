@@ -94,7 +94,7 @@ def test_hot_shingles_tiny_shards_and_several_shuffles_change_nothing(cluster_li
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
-    rows = [(5, text), (5, text), (3, f"{text} end"), (8, other), (8, other), (None, "x"), (9, None)]
+    rows = [*[(5, text), (8, other)] * 2, (3, f"{text} end"), (None, "x"), (9, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("7 AS row", "*")
     kept = jaccard_join.drop_near_duplicates(docs)
     assert tuples(kept) == [(7, 3, f"{text} end"), (7, 8, other), (7, 9, None)]

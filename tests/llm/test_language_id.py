@@ -52,7 +52,7 @@ def test_document_frequencies_cover_all_documents(spark):
 
 def test_the_l1_penalty_drops_uninformative_features():
     labels = [n % 2 for n in range(400)]
-    rows = [(np.array([label, 2 + n // 2]), np.ones(2, np.float32)) for n, label in enumerate(labels)]
+    rows = [(np.array([label, 2 + n // 2]), np.ones(2)) for n, label in enumerate(labels)]
     features, weights = Ftrl(l1=1.0).fit(rows, labels, classes=2)
     assert features.tolist() == weights.argmax(axis=1).tolist() == [0, 1]
     assert len(Ftrl(l1=0.0).fit(rows, labels, classes=2)[0]) > 100

@@ -44,7 +44,8 @@ def test_damage_is_never_skipped(split):
 
 
 def test_pages_come_back_with_their_payloads_and_revisits(cluster_like, tmp_path):
-    bodies = [*ODD_TEXTS * 2, *["x" * 99, "é" * 50, "a\r\n\r\nWARC/1.1\r\n\r\n"] * 9, prose(1, 90_000)]
+    often = ["x" * 99, "é" * 50, "a\r\n\r\nWARC/1.1\r\n\r\n"]
+    bodies = [*ODD_TEXTS * 2, *often * 9, prose(1, 90_000)]
     rows = [(n, [None, "http://x.test/a b\r\nc: é"][n % 2], html) for n, html in enumerate(bodies)]
     pages = cluster_like.createDataFrame(rows, PAGES).selectExpr("*", "1 AS digest", "2 AS n")
     payloads, expected = [(html or "").encode() for html in bodies], []
