@@ -154,13 +154,12 @@ WITH sought AS (
     SELECT coalesce(job, 'Anything') AS job, coalesce(asked_place, 'Bay Area') AS location,
         count(*) AS n
     FROM {_REQUESTS_SQL} GROUP BY 1, 2
-), counts AS (
-    SELECT job, location, coalesce(n, 0) AS searches, coalesce(f.listings, 0) AS listings
+), shares AS (
+    SELECT job, location, coalesce(n, 0) AS searches, coalesce(f.listings, 0) AS listings,
+        coalesce(n, 0) / (SELECT sum(n) FROM sought) AS search_share,
+        coalesce(f.listings, 0) / nullif((SELECT count(*) FROM listings), 0) AS listing_share
     FROM sought FULL JOIN ({SEARCH_FACETS_SQL}) f USING (job, location))
-SELECT *, searches / (SELECT sum(n) FROM sought) AS search_share,
-    listings / nullif((SELECT count(*) FROM listings), 0) AS listing_share,
-    search_share / nullif(listing_share, 0) AS ratio
-FROM counts"""
+SELECT *, search_share / nullif(listing_share, 0) AS ratio FROM shares"""
 
 
 def publish_search_table(spark: SparkSession, data_dir: str) -> DataFrame:
