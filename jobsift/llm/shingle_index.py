@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -29,7 +30,7 @@ _MOST_HOT_SHINGLES = 1_000_000
 _BUCKETS_PER_TASK = 64
 # Keys below this are no shingles: each document also posts the size of its set.
 _FIRST_SHINGLE = np.uint64(1 << 63)
-_PARCELS = "bucket bigint, keys binary, doc_gaps binary"
+_PARCELS = "bucket bigint, source bigint, keys binary, doc_gaps binary"
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -69,7 +70,9 @@ def _list_entries(docs: DataFrame, width: int) -> DataFrame:
     """Bring equal shingles together in buckets of bounded size, and read the lists off them.
 
     Postings travel in packed parcels. To keep those large, one shuffle splits a bucket only so
-    many ways, and a corpus that needs more buckets is shuffled again.
+    many ways, and a corpus that needs more buckets is shuffled again, each time merging as many
+    sources as it splits buckets. A posting's way depends only on its task and key, so a task that
+    is run again sends it to the same place.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -83,20 +86,20 @@ def _list_entries(docs: DataFrame, width: int) -> DataFrame:
     hot = spark.sparkContext.broadcast(_hot_shingles(docs, rows, width))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source = TaskContext.get().partitionId() % fan_out ** (shuffles - 1)
         for keys, doc_ids in _postings(batches, width):
-            yield from _pack(keys, doc_ids, fan_out, hot.value).to_batches()
-
-    def split_further(parcels: DataFrame, done: int) -> DataFrame:
-        finer = fan_out ** (done + 1)
-        part = F.pmod(F.xxhash64("keys", "doc_gaps"), F.lit(fan_out ** (shuffles - done)))
-        parts = parcels.withColumn("part", part).repartition(tasks, "bucket", "part")
-        return parts.groupBy("bucket", "part").applyInArrow(
-            lambda held: _pack(*_unpack(held), finer, hot.value), _PARCELS
-        )
+            yield from _pack(keys, doc_ids, fan_out, source, hot.value).to_batches()
+
+    def split_further(parcels: DataFrame, finer: int) -> DataFrame:
+        def repack(held: pa.Table) -> pa.Table:
+            return _pack(*_unpack(held), finer, held["source"][0].as_py() // fan_out, hot.value)
+
+        groups = parcels.repartition(tasks, "bucket", "source").groupBy("bucket", "source")
+        return groups.applyInArrow(repack, _PARCELS)
 
     parcels = docs.mapInArrow(post, _PARCELS)
-    for done in range(1, shuffles):
-        parcels = split_further(parcels, done)
+    for shuffle in range(2, shuffles + 1):
+        parcels = split_further(parcels, fan_out**shuffle)
     return parcels.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(
         lambda held: _read_lists(*_unpack(held), hot.value),
         "doc_id bigint, length bigint, name bigint, weight bigint",
@@ -127,7 +130,9 @@ def _postings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
             yield keys, np.concatenate([doc_ids.repeat(sizes), doc_ids])
 
 
-def _pack(keys: np.ndarray, doc_ids: np.ndarray, buckets: int, hot: np.ndarray) -> pa.Table:
+def _pack(
+    keys: np.ndarray, doc_ids: np.ndarray, buckets: int, source: int, hot: np.ndarray
+) -> pa.Table:
     """One parcel for each bucket. Sizes and hot shingles are dealt by document instead of key."""
     by_document = (keys < _FIRST_SHINGLE) | np.isin(keys, hot)
     bucket = keys % buckets
@@ -138,6 +143,7 @@ def _pack(keys: np.ndarray, doc_ids: np.ndarray, buckets: int, hot: np.ndarray)
     return pa.table(
         {
             "bucket": [int(bucket[parcel[0]]) for parcel in parcels],
+            "source": [source] * len(parcels),
             "keys": [keys[parcel].tobytes() for parcel in parcels],
             "doc_gaps": [pa.compress(steps, "zstd", asbytes=True) for steps in gaps],
         }
