@@ -25,8 +25,10 @@ from jobsift.sources.scratch import staged
 from jobsift.sources.shipping import ship_library
 
 MIN_REVISIT_BYTES = 100
-SPLIT_BYTES = 32 << 20
+SPLIT_BYTES = 4 << 20
 
+_TASK_BYTES = 32 << 20
+_BUFFER_BYTES = 1 << 20
 _SUFFIX = ".warc.gz"
 _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 512
@@ -94,7 +96,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
     ranges = files.where(F.col("length") > 0).select("path", "length", start.alias("start"))
     ranges = ranges.withColumn("end", F.least(F.col("start") + split_bytes, "length"))
     total_bytes = files.agg(F.sum("length")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // SPLIT_BYTES)
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _TASK_BYTES)
     return ranges.repartition(tasks).mapInArrow(_read_ranges, from_arrow_schema(_RECORDS))
 
 
@@ -140,7 +142,7 @@ def _publish(members: Iterator[bytes], address: str) -> int:
     storage, folder = _locate(address)
     name = f"part-{TaskContext.get().partitionId():05d}{_SUFFIX}"
     draft, count = f"{folder}/.{name}.{uuid.uuid4().hex}", 0
-    with storage.open_output_stream(draft, compression=None, buffer_size=_BATCH_BYTES) as archive:
+    with storage.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as archive:
         for member in chain([first], members):
             archive.write(member)
             count += 1
@@ -164,7 +166,7 @@ def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _read_range(path: str, length: int, start: int, end: int) -> Iterator[Record]:
     storage, name = _locate(path)
-    with io.BufferedReader(storage.open_input_file(name), _BATCH_BYTES) as file:
+    with io.BufferedReader(storage.open_input_file(name), _BUFFER_BYTES) as file:
         try:
             yield from records_starting_in(file, length, start, end)
         except DamagedArchive as error:
