@@ -1,6 +1,7 @@
 """Connected components as a loop of joins and aggregations.
 
 Each iteration is written to the shared folder, so a lost executor costs one iteration at most.
+Only the last one is kept.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.operators.joins import lookup
-from jobsift.sources.scratch import staged
+from jobsift.sources.scratch import LoopStages
 
 _EDGES_PER_CONTRACTION = 2_000_000
 
@@ -27,12 +28,13 @@ def connected_components(
     grows only with the logarithm of the longest chain. In between, each task contracts the edges
     that it happens to hold, which settles most small components at once.
     """
-    edges = _downward(edges).distinct()
+    edges, stages = _downward(edges).distinct(), LoopStages()
     while True:
-        edges = staged(_contract_in_tasks(edges, edges_per_contraction))
+        edges = stages.advance(_contract_in_tasks(edges, edges_per_contraction))
         if _are_stars(edges):
             return edges.toDF("node", "component")
-        edges = _small_star(staged(_large_star(edges)))
+        edges = stages.stage(_large_star(edges, stages.stage(_least_neighbours(edges))))
+        edges = _small_star(edges, stages.stage(_least_neighbours(edges)))
 
 
 def _downward(edges: DataFrame) -> DataFrame:
@@ -41,19 +43,18 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return staged(edges.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("n")))
+    return edges.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("n"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Connect every node's larger neighbours to the least node around it."""
-    least = _least_neighbours(edges).withColumnRenamed("high", "low")
+    least = least.withColumnRenamed("high", "low")
     joined = lookup(edges, least, ["low"], spread_by="high", how="left")
     return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Connect every node and its smaller neighbours to the least of them."""
-    least = _least_neighbours(edges)
     siblings = lookup(edges, least, ["high"], spread_by="low", uses="n").select("low", "least")
     return _downward(siblings.union(least.select("high", "least"))).distinct()
 

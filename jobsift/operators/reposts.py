@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobsift.operators.joins import lookup
 from jobsift.operators.ordering import SplitWindow
-from jobsift.sources.scratch import staged
+from jobsift.sources.scratch import LoopStages, staged
 
 _REPOST = r"(?s)\ART @([A-Za-z0-9_]+): (.*)"
 _ELLIPSIS = "…"
@@ -59,13 +59,14 @@ def _parents(posts: DataFrame, reposts: DataFrame) -> DataFrame:
 
 def _follow_parents(links: DataFrame) -> DataFrame:
     """Each pass doubles how far a link reaches, so a chain takes logarithmically many."""
+    stages = LoopStages()
     while True:
-        links = staged(links)
+        links = stages.advance(links)
         onward = links.selectExpr(
             "tid AS origin_tid", "origin_tid AS next_tid", "origin_author AS author", "hops AS more"
         )
         reached = links.select("origin_tid").distinct()
-        onward = staged(onward.join(reached, "origin_tid", "left_semi"))
+        onward = stages.stage(onward.join(reached, "origin_tid", "left_semi"))
         if onward.isEmpty():
             return links
         links = lookup(links, onward, ["origin_tid"], spread_by="tid", how="left").selectExpr(

@@ -72,6 +72,10 @@ class Folder:
         if not self._fs.rename(self._resolve(source), self._resolve(target)):
             raise OSError(f"cannot move {self / source} to {self / target}")
 
+    def delete(self, name: str) -> None:
+        """Remove a file or folder that the caller has made itself."""
+        self._fs.delete(self._resolve(name), True)
+
     def _resolve(self, name: str):
         return self._hadoop_path(self / name)
 

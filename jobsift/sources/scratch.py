@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobsift.sources.files import Folder
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,7 +42,30 @@ def staged(rows: DataFrame) -> DataFrame:
     in loops, where a checkpoint would carry along size estimates that multiply with every
     iteration. It also takes far less space than a checkpoint.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
+    return _written(rows, scratch_path(rows.sparkSession, "stage"))
+
+
+class LoopStages:
+    """``staged`` for a loop, which frees what it has staged once the next state is written."""
+
+    def __init__(self) -> None:
+        self._paths: list[str] = []
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Stage rows that are needed until the next ``advance``."""
+        self._paths.append(scratch_path(rows.sparkSession, "loop"))
+        return _written(rows, self._paths[-1])
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Stage the loop's next state, then delete everything that this object staged before."""
+        spent, self._paths = self._paths, []
+        state = self.stage(state)
+        for path in spent:
+            parent, _, name = path.rpartition("/")
+            Folder(state.sparkSession, parent).delete(name)
+        return state
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

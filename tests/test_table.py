@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsift.session import session_settings
-from jobsift.sources.scratch import shared_folder
+from jobsift.sources.scratch import LoopStages, shared_folder
 from jobsift.sources.table import Batch, Table
 from tests.helpers import stop_before_commit, tuples
 from tests.made_up import frame
@@ -125,6 +125,14 @@ def test_rows_must_fit_the_declared_schema(spark, table):
         table.append(frame(spark, "shelf string, count bigint", []))
 
 
+def test_a_loop_keeps_only_its_last_state(spark, table):
+    stages = LoopStages()
+    first = stages.advance(table.read())
+    spent = first.inputFiles()
+    assert tuples(stages.advance(stages.stage(first))) == tuples(table.read()) == START
+    assert not any(Path(file.removeprefix("file:")).exists() for file in spent)
+
+
 def session_without_checkpoints(master, setting=None):
     session = Mock()
     session.conf.get.return_value = setting
