@@ -1,6 +1,7 @@
 """Each corpus operator, applied to a whole table of a dataset."""
 
 from datetime import UTC, datetime
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,30 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.duplicate_groups(docs, width=4, threshold=0.85)
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text,
+        lead(word, 3) OVER text) AS shingle
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place
+          FROM worded)
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n - 4, 0)
+), sized AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY 1, 2 HAVING 100 * count(*) >= 85 * (max(a.size + b.size) - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION SELECT other, origin FROM reached JOIN links USING (doc_id))
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_shingles,
+    min(origin) AS component_id
+FROM reached r GROUP BY doc_id"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of each document. A third of them is held out from learning."""
     docs, held_out = inputs.read_table(spark, data_dir, "documents"), _fold(3) == 1
@@ -98,6 +123,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+        if(strlen(payload) >= 100, min(page_id) OVER (PARTITION BY payload), page_id) AS response
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))
+SELECT * EXCLUDE (response), if(response = page_id, 'response', 'revisit') AS record_type,
+    nullif(response, page_id) AS refers_to
+FROM payloads"""
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all embeddings for every fiftieth one, by cosine."""
     vectors = inputs.read_table(spark, data_dir, "embeddings")
