@@ -4,7 +4,7 @@ An input table may be one that another command wrote, or plain Parquet with the
 """
 
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +24,7 @@ from jobsift.queries.catalog import QUERIES
 from jobsift.scope import Scope
 from jobsift.sources import landing, stores
 from jobsift.sources.export import TextExport
-from jobsift.sources.table import Table
+from jobsift.sources.table import Part, Table
 from jobsift.streaming import counters as counter_streams
 from jobsift.streaming import ingest as ingest_streams
 from jobsift.streaming import listings as listing_streams
@@ -200,7 +200,8 @@ def enrich(
     hours: float = ENRICH_HOURS,
 ) -> None:
     """Replace the final table by the enriched listings; with --now, merge only the recent ones."""
-    stored = _read(stores.listing_store(spark, listings), listings, scope)
+    runs = stores.runs_since(now - timedelta(hours=hours)) if now else None
+    stored = _read(stores.listing_store(spark, listings), listings, scope, runs)
     answers = _read(stores.reply_store(spark, replies), replies)
     table = stores.listing_store(spark, final)
     if now:
@@ -383,10 +384,12 @@ def _statuses(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return union_batches(*(spark.read.parquet(path) for path in paths))
 
 
-def _read(table: Table, path: str, scope: Scope | None = None) -> DataFrame:
+def _read(
+    table: Table, path: str, scope: Scope | None = None, part: Part | None = None
+) -> DataFrame:
     if not table.exists():
         return table.spark.read.parquet(path)
-    return table.read(stores.in_scope(scope) if scope else None)
+    return table.read(stores.in_scope(scope) & Part.of(part) if scope else part)
 
 
 def _posts(

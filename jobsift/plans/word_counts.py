@@ -8,7 +8,7 @@ from jobsift.operators.trends import word_count_changes, word_counts
 from jobsift.scope import ROOT, Scope
 from jobsift.sources.export import TextExport
 from jobsift.sources.stores import in_scope
-from jobsift.sources.table import Batch, Table
+from jobsift.sources.table import Batch, CountTable, Table
 
 _COMMENT = "#"
 
@@ -62,7 +62,7 @@ def read_export(export: TextExport) -> DataFrame:
 
 
 def update_word_counts(
-    counts: Table, counted_posts: DataFrame, deliveries: DataFrame, batch: Batch
+    counts: CountTable, counted_posts: DataFrame, deliveries: DataFrame, batch: Batch
 ) -> None:
     """Adjust the stored counts of ``counted_posts`` for deliveries that add or replace posts.
 

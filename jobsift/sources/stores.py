@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from jobsift import schemas
 from jobsift.functions.times import SECONDS_PER_HOUR, as_utc, period_end, utc_day
 from jobsift.scope import Scope
-from jobsift.sources.table import Part, Table
+from jobsift.sources.table import CountTable, Part, Table
 from jobsift.vocabulary import ANY_JOB
 
 # Later runs share this day's label, as a five-digit year would not sort after the others.
@@ -82,9 +82,9 @@ def line_store(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.LINE_RECORDS, ["record_id"], _by_scope())
 
 
-def word_count_store(spark: SparkSession, path: str) -> Table:
+def word_count_store(spark: SparkSession, path: str) -> CountTable:
     """The number of posts with each word."""
-    return Table(spark, path, schemas.WORD_COUNTS, ["word"])
+    return CountTable(spark, path, schemas.WORD_COUNTS, ["word"])
 
 
 def trend_tables(spark: SparkSession, path: str) -> TrendTables:
@@ -96,10 +96,10 @@ def trend_tables(spark: SparkSession, path: str) -> TrendTables:
     )
 
 
-def period_trend_store(spark: SparkSession, path: str) -> Table:
+def period_trend_store(spark: SparkSession, path: str) -> CountTable:
     """Counts of every word and link, arranged by period."""
     key = ["period_end", "kind", "item"]
-    return Table(spark, path, schemas.PERIOD_TRENDS, key, _by_run("period_end"))
+    return CountTable(spark, path, schemas.PERIOD_TRENDS, key, _by_run("period_end"))
 
 
 def hourly_quality_store(spark: SparkSession, path: str) -> Table:
@@ -149,6 +149,11 @@ def of_runs(first: datetime | Column, last: datetime | Column) -> Part:
     return Part(in_folders, F.col("run_ts").between(low, high))
 
 
+def runs_since(first: datetime) -> Part:
+    """The runs of a listing store from ``first`` on."""
+    return Part(F.col("run") >= _run_label(F.lit(first)), F.col("run_ts") >= first)
+
+
 def made_since(start: Column) -> Part:
     """The posts of a post store that were made at or after a time."""
     return Part(F.col("day") >= _day_label(start), F.col("created_at") >= start)

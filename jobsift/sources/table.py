@@ -11,6 +11,7 @@ A table takes one writer at a time; a second one fails when it finds its version
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -32,6 +33,7 @@ _ID_RANGE = "ids"
 # Post ids rise with time, and a range of this many bits covers hours to days.
 _ID_RANGE_BITS = 46
 _MOST_PUSHED_RANGES = 32
+_WRITES_BEFORE_FOLDING = 24
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -223,15 +225,6 @@ class Table:
 
         self.merge(self._conform(rows), incoming_wins)
 
-    def add_counts(self, changes: DataFrame, batch: Batch) -> None:
-        """Add ``count`` to the stored count of each key, and drop the keys that reach zero."""
-
-        def add(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            both = stored.unionByName(incoming)
-            return both.groupBy(*self.key).agg(F.sum("count").alias("count")).where("count <> 0")
-
-        self.merge(self._conform(changes), add, batch=batch)
-
     def compact(self, where: Part | Column | None = None) -> None:
         """Rewrite the rows, or those that ``where`` selects, to gather many small writes."""
         rows = self.read(where)
@@ -339,6 +332,28 @@ class Table:
         return rows.select(*self.schema.names)
 
 
+class CountTable(Table):
+    """A ``count`` for each key. Changes are appended, and are added up when the table is read.
+
+    A partition that has gathered many writes is folded into one, so a batch usually costs no more
+    than its own changes.
+    """
+
+    def read(self, where: Part | Column | None = None) -> DataFrame:
+        """The keys that ``where`` selects and whose count is not zero."""
+        summed = super().read(where).groupBy(self.key).agg(F.sum("count").alias("count"))
+        return summed.where("count <> 0")
+
+    def add_counts(self, changes: DataFrame, batch: Batch) -> None:
+        """Add ``count`` to the count of each key."""
+        self.append(changes, batch)
+        labelled = {tuple(_labels(path).items()) for path in self._current().paths}
+        writes = Counter("/".join(map("=".join, labels[1:])) for labels in labelled)
+        crowded = [folder for folder, count in writes.items() if count > _WRITES_BEFORE_FOLDING]
+        if crowded:
+            self.compact(Part(_folder_name(self._partitions).isin(crowded), F.lit(True)))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

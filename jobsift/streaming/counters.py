@@ -7,14 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from jobsift.operators.extraction import quality_metrics
 from jobsift.operators.sketches import update_frequent_items
 from jobsift.operators.trends import period_count_changes, period_counts, url_counts
-from jobsift.sources.table import Batch, Table
+from jobsift.sources.table import Batch, CountTable, Table
 from jobsift.streaming.runner import StreamRun
 from jobsift.vocabulary import BASIC, PERIOD_HOURS, Vocabulary
 
 
 def start_period_trends(
     posts: DataFrame,
-    counts: Table,
+    counts: CountTable,
     run: StreamRun,
     hours: int = PERIOD_HOURS,
     allowed_delay_hours: float = 1,
@@ -22,8 +22,8 @@ def start_period_trends(
     """Count words and links per period, leaving out the posts stored too long after its end.
 
     Lateness is judged by each post's own ``stored_at``; a watermark would make it depend on how
-    the stream is cut. Each batch is added to the stored counts of the periods it touches, so open
-    periods are visible and closed ones are never rewritten.
+    the stream is cut. Each batch appends its own counts, so open periods are visible and closed
+    ones are never rewritten.
     """
 
     def write(rows: DataFrame, batch: Batch) -> None:
@@ -33,7 +33,7 @@ def start_period_trends(
 
 
 def follow_period_trends(
-    store: Table, counts: Table, run: StreamRun, hours: int = PERIOD_HOURS
+    store: Table, counts: CountTable, run: StreamRun, hours: int = PERIOD_HOURS
 ) -> StreamingQuery:
     """Keep word and link counts per period equal to a recount of a post store.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobsift.session import session_settings
 from jobsift.sources.scratch import LoopStages, shared_folder
-from jobsift.sources.table import Batch, Table
+from jobsift.sources.table import Batch, CountTable, Table
 from tests.helpers import stop_before_commit, tuples
 from tests.made_up import frame
 
@@ -82,13 +82,20 @@ def test_replace_keeps_rows_where_the_condition_is_null(spark, table):
     assert tuples(table.read()) == [("a", "y", None)]
 
 
-def test_a_repeated_batch_counts_once_and_zeros_go(spark, table):
+@pytest.mark.parametrize("writes_before_folding", [1, 24])
+def test_a_repeated_batch_counts_once_and_zeros_go(
+    spark, table, path, monkeypatch, writes_before_folding
+):
+    monkeypatch.setattr("jobsift.sources.table._WRITES_BEFORE_FOLDING", writes_before_folding)
+    first_files = set(table.read().inputFiles())
+    table = CountTable(spark, str(path), SCHEMA, table.key, {"part": F.col("shelf")})
     changes = frame(spark, SCHEMA, [("a", "x", -1), ("b", "z", 2)])
     for number in (4, 4, 3):
         table.add_counts(changes, Batch("writer", number))
     assert tuples(table.read()) == [("a", "y", 2), ("b", "z", 5)]
     table.add_counts(changes.where("count > 0"), Batch("another writer", 0))
     assert tuples(table.read()) == [("a", "y", 2), ("b", "z", 7)]
+    assert (first_files <= set(table.read().inputFiles())) == (writes_before_folding > 1)
 
 
 def test_changes_leave_out_rows_that_were_only_rewritten(spark, table):
