@@ -6,9 +6,10 @@
 4. Documents visit shards as queries, and ``divide_skip`` finds their matches there.
 
 Two similar sets must share a list among the rarest few of both, their prefixes, so a query visits
-only shards where that can be so. First, only the most typical document on each prefix list visits.
-Then a document follows a list only if it is not yet connected with that leader. A large group of
-near copies thus costs work in proportion to its size, and no connection is lost.
+only shards where that can be so. First, each document searches its own shard, and the most typical
+one on each prefix list searches all shards of that list. Then a document follows a list only if it
+is not yet connected with the majority there. A large group of near copies thus costs work in
+proportion to its size, and no connection is lost.
 """
 
 from collections.abc import Iterator
@@ -126,28 +127,31 @@ class _ShardedIndex:
     def components(self) -> DataFrame:
         """``node`` and ``component`` for every document that is connected with a lesser one."""
         summary = self._directory.groupBy("name").agg(
-            F.max("leader").doc_id.alias("node"),
-            F.min("least_size").alias("least_size"),
-            F.sum("n").alias("n"),
+            F.max("leader").doc_id.alias("doc_id"), F.sum("n").alias("n")
         )
-        leaders = staged(summary.where("n > 1"))
         shards = self._directory.select("name", "shard")
-        visits = lookup(shards, leaders, ["name"], spread_by="shard", uses="n")
-        connected = connected_components(self._search(visits.select("node", "shard")))
-        further = self._search(self._remaining_visits(leaders, connected))
+        led = lookup(shards, staged(summary.where("n > 1")), ["name"], spread_by="shard", uses="n")
+        visits = led.select("doc_id", "shard").union(self._sets.select("doc_id", "shard"))
+        connected = connected_components(self._search(visits))
+        further = self._search(self._remaining_visits(connected))
         return connected if further.isEmpty() else connected_components(connected.union(further))
 
-    def _remaining_visits(self, leaders: DataFrame, connected: DataFrame) -> DataFrame:
-        """Of two unconnected documents on a list, at least one is not connected with its leader."""
-        component = F.coalesce("component", "node")
-        leading = leaders.join(connected, "node", "left").select(
-            "name", "least_size", "n", component.alias("leading")
-        )
+    def _remaining_visits(self, connected: DataFrame) -> DataFrame:
+        """Of two unconnected documents on a list, at least one is outside its largest component."""
         sets = self._sets.withColumnRenamed("doc_id", "node").drop("shard")
         entries = self._prefixes(sets.join(connected, "node", "left"))
+        entries = staged(entries.withColumn("component", F.coalesce("component", "node")))
+        parts = entries.groupBy("name", "component").agg(
+            F.count("*").alias("n"), F.min("size").alias("size")
+        )
+        majorities = parts.groupBy("name").agg(
+            F.max(F.struct("n", "component")).component.alias("largest"),
+            F.min("size").alias("least_size"),
+            F.sum("n").alias("n"),
+        )
         is_in_reach = F.col("least_size") <= F.col("reach")
-        strays = lookup(entries, staged(leading), ["name"], spread_by="node", uses="n")
-        strays = strays.where((component != F.col("leading")) & is_in_reach)
+        strays = lookup(entries, staged(majorities), ["name"], spread_by="node", uses="n")
+        strays = strays.where((F.col("component") != F.col("largest")) & is_in_reach)
         strays = staged(strays.select("name", "node", "size", "reach"))
         visits = lookup(strays, self._directory, ["name"], spread_by="node")
         is_reached = F.col("size") <= F.col("most_reach")

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -92,6 +93,18 @@ def test_hot_shingles_tiny_shards_and_several_shuffles_change_nothing(cluster_li
     assert tuples(groups) == brute_force(texts, 5, 0.8)
 
 
+def test_a_large_group_of_near_copies_needs_few_visits_each(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SHARD_DOCUMENTS", 20)
+    words = prose(1, 200).split()
+    texts = [" ".join([*words[: n % 200], f"own{n}", *words[n % 200 :]]) for n in range(1_500)]
+    halves = [" ".join(words[:100]), " ".join(words[100:])]
+    index = jaccard_join._ShardedIndex
+    with patch.object(index, "_search", autospec=True, side_effect=index._search) as search:
+        groups = jaccard_join.duplicate_groups(documents(spark, texts + halves))
+    assert tuples(groups.groupBy("component_id").count()) == [(0, 1_500), (1_500, 1), (1_501, 1)]
+    assert sum(call.args[1].distinct().count() for call in search.call_args_list) < 5 * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [*[(5, text), (8, other)] * 2, (3, f"{text} end"), (None, "x"), (9, None)]
