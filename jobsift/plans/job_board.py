@@ -40,4 +40,5 @@ def publish_job_board(
     ids = staged(accepted.select("tid").distinct())
     extracted = checkpointed(extract_by_period(rows_of_posts(posts, ids), vocabulary, scope))
     replace_by_post(listings, ids, extracted, scope)
-    replace_by_post(final, ids, enrich_listings(extracted, tagger.annotate(extracted)), scope)
+    replies = staged(tagger.annotate(extracted))
+    replace_by_post(final, ids, enrich_listings(extracted, replies), scope)

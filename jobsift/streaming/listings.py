@@ -126,7 +126,7 @@ def _relist(
     batch: Batch,
 ) -> None:
     listings = extract_by_period(current, vocabulary, scope)
-    enriched = enrichment.enrich_listings(listings, tagger.annotate(listings))
+    enriched = enrichment.enrich_listings(listings, staged(tagger.annotate(listings)))
     replace_by_post(final, changed, enriched, scope, batch)
 
 

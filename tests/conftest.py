@@ -16,10 +16,6 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny queries spend their time on planning and compiling.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
