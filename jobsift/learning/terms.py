@@ -19,8 +19,9 @@ from jobsift.vocabulary import FULL, STOP_WORDS, Vocabulary
 
 _MIN_JOBS_PER_SLOT = 3
 _MIN_SLOT_PRECISION = 0.4
-# The precisions of the slots that a title fills must add up to more than one sure slot.
-_MIN_SUPPORT = 1
+# The precisions of the slots that a title fills must add up to more than one sure slot, and to
+# a part of what the best title has: in many posts, even a name fills two slots by accident.
+_MIN_SUPPORT, _MIN_PART_OF_BEST = 1, 0.05
 _MIN_SHARE_IN_SLOTS = 0.3
 
 
@@ -46,6 +47,8 @@ def suggest_job_terms(posts: DataFrame, vocabulary: Vocabulary = FULL) -> DataFr
         )
         .where(F.col("support") > _MIN_SUPPORT)
     )
+    best = candidates.agg(F.max("support")).scalar()
+    candidates = candidates.where(F.col("support") >= _MIN_PART_OF_BEST * best)
     mentions = _finder(candidates).occurrences(texts).groupBy(F.col("phrase").alias("term"))
     share = F.col("in_slots") / F.col("mentions")
     scored = staged(
