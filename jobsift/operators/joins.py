@@ -22,7 +22,7 @@ def lookup(
     how: str = "inner",
     uses: str | None = None,
 ) -> DataFrame:
-    """An inner, left or left-semi join to a ``table`` that has only a few rows for each key.
+    """An inner, left, semi or anti join to a ``table`` that has only a few rows for each key.
 
     The table is broadcast if its size is within ``spark.sql.autoBroadcastJoinThreshold``; pass it
     ``staged`` so that the size is known. Otherwise the rows of the hottest keys are salted by
