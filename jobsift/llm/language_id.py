@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from jobsift.llm.ftrl import Ftrl, SparseRow, best_temperature, softmax
 from jobsift.llm.hashing import runs
-from jobsift.llm.tasks import as_strings, bounded_slices, map_texts
+from jobsift.llm.tasks import as_strings, bounded_slices, map_texts, prepare_workers
 from jobsift.llm.training_sample import SampleBound, labelled_sample
-from jobsift.sources.shipping import ship_library
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -116,7 +115,7 @@ def tf_idf(text: str, idf: np.ndarray) -> SparseRow:
 
 def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
     """The smoothed IDF of each feature over every ``text``. Tasks add up before the shuffle."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     # One place beyond the features counts the documents.
     places = (1 << FEATURE_BITS) + 1
 

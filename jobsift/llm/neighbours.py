@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from jobsift.llm.hashing import runs, scramble
 from jobsift.llm.reranking import NEIGHBOURS, Block, Shortlists
 from jobsift.llm.stable_hash import StableHash
+from jobsift.llm.tasks import prepare_workers
 from jobsift.operators.ranking import top_per_group
 from jobsift.session import task_count
 from jobsift.sources.scratch import staged
-from jobsift.sources.shipping import ship_library
 
 NUMBERS_PER_CELL = 2 << 20
 
@@ -59,7 +59,7 @@ def nearest_neighbours(
     candidates is compared with all rows, cell by cell.
     """
     spark = vectors.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     vectors, queries = staged(_usable(vectors)), staged(_usable(queries))
     rows = vectors.count()
     if not rows:

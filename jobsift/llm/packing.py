@@ -19,12 +19,11 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from jobsift.llm.best_fit import BestFit
-from jobsift.llm.tasks import Memo, as_strings, bounded_slices
+from jobsift.llm.tasks import Memo, as_strings, bounded_slices, prepare_workers
 from jobsift.llm.token_counts import byte_alphabet
-from jobsift.sources.shipping import ship_library
 
 PIECES_PER_GROUP = 50_000
-TEXT_BYTES_PER_GROUP = 24 << 20
+TEXT_BYTES_PER_GROUP = 16 << 20
 
 _ID_BYTES = 4
 _LATIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -47,7 +46,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int)
     little-endian 32-bit numbers. A null or empty text is one piece with the end id alone. Every
     row is a document of its own, also one whose id is null or repeated.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = _encoder(tokenizer_path).encode, _as_bytes([end_id])
@@ -71,16 +70,16 @@ def pack_pieces(pieces: DataFrame, groups: int, fit: BestFit = BestFit()) -> Dat
     Columns of those two names are replaced, and a null length counts as 0. The places depend on
     the rows alone, not on their order, so a task that is run again gives the same answer.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     placed = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
 
     def pack_group(key: tuple, rows: pa.Table) -> pa.Table:
-        ordered = rows.sort_by("order")["row"].combine_chunks()
-        lengths = ordered.field("length").fill_null(0).to_numpy().astype(np.int64)
-        bins, offsets = fit.place(lengths)
-        sequence_ids = (key[0].as_py() << 32) + bins
-        return pa.table([*ordered.flatten(), sequence_ids, offsets], placed.names)
+        # Only the lengths are put in order, so the ids are never copied.
+        own, order = pa.Table.from_struct_array(rows["row"]), np.argsort(rows["order"].to_numpy())
+        lengths = own["length"].fill_null(0).to_numpy().astype(np.int64)
+        bins, offsets = np.array(fit.place(lengths[order]))[:, np.argsort(order)]
+        return pa.table([*own.columns, (key[0].as_py() << 32) + bins, offsets], placed.names)
 
     dealt = pieces.select(
         F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)).alias("group"),

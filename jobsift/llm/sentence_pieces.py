@@ -17,8 +17,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from jobsift.llm.tasks import Memo, list_array, map_texts
-from jobsift.sources.shipping import ship_library
+from jobsift.llm.tasks import Memo, list_array, map_texts, prepare_workers
 
 _SPACE = "\u2581"
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
@@ -42,7 +41,7 @@ def encode(text: Column | str, model_path: str) -> Column:
 
 def decode(ids: Column | str, model_path: str) -> Column:
     """The text that ids spell. Null ids are left out, and a null list gives ''."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("string")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

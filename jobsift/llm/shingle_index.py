@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from jobsift.llm.hashing import runs, scramble
-from jobsift.llm.tasks import bounded_slices
+from jobsift.llm.tasks import bounded_slices, prepare_workers
 from jobsift.session import task_count
-from jobsift.sources.shipping import ship_library
 
 TEXT_BYTES_PER_BUCKET = 8 << 20
 FAN_OUT = (256, 1024)
@@ -75,7 +74,7 @@ def _list_entries(docs: DataFrame, width: int) -> DataFrame:
     is run again sends it to the same place.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text") + 8)).first()
     least, most = FAN_OUT

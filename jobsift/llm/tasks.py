@@ -11,6 +11,18 @@ from pyspark.sql import functions as F
 from jobsift.sources.shipping import ship_library
 
 _SLICE_BYTES = 2 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this library, and unless the session says otherwise, keep its Arrow batches small.
+
+    Spark's default suits short rows. With documents, the copies of a batch in the JVM and in Python
+    take hundreds of megabytes for each core, outside the heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
 
 
 def bounded_slices(values: pa.Array, most_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
@@ -25,7 +37,7 @@ def map_texts(
     text: Column | str, transform: Callable[[list[str]], pa.Array], returns: str
 ) -> Column:
     """A column computed from whole texts, a few megabytes at a time. A null text is empty."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf(returns)
     def transform_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -55,7 +67,7 @@ class Memo(dict):
     When it is full it forgets the newer half: frequent words tend to be among the first seen.
     """
 
-    def __init__(self, compute: Callable, capacity: int = 500_000, longest_key: int = 48) -> None:
+    def __init__(self, compute: Callable, capacity: int = 340_000, longest_key: int = 48) -> None:
         super().__init__()
         self._compute = compute
         self._capacity = capacity

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from jobsift.llm.tasks import prepare_workers
 from jobsift.llm.warc_records import DamagedArchive, Record, gzip_member, records_starting_in
 from jobsift.operators.joins import lookup
 from jobsift.sources.files import Folder
 from jobsift.sources.scratch import staged
-from jobsift.sources.shipping import ship_library
 
 MIN_REVISIT_BYTES = 100
 SPLIT_BYTES = 4 << 20
@@ -67,7 +67,7 @@ def write_archives(
     that is lost or run twice leaves neither a partial archive nor a second copy.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     folder = Folder(spark, path)
     if folder.last(f"*{_SUFFIX}"):
         raise FileExistsError(f"{path} already holds archives")
@@ -90,7 +90,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
     and the ``payload``, empty for a revisit. Files are cut into ranges of ``split_bytes`` that are
     read independently and need no index. A damaged archive fails the job.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").load(path, pathGlobFilter=f"*{_SUFFIX}")
     start = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
     ranges = files.where(F.col("length") > 0).select("path", "length", start.alias("start"))
