@@ -11,11 +11,14 @@ from jobsift.functions.times import add_hours, as_utc, period_end
 from jobsift.operators import enrichment, extraction
 from jobsift.operators.selection import filter_recent
 from jobsift.scope import ROOT, Scope
+from jobsift.sources import stores
 from jobsift.sources.scratch import checkpointed
-from jobsift.sources.stores import in_scope, made_before, made_since, of_runs, rows_of_posts
+from jobsift.sources.stores import in_scope, of_runs, rows_of_posts
 from jobsift.sources.table import Batch, Table
 from jobsift.vocabulary import BASIC, ENRICH_HOURS, FULL, PERIOD_HOURS, Vocabulary
 
+_MOST_FULL_SCANS = 2
+
 
 def extract_run(
     posts: DataFrame,
@@ -73,13 +76,17 @@ def rebuild(
 ) -> None:
     """Extract all dated posts, each into exactly one run, committing a few runs at a time.
 
-    Only the runs that get a post are replaced. Of a post store, a step reads just its own days.
+    Only the runs that get a post are replaced. A step reads just its own days of a post store, and
+    other posts are filed by day first if there are many steps.
     Calling it again with the same ``name`` goes on after the last finished run. Choose a new name
     to start over, for instance after changing the vocabulary.
     """
     every_post = posts.read() if isinstance(posts, Table) else posts
     ends = every_post.select(F.unix_seconds(period_end("created_at"))).dropna().distinct()
-    for step in batched(sorted(end for (end,) in ends.collect()), runs_per_step):
+    steps = list(batched(sorted(end for (end,) in ends.collect()), runs_per_step))
+    if len(steps) > _MOST_FULL_SCANS and not isinstance(posts, Table):
+        posts = stores.staged_by_day(posts)
+    for step in steps:
         bounds = (F.timestamp_seconds(F.lit(end)) for end in (step[0], step[-1]))
         is_in_step = F.col("run_ts").isin([F.timestamp_seconds(F.lit(end)) for end in step])
         progress = Batch(f"rebuild {name} {scope}", step[-1])
@@ -167,7 +174,8 @@ def _replace_runs(
     batch: Batch | None = None,
 ) -> None:
     # The scan can use this rough bound on the post's time, but not the exact one on its run.
-    days = made_since(add_hours(first, -PERIOD_HOURS)) & made_before(add_hours(last, 1))
+    start, end = add_hours(first, -PERIOD_HOURS), add_hours(last, 1)
+    days = stores.made_since(start) & stores.made_before(end)
     nearby = posts.read(days) if isinstance(posts, Table) else posts.where(days.rows)
     runs = in_scope(scope) & of_runs(first, last) & is_chosen
     rebuilt = extraction.extract_by_period(nearby, vocabulary, scope)

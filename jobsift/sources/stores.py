@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jobsift import schemas
 from jobsift.functions.times import SECONDS_PER_HOUR, as_utc, period_end, utc_day
 from jobsift.scope import Scope
+from jobsift.sources.scratch import scratch_path
 from jobsift.sources.table import CountTable, Part, Table
 from jobsift.vocabulary import ANY_JOB
 
@@ -33,6 +34,14 @@ def post_store(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.STORED_POSTS, ["tid"], layout, ranged_by="tid")
 
 
+def staged_by_day(posts: DataFrame) -> Table:
+    """A scratch copy of posts, from which days can be selected as from a post store."""
+    spark, layout = posts.sparkSession, {"day": _day_label("created_at")}
+    copy = Table(spark, scratch_path(spark, "days"), posts.schema.toDDL(), partitions=layout)
+    copy.append(posts)
+    return copy
+
+
 def listing_store(spark: SparkSession, path: str) -> Table:
     """Extracted or enriched listings, arranged by scope, run and range of post ids."""
     layout = _by_scope() | _by_run("run_ts")

@@ -96,8 +96,8 @@ def test_rebuilding_a_run_lists_only_its_days(spark, table, tmp_path):
 def test_placeholder_dates_do_not_stop_a_rebuild(spark, table):
     times = ["0001-01-01", "2018-04-20", "9999-12-31 23:59:59"]
     rows = posts(spark, *(post(n, created_at=time) for n, time in enumerate(times)))
-    for name in ("first", "second"):
-        jobs.rebuild(rows, table, name)
+    for name, runs_per_step in (("first", 32), ("second", 32), ("day by day", 1)):
+        jobs.rebuild(rows, table, name, runs_per_step=runs_per_step)
         assert tuples(table.read().select("tid")) == [(0,), (1,), (2,)]
 
 
