@@ -62,15 +62,15 @@ class LabelModel:
                 break
         return model
 
-    def posterior(self, votes: Column) -> Column:
-        """The probability that a document with this array of votes is good."""
+    def posterior(self, votes: Sequence[Column]) -> Column:
+        """The probability that a document with these votes is good."""
         return 1 / (1 + F.exp(-self._log_odds(votes)))
 
     @property
     def _parameters(self) -> tuple[float, ...]:
         return self.good_share, *chain.from_iterable(self.accuracies)
 
-    def _log_odds(self, votes: Votes | Column):
+    def _log_odds(self, votes: Votes | Sequence[Column]):
         evidence = (accuracy.evidence(votes[rule]) for rule, accuracy in enumerate(self.accuracies))
         return sum(evidence, math.log(self.good_share / (1 - self.good_share)))
 

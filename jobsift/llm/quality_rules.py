@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
-from jobsift.llm.text_signals import text_signals
+from jobsift.llm.text_signals import let, text_signals
 from jobsift.sources.scratch import staged
 
 MIN_WORDS = 20
@@ -68,39 +68,50 @@ def assess(docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float =
     in repeated passages. They are never ``kept``; others are if they reach ``min_quality``. Every
     row is judged, but copies of a text count once when the accuracies are learned.
     """
-    judged = _judged(docs, F.col("doc_id"), rules, min_quality)
-    verdict = ("votes", "quality", "base_failed", "kept")
-    return judged.select(F.col("row").alias("doc_id"), "signals.*", *verdict)
+    measured = staged(_measure(docs))
+    verdict = _verdict(F.col("signals"), learn_accuracies(measured, rules), rules, min_quality)
+    return measured.withColumn("verdict", verdict).select("doc_id", "signals.*", "verdict.*")
 
 
 def keep_good(
     docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0.5
 ) -> DataFrame:
-    """The rows that ``assess`` keeps, with all their columns."""
-    return _judged(docs, F.struct("*"), rules, min_quality).where("kept").select("row.*")
+    """The rows that ``assess`` keeps, with all their columns.
+
+    Texts are measured twice, to learn and to filter, so that they are neither copied nor shuffled.
+    """
+    model = learn_accuracies(staged(_measure(docs)), rules)
+    verdict = let(text_signals("text"), lambda s: _verdict(s, model, rules, min_quality))
+    return docs.where(verdict.kept)
 
 
-def learn_accuracies(voted: DataFrame, rules: Sequence[Rule]) -> LabelModel:
-    """Fit the model to ``votes``, counting each ``text_hash`` once.
+def learn_accuracies(measured: DataFrame, rules: Sequence[Rule]) -> LabelModel:
+    """Fit the model to the votes on all ``signals``, counting each ``text_hash`` once.
 
-    A rule has two outcomes, so at most ``2 ** rules`` counts leave the cluster.
+    A rule has two outcomes, so at most ``2 ** len(rules)`` counts leave the cluster.
     """
-    counts = voted.groupBy("votes").agg(F.count_distinct("text_hash")).collect()
+    if not 1 <= len(rules) <= _MOST_RULES:
+        raise ValueError(f"give 1 to {_MOST_RULES} rules")
+    patterns = measured.groupBy(F.array(*_votes(F.col("signals"), rules)))
+    counts = patterns.agg(F.count_distinct("text_hash")).collect()
     return LabelModel.fit({tuple(votes): n for votes, n in counts}, [rule.vote for rule in rules])
 
 
-def _judged(docs: DataFrame, row: Column, rules: Sequence[Rule], min_quality: float) -> DataFrame:
-    if not 1 <= len(rules) <= _MOST_RULES:
-        raise ValueError(f"give 1 to {_MOST_RULES} rules")
-    measured = docs.select(
-        row.alias("row"),
-        text_signals("text").alias("signals"),
-        F.xxhash64("text").alias("text_hash"),
+def _measure(docs: DataFrame) -> DataFrame:
+    signals = text_signals("text").alias("signals")
+    return docs.select("doc_id", signals, F.xxhash64("text").alias("text_hash"))
+
+
+def _votes(signals: Column, rules: Sequence[Rule]) -> list[Column]:
+    return [F.when(rule.applies(signals), rule.vote).otherwise(ABSTAIN) for rule in rules]
+
+
+def _verdict(signals: Column, model: LabelModel, rules: Sequence[Rule], least: float) -> Column:
+    votes = _votes(signals, rules)
+    quality, base_failed = model.posterior(votes), _is_short(signals) | _repeats_passages(signals)
+    return F.struct(
+        F.array(*votes).alias("votes"),
+        quality.alias("quality"),
+        base_failed.alias("base_failed"),
+        (~base_failed & (quality >= least)).alias("kept"),
     )
-    signals = F.col("signals")
-    votes = (F.when(rule.applies(signals), rule.vote).otherwise(ABSTAIN) for rule in rules)
-    voted = staged(measured).withColumn("votes", F.array(*votes))
-    quality = learn_accuracies(voted, rules).posterior(F.col("votes"))
-    base_failed = _is_short(signals) | _repeats_passages(signals)
-    kept = ~base_failed & (quality >= min_quality)
-    return voted.withColumns({"quality": quality, "base_failed": base_failed, "kept": kept})

@@ -47,7 +47,7 @@ def text_signals(text: Column | str) -> Column:
         F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]")).alias("lines"),
     )
-    return _let(parts, lambda cut: signals(cut.words, cut.lines))
+    return let(parts, lambda cut: signals(cut.words, cut.lines))
 
 
 def _repeat_words(words: Column) -> Column:
@@ -72,7 +72,7 @@ def _repeat_words(words: Column) -> Column:
     return (
         F.when(windows < 2, 0)
         .when(F.size(F.array_distinct(F.transform(starts, hashed))) == windows, 0)
-        .otherwise(_let(F.sort_array(repeated), covered))
+        .otherwise(let(F.sort_array(repeated), covered))
     )
 
 
@@ -89,9 +89,9 @@ def _with_repeated_key(starts: Column, key: Callable[[Column], Column]) -> Colum
 
         return F.filter(ordered, equals_neighbour).start
 
-    return _let(F.sort_array(F.transform(starts, keyed)), repeated)
+    return let(F.sort_array(F.transform(starts, keyed)), repeated)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once. Named inside a lambda, it would be evaluated for every element."""
     return F.transform(F.array(value), use)[0]
