@@ -60,7 +60,9 @@ def nearest_neighbours(
     """
     spark = vectors.sparkSession
     prepare_workers(spark)
-    vectors, queries = staged(_usable(vectors)), staged(_usable(queries))
+    # Equal vectors tie, so their first k + 1 ids can stand for all of them in every result.
+    firsts = top_per_group(_usable(vectors), ["embedding"], ["vec_id"], k + 1).drop("rank")
+    vectors, queries = staged(firsts), staged(_usable(queries))
     rows = vectors.count()
     if not rows:
         return _ranked(spark.createDataFrame([], NEIGHBOURS), k)

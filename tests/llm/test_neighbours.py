@@ -50,6 +50,12 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_same_rows(found, spark.createDataFrame(expected))
 
 
+def test_among_many_equal_vectors_the_smallest_other_ids_win(spark):
+    vectors = spark.range(3_000).selectExpr("id AS vec_id", "array(0.1D, 0.7D) AS embedding")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id IN (1, 2999)"), k=3)
+    assert [row[2] for row in tuples(found)] == [0, 2, 3, 0, 1, 2]
+
+
 def test_an_outlier_still_gets_its_neighbours(spark):
     crowd = 1 + np.random.default_rng(2).normal(size=(600, 8)) / 1_000
     vectors = spark.createDataFrame([(-1, [-1.0] * 8), *enumerate(crowd.tolist())], VECTORS)
