@@ -6,10 +6,11 @@ score first and leftmost among equals, and the top pair is merged until the agen
 """
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -86,14 +87,16 @@ class PieceCodec:
         self._byte_ids = byte_ids
         # Words can be merged one by one only if no piece reaches from one into the next.
         self._by_word = not any(_SPACE in piece.lstrip(_SPACE) for piece in self._ids)
+        self._inner_pairs = {a + b for piece in self._ids for a, b in pairwise(piece)}
+        self._symbol_ids = Memo(self._look_up)
         self._word_ids = Memo(self._merge_and_note)
-        self._unchecked: dict[str, tuple[int, ...]] = {}
+        self._unchecked: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
         normal = self._library.normalize(text)
         words = _WORD.findall(normal) if self._by_word else [normal]
-        return np.fromiter(chain.from_iterable(self._word_ids.each(words)), np.int32)
+        return np.frombuffer(b"".join(self._word_ids.each(words)), np.int32)
 
     def encode_checked(self, texts: list[str]) -> list[np.ndarray]:
         """Encode a batch, then have the library confirm every newly merged word and one whole text.
@@ -104,11 +107,11 @@ class PieceCodec:
         # The library puts a space before a text by itself.
         claims = {word[1:]: ids for word, ids in self._unchecked.items() if word[:1] == _SPACE}
         claims.pop("", None)
-        claims[texts[0]] = tuple(encoded[0].tolist())
+        claims[texts[0]] = encoded[0].tobytes()
         self._unchecked = {}
         confirmed = self._library.encode(list(claims), num_threads=1)
         for (text, ids), expected in zip(claims.items(), confirmed):
-            if ids != tuple(expected):
+            if ids != array("i", expected).tobytes():
                 raise EncodingMismatch(f"sentencepiece gives other ids for {text[:80]!r}")
         return encoded
 
@@ -139,16 +142,18 @@ class PieceCodec:
                 heappush(agenda, (turn, start, ends[end]))
         return [word[start : ends[start]] for start in range(size) if ends[start]]
 
-    def _merge_and_note(self, word: str) -> tuple[int, ...]:
-        ids = []
-        for symbol in self.merge(word):
-            if symbol in self._ids:
-                ids.append(self._ids[symbol])
-            else:
-                ids.extend(self._byte_ids[byte] for byte in symbol.encode())
-        found = self._unchecked[word] = tuple(ids)
+    def _merge_and_note(self, word: str) -> bytes:
+        # Most punctuation merges with no letter, and the word before it is often known.
+        if word[-2:] not in self._inner_pairs and word[-3:-1] in self._inner_pairs:
+            return self._word_ids[word[:-1]] + self._symbol_ids[word[-1]]
+        found = self._unchecked[word] = b"".join(self._symbol_ids.each(self.merge(word)))
         return found
 
+    def _look_up(self, symbol: str) -> bytes:
+        if symbol in self._ids:
+            return array("i", [self._ids[symbol]]).tobytes()
+        return array("i", [self._byte_ids[byte] for byte in symbol.encode()]).tobytes()
+
 
 @lru_cache(maxsize=1)
 def _codec(model_path: str) -> PieceCodec:

@@ -3,11 +3,10 @@
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from jobsift.llm.tasks import as_strings
-from jobsift.operators.ranking import top_per_group
 from jobsift.sources.scratch import staged
 
 
@@ -31,20 +30,31 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> l
     sizes = texts.select("doc_id", "text_hash", F.octet_length("text").alias("size"))
     known = labels.select("doc_id", "label").dropna().distinct()
     candidates = staged(sizes.join(known, "doc_id").drop("doc_id").distinct())
-    classes = candidates.select("label").distinct().count()
-    if classes > bound.documents:
-        raise ValueError(f"{bound.documents} documents cannot cover {classes} labels")
-    if not classes:
-        return []
-
-    firsts = top_per_group(candidates, ["label"], ["text_hash"], bound.documents // classes)
-    chosen, used = [], Counter()
-    for row in sorted(firsts.select("text_hash", "label", "size").collect()):
-        if used[row.label] + row.size <= bound.text_bytes // classes:
-            used[row.label] += row.size
-            chosen.append(row)
-
+    chosen = _choose(candidates, bound)
     hashes = ", ".join(f"{row.text_hash}L" for row in chosen) or "NULL"
     fetched = texts.where(f"text_hash IN ({hashes})").drop("doc_id").distinct().toArrow()
     text_of = dict(zip(fetched["text_hash"].to_pylist(), as_strings(fetched["text"])))
     return [(text_of[row.text_hash], row.label) for row in chosen]
+
+
+def _choose(candidates: DataFrame, bound: SampleBound) -> list[Row]:
+    """The least hashes of each label. A filter finds them, so no task gets a whole label."""
+    sizes = staged(candidates.groupBy("label").count())
+    labels = sizes.count()
+    if labels > bound.documents:
+        raise ValueError(f"{bound.documents} documents cannot cover {labels} labels")
+    if not labels:
+        return []
+
+    quota, byte_quota = bound.documents // labels, bound.text_bytes // labels
+    ample = 2 * quota + 20
+    expected_rank = (F.col("text_hash") / 2.0**64 + 0.5) * F.col("count")
+    lowest = candidates.join(F.broadcast(sizes), "label").where(expected_rank <= ample)
+    chosen, taken, used = [], Counter(), Counter()
+    for row in lowest.orderBy(expected_rank, "label").take(2 * ample * labels):
+        if taken[row.label] < quota and used[row.label] + row.size <= byte_quota:
+            taken[row.label] += 1
+            used[row.label] += row.size
+            chosen.append(row)
+    # The low bits of the hashes shuffle the labels among each other.
+    return sorted(chosen, key=lambda row: (row.text_hash % 2**32, row.text_hash, row.label))
