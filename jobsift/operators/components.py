@@ -25,12 +25,12 @@ def connected_components(
     ``edges`` has two bigint columns. The least node of a component gets no row.
 
     Large-star and small-star steps (Kiveris et al., 2014) alternate, so the number of iterations
-    grows only with the logarithm of the longest chain. In between, each task contracts the edges
-    that it happens to hold, which settles most small components at once.
+    grows only with the logarithm of the longest chain. In between, tasks contract arbitrary runs of
+    about ``edges_per_contraction`` edges, which settles most small components at once.
     """
     edges, stages = _downward(edges).distinct(), LoopStages()
     while True:
-        edges = stages.advance(_contract_in_tasks(edges, edges_per_contraction))
+        edges = stages.advance(_contract_in_tasks(stages.stage(edges), edges_per_contraction))
         if _are_stars(edges):
             return edges.toDF("node", "component")
         edges = stages.stage(_large_star(edges, stages.stage(_least_neighbours(edges))))
@@ -95,4 +95,6 @@ def _contract_in_tasks(edges: DataFrame, edges_per_contraction: int) -> DataFram
         if held:
             yield to_stars(held)
 
-    return edges.mapInArrow(shrink, "high bigint, low bigint")
+    # Edges that are spread thinly over many shuffle partitions would rarely meet a neighbour.
+    tasks = 1 + edges.count() // edges_per_contraction
+    return edges.coalesce(tasks).mapInArrow(shrink, "high bigint, low bigint")
