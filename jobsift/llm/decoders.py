@@ -11,8 +11,9 @@ import re
 import unicodedata
 import zlib
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 Span = tuple[int, int]
 
@@ -29,8 +30,21 @@ _BACKSLASH_ESCAPE = re.compile(
 )
 _CHARACTER_REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});")
 # Soft hyphen, zero-width space, non-joiner and joiner, word joiner, and byte order mark.
-_INVISIBLE = re.compile("[\u00ad\u200b\u200c\u200d\u2060\ufeff]")
+_INVISIBLES = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+_INVISIBLE = re.compile(f"[{_INVISIBLES}]")
 _NOT_ASCII = re.compile(r"[^\x00-\x7f]")
+_VARIANTS_OF_ASCII = "".join(
+    chr(code) for code in range(0x80, 0x10000) if unicodedata.normalize("NFKC", chr(code)).isascii()
+)
+_ESCAPE_STARTS = rf"%\\&{_INVISIBLES}{_VARIANTS_OF_ASCII}\U00010000-\U0010ffff"
+
+# No secret, escape or base64 block reaches past the end of a break, however the text is decoded
+# further. It is a character that none of them holds, or a space between two plain words.
+_BREAK = re.compile(
+    rf"""[^A-Za-z0-9+/_.=:"'#;{{}} \t\r\n{_ESCAPE_STARTS}-]|\s[A-Za-z0-9.]++ (?=[A-Za-z0-9])""",
+    re.ASCII,
+)
+_LAST_BREAK = re.compile(rf".*(?:{_BREAK.pattern})", re.ASCII | re.DOTALL)
 
 # The first bytes of gzip, zlib, bzip2 and xz streams, with a decompressor for each.
 _COMPRESSIONS = {
@@ -39,6 +53,11 @@ _COMPRESSIONS = {
     b"BZh": bz2.BZ2Decompressor,
     b"\xfd7zXZ\x00": lambda: lzma.LZMADecompressor(memlimit=128 << 20),
 }
+# The start of such a stream, or of a text that further decoding could turn into one.
+_MAY_START_STREAM = re.compile(
+    rf"[\x1f\udcfd]|x[\x01^\x80-\uffff]|BZh|(?:x|BZ?)?[{_ESCAPE_STARTS}]"
+)
+COMPRESSED = "compressed"
 
 
 @dataclass(frozen=True)
@@ -66,7 +85,7 @@ def decodings(text: str, most_bytes: int) -> Iterator[Decoded]:
 def _substituted(
     encoding: str, text: str, pattern: re.Pattern, replace: Callable[[re.Match], str]
 ) -> Iterator[Decoded]:
-    """The whole text with its escapes replaced, so that a secret may be escaped in part."""
+    """The regions around escapes, with those replaced, so that a secret may be escaped in part."""
     parts, new_starts, edits, taken, size = [], [], [], 0, 0
     for match in pattern.finditer(text):
         replacement = replace(match)
@@ -85,8 +104,28 @@ def _substituted(
             return start, end
         return end + position - new_end, end + position - new_end + 1
 
+    def origin(offset: int, start: int, end: int) -> Span:
+        return source(offset + start)[0], source(offset + end - 1)[1]
+
     decoded = "".join(parts) + text[taken:]
-    yield Decoded(encoding, decoded, lambda start, end: (source(start)[0], source(end - 1)[1]))
+    for start, end in _regions(decoded, zip(new_starts, (edit[0] for edit in edits))):
+        yield Decoded(encoding, decoded[start:end], partial(origin, start))
+
+
+def _regions(text: str, changes: Iterable[Span]) -> Iterator[Span]:
+    """Widen ascending spans to the breaks around them. A compressed stream has no breaks."""
+    if _MAY_START_STREAM.match(text):
+        yield 0, len(text)
+        return
+    taken = 0
+    for start, end in changes:
+        if end < taken:
+            continue
+        before, after = _LAST_BREAK.match(text, taken, start), _BREAK.search(text, end)
+        yield before.end() if before else taken, after.end() if after else len(text)
+        if not after:
+            return
+        taken = after.end()
 
 
 def _unquote(match: re.Match) -> str:
@@ -158,7 +197,7 @@ def _decompressed(text: str, most_bytes: int) -> Iterator[Decoded]:
             break
         rest = stream.unused_data
     if content:
-        yield Decoded("compressed", _as_text(content), lambda start, end: (0, len(text)))
+        yield Decoded(COMPRESSED, _as_text(content), lambda start, end: (0, len(text)))
 
 
 def size_in_bytes(text: str) -> int:

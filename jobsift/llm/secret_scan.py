@@ -1,27 +1,30 @@
 """Finding and redacting credentials, also under nested layers of encoding.
 
 A worklist starts with the text itself. Each layer is scanned, and whatever can be decoded from it
-joins the list, until nothing new appears. Finds are mapped back, layer by layer, to the code points
-of the original text. All of it happens within the row, so there is no shuffle.
+joins the list, until nothing new appears. Only the regions that a step changes become layers. Finds
+are mapped back, layer by layer, to the code points of the original text. All of it happens within
+the row, so there is no shuffle.
 """
 
 import re
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm.decoders import Decoded, decodings, size_in_bytes
+from jobsift.llm.decoders import COMPRESSED, Decoded, Span, decodings, size_in_bytes
 from jobsift.llm.tasks import map_texts
 
 _ASSIGNMENT = (
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
 # Each kind of secret: its pattern, the group that must be long enough, and that length.
+# No pattern may match across one of the breaks at which ``decoders`` ends a region.
 _DETECTORS = {
     "assign": (re.compile(_ASSIGNMENT, re.IGNORECASE | re.ASCII), 2, 6),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
@@ -81,33 +84,35 @@ def scan(text: str, decoded_bytes: int = DECODED_BYTES) -> list[Secret]:
     covers the whole encoded run. A span that several layers yield is listed for the shallowest,
     and a decoded find within another of its kind is left out.
 
-    Depth is not limited, but a compression bomb must not exhaust the task. Once the layers of a
-    text exceed ``decoded_bytes`` and 32 times its length, what is left to decode is reported as a
-    find of kind ``opaque``, so it is never passed as clean.
+    Escapes and base64 are undone at any depth and length, but a compression bomb must not exhaust
+    the task. A text's compressed runs may inflate to ``decoded_bytes`` plus 32 times its length. A
+    run that exceeds what is left of that halves it, and is reported as a find of kind ``opaque``,
+    so it is never passed as clean.
     """
     budget = decoded_bytes + _DECODED_BYTES_PER_CHARACTER * len(text)
     found: dict[tuple[str, int, int], tuple[str, ...]] = {}
     worklist = deque([_Layer(text)])
     # A text decoded from the same place again is a cycle, or the same steps in another order.
-    seen = {(text, (0, len(text)))}
+    seen = {(_digest(text), (0, len(text)))}
     while worklist:
         layer = worklist.popleft()
         for kind, start, end in _matches(layer.text):
             found.setdefault((kind, *layer.locate(start, end)), layer.encodings)
         for decoded in decodings(layer.text, budget):
-            inner = _Layer(decoded.text, (*layer.steps, decoded))
+            inner = layer.below(decoded)
             if not inner.text:
                 continue
             place = inner.locate(0, len(inner.text))
-            if (inner.text, place) in seen:
+            identity = (_digest(inner.text), place)
+            if identity in seen:
                 continue
-            size = size_in_bytes(inner.text)
+            size = size_in_bytes(inner.text) if decoded.encoding == COMPRESSED else 0
             if size > budget:
                 found.setdefault(("opaque", *place), inner.encodings)
                 budget //= 2
             else:
                 budget -= size
-                seen.add((inner.text, place))
+                seen.add(identity)
                 worklist.append(inner)
     secrets = _without_echoes(Secret(*span, layers) for span, layers in found.items())
     return sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
@@ -125,21 +130,25 @@ def redact(text: str, mask: str) -> str:
 
 @dataclass(frozen=True)
 class _Layer:
-    """A text with the decoding steps that led to it."""
+    """A text with the decoding steps that led to it, but without the texts on the way."""
 
     text: str
-    steps: tuple[Decoded, ...] = ()
+    encodings: tuple[str, ...] = ()
+    origins: tuple[Callable[[int, int], Span], ...] = ()
 
-    @property
-    def encodings(self) -> tuple[str, ...]:
-        return tuple(step.encoding for step in self.steps)
+    def below(self, step: Decoded) -> "_Layer":
+        return _Layer(step.text, (*self.encodings, step.encoding), (*self.origins, step.origin))
 
-    def locate(self, start: int, end: int) -> tuple[int, int]:
-        for step in reversed(self.steps):
-            start, end = step.origin(start, end)
+    def locate(self, start: int, end: int) -> Span:
+        for origin in reversed(self.origins):
+            start, end = origin(start, end)
         return start, end
 
 
+def _digest(text: str) -> bytes:
+    return sha256(text.encode(errors="surrogatepass")).digest()
+
+
 def _matches(text: str) -> Iterator[tuple[str, int, int]]:
     for kind, (pattern, group, least) in _DETECTORS.items():
         for match in pattern.finditer(text):

@@ -7,19 +7,22 @@ import lzma
 import zlib
 from hashlib import sha256
 from itertools import product
+from unittest.mock import patch
+from urllib.parse import quote
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from jobsift.llm import queries, secret_scan
-from jobsift.llm.decoders import Decoded
+from jobsift.llm import decoders, queries, secret_scan
+from jobsift.llm.decoders import Decoded, decodings
 from jobsift.llm.secret_scan import redact, scan
 from tests.helpers import tuples
 from tests.llm.corpus import ODD_TEXTS, dataset, documents, prose
 
 ACCESS = "AKIA" + "MADEUP00" * 2
 HEX = "0123456789abcdef" * 2
+NESTED_ESCAPES = ["a%2520b", "&amp;lt;", r'\\\"', "c\u00a0d"]
 
 WRAPPERS = {
     "url": lambda text: "".join(f"%{byte:02X}" for byte in text.encode()),
@@ -88,6 +91,56 @@ def test_a_compression_bomb_is_reported_and_hides_nothing_else():
     assert [secret.kind for secret in found] == ["opaque", "access"]
 
 
+@pytest.mark.parametrize("gap", [" ", "."])
+def test_a_long_clean_text_with_nested_escapes_is_left_alone(gap):
+    filler = prose(1, 50_000).replace(" ", gap)
+    text = gap.join(filler + gap + escape for escape in NESTED_ESCAPES)
+    assert len(text) > 1_000_000
+    assert scan(text) == []
+
+
+def test_a_deep_secret_and_a_bomb_keep_their_spans_in_a_long_text():
+    clean = " ".join([prose(1, 200_000), *NESTED_ESCAPES, "and so on"])
+    deep, bomb = "token%" + "25" * 200 + "3Dhunter22", WRAPPERS["gzip"](" " * 60_000_000)
+    text = f"{deep}, {clean}, {bomb}."
+    opaque = ("opaque", len(text) - len(bomb) - 1, len(text) - 1)
+    assert spans(text) == [("assign", 0, 416), ("hex", 6, 407), opaque]
+
+
+def test_only_the_surroundings_of_escapes_become_layers():
+    text = " ".join(f"{prose(1, 500)} {escape}" for escape in NESTED_ESCAPES)
+    sizes = [len(decoded.text) for decoded in decodings(text, 0)]
+    assert len(sizes) == len(NESTED_ESCAPES) and max(sizes) < 50
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(
+    st.lists(
+        st.sampled_from(
+            [*"=:'\",.\n é%＝⑴\u200b", " ", " so on ", "token", "%74oken", "hunter22", HEX[:12]]
+            + ["%3D", "%20", "%2C", "25", "&#61;", r"\u{61}", ACCESS, *NESTED_ESCAPES]
+        )
+    )
+)
+def test_regions_give_the_finds_of_the_whole_text(parts):
+    text = "".join(["see ", *parts])
+    with patch.object(decoders, "_regions", lambda whole, _: [(0, len(whole))]):
+        expected = scan(text)
+    assert scan(text) == expected
+
+
+def test_an_assignment_is_followed_over_any_distance():
+    text = "%74oken" + " " * 9_000 + "&#61;" + " " * 9_000 + "z." * 9_000 + "%257A"
+    assert spans(f"we use the {text} from now on") == [("assign", 11, 11 + len(text))]
+
+
+@pytest.mark.parametrize("module", [gzip, zlib, bz2, lzma])
+def test_an_escaped_compressed_stream_stays_in_one_piece(module):
+    once = quote(module.compress(f"{prose(1, 500)} {ACCESS}".encode()), safe="!*()")
+    for text in (once, quote(once, safe="!*()")):
+        assert ("access", 0, len(text)) in spans(text)
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.sampled_from(["%", "%C3", "\\u", "d800", "&#", "0;", "x", "=", "é", HEX, "\n"])))
 def test_spans_lie_within_any_text(parts):
