@@ -19,19 +19,22 @@ from jobsift.vocabulary import FULL, STOP_WORDS, Vocabulary
 
 _MIN_JOBS_PER_SLOT = 3
 _MIN_SLOT_PRECISION = 0.4
-# The precisions of the slots that a title fills must add up to more than one sure slot, and to
-# a part of what the best title has: in many posts, even a name fills two slots by accident.
-_MIN_SUPPORT, _MIN_PART_OF_BEST = 1, 0.05
+# The precisions of the slots that a title fills must add up to more than one sure slot.
+_MIN_SUPPORT = 1
+# In many posts, even a name fills two slots by accident.
+_MOST_SUPPORT_BY_ACCIDENT = 2
 _MIN_SHARE_IN_SLOTS = 0.3
 
 
 def suggest_job_terms(posts: DataFrame, vocabulary: Vocabulary = FULL) -> DataFrame:
     """Phrases of any length that are used like the known job terms but contain none, best first.
 
-    Returns ``rank, term, score, share, slots, mentions``. ``mentions`` counts all occurrences of
-    the phrase, ``slots`` the job slots that it fills, and ``share`` is the part of its mentions in
-    those. The score is that share times the sum of the slots' precisions. A phrase that merely
-    extends a better one, as "next night nurse" does, is left out.
+    Returns ``rank, term, score, share, slots, mentions, is_weak``. ``mentions`` counts all
+    occurrences of the phrase, ``slots`` the job slots that it fills, and ``share`` is the part of
+    its mentions in those. The score is that share times the support, the sum of the slots'
+    precisions. A phrase needs a support above 1 and a share of 0.3, however strong the others are.
+    It ``is_weak`` with a support of 2 or less, which a name can reach by accident. A phrase that
+    merely extends a better one, as "next night nurse" does, is left out.
     """
     texts = staged(posts.select("tid", lower_all(pieces("text")).alias("tokens")))
     slots = staged(_slots_of_known_jobs(posts, vocabulary))
@@ -47,15 +50,14 @@ def suggest_job_terms(posts: DataFrame, vocabulary: Vocabulary = FULL) -> DataFr
         )
         .where(F.col("support") > _MIN_SUPPORT)
     )
-    best = candidates.agg(F.max("support")).scalar()
-    candidates = candidates.where(F.col("support") >= _MIN_PART_OF_BEST * best)
     mentions = _finder(candidates).occurrences(texts).groupBy(F.col("phrase").alias("term"))
     share = F.col("in_slots") / F.col("mentions")
     scored = staged(
         candidates.join(mentions.agg(F.count("*").alias("mentions")), "term")
         .where(share >= _MIN_SHARE_IN_SLOTS)
         .withColumns({"score": F.col("support") * share, "share": share})
-        .select("term", "score", "share", "slots", "mentions")
+        .withColumn("is_weak", F.col("support") <= _MOST_SUPPORT_BY_ACCIDENT)
+        .select("term", "score", "share", "slots", "mentions", "is_weak")
     )
     titles = scored.join(_extensions(scored), "term", "left_anti")
     return with_position(titles, [by_score("score"), "term"]).withColumnRenamed("position", "rank")

@@ -186,3 +186,16 @@ def test_only_phrases_in_the_slots_of_known_jobs_are_suggested(spark, unknown):
     texts += ["we like a picnic!", "see our big picnic!", None, ""]
     rows = posts(spark, *(post(n, text) for n, text in enumerate(texts)))
     assert column(terms.suggest_job_terms(rows), "term", "rank") == [unknown.lower()]
+
+
+def test_a_hot_title_does_not_push_out_rare_ones(spark):
+    frames = [f"team {first}{second} seeks" for first in "bcdfghjk" for second in "lmnpqrstvw"]
+    uses = dict.fromkeys(["Chef", "Teacher", "Director", "Night Nurse"], frames)
+    uses |= {"Glass Blower": frames[:4], "Picnic": frames[4:6]}
+    texts = [f"{frame} {title}!" for title, used in uses.items() for frame in used]
+    rows = posts(spark, *(post(n, text) for n, text in enumerate(texts)))
+    assert tuples(terms.suggest_job_terms(rows).select("rank", "term", "slots", "is_weak")) == [
+        (1, "night nurse", 80, False),
+        (2, "glass blower", 4, False),
+        (3, "picnic", 2, True),
+    ]
