@@ -14,14 +14,22 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, groupby, pairwise
+from math import ceil, floor
 
 Span = tuple[int, int]
 
 # The shortest secret, such as "token=" and six more characters, takes 16 base64 digits.
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_WRAPPED_BASE64 = re.compile(r"(?:[A-Za-z0-9+/_-]{60,}+\r?\n)+[A-Za-z0-9+/_-]+={0,2}")
+_FEWEST_DIGITS = 16
+_DIGIT = "[A-Za-z0-9+/_-]"
+_BASE64 = re.compile(rf"{_DIGIT}{{{_FEWEST_DIGITS},}}={{0,2}}")
+_BASE64_LINE = re.compile(rf"({_DIGIT}+)=*")
+_BASE64_LINES = re.compile(rf"(?<!{_DIGIT}){_DIGIT}++(?:[ \t]*+\r?\n[ \t]*+{_DIGIT}++)++={{0,2}}")
+# Lines of this many digits are no words, so they belong together even if their widths differ.
+_WIDE_LINE = 60
 _URL_SAFE_DIGITS = str.maketrans("-_", "+/")
 _LEGIBLE_RUN = re.compile(rb"[\x20-\x7e]{12}")
+_BINARY = re.compile(r"[\x00-\x08\x0e-\x1f\x7f\udc80-\udcff]")
 
 # One character: a UTF-8 lead byte with its continuation bytes, or any single byte.
 _PERCENT_ESCAPE = re.compile(r"%(?:[C-F][0-9A-F](?:%[89AB][0-9A-F]){1,3}|[0-9A-F]{2})", re.I | re.A)
@@ -152,24 +160,73 @@ def _fold(match: re.Match) -> str:
 
 
 def _base64_runs(text: str) -> Iterator[Decoded]:
-    wrapped_up_to = 0
     for run in _BASE64.finditer(text):
-        yield from _base64_run(run)
-        if run.start() >= wrapped_up_to and (block := _WRAPPED_BASE64.match(text, run.start())):
-            wrapped_up_to = block.end()
-            yield from _base64_run(block)
-
-
-def _base64_run(run: re.Match) -> Iterator[Decoded]:
+        yield from _base64_run(text, [run.span()])
+    for block in _BASE64_LINES.finditer(text):
+        if block.end() - block.start() > _FEWEST_DIGITS:
+            for parts in _wrapped_runs(_BASE64_LINE.finditer(text, *block.span())):
+                yield from _base64_run(text, parts)
+
+
+def _wrapped_runs(lines: Iterable[re.Match]) -> Iterator[list[Span]]:
+    """Each stretch of lines of one width, with and without the line before and the line after.
+
+    Those may be a run's shorter first and last lines, or words that merely stand next to it.
+    """
+    stretches = []
+    for _, stretch in groupby(lines, key=lambda line: min(len(line[1]), _WIDE_LINE)):
+        spans = [line.span() for line in stretch]
+        stretches.append((spans[0], spans[-1]))
+    for index, (first, last) in enumerate(stretches):
+        runs = [[(first[0], last[1])]]
+        if index:
+            runs.append([stretches[index - 1][1], *runs[0]])
+        if index + 1 < len(stretches):
+            runs += [[*run, stretches[index + 1][0]] for run in runs]
+        yield from runs[1:] if first == last else runs
+
+
+def _base64_run(text: str, parts: list[Span]) -> Iterator[Decoded]:
     """Try all four alignments, as a path or a name may be joined to the front of the digits."""
-    digits = "".join(run[0].rstrip("=").split()).translate(_URL_SAFE_DIGITS)
+    pieces = ["".join(text[start:end].rstrip("=").split()) for start, end in parts]
+    digits = "".join(pieces).translate(_URL_SAFE_DIGITS)
+    if len(digits) < _FEWEST_DIGITS:
+        return
     for skipped in range(4):
         whole = len(digits) - ((len(digits) - skipped) % 4 == 1)
-        content = binascii.a2b_base64(digits[skipped:whole] + "==")
+        content, bits = binascii.a2b_base64(digits[skipped:whole] + "=="), 8
         if content[1::2].count(0) == len(content) // 2:
-            content = content[::2]
+            content, bits = content[::2], 16
         if _may_hide_text(content):
-            yield Decoded("base64", _as_text(content), lambda start, end: run.span())
+            borders = [max(0, n - skipped) * 6 / bits for n in accumulate(map(len, pieces))]
+            yield Decoded("base64", _as_text(content), _origin_in(parts, content, borders))
+
+
+def _origin_in(
+    parts: list[Span], content: bytes, borders: list[float]
+) -> Callable[[int, int], Span]:
+    """Map a span to the whole run, whose ``parts`` end at these ``borders`` of its content.
+
+    Where text turns into noise, a word has been joined. It counts only if the span reaches it.
+    """
+    if len(parts) == 1:
+        return lambda start, end: parts[0]
+    text, groups, previous = _as_text(content), [], None
+    for (start, end), (low, high) in zip(parts, pairwise([0, *borders])):
+        # Bytes and characters that straddle a border belong to both sides.
+        first, last = (_whole_characters(text, content[: floor(at)]) for at in (low, high))
+        own = text[first + (low % 1 > 0) : last]
+        is_noise = bool(_BINARY.search(own)) if own else previous
+        if groups and is_noise == previous:
+            start, _, first, _ = groups.pop()
+        groups.append((start, end, first, len(_as_text(content[: ceil(high)]))))
+        previous = is_noise
+
+    def origin(start: int, end: int) -> Span:
+        reached = [span for *span, first, last in groups if first < end and start < last]
+        return reached[0][0], reached[-1][1]
+
+    return origin
 
 
 def _may_hide_text(content: bytes) -> bool:
@@ -209,5 +266,13 @@ def _as_text(content: bytes) -> str:
     return content.decode(errors="surrogateescape")
 
 
+def _whole_characters(text: str, first_bytes: bytes) -> int:
+    """How many characters of a text lie wholly within its first bytes."""
+    beginning = _as_text(first_bytes)
+    while not text.startswith(beginning):
+        beginning = beginning[:-1]
+    return len(beginning)
+
+
 def _as_bytes(text: str) -> bytes:
     return text.encode(errors="surrogateescape")

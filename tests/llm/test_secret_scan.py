@@ -6,7 +6,7 @@ import gzip
 import lzma
 import zlib
 from hashlib import sha256
-from itertools import product
+from itertools import pairwise, product
 from unittest.mock import patch
 from urllib.parse import quote
 
@@ -73,6 +73,33 @@ def test_base64_is_read_behind_a_path_and_as_utf16():
     assert scan(base64.b64encode(ACCESS.encode("utf-16-le")).decode())
 
 
+def wrapped(content, width, gap, first_width=None):
+    digits = base64.b64encode(content).decode().rstrip("=")
+    starts = [0, *range(first_width or width, len(digits), width)]
+    return gap.join(digits[start:end] for start, end in pairwise([*starts, None]))
+
+
+@pytest.mark.parametrize("gap", ["\n", "\n    ", " \r\n\t"])
+@pytest.mark.parametrize("width", [1, 4, 7, 16, 30, 40, 64, 76])
+def test_base64_is_joined_at_any_width_and_indentation(width, gap):
+    for shift in range(60):
+        plain = f"{'.' * shift} é {ACCESS}"
+        for content in (plain.encode(), gzip.compress(plain.encode(), mtime=0)):
+            block = wrapped(content, width, gap)
+            assert redact(f"data: |{gap}{block}\n\nkind: x", "#") == f"data: |{gap}#\n\nkind: x"
+
+
+def test_wrapped_base64_may_start_with_a_shorter_line():
+    for content in (f"{ACCESS} {prose(1, 30)}".encode(), gzip.compress(ACCESS.encode(), mtime=0)):
+        assert redact("note:: " + wrapped(content, 24, "\n ", first_width=10), "#") == "note:: #"
+
+
+def test_words_on_the_lines_around_base64_text_are_kept():
+    for width in (8, 32):
+        block = wrapped(f"{ACCESS} ...".encode(), width, "\n  ")
+        assert redact(f"some more\n  {block}\nnext: 1", "#") == "some more\n  #\nnext: 1"
+
+
 def test_a_plain_secret_is_listed_once_though_every_layer_has_it():
     assert scan(f"%41 &amp; {ACCESS}") == [("access", 10, 30, ())]
 
