@@ -26,7 +26,8 @@ def connected_components(
 
     Large-star and small-star steps (Kiveris et al., 2014) alternate, so the number of iterations
     grows only with the logarithm of the longest chain. In between, tasks contract arbitrary runs of
-    about ``edges_per_contraction`` edges, which settles most small components at once.
+    up to about ``edges_per_contraction`` edges. Every core gets a share of a smaller graph too, and
+    the star steps merge what the tasks found.
     """
     edges, stages = _downward(edges).distinct(), LoopStages()
     while True:
@@ -96,5 +97,6 @@ def _contract_in_tasks(edges: DataFrame, edges_per_contraction: int) -> DataFram
             yield to_stars(held)
 
     # Edges that are spread thinly over many shuffle partitions would rarely meet a neighbour.
-    tasks = 1 + edges.count() // edges_per_contraction
-    return edges.coalesce(tasks).mapInArrow(shrink, "high bigint, low bigint")
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, 1 + edges.count() // edges_per_contraction)
+    return edges.repartition(tasks).mapInArrow(shrink, "high bigint, low bigint")

@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from jobsift.operators import components
 from jobsift.operators.communities import modularity_communities
 from jobsift.operators.components import connected_components
 from jobsift.operators.set_graph import _Blocks, hops_from
@@ -57,6 +58,15 @@ def test_components_of_long_chains_and_hubs(cluster_like, edges_per_contraction)
     assert tuples(found) == sorted((n, min(g)) for g in groups for n in g if n != min(g))
 
 
+def test_a_small_graph_is_contracted_on_all_cores_and_merged_by_star_steps(spark):
+    chain = spark.range(40, numPartitions=1).selectExpr("id + 1 AS high", "id AS low")
+    tasks = components._contract_in_tasks(chain, 10_000).select(F.spark_partition_id()).distinct()
+    assert tasks.count() == spark.sparkContext.defaultParallelism
+    with patch.object(components, "_large_star", wraps=components._large_star) as large_star:
+        assert tuples(connected_components(chain)) == [(node, 0) for node in range(1, 41)]
+    assert large_star.called
+
+
 def test_hops_take_the_shortest_way(spark):
     members = map(list, ["ab", "bc", "cde", "ea", "xy", "c"])
     sets = frame(spark, "key int, nodes array<string>", enumerate(members))
