@@ -10,12 +10,15 @@ from itertools import count
 from operator import attrgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.operators.adjacency import Adjacency, Arcs, adjacency
 from jobsift.operators.components import connected_components
+from jobsift.operators.grouping import numbered, summed
 from jobsift.operators.joins import lookup
-from jobsift.session import task_count
 from jobsift.sources.scratch import checkpointed, staged
 
 # In each move one node in this many stays put, so that neighbours do not swap places for ever.
@@ -31,23 +34,19 @@ def modularity_communities(
     to a multiple of the modularity. A greater ``resolution`` gives more and smaller communities.
     Nodes move, and communities merge, as long as modularity rises by more than ``tolerance``.
     """
-    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other")
-    arcs = staged(edges.toDF("a", "b", "weight")).select(both_ways, "weight")
-    # With a node's arcs side by side, every pass adds most of them up before its shuffle.
-    arcs = staged(arcs.repartitionByRange(task_count(edges.sparkSession), "node", "other"))
-    nodes = arcs.groupBy("node").agg(F.sum("weight").alias("degree"), F.count("*").alias("arcs"))
-    members = staged(nodes.withColumn("community", F.col("node")))
-    (total,) = members.agg(F.sum("degree")).first()
-
-    # By chance alone, two sets of nodes share a weight of their volumes multiplied by this.
-    chance = resolution / (total or 1)
-    best = _settle(arcs, members, chance, tolerance)
-    while not (partners := checkpointed(_best_partners(arcs, best.members, chance))).isEmpty():
-        merged = staged(_merge(best.members, partners))
-        before, after = best, _settle(arcs, merged, chance, tolerance)
-        best = max(before, after, key=attrgetter("quality"))
-        if not after.beats(before, tolerance):
-            break
+    with adjacency(edges) as graph:
+        members = staged(graph.nodes.withColumn("community", F.col("node")))
+        (total,) = members.agg(F.sum("degree")).first()
+
+        # By chance alone, two sets of nodes share a weight of their volumes multiplied by this.
+        chance = resolution / (total or 1)
+        best = _settle(graph, members, chance, tolerance)
+        while not (partners := checkpointed(_best_partners(graph, best.members, chance))).isEmpty():
+            merged = staged(_merge(best.members, partners))
+            before, after = best, _settle(graph, merged, chance, tolerance)
+            best = max(before, after, key=attrgetter("quality"))
+            if not after.beats(before, tolerance):
+                break
     return best.members.select("node", "community", "bond")
 
 
@@ -59,48 +58,54 @@ class _Partition(NamedTuple):
         return self.quality > other.quality + tolerance * abs(other.quality)
 
 
-def _settle(arcs: DataFrame, members: DataFrame, chance: float, tolerance: float) -> _Partition:
+def _settle(graph: Adjacency, members: DataFrame, chance: float, tolerance: float) -> _Partition:
     """Move nodes while that pays. One pass both rates a partition and proposes the next."""
     best = None
     for step in count():
-        rated = staged(_move(arcs, members, chance, step))
+        rated = staged(_move(graph, members, chance, step))
         found = _Partition(rated.drop("proposal"), rated.agg(F.sum("bond")).first()[0] or 0)
         if best and not found.beats(best, tolerance):
             return max(best, found, key=attrgetter("quality"))
         best = found
-        members = rated.select("node", "degree", "arcs", F.col("proposal").alias("community"))
+        members = rated.select("block", "node", "degree", F.col("proposal").alias("community"))
 
 
-def _volumes(members: DataFrame) -> DataFrame:
-    return members.groupBy("community").agg(
-        F.sum("degree").alias("volume"), F.sum("arcs").alias("arcs")
+def _with_volumes(members: DataFrame) -> DataFrame:
+    volumes = members.groupBy("community").agg(
+        F.sum("degree").alias("volume"), F.count("*").alias("size")
     )
-
-
-def _with_target_volume(links: DataFrame, members: DataFrame, source: str) -> DataFrame:
-    targets = _volumes(members).toDF("target", "target_volume", "target_arcs")
-    return lookup(links, targets, ["target"], spread_by=source, uses="target_arcs")
-
-
-def _to_communities(arcs: DataFrame, members: DataFrame) -> DataFrame:
-    """Each arc as ``node, target, weight``, where the target is the community at its far end."""
-    targets = members.withColumnsRenamed({"node": "other", "community": "target"})
-    joined = lookup(arcs, targets, ["other"], spread_by="node", uses="arcs")
-    return joined.select("node", "target", "weight")
-
-
-def _best_partners(arcs: DataFrame, members: DataFrame, chance: float) -> DataFrame:
-    by_node = _to_communities(arcs, members).groupBy("node", "target").agg(_total_weight())
-    links = (
-        lookup(by_node, members, ["node"], spread_by="target", uses="arcs")
-        .where(F.col("community") != F.col("target"))
-        .groupBy("community", "target")
-        .agg(_total_weight())
-    )
-    sized = lookup(links, _volumes(members), ["community"], spread_by="target", uses="arcs")
+    sized = lookup(members, volumes, ["community"], spread_by="node", uses="size")
+    return sized.select("block", "node", "community", "volume")
+
+
+def _labelled(communities: np.ndarray, volumes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A small label for every slot, and the community and the volume of every label."""
+    names, labels = numbered(communities)
+    by_label = np.empty(len(names), np.int64)
+    by_label[labels] = volumes
+    return labels, names, by_label
+
+
+def _best_partners(graph: Adjacency, members: DataFrame, chance: float) -> DataFrame:
+    def between(arcs: Arcs, communities: np.ndarray, volumes: np.ndarray) -> pa.Table:
+        labels, names, volumes = _labelled(communities, volumes)
+        homes, links = labels[arcs.own_slots], []
+        for targets, sources, weights in arcs.links(labels):
+            once = homes[sources] < targets
+            links.append(summed(homes[sources[once]], targets[once], weights[once]))
+        a, b, weights = summed(*map(np.concatenate, zip(*links, strict=True)))
+        ends = {"a": names[a], "b": names[b], "a_volume": volumes[a], "b_volume": volumes[b]}
+        return pa.table({**ends, "weight": weights})
+
+    returns = "a bigint, b bigint, a_volume bigint, b_volume bigint, weight bigint"
+    forth, back = ("a", "b", "a_volume", "b_volume"), ("b", "a", "b_volume", "a_volume")
+    both_ways = F.stack(F.lit(2), *forth, *back)
     gain = F.col("weight") - chance * F.col("volume") * F.col("target_volume")
     return (
-        _with_target_volume(sized, members, "community")
+        graph.visit(_with_volumes(members), between, returns)
+        .groupBy(*forth)
+        .agg(F.sum("weight").alias("weight"))
+        .select(both_ways.alias("community", "target", "volume", "target_volume"), "weight")
         .where(gain > 0)
         .groupBy("community")
         .agg(F.max_by("target", F.struct(gain, "target")))
@@ -113,25 +118,33 @@ def _merge(members: DataFrame, partners: DataFrame) -> DataFrame:
     return joined.withColumn("community", F.coalesce("merged", "community")).drop("merged")
 
 
-def _move(arcs: DataFrame, members: DataFrame, chance: float, step: int) -> DataFrame:
-    staying = members.select("node", "community", F.lit(0))
-    choices = _to_communities(arcs, members).union(staying)
-    links = choices.groupBy("node", "target").agg(_total_weight())
-    sized = lookup(links, members, ["node"], spread_by="target", uses="arcs")
-
-    is_home = F.col("target") == F.col("community")
-    is_resting = F.pmod(F.hash("node", F.lit(step)), F.lit(_RESTING_ONE_IN)) == 0
-    others = F.col("target_volume") - F.when(is_home, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - chance * F.col("degree") * others
-    return (
-        _with_target_volume(sized.where(is_home | ~is_resting), members, "node")
-        .groupBy("node", "degree", "arcs", "community")
-        .agg(
-            F.max_by("target", F.struct(gain, is_home, "target")).alias("proposal"),
-            F.max(F.when(is_home, F.floor(gain))).alias("bond"),
+def _move(graph: Adjacency, members: DataFrame, chance: float, step: int) -> DataFrame:
+    """Among equal gains, a node prefers its own community, and then the one of the greatest id."""
+
+    def rate(arcs: Arcs, communities: np.ndarray, volumes: np.ndarray) -> pa.Table:
+        labels, names, volumes = _labelled(communities, volumes)
+        homes, pulls = labels[arcs.own_slots], chance * arcs.degrees
+        bonds = -pulls * (volumes[homes] - arcs.degrees)
+        most, best = np.full(len(homes), -np.inf), np.zeros_like(homes)
+        for targets, sources, weights in arcs.links(labels):
+            is_home = targets == homes[sources]
+            bonds[sources[is_home]] += weights[is_home]
+            gains = weights - pulls[sources] * volumes.take(targets)
+            gains[is_home] = -np.inf
+            np.maximum.at(most, sources, gains)
+            is_best = gains == most[sources]
+            np.maximum.at(best, sources[is_best], targets[is_best])
+        return pa.table(
+            {
+                "node": arcs.nodes,
+                "degree": arcs.degrees,
+                "community": names[homes],
+                "proposal": names[np.where(most > bonds, best, homes)],
+                "bond": np.floor(bonds).astype(np.int64),
+            }
         )
-    )
-
 
-def _total_weight() -> Column:
-    return F.sum("weight").alias("weight")
+    returns = "node bigint, degree bigint, community bigint, proposal bigint, bond bigint"
+    is_resting = F.pmod(F.hash("node", F.lit(step)), F.lit(_RESTING_ONE_IN)) == 0
+    proposal = F.when(is_resting, F.col("community")).otherwise(F.col("proposal"))
+    return graph.visit(_with_volumes(members), rate, returns).withColumn("proposal", proposal)

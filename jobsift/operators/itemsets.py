@@ -1,17 +1,25 @@
 """Operations on rows that each hold a set of strings, such as a post's words or hashtags."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.lists import only_members
+from jobsift.operators.grouping import block_of, numbered, runs, summed
 from jobsift.operators.joins import lookup
+from jobsift.operators.parcels import PARCELS, as_array, scatter
 from jobsift.session import estimated_bytes, task_count
 from jobsift.sources.scratch import staged
+from jobsift.sources.shipping import ship_library
 
 MAX_INLINED_ITEMS = 5_000
 TILE_WIDTH = 64
 # Stored sets grow about a hundredfold when they are expanded into pairs.
 _SET_BYTES_PER_TASK = 4 << 20
+_PAIRS_AT_ONCE = 3_000_000
 
 
 def keep_listed(
@@ -43,6 +51,8 @@ def count_pairs(rows: DataFrame, column: str, tile_width: int = TILE_WIDTH) -> D
     A set of n items has about n²/2 pairs, so one very long text could occupy a task for hours.
     Each set's triangle of pairs is therefore cut into tiles of at most ``tile_width`` squared,
     which are dealt out evenly and only then expanded and counted, task by task.
+
+    Items may be strings or bigints. Bigints are counted several times faster; pass them ``staged``.
     """
     spark = rows.sparkSession
     wanted_tasks = max(
@@ -59,9 +69,70 @@ def count_pairs(rows: DataFrame, column: str, tile_width: int = TILE_WIDTH) -> D
         )
         .repartition(min(wanted_tasks, task_count(spark)))
     )
+    if dict(rows.dtypes)[column] == "array<bigint>":
+        items = F.array_size(column).cast("bigint")
+        (twice,) = rows.agg(F.zeroifnull(F.sum(items * (items - 1)))).first()
+        return _count_by_sorting(tiles, max(twice // 2 // _PAIRS_AT_ONCE, wanted_tasks))
+
     # A tile on the diagonal has no second range and pairs each item with those after it.
     partners = F.coalesce("seconds", F.slice("firsts", F.col("offset") + 2, width))
     pairs = tiles.select("*", F.posexplode_outer("firsts").alias("offset", "w1")).select(
         "w1", F.explode(partners).alias("w2")
     )
     return pairs.groupBy("w1", "w2").count()
+
+
+def _count_by_sorting(tiles: DataFrame, blocks: int) -> DataFrame:
+    """Count bounded runs of tiles, and add up each pair's counts in the block that it hashes to."""
+
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            firsts, seconds = _lengths(batch)
+            pairs = np.where(seconds > 0, firsts * seconds, firsts * (firsts - 1) // 2)
+            for run in runs(pairs, _PAIRS_AT_ONCE // 10):
+                held.append(batch[run])
+                size += pairs[run].sum()
+                if size >= _PAIRS_AT_ONCE:
+                    yield from _count_tiles(pa.concat_batches(held), blocks)
+                    held, size = [], 0
+        if size:
+            yield from _count_tiles(pa.concat_batches(held), blocks)
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        w1, w2, counts = as_array(parcels["content"], "<i8").reshape(-1, 3).T
+        (w1, firsts), (w2, seconds) = numbered(w1), numbered(w2)
+        firsts, seconds, counts = summed(firsts, seconds, counts)
+        return pa.table({"w1": w1[firsts], "w2": w2[seconds], "count": counts})
+
+    ship_library(tiles.sparkSession)
+    return (
+        tiles.mapInArrow(count_runs, PARCELS)
+        .repartitionById(min(blocks, task_count(tiles.sparkSession)), "block")
+        .groupBy("block")
+        .applyInArrow(add_up, "w1 bigint, w2 bigint, count bigint")
+    )
+
+
+def _lengths(tiles: pa.RecordBatch) -> list[np.ndarray]:
+    return [side.value_lengths().fill_null(0).to_numpy().astype(int) for side in tiles.columns]
+
+
+def _count_tiles(tiles: pa.RecordBatch, blocks: int) -> list[pa.RecordBatch]:
+    # With all seconds listed after all firsts, the partners of each first item lie side by side.
+    items, places = numbered(np.concatenate([side.flatten().to_numpy() for side in tiles.columns]))
+    firsts, seconds = _lengths(tiles)
+    listed = firsts.sum()
+    ends = np.where(seconds > 0, listed + seconds.cumsum(), firsts.cumsum()).repeat(firsts)
+    seconds = seconds.repeat(firsts)
+    partners = np.where(seconds > 0, seconds, ends - np.arange(listed) - 1)
+    positions = (ends - partners.cumsum()).repeat(partners)
+    positions += np.arange(len(positions))
+
+    keys = (places[:listed].astype(np.int64) << 32).repeat(partners)
+    keys |= places[positions]
+    keys.sort()
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    counts, keys = np.diff(starts, append=len(keys)), keys[starts]
+    w1, w2 = items[keys >> 32], items[keys & 0xFFFFFFFF]
+    return scatter(block_of(blocks, w1, w2), np.column_stack([w1, w2, counts]))

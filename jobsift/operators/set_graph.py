@@ -86,6 +86,15 @@ def hops_from(seeds: DataFrame, sets: DataFrame) -> DataFrame:
             news.write.parquet(f"{folder}/step={step + 1}")
 
 
+def numbered_sets(sets: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The sets of two or more members, as ``numbers``. A node is looked up once for each block.
+
+    ``sets`` has an id and a list of strings, and ``numbers`` each of those strings and a bigint.
+    """
+    with _blocks_of(sets) as blocks:
+        return staged(blocks.translate(blocks.places.join(numbers.toDF("node", "number"), "node")))
+
+
 @dataclass(frozen=True)
 class _Blocks:
     """``packed`` has a row per block, and ``places`` a ``block, slot, node`` per node in it."""
@@ -117,6 +126,18 @@ class _Blocks:
 
         return self._beside(sent, self.packed).applyInArrow(run, "node string, value double")
 
+    def translate(self, sent: DataFrame) -> DataFrame:
+        """The sets as lists of the ``number`` that is sent to each place."""
+
+        def run(places: pa.Table, block: pa.Table) -> pa.Table:
+            nodes, owners = _members(block)
+            numbers = places.sort_by("slot")["number"].to_numpy()[nodes]
+            offsets = np.append(0, np.bincount(owners).cumsum())
+            return pa.table({"numbers": pa.ListArray.from_arrays(offsets, numbers)})
+
+        both = self._beside(sent.drop("node"), self.packed.drop("nodes"))
+        return both.applyInArrow(run, "numbers array<bigint>")
+
     def only(self, blocks: list[int]) -> "_Blocks":
         """Just these blocks."""
         is_wanted = f"packed_block IN ({', '.join(map(str, blocks))})"

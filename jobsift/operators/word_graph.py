@@ -28,12 +28,12 @@ def word_communities(posts: DataFrame, resolution: float = 3.0) -> DataFrame:
     a score above 0 stands alone. Returns ``word, posts, community, community_size``.
     """
     pairs = WordPairs(posts)
-    ids = staged(with_position(pairs.word_counts, ["word"])).toDF("node", "word", "posts")
-    edges = lookup(pairs.counts(), ids.toDF("id1", "w1", "n1"), ["w1"], spread_by="w2", uses="n1")
-    edges = lookup(edges, ids.toDF("id2", "w2", "n2"), ["w2"], spread_by="w1", uses="n2")
-    weight = F.ceil(_WEIGHT_UNITS * pairs.log_weight(F.col("count"), F.greatest("n1", "n2")))
-    members = modularity_communities(edges.select("id1", "id2", weight), resolution)
+    ids = staged(with_position(pairs.word_counts, ["word"]))
+    weight = F.ceil(_WEIGHT_UNITS * F.col("log_weight"))
+    edges = pairs.scores_by_id(ids).select("id1", "id2", weight)
+    members = modularity_communities(edges, resolution)
 
+    ids = ids.toDF("node", "word", "posts")
     words = ids.join(members, "node", "left").withColumn("group", F.coalesce("community", "node"))
     groups = words.groupBy("group").agg(
         F.max_by("word", F.struct("bond", "word")).alias("name"), F.count("*").alias("size")

@@ -11,6 +11,7 @@ from jobsift.functions.text import word_set
 from jobsift.operators.itemsets import count_pairs, keep_listed
 from jobsift.operators.joins import lookup
 from jobsift.operators.ranking import top_k
+from jobsift.operators.set_graph import numbered_sets
 from jobsift.operators.trends import SCORE_DECIMALS, by_score
 from jobsift.sources.scratch import checkpointed, staged
 
@@ -39,6 +40,22 @@ class WordPairs:
             return count_pairs(self.word_sets, "words")
         return count_pairs(keep_listed(self.word_sets, "words", among.select("word")), "words")
 
+    def scores_by_id(self, ids: DataFrame) -> DataFrame:
+        """``id1, id2, log_weight`` of all pairs, given ``word_counts`` with a ``position`` each.
+
+        A word is paired as one number that holds its position and its count, so nothing has to be
+        joined to the pairs, which far outnumber the words.
+        """
+        base = self.total_posts + 1
+        numbers = ids.select("word", F.col("position") * base + F.col("count"))
+        counts = count_pairs(numbered_sets(self.word_sets, numbers), "numbers")
+        commoner = F.greatest(F.col("w1") % base, F.col("w2") % base)
+        return counts.select(
+            F.expr(f"w1 DIV {base} AS id1"),
+            F.expr(f"w2 DIV {base} AS id2"),
+            self.log_weight(F.col("count"), commoner).alias("log_weight"),
+        )
+
     def top(self, k: int = 50) -> DataFrame:
         """Exactly the ``k`` best pairs, ranked, without counting pairs that cannot be among them.
 

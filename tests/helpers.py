@@ -1,6 +1,7 @@
 """Comparing results, looking at plans and stopping jobs half-way."""
 
 import math
+import uuid
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from itertools import count
@@ -104,3 +105,18 @@ def _sort_key(row):
         return repr(value) if isinstance(value, list | dict) else value
 
     return [(value is not None, comparable(value)) for value in row]
+
+
+def shuffled_rows(spark, run):
+    """The sorted rows that ``run`` returns, and how many rows all its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        rows = tuples(run())
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return rows, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from jobsift.operators import components
 from jobsift.operators.communities import modularity_communities
 from jobsift.operators.components import connected_components
+from jobsift.operators.ordering import with_position
 from jobsift.operators.set_graph import _Blocks, hops_from
 from jobsift.operators.word_graph import word_centrality, word_communities
 from jobsift.operators.word_pairs import WordPairs
 from jobsift.sources.dataset import load
-from tests.helpers import tuples
+from jobsift.sources.scratch import staged
+from tests.helpers import shuffled_rows, tuples
 from tests.made_up import frame, post, posts
 
 
@@ -102,6 +104,43 @@ def test_loosely_linked_cliques_are_the_communities(cluster_like):
     assert sorted(nodes for _, nodes in tuples(found)) == [list(clique) for clique in cliques]
 
 
+def test_communities_shuffle_fewer_rows_than_the_graph_has_edges(cluster_like):
+    pairs = cluster_like.range(500_000).selectExpr("id DIV 500 AS a", "id % 500 AS b")
+    edges = pairs.selectExpr("a", "b + a DIV 500 * 500 AS b", "1L AS weight").where("a < b")
+    members, shuffled = shuffled_rows(cluster_like, lambda: modularity_communities(edges))
+    assert len({(node // 500, community) for node, community, _ in members}) == 2
+    assert len({community for _, community, _ in members}) == 2
+    assert shuffled < edges.count()
+
+
+def test_bonds_are_exact_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr("jobsift.operators.adjacency.BLOCK_SIZES", (10, 50))
+    rng = random.Random(5)
+    nodes = rng.sample(range(-(2**61), 2**61), 40)
+    edges = [(*rng.choices(nodes, k=2), rng.choice([0, 7, 2**33])) for _ in range(150)]
+    members = tuples(modularity_communities(frame(spark, "a bigint, b bigint, w bigint", edges)))
+    home = {node: community for node, community, _ in members}
+    arcs = edges + [(b, a, weight) for a, b, weight in edges]
+    chance = 1 / sum(weight for *_, weight in arcs)
+    assert [node for node, *_ in members] == sorted({a for a, *_ in arcs})
+    for node, community, bond in members:
+        degree = sum(weight for a, _, weight in arcs if a == node)
+        others = sum(weight for a, _, weight in arcs if a != node and home[a] == community)
+        within = sum(weight for a, b, weight in arcs if a == node and home[b] == community)
+        assert bond == math.floor(within - chance * degree * others)
+
+
+def test_pairs_score_alike_by_id_and_by_word(cluster_like):
+    rng = random.Random(8)
+    words = [f"x{a}{b}" for a in "abcdefghijklm" for b in "abcdefghijklm"]
+    lines = [" ".join(rng.sample(words, size)) for size in (0, 1, 2, 9, 9, 64, 65, 150)]
+    pairs = WordPairs(texts(cluster_like, [*lines, *lines[:4], None]))
+    ids = staged(with_position(pairs.word_counts, ["word"]))
+    word = dict(tuples(ids.select("position", "word")))
+    found = [(word[a], word[b], score) for a, b, score in tuples(pairs.scores_by_id(ids))]
+    assert found == tuples(pairs.scores().drop("count"))
+
+
 def test_every_word_joins_the_theme_of_its_posts(spark):
     rng = random.Random(4)
     themes = [[f"{theme}{word}" for word in "abcde"] for theme in "klnopqrs"]
