@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.lists import literal_array
+from jobsift.sources.shipping import ship_library
 from jobsift.sources.table import Table
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -93,25 +94,59 @@ class Classifier:
         """Replace ``features`` by the ``predicted`` label, which is null if nothing was learned."""
         if not self.labels:
             return rows.withColumn("predicted", F.lit(None).cast("string")).drop("features")
-        # An unknown feature is looked up as -1, which finds this last row of zeros.
-        padded = np.ascontiguousarray(np.pad(self.weights, ((0, 1), (0, 0))))
-        model = rows.sparkSession.sparkContext.broadcast((pd.Index(self.features), padded))
+        buckets = -int(self.features.min())
+        ship_library(rows.sparkSession)
+        model = rows.sparkSession.sparkContext.broadcast(_Scorer.of(self, buckets))
 
         @F.arrow_udf("bigint")
         def best_label(features: pa.Array) -> pa.Array:
-            index, weights = model.value
-            found = weights[index.get_indexer(features.flatten().to_numpy())]
-            offsets = features.offsets.to_numpy()
-            return pa.array(np.add.reduceat(found, offsets[:-1] - offsets[0]).argmax(axis=1))
+            return pa.array(model.value.scores(features).argmax(axis=0))
 
         # The generator has the features computed first. Inlined into the call, every row would wait
         # for Python with all that they are made from, such as a token with its whole text.
-        ready = rows.withColumn("features", F.explode(F.array(_hashed(-int(self.features.min())))))
+        ready = rows.withColumn("features", F.explode(F.array(_hashed(buckets))))
         # Unless it is marked so, a later filter on the prediction would run the model again.
         predicted = literal_array(self.labels)[best_label.asNondeterministic()("features")]
         return ready.withColumn("predicted", predicted).drop("features")
 
 
+@dataclass(frozen=True)
+class _Scorer:
+    """A model as each Python worker holds it: the exact weights in a fraction of the space.
+
+    A weight follows from its label and one count, so a label has few distinct ``weights``, and two
+    bytes of ``codes`` usually name one. Rare features mostly have the same counts as others, so
+    ``patterns`` points all buckets with equal weights to one column of codes.
+    """
+
+    patterns: np.ndarray
+    codes: np.ndarray
+    weights: list[np.ndarray]
+
+    @classmethod
+    def of(cls, model: Classifier, buckets: int) -> "_Scorer":
+        # A last row of zeros stands for the unknown features.
+        weights = [np.unique(np.append(column, 0)) for column in model.weights.T]
+        code = np.min_scalar_type(max(map(len, weights)))
+        codes = np.empty((len(model.features) + 1, len(weights)), code)
+        for label, distinct in enumerate(weights):
+            codes[:, label] = distinct.searchsorted(np.append(model.weights[:, label], 0))
+
+        whole_rows = codes.view(f"V{codes[0].nbytes}").ravel()
+        _, kept, pattern = np.unique(whole_rows, return_index=True, return_inverse=True)
+        patterns = np.full(buckets + 1, pattern[-1], np.min_scalar_type(len(kept)))
+        patterns[np.maximum(model.features, -1)] = pattern[:-1]
+        return cls(patterns, np.ascontiguousarray(codes[kept].T), weights)
+
+    def scores(self, features: pa.Array) -> np.ndarray:
+        """Each label's sum of weights for every list of features. The bias is the last bucket."""
+        found = self.patterns[np.maximum(features.flatten().to_numpy(), -1)].astype(np.intp)
+        offsets = features.offsets.to_numpy()
+        starts = offsets[:-1] - offsets[0]
+        labels = zip(self.weights, self.codes, strict=True)
+        return np.array([np.add.reduceat(own.take(codes[found]), starts) for own, codes in labels])
+
+
 def _hashed(buckets: int) -> Column:
     in_buckets = F.transform("features", lambda feature: F.pmod(feature, F.lit(buckets)))
     return F.array_append(in_buckets, F.lit(-buckets).cast("bigint"))

@@ -1,9 +1,12 @@
 """The learned models, measured on held-out posts and on made-up posts with a known answer."""
 
+import pickle
 import random
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +75,26 @@ def test_no_feature_is_too_rare_or_one_too_many(spark):
     assert len(Classifier.fit(rows, buckets=64).features) == 65
 
 
+def broadcast_bytes(spark, run):
+    context = spark.sparkContext
+    with patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
+        rows = tuples(run())
+    return rows, sum(len(pickle.dumps(call.args[0])) for call in broadcast.call_args_list)
+
+
+def test_workers_hold_a_full_model_in_a_fraction_of_its_size_and_predict_alike(spark):
+    rng, buckets, labels = np.random.default_rng(9), 50_000, tuple("abcdefghijklmn")
+    weights = -np.log(rng.integers(1, 2_000, (buckets, len(labels))))
+    model = Classifier(labels, np.append(-buckets, np.arange(1, buckets)), weights)
+    known = [rng.integers(1, buckets, size % 6).tolist() for size in range(200)]
+    with_unknown = [(n, [*features, 0]) for n, features in enumerate(known)]
+    rows = frame(spark, "n int, features array<bigint>", with_unknown)
+    predicted, size = broadcast_bytes(spark, lambda: model.predict(rows))
+    best = [labels[weights[[*features, 0]].sum(axis=0).argmax()] for features in known]
+    assert predicted == list(enumerate(best))
+    assert 0 < size < weights.nbytes / 3
+
+
 def test_adjacent_names_of_one_type_stay_apart(spark):
     def example(number):
         names = [f"Aa{number} Labs", f"Bb{number} Foods"]
