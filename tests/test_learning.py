@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobsift import schemas
 from jobsift.learning import entities, terms, topics
-from jobsift.learning.classifier import Classifier
+from jobsift.learning.classifier import FEATURE_BUCKETS, Classifier
 from jobsift.learning.posts import predict_job_categories, predict_locations
 from jobsift.operators.tagging import GazetteerTagger, entity_rows
 from jobsift.queries import learning
@@ -136,6 +136,16 @@ def test_the_tagger_finds_names_that_it_never_saw(spark, tagger):
     ]
 
 
+def test_workers_hold_the_tagger_in_a_few_bytes_a_bucket(spark):
+    text = "concat('work at Zu', id, ' today ', md5(string(id)), ' ', sha1(string(id))) AS text"
+    found = "array(named_struct('name', concat('Zu', id), 'type', 'ORGANIZATION')) AS entities"
+    tagger = entities.LearnedTagger.fit(spark.range(20_000).selectExpr(text, found))
+    unseen = posts(spark, post(1, "work at Zulu today 1a 2b"))
+    named, size = broadcast_bytes(spark, lambda: entity_rows(tagger.annotate(unseen)))
+    assert named == [(1, 1, "Zulu", "ORGANIZATION")]
+    assert 0 < size < 2 * FEATURE_BUCKETS < tagger.classifier.weights.nbytes
+
+
 def test_the_tagger_agrees_with_the_service_on_held_out_posts(spark, medium_data):
     rows = records(learning.learned_tagger_agreement(spark, medium_data))
     report = {row["type"]: row for row in rows}
