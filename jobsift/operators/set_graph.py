@@ -2,20 +2,22 @@
 
 The edges are never listed, so the work stays linear in the size of the sets. Sets are dealt into
 blocks of bounded size that stay on their executors. An iteration shuffles only one value per node
-and block that has it: a word in a third of all posts costs one row per block, like any other.
+and block that has it: a word in a third of all posts costs one value per block, like any other.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, PandasCogroupedOps, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.operators.parcels import PARCELS, Resident, as_array, receive, resident, send
 from jobsift.session import task_count
 from jobsift.sources.scratch import checkpointed, scratch_path, staged
 from jobsift.sources.shipping import ship_library
@@ -23,6 +25,11 @@ from jobsift.sources.shipping import ship_library
 # Set members per block: enough to be worth a task, few enough for its memory.
 BLOCK_SIZES = (100_000, 4_000_000)
 _ITERATIONS_PER_CHECKPOINT = 5
+_PLACES_PER_HOME = 500_000
+_HOMES = (
+    "block int, nodes array<string>, totals binary, readers binary, slots binary, routes binary"
+)
+_SHARE = np.dtype([("slot", "<i4"), ("value", "<f8")])
 
 # Takes the node values, the node of every set member, and the set of every member.
 BlockStep = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -32,25 +39,100 @@ def co_occurrence_rank(sets: DataFrame, iterations: int = 20, damping: float = 0
     """PageRank, as ``node, score``, where an edge's weight is the number of sets with both ends.
 
     ``sets`` has an id and a list of distinct strings. Nodes without an edge get no row.
+
+    Nodes are hashed into homes, which know the places of their nodes in the blocks. An iteration
+    takes one parcel of shares from each home to each block, and one parcel of sums back.
     """
 
-    def from_neighbours(values: np.ndarray, nodes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        sent = values[nodes]
-        return np.bincount(nodes, np.bincount(owners, sent)[owners] - sent)
+    def scores_of(sums: pa.Table, home: pa.Table) -> np.ndarray:
+        received = np.bincount(as_array(home["routes"], "<i4"), receive(sums, "<f8"))
+        return (1 - damping) * even_share + damping * received
 
-    received = F.sum("value").over(Window.partitionBy("node"))
-    with _blocks_of(sets) as blocks:
-        weights = blocks.apply(from_neighbours, blocks.places.withColumn("value", F.lit(1.0)))
-        state = checkpointed(weights.withColumn("total", received))
-        even_share = 1 / max(state.select("node").distinct().count(), 1)
-        score = F.lit(even_share)
+    def share_out(sums: pa.Table, home: pa.Table) -> pa.Table:
+        scores = scores_of(sums, home) if len(sums) else even_share
+        shares = (scores / as_array(home["totals"], "<f8"))[as_array(home["routes"], "<i4")]
+        placed = np.rec.fromarrays([as_array(home["slots"], "<i4"), shares], dtype=_SHARE)
+        return send(home["resident_block"][0].as_py(), as_array(home["readers"], "<i4"), placed)
+
+    def name_scores(sums: pa.Table, home: pa.Table) -> pa.Table:
+        nodes = home["nodes"][0].values
+        scores = scores_of(sums, home) if len(sums) else np.full(len(nodes), even_share)
+        return pa.table({"node": nodes, "score": scores})
+
+    with _blocks_of(sets) as blocks, _homes_of(blocks) as homes:
+        even_share = 1 / (homes.rows.agg(F.sum(F.size("nodes"))).first()[0] or 1)
+        sums = sets.sparkSession.createDataFrame([], PARCELS)
         for done in range(iterations):
-            state = state.withColumn("value", score / F.col("total"))
             if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
-                state = checkpointed(state)
-            state = blocks.apply(from_neighbours, state)
-            score = (1 - damping) * even_share + damping * received
-        return checkpointed(state.select("node", score.alias("score")).distinct())
+                sums = checkpointed(sums)
+            shares = homes.meet(sums, ["totals", "readers", "slots", "routes"], share_out, PARCELS)
+            sums = blocks.packed.meet(shares, ["slots", "sizes"], _answer, PARCELS)
+        scores = homes.meet(sums, ["nodes", "routes"], name_scores, "node string, score double")
+        return checkpointed(scores)
+
+
+def _from_neighbours(values: np.ndarray, block: pa.Table) -> np.ndarray:
+    """For each slot, the sum over its sets of the values of their other members."""
+    nodes, sizes = as_array(block["slots"], "<i4").astype(np.intp), as_array(block["sizes"], "<i4")
+    sent = values[nodes]
+    others = np.add.reduceat(sent, sizes.cumsum() - sizes).repeat(sizes)
+    others -= sent
+    return np.bincount(nodes, others)
+
+
+def _answer(parcels: pa.Table, block: pa.Table) -> pa.Table:
+    """Tell each home what its nodes get in this block, in the order in which it named them."""
+    parcels = parcels.sort_by("sender")
+    shares = as_array(parcels["content"], _SHARE)
+    values = np.empty(len(shares))
+    values[shares["slot"]] = shares["value"]
+    sizes = pc.binary_length(parcels["content"]).to_numpy() // _SHARE.itemsize
+    homes = parcels["sender"].to_numpy().repeat(sizes)
+    return send(parcels["block"][0].as_py(), homes, _from_neighbours(values, block)[shares["slot"]])
+
+
+def _homes_of(blocks: "_Blocks") -> AbstractContextManager[Resident]:
+    """Homes have the total weight of each node, and the block, slot and node of each place."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (pa.table(rows[at : at + 1]) for rows in batches for at in range(len(rows))):
+            nodes = block["nodes"][0].values
+            yield pa.record_batch(
+                {
+                    "reader": pa.repeat(block["resident_block"][0], len(nodes)),
+                    "slot": np.arange(len(nodes), dtype=np.int32),
+                    "node": nodes,
+                    "weight": _from_neighbours(np.ones(len(nodes)), block),
+                }
+            )
+
+    def pack(places: pa.Table) -> pa.Table:
+        places = places.sort_by([("reader", "ascending"), ("slot", "ascending")])
+        nodes = places["node"].combine_chunks().dictionary_encode()
+        routes = nodes.indices.to_numpy()
+        return pa.table(
+            {
+                "block": places["block"][:1],
+                "nodes": pa.ListArray.from_arrays([0, len(nodes.dictionary)], nodes.dictionary),
+                "totals": [np.bincount(routes, places["weight"]).astype("<f8").tobytes()],
+                "readers": [places["reader"].to_numpy().astype("<i4").tobytes()],
+                "slots": [places["slot"].to_numpy().astype("<i4").tobytes()],
+                "routes": [routes.astype("<i4").tobytes()],
+            }
+        )
+
+    spark = blocks.places.sparkSession
+    cores = min(spark.sparkContext.defaultParallelism, blocks.packed.tasks)
+    homes = cores * max(math.ceil(blocks.places.count() / _PLACES_PER_HOME / cores), 1)
+    tasks = min(task_count(spark), homes)
+    packed = (
+        blocks.packed.rows.mapInArrow(weigh, "reader int, slot int, node string, weight double")
+        .withColumn("block", F.pmod(F.hash("node"), F.lit(homes)))
+        .repartitionById(tasks, "block")
+        .groupBy("block")
+        .applyInArrow(pack, _HOMES)
+    )
+    return resident(staged(packed), tasks)
 
 
 def hops_from(seeds: DataFrame, sets: DataFrame) -> DataFrame:
@@ -99,20 +181,8 @@ def numbered_sets(sets: DataFrame, numbers: DataFrame) -> DataFrame:
 class _Blocks:
     """``packed`` has a row per block, and ``places`` a ``block, slot, node`` per node in it."""
 
-    packed: DataFrame
+    packed: Resident
     places: DataFrame
-    tasks: int
-
-    def apply(self, step: BlockStep, state: DataFrame) -> DataFrame:
-        """Run a step in every block on the ``value`` of each place, then regroup them by node."""
-
-        def run(places: pa.Table, block: pa.Table) -> pa.Table:
-            places = places.sort_by("slot")
-            values = step(places["value"].to_numpy().copy(), *_members(block))
-            return places.drop_columns("value").append_column("value", [values])
-
-        both = self._beside(state, self.packed.drop("nodes"))
-        return both.applyInArrow(run, state.schema.toNullable()).repartition(self.tasks, "node")
 
     def spread(self, step: BlockStep, sent: DataFrame) -> DataFrame:
         """Run a step from a few places, all others being infinite; returns the finite values."""
@@ -124,7 +194,7 @@ class _Blocks:
             values = step(values, *_members(block))
             return pa.table({"node": names, "value": values}).filter(values < np.inf)
 
-        return self._beside(sent, self.packed).applyInArrow(run, "node string, value double")
+        return self.packed.meet(sent, ["nodes", "slots", "sizes"], run, "node string, value double")
 
     def translate(self, sent: DataFrame) -> DataFrame:
         """The sets as lists of the ``number`` that is sent to each place."""
@@ -135,17 +205,13 @@ class _Blocks:
             offsets = np.append(0, np.bincount(owners).cumsum())
             return pa.table({"numbers": pa.ListArray.from_arrays(offsets, numbers)})
 
-        both = self._beside(sent.drop("node"), self.packed.drop("nodes"))
-        return both.applyInArrow(run, "numbers array<bigint>")
+        sent = sent.select("block", "slot", "number")
+        return self.packed.meet(sent, ["slots", "sizes"], run, "numbers array<bigint>")
 
     def only(self, blocks: list[int]) -> "_Blocks":
         """Just these blocks."""
-        is_wanted = f"packed_block IN ({', '.join(map(str, blocks))})"
-        return replace(self, packed=self.packed.where(is_wanted))
-
-    def _beside(self, places: DataFrame, packed: DataFrame) -> PandasCogroupedOps:
-        by_block = places.repartitionById(self.tasks, "block").groupBy("block")
-        return by_block.cogroup(packed.groupBy("packed_block"))
+        wanted = self.packed.rows.where(f"resident_block IN ({', '.join(map(str, blocks))})")
+        return replace(self, packed=replace(self.packed, rows=wanted))
 
 
 def _members(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -180,16 +246,6 @@ def _blocks_of(sets: DataFrame) -> Iterator[_Blocks]:
         .groupBy("block")
         .applyInArrow(pack, "block int, nodes array<string>, slots binary, sizes binary")
     )
-    resident = (
-        packed.select(F.col("block").alias("packed_block"), "nodes", "slots", "sizes")
-        .repartitionById(tasks, "packed_block")
-        .sortWithinPartitions("packed_block")
-        .persist()
-    )
     places = packed.select("block", F.posexplode("nodes").alias("slot", "node"))
-    try:
-        # Only a cache that is already filled tells the planner how it is partitioned.
-        resident.count()
-        yield _Blocks(resident, places, tasks)
-    finally:
-        resident.unpersist()
+    with resident(packed, tasks) as kept:
+        yield _Blocks(kept, places)

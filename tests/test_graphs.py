@@ -5,6 +5,7 @@ import random
 from itertools import combinations, pairwise
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from jobsift.operators import components
 from jobsift.operators.communities import modularity_communities
 from jobsift.operators.components import connected_components
 from jobsift.operators.ordering import with_position
-from jobsift.operators.set_graph import _Blocks, hops_from
+from jobsift.operators.set_graph import _Blocks, co_occurrence_rank, hops_from
 from jobsift.operators.word_graph import word_centrality, word_communities
 from jobsift.operators.word_pairs import WordPairs
 from jobsift.sources.dataset import load
@@ -46,6 +47,25 @@ def test_centrality_adds_up_to_one_over_the_paired_words(spark):
     assert scores == pytest.approx({"hub": 0.05 + 0.85 * 2 / 3, "aa": 0.575 / 3, "bb": 0.575 / 3})
 
 
+def test_a_ranking_iteration_shuffles_no_row_for_each_node(spark, monkeypatch):
+    monkeypatch.setattr("jobsift.operators.set_graph.BLOCK_SIZES", (10, 1_000))
+    rng, size = random.Random(9), 500
+    members = [rng.sample(range(size), 2 + n % 9) for n in range(1_000)]
+    sets = frame(spark, "key int, nodes array<int>", enumerate(members))
+    sets = sets.withColumn("nodes", F.col("nodes").cast("array<string>"))
+    weights, expected = np.zeros((size, size)), np.full(size, 1 / size)
+    for nodes in members:
+        weights[np.ix_(nodes, nodes)] += 1 - np.eye(len(nodes))
+    for _ in range(7):
+        expected = 0.15 / size + 0.85 * weights @ (expected / weights.sum(axis=0))
+
+    first, to_begin = shuffled_rows(spark, lambda: co_occurrence_rank(sets, 0))
+    last, in_all = shuffled_rows(spark, lambda: co_occurrence_rank(sets, 7))
+    assert dict(first) == {str(node): 1 / size for node in range(size)}
+    assert dict(last) == pytest.approx({str(n): s for n, s in enumerate(expected)}, rel=1e-12)
+    assert 0 < (in_all - to_begin) / 7 < size
+
+
 @pytest.mark.parametrize("edges_per_contraction", [1, 10_000])
 def test_components_of_long_chains_and_hubs(cluster_like, edges_per_contraction):
     rng = random.Random(3)
