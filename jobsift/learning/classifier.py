@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.lists import literal_array
+from jobsift.sources.scratch import staged
 from jobsift.sources.shipping import ship_library
 from jobsift.sources.table import Table
 
@@ -17,6 +17,7 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 FEATURE_BUCKETS = 1 << 21
 
 _HELD_OUT_ONE_IN = 5
+_BLOCK_BUCKETS = 1 << 12
 
 
 def split_of(is_labelled: Column) -> Column:
@@ -56,28 +57,27 @@ class Classifier:
         2003), which keeps one dominant class from taking the doubtful rows.
         """
         uses = examples.select("label", F.explode(_hashed(buckets)).alias("feature"))
-        table = _by_feature_and_label(uses.groupBy("feature", "label").count(), "count")
-        features, counts = table.index.to_numpy("int64"), table.to_numpy("float64")
-        is_bias = features < 0
-        weights = np.zeros_like(counts)
-        evidence = counts[~is_bias]
+        counts = staged(uses.groupBy("feature", "label").count())
+        labels, features, weights = _by_feature_and_label(counts, "count")
+        # The counts become weights in place, as each copy would be the size of the whole model.
+        bias, evidence = weights[:1], weights[1:]
         if complement:
-            elsewhere = evidence.sum(axis=1, keepdims=True) - evidence + smoothing
-            weights[~is_bias] = -np.log(elsewhere / elsewhere.sum(axis=0))
+            np.subtract(evidence.sum(axis=1, keepdims=True), evidence, out=evidence)
+        evidence += smoothing
+        evidence /= evidence.sum(axis=0)
+        np.log(weights, out=weights)
+        if complement:
+            evidence *= -1
             # Class sizes only break ties, as for a row without any known feature.
-            weights[is_bias] = 1e-9 * np.log(counts[is_bias])
-        else:
-            weights[~is_bias] = np.log((evidence + smoothing) / (evidence + smoothing).sum(axis=0))
-            weights[is_bias] = np.log(counts[is_bias])
-        return cls(tuple(table.columns), features, weights)
+            bias *= 1e-9
+        return cls(labels, features, weights)
 
     @classmethod
     def load(cls, table: Table) -> "Classifier":
         """The model that was saved to a model store."""
         if not table.exists():
             raise FileNotFoundError("no model has been saved to this table")
-        weights = _by_feature_and_label(table.read(), "weight")
-        return cls(tuple(weights.columns), weights.index.to_numpy("int64"), weights.to_numpy())
+        return cls(*_by_feature_and_label(table.read(), "weight"))
 
     def save(self, table: Table) -> None:
         """Replace the content of a model store by this model."""
@@ -152,6 +152,22 @@ def _hashed(buckets: int) -> Column:
     return F.array_append(in_buckets, F.lit(-buckets).cast("bigint"))
 
 
-def _by_feature_and_label(rows: DataFrame, values: str) -> pd.DataFrame:
-    collected = rows.toArrow().to_pandas()
-    return collected.pivot(index="feature", columns="label", values=values).fillna(0)
+def _by_feature_and_label(
+    rows: DataFrame, values: str
+) -> tuple[tuple[str, ...], np.ndarray, np.ndarray]:
+    """The sorted labels and features, and a matrix of their ``values``, 0 where there is none.
+
+    The rows are read three times. They reach the driver in blocks, one partition after another, so
+    it needs little more than the matrix, however many of its cells are filled.
+    """
+    labels = tuple(label for (label,) in rows.select("label").distinct().sort("label").collect())
+    features = np.sort(rows.select("feature").distinct().toArrow()["feature"].to_numpy())
+    matrix = np.zeros((len(features), len(labels)))
+    blocks = (
+        rows.groupBy("label", F.floor(F.col("feature") / _BLOCK_BUCKETS))
+        .agg(F.collect_list(F.struct("feature", values)).alias("cells"))
+        .select("label", "cells.feature", f"cells.{values}")
+    )
+    for label, block, found in blocks.toLocalIterator():
+        matrix[features.searchsorted(block), labels.index(label)] = found
+    return labels, features, matrix

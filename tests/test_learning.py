@@ -2,6 +2,7 @@
 
 import pickle
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from unittest.mock import patch
@@ -17,6 +18,7 @@ from jobsift.learning.posts import predict_job_categories, predict_locations
 from jobsift.operators.tagging import GazetteerTagger, entity_rows
 from jobsift.queries import learning
 from jobsift.sources.dataset import load
+from jobsift.sources.stores import model_store
 from jobsift.vocabulary import FULL
 from tests.helpers import column, records, tuples
 from tests.made_up import frame, post, posts
@@ -95,6 +97,40 @@ def test_workers_hold_a_full_model_in_a_fraction_of_its_size_and_predict_alike(s
     assert 0 < size < weights.nbytes / 3
 
 
+def peak_bytes(run):
+    tracemalloc.start()
+    try:
+        return run(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("complement", [False, True])
+def test_fitting_holds_one_copy_of_the_model(spark, complement):
+    rows = spark.range(600_000).selectExpr("string(id % 23) AS label", "array(id) AS features")
+    model, peak = peak_bytes(lambda: Classifier.fit(rows, complement=complement, buckets=200_000))
+    assert model.weights.shape == (200_001, 23)
+    assert peak < 2 * model.weights.nbytes
+
+
+@pytest.mark.parametrize(
+    ("complement", "weights"),
+    [
+        (False, np.log([[2, 1], [3 / 5, 1 / 3], [2 / 5, 2 / 3]])),
+        (True, np.log([[2, 1], [1 / 3, 3 / 5], [2 / 3, 2 / 5]]) * [[1e-9], [-1], [-1]]),
+    ],
+)
+def test_fitted_and_reloaded_weights_follow_from_the_counts(spark, tmp_path, complement, weights):
+    examples = [("b", [90_000]), ("a", [90_000, 7]), ("a", [7])]
+    rows = frame(spark, "label string, features array<bigint>", examples)
+    fitted, store = Classifier.fit(rows, complement=complement), model_store(spark, str(tmp_path))
+    fitted.save(store)
+    for model in (fitted, Classifier.load(store)):
+        assert model.labels == ("a", "b")
+        assert model.features.tolist() == [-FEATURE_BUCKETS, 7, 90_000]
+        assert model.weights.tolist() == weights.tolist()
+
+
 def test_adjacent_names_of_one_type_stay_apart(spark):
     def example(number):
         names = [f"Aa{number} Labs", f"Bb{number} Foods"]
