@@ -7,12 +7,14 @@ those with either word: a pair must be frequent, and neither word may be everywh
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.functions.lists import only_members
 from jobsift.functions.text import word_set
-from jobsift.operators.itemsets import count_pairs, keep_listed
+from jobsift.operators.itemsets import MAX_INLINED_ITEMS, count_pairs, keep_listed
 from jobsift.operators.joins import lookup
 from jobsift.operators.ranking import top_k
 from jobsift.operators.set_graph import numbered_sets
 from jobsift.operators.trends import SCORE_DECIMALS, by_score
+from jobsift.session import fits_broadcast
 from jobsift.sources.scratch import checkpointed, staged
 
 _FIRST_PASS_WORDS_PER_RANK = 4
@@ -29,8 +31,9 @@ class WordPairs:
 
     def scores(self, among: DataFrame | None = None) -> DataFrame:
         """``w1, w2, count, log_weight`` of all pairs, or of those with both words in ``among``."""
+        pairs = self._all_pairs() if among is None else self.with_word_counts(self.counts(among))
         commoner = F.greatest("n1", "n2")
-        return self.with_word_counts(self.counts(among)).select(
+        return pairs.select(
             "w1", "w2", "count", self.log_weight(F.col("count"), commoner).alias("log_weight")
         )
 
@@ -86,12 +89,52 @@ class WordPairs:
         is_frequent = F.col("count") >= min_share * self.total_posts
         return self.counts(self.word_counts.where(is_frequent)).where(is_frequent)
 
-    def with_word_counts(self, pairs: DataFrame) -> DataFrame:
-        """Add ``n1`` and ``n2``, the numbers of posts with ``w1`` and with ``w2``."""
-        first, second = self.word_counts.toDF("w1", "n1"), self.word_counts.toDF("w2", "n2")
-        with_first = lookup(pairs, first, ["w1"], spread_by="w2", uses="n1")
-        return lookup(with_first, second, ["w2"], spread_by="w1", uses="n2")
+    def with_word_counts(
+        self, pairs: DataFrame, known: DataFrame | None = None, how: str = "inner"
+    ) -> DataFrame:
+        """Add ``n1`` and ``n2``, the numbers of posts with ``w1`` and with ``w2``.
+
+        They are looked up in ``known``, a part of ``word_counts``, or else in all of it.
+        """
+        known = self.word_counts if known is None else known
+        first, second = known.toDF("w1", "n1"), known.toDF("w2", "n2")
+        with_first = lookup(pairs, first, ["w1"], spread_by="w2", how=how, uses="n1")
+        return lookup(with_first, second, ["w2"], spread_by="w1", how=how, uses="n2")
 
     def log_weight(self, together: Column, commoner: Column) -> Column:
         """The score of a pair from its count and the count of its commoner word."""
         return together * F.ln(F.lit(self.total_posts) / commoner)
+
+    def _all_pairs(self) -> DataFrame:
+        """``w1, w2, count, n1, n2`` of all pairs. The lesser of ``n1`` and ``n2`` may be null.
+
+        Joining a vocabulary that is too large to broadcast shuffles the pairs twice more. But most
+        pairs have one of the commonest words, and no word outside that short list has a higher
+        count. So the list is broadcast, and only pairs of two rarer words take the two shuffles.
+        """
+        if fits_broadcast(self.word_counts):
+            return self.with_word_counts(self.counts())
+        common = staged(self.word_counts.orderBy(F.desc("count"), "word").limit(MAX_INLINED_ITEMS))
+        if not fits_broadcast(common):
+            return self.with_word_counts(self.counts())
+
+        listed = dict(common.collect())
+        rare = self.word_counts.where(F.col("count") <= min(listed.values(), default=0))
+        sets = self.word_sets.withColumn("common", only_members("words", listed))
+        sets = sets.withColumn("rare", F.array_except("words", "common"))
+        with_common = count_pairs(sets, "common").unionByName(_count_mixed_pairs(sets))
+        both_rare = self.with_word_counts(count_pairs(sets, "rare"), rare)
+        return self.with_word_counts(with_common, common, how="left").unionByName(both_rare)
+
+
+def _count_mixed_pairs(sets: DataFrame) -> DataFrame:
+    """``w1, w2, count`` of the pairs of one of a row's ``rare`` and one of its ``common`` words.
+
+    Such pairs seldom repeat within a task, so they are made only after the shuffle. No rare word
+    is a hot key, since every common word is used at least as often.
+    """
+    # A plain explode would add a filter that splits every set once more.
+    uses = sets.select(F.explode_outer("rare").alias("word"), "common").dropna(subset="word")
+    pairs = uses.repartition("word").select("word", F.explode_outer("common").alias("partner"))
+    counts = pairs.dropna(subset="partner").groupBy("word", "partner").count()
+    return counts.selectExpr("least(word, partner) AS w1", "greatest(word, partner) AS w2", "count")

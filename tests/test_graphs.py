@@ -2,7 +2,8 @@
 
 import math
 import random
-from itertools import combinations, pairwise
+from collections import Counter
+from itertools import combinations, pairwise, product
 from unittest.mock import patch
 
 import numpy as np
@@ -16,6 +17,7 @@ from jobsift.operators.ordering import with_position
 from jobsift.operators.set_graph import _Blocks, co_occurrence_rank, hops_from
 from jobsift.operators.word_graph import word_centrality, word_communities
 from jobsift.operators.word_pairs import WordPairs
+from jobsift.session import estimated_bytes, session_settings
 from jobsift.sources.dataset import load
 from jobsift.sources.scratch import staged
 from tests.helpers import shuffled_rows, tuples
@@ -42,6 +44,43 @@ def test_the_top_pair_is_found_behind_more_promising_words(spark):
     assert tuples(WordPairs(rows).top(1).select("w1", "w2", "count")) == [("pair", "rare", 3)]
 
 
+def too_large_to_broadcast(spark, rows):
+    threshold = {"spark.sql.autoBroadcastJoinThreshold": str(estimated_bytes(rows) - 1)}
+    return session_settings(spark, threshold)
+
+
+@pytest.mark.parametrize("common_words", [1, 7, 40])
+def test_common_and_rare_pairs_score_as_by_brute_force(spark, monkeypatch, common_words):
+    monkeypatch.setattr("jobsift.operators.word_pairs.MAX_INLINED_ITEMS", common_words)
+    monkeypatch.setattr("jobsift.operators.joins.HOT_KEY_ROWS", 3)
+    rng = random.Random(3)
+    words = [f"x{a}{b}" for a, b in product("abcdefghijklmnop'", repeat=2)]
+    # Made-up posts with many tied counts, repeated and null ids, and null or empty texts.
+    sets = [rng.sample(words, size) for size in (0, 1, 2, 9, 9, 65, 150)] + [words[:10]] * 3
+    rows = [post(n % 3 or None, " ".join(members)) for n, members in enumerate(sets)]
+    pairs = WordPairs(posts(spark, *rows, post(1, None)))
+    with too_large_to_broadcast(spark, pairs.word_counts):
+        found = tuples(pairs.scores())
+
+    uses = Counter(word for members in sets for word in members)
+    together = Counter(pair for members in sets for pair in combinations(sorted(members), 2))
+    assert found == [
+        (a, b, count, pytest.approx(count * math.log((len(sets) + 1) / max(uses[a], uses[b]))))
+        for (a, b), count in sorted(together.items())
+    ]
+
+
+def test_pairs_with_a_common_word_are_shuffled_once(spark):
+    rare = ["x" + "".join(letters) for letters in product("abcdefghijk", repeat=4)]
+    common = " ".join(f"y{letter}" for letter in "abcdefgh")
+    pairs = WordPairs(texts(spark, [f"{common} {word}" for word in rare]))
+    with too_large_to_broadcast(spark, pairs.word_counts):
+        totals, moved = shuffled_rows(spark, lambda: pairs.scores().agg(F.count("log_weight")))
+    distinct_pairs = 8 * len(rare) + math.comb(8, 2)
+    assert totals == [(distinct_pairs,)]
+    assert moved < 2 * distinct_pairs
+
+
 def test_centrality_adds_up_to_one_over_the_paired_words(spark):
     scores = dict(tuples(word_centrality(texts(spark, ["hub aa", "hub bb", "alone"]), 1)))
     assert scores == pytest.approx({"hub": 0.05 + 0.85 * 2 / 3, "aa": 0.575 / 3, "bb": 0.575 / 3})
