refresh_listings: stop reshuffling whole listings

Symptom: Rebuilding and refreshing listings shuffled almost ten times the input, because whole listings crossed the network at every step.
Evidence: On 600,000 posts and 239,032 deliveries, 560 MB were written and read: 151 MB of finished listings in the rebuild, 47 MB to partition changed posts by id again, and 226 MB to anti-join stored rows and regroup them with the new ones.
Fix: Add keys, job terms and joined lists after the rebuild's shuffle, keep the changed posts' partitioning for the comparison, and drop outdated rows in one shuffle by id range that is sized from the data and also lays out the files.
Effect: at 1 GB of input CPU 654 -> 421 s, shuffle 5.68 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.36 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 218 -> 252 MB; at 6 GB of input CPU 1724 -> 1562 s, shuffle 34.09 -> 21.58 GB, spill 0.00 -> 0.00 GB, read 10.70 -> 14.16 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 470 -> 285 MB; with hot keys, at 1 GB of input CPU 451 -> 420 s, shuffle 5.66 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.34 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 218 -> 252 MB.

@@ -59,27 +59,33 @@ def job_term_matches(posts: DataFrame, vocabulary: Vocabulary = FULL) -> DataFra
     )
 
 
+def derived_columns(vocabulary: Vocabulary = FULL, scope: Scope = ROOT) -> dict[str, Column]:
+    """The columns of a listing that follow from its others, in the order in which to add them."""
+    return {
+        "listing_id": listing_key(scope, F.col("run_ts")),
+        "job_terms": text.job_terms("text", vocabulary),
+        "job_list": join_list("job_terms"),
+        "job_url": join_list("job_urls"),
+    }
+
+
 def extract_listings(
     posts: DataFrame, run_ts: Column, vocabulary: Vocabulary = FULL, scope: Scope = ROOT
 ) -> DataFrame:
     """Exactly one listing per post, even without text or job terms. The author is the company."""
-    found = scope.stamp(posts).withColumns(
-        {
-            "job_terms": text.job_terms("text", vocabulary),
-            "job_urls": lower_all("urls"),
-            "run_ts": run_ts,
-        }
-    )
+    found = scope.stamp(posts).withColumns({"job_urls": lower_all("urls"), "run_ts": run_ts})
+    for name, value in derived_columns(vocabulary, scope).items():
+        found = found.withColumn(name, value)
     return found.select(
-        listing_key(scope, F.col("run_ts")).alias("listing_id"),
+        "listing_id",
         "tid",
         text.or_empty("text").alias("text"),
         "job_terms",
-        join_list("job_terms").alias("job_list"),
+        "job_list",
         text.or_empty("user_name").alias("company_name"),
         post_location(vocabulary).alias("location"),
         "job_urls",
-        join_list("job_urls").alias("job_url"),
+        "job_url",
         F.col("created_at").alias("posted_at"),
         "run_ts",
         "namespace",

@@ -4,20 +4,23 @@ from collections.abc import Callable
 from datetime import datetime
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from jobsift.functions.times import add_hours, as_utc, period_end
 from jobsift.operators import enrichment, extraction
 from jobsift.operators.selection import filter_recent
 from jobsift.scope import ROOT, Scope
+from jobsift.session import advised_task_bytes, estimated_bytes
 from jobsift.sources import stores
-from jobsift.sources.scratch import checkpointed
+from jobsift.sources.scratch import checkpointed, staged
 from jobsift.sources.stores import in_scope, of_runs, rows_of_posts
 from jobsift.sources.table import Batch, Table
 from jobsift.vocabulary import BASIC, ENRICH_HOURS, FULL, PERIOD_HOURS, Vocabulary
 
 _MOST_FULL_SCANS = 2
+# Rows take about twice their Parquet size in a shuffle, and a task that rewrites them sorts twice.
+_REWRITE_GROWTH = 4
 
 
 def extract_run(
@@ -98,14 +101,16 @@ def refresh(
 ) -> DataFrame:
     """Bring rebuilt listings up to date with added or replaced posts, and return the changes.
 
-    Only those posts are extracted, and only runs with a change are rewritten.
+    Only those posts are extracted, and only runs with a change are rewritten. The posts are read
+    twice, for their ids and for their content, and must give the same rows both times.
     """
-    changed_posts = checkpointed(changed_posts)
-    old = rows_of_posts(listings, changed_posts, scope)
+    # A checkpoint of the whole posts would forget that they are already partitioned by id.
+    old = rows_of_posts(listings, checkpointed(changed_posts.select("tid")), scope)
     new = extraction.extract_by_period(changed_posts, vocabulary, scope)
     changes = checkpointed(extraction.listing_changes(old, new))
     if not changes.isEmpty():
-        replace_by_post(listings, changes, changes.where(F.col("change") != "delete"), scope)
+        outdated = changes.where(F.col("change") != "insert")
+        replace_by_post(listings, outdated, changes.where(F.col("change") != "delete"), scope)
     return changes
 
 
@@ -115,11 +120,10 @@ def replace_by_post(
     """Store ``rows`` in place of the scope's listings of these posts, in any run."""
 
     def swap(stored: DataFrame, ids: DataFrame) -> DataFrame:
-        is_listed = (F.col("tid") == F.col("listed_tid")) & scope.contains_row()
-        others = stored.join(ids.toDF("listed_tid"), is_listed, "left_anti")
-        return others.unionByName(rows.select(*stored.columns))
+        return _without_posts(stored, ids, scope).unionByName(listings.regrouped(rows))
 
-    listings.merge(posts.select("tid"), swap, on=["tid"], batch=batch, moving=True)
+    ids = staged(posts.select("tid").dropna())
+    listings.merge(ids, swap, on=["tid"], batch=batch, moving=True, regroup=False)
 
 
 def repair(listings: DataFrame, repaired: Table, scope: Scope = ROOT) -> None:
@@ -163,6 +167,26 @@ def _enrich(
     return attached.agg(*metrics).first().asDict() if listings.isEmpty() else counters.get
 
 
+def _without_posts(stored: DataFrame, ids: DataFrame, scope: Scope) -> DataFrame:
+    """Drop the scope's listings of these ids, and leave each task a range of ids to write.
+
+    An anti join would scatter each folder's rows over all tasks, from where a second shuffle has to
+    gather them. Folders are divided by id, so a range of ids lies in few of them.
+    """
+    stored_bytes = estimated_bytes(stored)
+    if not stored_bytes:
+        return stored
+    size = _REWRITE_GROWTH * (stored_bytes + estimated_bytes(ids))
+    tasks = size // advised_task_bytes(stored.sparkSession) + 1
+
+    marks = ids.withColumn("is_mark", F.lit(True))
+    both = stored.withColumn("is_mark", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+    is_listed = F.bool_or("is_mark").over(Window.partitionBy("tid")) & scope.contains_row()
+    goes = F.col("is_mark") | is_listed.eqNullSafe(True)
+    judged = both.repartitionByRange(tasks, "tid").withColumn("goes", goes)
+    return judged.where(~F.col("goes")).select(*stored.columns)
+
+
 def _replace_runs(
     posts: Table | DataFrame,
     listings: Table,
@@ -179,4 +203,5 @@ def _replace_runs(
     nearby = posts.read(days) if isinstance(posts, Table) else posts.where(days.rows)
     runs = in_scope(scope) & of_runs(first, last) & is_chosen
     rebuilt = extraction.extract_by_period(nearby, vocabulary, scope)
-    listings.replace(rebuilt.where(runs.rows), runs, batch)
+    derived = extraction.derived_columns(vocabulary, scope)
+    listings.replace(rebuilt.where(runs.rows), runs, batch, derived=derived)

@@ -60,6 +60,12 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def advised_task_bytes(spark: SparkSession) -> int:
+    """How many shuffled bytes adaptive execution aims to give one task."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that the planner assumes. It is measured for files and far too high for joins."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -178,8 +178,14 @@ class Table:
         where: Part | Column,
         batch: Batch | None = None,
         regroup: bool = True,
+        derived: Mapping[str, Column] | None = None,
     ) -> None:
-        """Put ``rows`` in place of the stored rows that ``where`` selects."""
+        """Put ``rows`` in place of the stored rows that ``where`` selects.
+
+        ``derived`` tells, in order, how some columns of ``rows`` follow from the others. They are
+        then computed after the shuffle, unless stored rows, which need not follow the same rules,
+        may be rewritten along with them.
+        """
         version = self._current()
         if version.has_passed(batch):
             return
@@ -188,7 +194,7 @@ class Table:
         if touched:
             others = self._scan(touched).where(~Part.of(where).rows.eqNullSafe(True))
             merged = self._conform(others).unionByName(merged)
-        self._commit(version, merged, touched, batch, regroup)
+        self._commit(version, merged, touched, batch, regroup, None if touched else derived)
 
     def merge(
         self,
@@ -197,12 +203,14 @@ class Table:
         on: Sequence[str] | None = None,
         batch: Batch | None = None,
         moving: bool = False,
+        regroup: bool = True,
     ) -> None:
         """Replace the files that share a value of ``on``, by default the key, with ``incoming``.
 
         ``combine(stored, incoming)`` gets all rows of those files and returns the rows to put in
         their place. Only the partitions that incoming rows belong to are searched, unless
         ``moving`` says that a key can change partition. Then those ``near`` their ids are.
+        Pass ``regroup=False`` if ``combine`` leaves each task with rows of few partitions.
         """
         version = self._current()
         if version.has_passed(batch):
@@ -215,7 +223,12 @@ class Table:
             stored = self._scan_part(version, nearby)
             touched = _distinct_values(stored.join(incoming.select(*on), on, "left_semi"), _FILE)
         merged = combine(self._conform(self._scan(touched)), incoming)
-        self._commit(version, merged, touched, batch)
+        self._commit(version, merged, touched, batch, regroup)
+
+    def regrouped(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each partition together, as a write does by default."""
+        labelled = self._conform(rows).withColumns(self._partitions)
+        return labelled.hint("rebalance", *self._partitions).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame) -> None:
         """Write rows with distinct keys; each replaces the stored row with its key."""
@@ -265,22 +278,27 @@ class Table:
         retired: Collection[str],
         batch: Batch | None = None,
         regroup: bool = True,
+        derived: Mapping[str, Column] | None = None,
     ) -> None:
         written = f"{_WRITE}={uuid.uuid4().hex}"
-        self._write(rows, written, regroup)
+        self._write(rows, written, regroup, derived or {})
         progress = base.progress | ({batch.writer: batch.number} if batch else {})
         folders = self._root.glob("/".join([written, *(f"{name}=*" for name in self._partitions)]))
         paths = sorted([*self._without(base.paths, set(retired)), *folders])
         version = _Version(base.number + 1, paths, progress)
         self._root.publish_text(_version_file(version.number), json.dumps(asdict(version)))
 
-    def _write(self, rows: DataFrame, folder: str, regroup: bool) -> None:
+    def _write(
+        self, rows: DataFrame, folder: str, regroup: bool, derived: Mapping[str, Column]
+    ) -> None:
         rows = self._conform(rows).withColumns(self._partitions)
         if self._partitions and regroup:
             # Unlike repartition, rebalance splits a partition that is too large for one task.
             rows = rows.hint("rebalance", *self._partitions)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partitions, self._sort_by)
+        for name, value in derived.items():
+            rows = rows.withColumn(name, value)
         rows.write.partitionBy(*self._partitions).parquet(self._root / folder)
 
     def _without(self, paths: Sequence[str], retired: set[str]) -> Iterator[str]:

@@ -109,14 +109,20 @@ def _sort_key(row):
 
 def shuffled_rows(spark, run):
     """The sorted rows that ``run`` returns, and how many rows all its jobs wrote to shuffles."""
+    rows, stages = with_stages(spark, lambda: tuples(run()))
+    return rows, sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def with_stages(spark, run):
+    """What ``run`` returns, and the counters of each stage of its jobs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        rows = tuples(run())
+        result = run()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    return rows, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return result, [store.lastStageAttempt(stage) for stage in stages]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobsift import schemas
 from jobsift.operators.extraction import extract_by_period
-from jobsift.operators.statuses import flatten_statuses
+from jobsift.operators.statuses import flatten_statuses, latest_per_id
 from jobsift.operators.tagging import GazetteerTagger
 from jobsift.operators.trends import word_counts as count_words
 from jobsift.plans import listings as jobs
@@ -14,10 +14,18 @@ from jobsift.plans.ingest import import_posts
 from jobsift.plans.job_board import publish_job_board
 from jobsift.plans.trends import publish_trends
 from jobsift.scope import ROOT, Scope
+from jobsift.session import session_settings
 from jobsift.sources import stores
 from jobsift.sources.export import TextExport
 from jobsift.sources.table import Batch
-from tests.helpers import assert_same_rows, column, listed_folders, stop_before_commit, tuples
+from tests.helpers import (
+    assert_same_rows,
+    column,
+    listed_folders,
+    stop_before_commit,
+    tuples,
+    with_stages,
+)
 from tests.made_up import at, frame, post, posts, status, statuses
 
 RUN = "2018-04-29 00:00:00"
@@ -112,6 +120,42 @@ def test_a_refresh_equals_a_full_rebuild(spark, table):
     assert_same_rows(table.read(), extract_by_period(posts(spark, untouched, *changed)))
 
 
+def test_a_rebuild_does_not_shuffle_listing_keys(spark, table):
+    rows = posts(spark, *map(post, range(2_000)))
+    _, stages = with_stages(spark, lambda: jobs.rebuild(rows, table, "initial"))
+    key_bytes = sum(map(len, column(table.read(), "listing_id")))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < key_bytes
+    assert_same_rows(table.read(), extract_by_period(rows))
+
+
+def test_a_refresh_shuffles_no_rows_just_to_regroup_them(cluster_like, table):
+    stored, added = list(map(post, range(1_000))), list(map(post, range(1_000, 1_100)))
+    jobs.rebuild(posts(cluster_like, *stored), table, "initial")
+    changed = posts(cluster_like, post(0, "Sales"), *added)
+    latest = latest_per_id(changed.withColumn("ingest_seq", F.col("tid")))
+    _, stages = with_stages(cluster_like, lambda: jobs.refresh(latest, table))
+    # Stored rows move to be compared and rewritten; added ones as ids twice, as posts and listings.
+    needed = 2 * len(stored) + 4 * len(added)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < needed + len(added)
+    everything = posts(cluster_like, *stored[1:]).union(changed)
+    assert_same_rows(table.read(), extract_by_period(everything))
+
+
+@pytest.mark.parametrize("task_bytes", ["4k", "64m"])
+def test_replacing_by_post_spares_null_ids_repeats_and_other_scopes(spark, table, task_bytes):
+    def row(tid, key="old", namespace=""):
+        scope = {"namespace": namespace, "ancestor": "root"}
+        return {"listing_id": key, "tid": tid, "run_ts": at(RUN)} | scope
+
+    spared = [row(None), row(2), row(2), row(1, namespace="trial"), row(1, namespace=None)]
+    table.append(frame(spark, schemas.LISTINGS, [*spared, row(1), row(1), row(3)]))
+    ids, new = frame(spark, "tid bigint", zip([1, 1, 3, 4, None])), [row(1, "new"), row(4, "new")]
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes}):
+        for _ in range(2):
+            jobs.replace_by_post(table, ids, frame(spark, schemas.LISTINGS, new), ROOT)
+            assert_same_rows(table.read(), frame(spark, schemas.LISTINGS, spared + new))
+
+
 def test_repairing_twice_gives_the_same_rows(spark, tmp_path):
     copies = [
         {"listing_id": key, "tid": 1, "run_ts": at(RUN), "job_list": job_list}
