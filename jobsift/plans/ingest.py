@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift.functions.times import utc_text
@@ -12,6 +12,7 @@ from jobsift.operators.backfill import Backfill, assign_slices, newest_per_slice
 from jobsift.operators.ranking import last_per_key
 from jobsift.operators.statuses import flatten_statuses, latest_per_id, parse_lines, union_batches
 from jobsift.scope import ROOT, Scope
+from jobsift.session import estimated_bytes
 from jobsift.sources.scratch import checkpointed
 from jobsift.sources.stores import rows_of_posts
 from jobsift.sources.table import Table
@@ -51,11 +52,18 @@ def upsert_posts(deliveries: DataFrame, store: Table, scope: Scope = ROOT) -> No
     """
 
     def newer_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        old, new = stored.alias("old"), incoming.alias("new")
-        same_post = F.col("old.tid") == F.col("new.tid")
-        outdated = (F.col("old.ingest_seq") >= F.col("new.ingest_seq")).eqNullSafe(True)
-        kept = old.join(new, same_post & ~outdated, "left_anti")
-        return kept.unionByName(new.join(old, same_post & outdated, "left_anti"))
+        if not estimated_bytes(stored):
+            return incoming
+        # One window judges both sides, where a join for each would read the stored files twice.
+        old = stored.withColumn("is_new", F.lit(False))
+        both = old.unionByName(incoming.withColumn("is_new", F.lit(True)))
+        is_new, number, post = F.col("is_new"), F.col("ingest_seq"), Window.partitionBy("tid")
+        old_number = F.max(F.when(~is_new, number)).over(post)
+        new_number = F.max(F.when(is_new, number)).over(post)
+        old_stays = ~F.bool_or(is_new).over(post) | (number >= new_number)
+        new_stays = ~(old_number >= number).eqNullSafe(True)
+        stays = F.col("tid").isNull() | F.when(is_new, new_stays).otherwise(old_stays)
+        return both.withColumn("stays", stays).where("stays").select(*stored.columns)
 
     latest = as_stored_posts(latest_per_id(deliveries), scope).select(*store.schema.names)
     store.merge(latest, newer_wins, moving=True)

@@ -12,7 +12,14 @@ from jobsift.operators.statuses import flatten_statuses, ingest_totals, parse_li
 from jobsift.plans import ingest
 from jobsift.scope import Scope
 from jobsift.sources import landing, stores
-from tests.helpers import assert_same_rows, column, listed_folders, stop_before_commit, tuples
+from tests.helpers import (
+    assert_same_rows,
+    column,
+    listed_folders,
+    stop_before_commit,
+    tuples,
+    with_stages,
+)
 from tests.made_up import BIG_ID, at, frame, post, posts, status, statuses
 
 
@@ -136,6 +143,27 @@ def test_batches_merge_to_the_same_store_in_any_order(spark, tmp_path):
         ]
 
 
+def test_an_upsert_reads_stored_rows_once_to_find_and_once_to_rewrite_them(spark, store):
+    ingest.import_posts(posts(spark, *map(post, range(100))), store)
+    deliveries = flatten_statuses(statuses(spark, status(1, 0), status(2, 99)))
+    _, stages = with_stages(spark, lambda: ingest.upsert_posts(deliveries, store))
+    assert sum(stage.inputRecords() for stage in stages) == 2 * 100
+    assert column(store.read(), "ingest_seq") == [1, *[None] * 98, 2]
+
+
+def test_an_upsert_settles_ties_nulls_and_repeated_ids(spark, store):
+    kept = [(None, 9), (None, None), (1, 5), (3, 7), (6, None), (6, None)]
+    beaten = [(2, 5), (3, 1), (4, None), (4, None), (5, None)]
+    winning, losing = [(None, 1), (2, None), (4, 1), (5, None), (7, 1)], [(1, 5), (3, 5)]
+    stored = [post(tid, None, ingest_seq=number) for tid, number in kept + beaten]
+    store.append(frame(spark, schemas.STORED_POSTS, stored))
+    delivered = (status(0, tid, ingest_seq=number) for tid, number in winning + losing)
+    ingest.upsert_posts(flatten_statuses(statuses(spark, *delivered)), store, Scope("new"))
+    expected = [(*row, "") for row in kept] + [(*row, "new") for row in winning]
+    found = store.read().select("tid", "ingest_seq", "namespace")
+    assert_same_rows(found, frame(spark, found.schema.toDDL(), expected))
+
+
 def test_a_stopped_poll_loses_nothing_and_a_second_adds_nothing(spark, store, tmp_path):
     ingest.import_posts(posts(spark, post(BIG_ID)), store)
     fetched = statuses(
